@@ -98,9 +98,9 @@ def late_arrival_profile(rides: DataFrame) -> DataFrame:
 
 def heavy_customers(labelled_days: DataFrame, percent: float = 5) -> DataFrame:
     """The customers who hold at least `percent` of their segment's rows on a day, and so sway its baseline."""
-    known = labelled_days.dropna(subset=CUSTOMER).withColumnsRenamed({"day": "created_date", "row_count": "customer_rows"})
+    renamed = labelled_days.withColumnsRenamed({"day": "created_date", "row_count": "customer_rows"})
     group = ["created_date", "cluster"]
-    days = materialize(known.select(*group, CUSTOMER, "customer_rows"))
+    days = materialize(renamed.select(*group, CUSTOMER, "customer_rows").dropna(subset=CUSTOMER))
     sizes = days.groupBy(group).agg(F.sum("customer_rows").alias("group_rows"))
     heavy = days.join(sizes, group).where(F.col("customer_rows") * 100 >= F.col("group_rows") * percent)
     return heavy.select(*group, CUSTOMER, "group_rows", "customer_rows")

@@ -12,6 +12,7 @@ from peerlift.functions.dates import to_day
 from peerlift.functions.orders import request_count, ride_count
 from peerlift.operators.activity import customer_days, with_segment
 from peerlift.operators.baseline import with_averages
+from peerlift.operators.features import model_inputs
 from peerlift.operators.frames import by_feature, calendar, dated
 from peerlift.schemas import CUSTOMER, DATE, FEATURES, LONG, SEGMENT_LABELS, declare
 from peerlift.session import broadcast_limit
@@ -81,10 +82,8 @@ def estimate_window_population(rides: DataFrame, run_dates: DateRange, lookback_
 def feature_percentiles(labelled: DataFrame, percentiles: Sequence[int] = (1, 25, 50, 75, 99)) -> DataFrame:
     """Approximate `percentiles` of each feature within each `cluster`. Each is some member's true value."""
     shares = [percentile / 100 for percentile in percentiles]
-    sketched = labelled.groupBy("cluster").agg(
-        F.count("*").alias("customers"),
-        *[F.percentile_approx(F.col(name).cast("double"), shares, PERCENTILE_ACCURACY).alias(name) for name in FEATURES],
-    )
-    pairs = F.map_from_arrays(F.lit(list(percentiles)), "value")
-    listed = by_feature(sketched, "cluster", "customers").select("*", F.explode(pairs).alias("percentile", "feature_value"))
+    sketches = [F.percentile_approx(name, shares, PERCENTILE_ACCURACY).alias(name) for name in FEATURES]
+    sketched = model_inputs(labelled, "cluster").groupBy("cluster").agg(F.count("*").alias("customers"), *sketches)
+    pairs = F.explode(F.map_from_arrays(F.lit(list(percentiles)), "value")).alias("percentile", "feature_value")
+    listed = by_feature(sketched, "cluster", "customers").select("*", pairs)
     return listed.select("cluster", "feature", "percentile", "customers", "feature_value")

@@ -21,7 +21,8 @@ def lift_rollup(attribution: DataFrame) -> DataFrame:
     """
     sums = ["rides", "incremental_rides", "organic_rides", "incremental_requests", "organic_requests"]
     keys = ["week_start", "assigned_cluster"]
-    customer_weeks = attribution.groupBy(week_start("created_date").alias("week_start"), "assigned_cluster", CUSTOMER).agg(
+    weekly = attribution.withColumn("week_start", week_start("created_date"))
+    customer_weeks = weekly.groupBy(*keys, CUSTOMER).agg(
         F.count("*").alias("customer_days"),
         F.count_if(F.isnull("incremental_rides")).alias("days_without_baseline"),
         *[F.sum(name).alias(name) for name in sums],

@@ -89,7 +89,8 @@ def match_balance(targets: DataFrame, controls: DataFrame, profiles: DataFrame)
         .join(describe(targets, "target"), keys, "left")
         .join(describe(controls, "control"), keys, "left")
         .fillna(0, ["targets", "controls"])
-        .select(*keys, "targets", "controls", "target_mean", "control_mean", difference.alias("standardized_difference"))
+        .withColumn("standardized_difference", difference)
+        .select(*keys, "targets", "controls", "target_mean", "control_mean", "standardized_difference")
     )
 
 

@@ -7,10 +7,10 @@ from peerlift.config import DateRange
 from peerlift.functions.behavior import active_period, average_delivery_gap
 from peerlift.functions.dates import (
     fractional_days,
+    hour_number,
     just_after,
     month_start,
     plus_days,
-    to_day,
     wall_clock,
     whole_days,
 )
@@ -122,7 +122,7 @@ def _count_gap_lengths(deliveries: DataFrame) -> DataFrame:
     distinct gaps add up to no more than the period, and 57 days hold at most 3.2 million of them.
     """
     created = F.col("created_date")
-    hour = Window.partitionBy(CUSTOMER, to_day(created), F.hour(created)).orderBy(created)
+    hour = Window.partitionBy(CUSTOMER, hour_number(created)).orderBy(created)
     whole_hour = hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     instants = deliveries.groupBy(CUSTOMER, created).count()
     steps = instants.withColumns({"gap": created - F.lag(created).over(hour), "last": F.max(created).over(whole_hour)})

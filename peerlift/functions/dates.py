@@ -32,6 +32,11 @@ def format_day(time: ColumnOrName) -> Column:
     return to_day(time).cast("string")
 
 
+def hour_number(time: ColumnOrName) -> Column:
+    """The whole hours since the start of 1970."""
+    return F.unix_date(to_day(time)) * 24 + F.hour(time)
+
+
 def week_start(time: ColumnOrName) -> Column:
     """The Monday on or before the day."""
     return F.trunc(to_day(time), "week")

@@ -25,9 +25,8 @@ def bootstrap_lift(attribution: DataFrame, resamples: int = 1_000, seed: int = 4
         random = np.random.default_rng([seed, cluster % 2**64, first])
         draws = range(first, min(first + RESAMPLES_PER_TASK, resamples))
         means = [random.multinomial(customers, counts / customers) @ lifts / customers for _ in draws]
-        return pd.DataFrame(
-            {"assigned_cluster": cluster, "customers": customers, "mean_lift": counts @ lifts / customers, "mean": means}
-        )
+        segment = {"assigned_cluster": cluster, "customers": customers, "mean_lift": counts @ lifts / customers}
+        return pd.DataFrame({**segment, "mean": means})
 
     lifted = customer_lift(attribution).dropna(subset="incremental_rides")
     firsts = F.explode(F.sequence(F.lit(0), F.lit(resamples - 1), F.lit(RESAMPLES_PER_TASK)))

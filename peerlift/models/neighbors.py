@@ -54,8 +54,8 @@ def nearest_controls(targets: DataFrame, controls: DataFrame, scaler: Scaler, ne
         return empty_frame(targets.sparkSession, NEIGHBORS)
 
     roomy = np.flatnonzero(cells.sizes >= min(neighbors, cells.sizes.max()))
-    at_home = points(targets, CUSTOMER).withColumns({"cell": _nearest_cell(cells.pivots, roomy), "reach": F.lit(math.inf)})
-    first = materialize(_search(at_home, cells, neighbors))
+    at_home = {"cell": _nearest_cell(cells.pivots, roomy), "reach": F.lit(math.inf)}
+    first = materialize(_search(points(targets, CUSTOMER).withColumns(at_home), cells, neighbors))
     visits = first.withColumn("cell", F.explode(F.array_remove(_cells_in_reach(cells), F.col("cell"))))
     found = first.unionByName(_search(visits, cells, neighbors))
 
@@ -113,7 +113,8 @@ def _search(visits: DataFrame, cells: _Cells, neighbors: int) -> DataFrame:
     group_counts = [math.ceil(visitors.get(cell, 0) / TARGETS_PER_GROUP) for cell in range(len(cells.pivots))]
     groups = constant(group_counts, "array<int>")[F.col("cell")]
     split_visits = visits.withColumn("group", F.pmod(F.xxhash64(CUSTOMER), groups).cast("int"))
-    repeated_controls = cells.controls.where(groups > 0).withColumn("group", F.explode(F.sequence(F.lit(0), groups - 1)))
+    each_group = F.explode(F.sequence(F.lit(0), groups - 1))
+    repeated_controls = cells.controls.where(groups > 0).withColumn("group", each_group)
     width = cells.pivots.shape[1]
 
     def search_cell(targets: pa.Table, controls: pa.Table) -> pa.Table:

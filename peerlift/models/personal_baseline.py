@@ -30,6 +30,10 @@ def personal_baseline_lift(rides: DataFrame, earlier_features: DataFrame, roster
         .fillna({"on_roster": False, "is_new": True, **dict.fromkeys(FEATURES, 0.0)})
     )
     inputs = [*FEATURES, "is_new", *[F.weekday("created_date") == weekday for weekday in range(7)]]
-    expected = F.greatest(fit_linear(days.where(~F.col("on_roster")), inputs, "rides", PENALTY), F.lit(0.0))
+    training = days.where(~F.col("on_roster"))
+    floored = F.greatest(fit_linear(training, inputs, "rides", PENALTY), F.lit(0.0))
+    # The floor can only raise predictions, so they are scaled back to the true mean.
+    [correction] = training.agg(F.greatest(F.try_divide(F.sum("rides"), F.sum(floored)), F.lit(0.0))).first()
+    expected = floored * correction
     scored = days.select("created_date", CUSTOMER, "on_roster", "rides", expected.alias("expected_rides"))
     return scored.withColumn("excess_rides", F.col("rides") - F.col("expected_rides"))

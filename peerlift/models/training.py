@@ -31,10 +31,14 @@ def linear_score(inputs: Sequence[ColumnOrName], weights: Iterable[float], inter
 
 
 def fit_linear(
-    examples: DataFrame, inputs: Sequence[ColumnOrName], label: ColumnOrName, penalty: float, weight: Column | float = 1.0
+    examples: DataFrame,
+    inputs: Sequence[ColumnOrName],
+    label: ColumnOrName,
+    penalty: float,
+    weight: Column | float = 1.0,
 ) -> Column:
     """Fit a ridge regression, and return its prediction as an expression; 0 without examples."""
-    rows = with_vector(examples, inputs).select("features", as_column(label).alias("label"), F.lit(weight).alias("weight"))
+    rows = with_vector(examples, inputs).withColumns({"label": as_column(label), "weight": F.lit(weight)})
     low, high = rows.agg(F.min("label"), F.max("label")).first()
     if low == high:
         return F.lit(float(low or 0))

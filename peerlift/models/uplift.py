@@ -24,7 +24,7 @@ from peerlift.operators.enrollment import first_enrollments, off_roster
 from peerlift.operators.features import derive_features, summarize_days
 from peerlift.operators.frames import dated
 from peerlift.operators.ordering import number_rows
-from peerlift.schemas import CUSTOMER, ROSTER_CUSTOMER
+from peerlift.schemas import CUSTOMER, DAY_TOTALS, ROSTER_CUSTOMER
 from peerlift.session import materialize
 
 OUTCOME_DAYS = 28
@@ -118,7 +118,7 @@ def fit_uplift(examples: DataFrame) -> UpliftModel:
 
 def _history_days(rides: DataFrame, config: RunConfig) -> DataFrame:
     days = customer_days(dated(rides, config.history).dropna(subset=CUSTOMER))
-    return materialize(days.drop("row_count", "requests"))
+    return materialize(days.select(CUSTOMER, "rides", *DAY_TOTALS.names))
 
 
 def _features_before(days: DataFrame, lookback_days: int, *keys: str) -> DataFrame:

@@ -13,7 +13,7 @@ from peerlift.functions.dates import plus_days, wall_clock, whole_days
 from peerlift.operators.activity import customer_days
 from peerlift.operators.enrollment import enrollments, rides_before_enrollment
 from peerlift.operators.spans import END, START, join_spans, with_span
-from peerlift.schemas import CUSTOMER, CUSTOMER_FEATURES, FEATURES, ROSTER_CUSTOMER, TARGET_FEATURES
+from peerlift.schemas import CUSTOMER, CUSTOMER_FEATURES, DAY_TOTALS, FEATURES, ROSTER_CUSTOMER, TARGET_FEATURES
 from peerlift.session import materialize
 
 
@@ -96,7 +96,8 @@ def aligned_target_features(rides: DataFrame, roster: DataFrame, lookback_days:
     lookbacks cut time, and only these totals are handed to each enrollment that covers them.
     """
     lookbacks = with_span(enrollments(roster), plus_days("joining_date", -lookback_days), F.col("joining_date"))
-    pieces = customer_days(join_spans(rides, _disjoint_pieces(lookbacks)), keys=(CUSTOMER, START)).drop(START)
+    totals = customer_days(join_spans(rides, _disjoint_pieces(lookbacks)), keys=(CUSTOMER, START))
+    pieces = materialize(totals.select(CUSTOMER, *DAY_TOTALS.names))
     keys = (CUSTOMER, "joining_date")
     days = join_spans(pieces, lookbacks, time="first_order_date").groupBy(*keys, "day").agg(*order_totals())
     features = derive_features(summarize_days(days, keys), now="joining_date")

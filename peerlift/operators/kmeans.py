@@ -83,7 +83,7 @@ def weighted_points(features: DataFrame, scaler: Scaler, seed: int = 0) -> Abstr
     columns = list(scaler.columns)
     distinct = features.fillna(0, columns).groupBy(columns).agg(F.count("*").cast("double").alias("weight"))
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 12) + 0.5) / 2.0**52
-    points = scaler.scale(distinct.withColumn("draw", -F.log(uniform)))
+    points = scaler.repeatable().scale(distinct.withColumn("draw", -F.log(uniform)))
     return cached(materialize(points.select(F.array(*columns).alias("point"), "weight", "draw")))
 
 
@@ -141,8 +141,10 @@ def _sum_on_spark(points: DataFrame, center_sets: Sequence[np.ndarray]) -> list[
 
     schema = ", ".join(["center bigint", *[f"{name} double" for name in names]])
     per_partition = points.select("point", "weight").mapInArrow(sum_partition, schema)
-    rows = sorted(per_partition.groupBy("center").sum(*names).collect())
-    return np.split(np.array([row[1:] for row in rows]), ends[:-1])
+    totals = np.zeros((ends[-1], len(names)))
+    for center, *amounts in per_partition.groupBy("center").sum(*names).collect():
+        totals[center] = amounts
+    return np.split(totals, ends[:-1])
 
 
 def _draw_candidates(points: DataFrame, count: int) -> Fit | None:

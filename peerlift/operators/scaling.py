@@ -76,6 +76,11 @@ class Scaler:
         highs = [max((point[name] for point in points), default=0.0) for name in columns]
         return cls(tuple(columns), tuple(lows), tuple(high - low or 1.0 for low, high in zip(lows, highs)))
 
+    def repeatable(self) -> Scaler:
+        """The same scale cut to twelve digits, because the last few depend on the order of summation."""
+        offsets, units = (tuple(float(f"{value:.12g}") for value in values) for values in (self.offsets, self.units))
+        return Scaler(self.columns, offsets, units)
+
     def scale(self, frame: DataFrame) -> DataFrame:
         scaled = {
             name: (F.zeroifnull(name) - offset) / unit

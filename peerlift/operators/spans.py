@@ -1,7 +1,7 @@
 """Joining rides to the spans of time that belong to their customer.
 
-This is the only join that sees individual rides, so it is where a customer with a large share of the
-log has to be split. Every other join works on daily totals, of which no customer has many.
+This is the only join that shuffles individual rides by customer, so it is where a customer with a large
+share of the log has to be split. The other joins work on daily totals, of which no customer has many.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,17 +9,24 @@ from pyspark.sql import functions as F
 
 from peerlift.config import DateRange
 from peerlift.functions.columns import total
-from peerlift.functions.dates import wall_clock, week_start
+from peerlift.functions.dates import hour_number, wall_clock
 from peerlift.schemas import CUSTOMER
 from peerlift.session import broadcast_limit
 
 START = "span_start"
 END = "span_end"
-WEEK = "_week"
+HOUR = "_hour"
 
-# A broadcast join compares each ride with all spans of its customer, which is cheap up to this many.
+# A customer is busy with more spans than this, since each of their rides would be compared with all.
 FEW_SPANS = 32
 
+# A customer is also busy with more rides than this, as estimated from a share of the rows.
+FEW_RIDES = 10_000
+ESTIMATION_SHARE = 0.01
+
+# At most this many customers are split for each reason. Any other holds under a thousandth of the rows.
+MAX_BUSY_CUSTOMERS = 1_000
+
 
 def with_span(frame: DataFrame, start: Column, end: Column, period: DateRange | None = None) -> DataFrame:
     """Give each row the span from `start` up to but excluding `end`, and drop rows whose span is empty.
@@ -34,25 +41,35 @@ def with_span(frame: DataFrame, start: Column, end: Column, period: DateRange |
 def join_spans(rides: DataFrame, spans: DataFrame, time: str = "created_date") -> DataFrame:
     """Pair each row of `rides` with the spans of its customer that contain its `time`.
 
-    The spans are counted first. A small table of them is broadcast, and the rides are not shuffled.
-    Otherwise each span is repeated for the calendar weeks it touches and the join is on customer and
-    week. That spreads a hot customer over many tasks and compares a ride only with nearby spans. Since
-    no later step reuses this partitioning, adaptive execution is free to split a hot week further.
+    The spans are counted first. If they are few, they are broadcast and the rides are not shuffled.
     """
-    if _can_broadcast(spans):
+    rows, most = spans.groupBy(CUSTOMER).count().agg(total("count"), F.zeroifnull(F.max("count"))).first()
+    if rows <= broadcast_limit(spans.sparkSession) and most <= FEW_SPANS:
         joined = rides.join(F.broadcast(spans), CUSTOMER)
     else:
-        weeks = F.sequence(_week_number(START), _week_number(END), F.lit(7))
-        # Spark's size estimate misses the rows that explode adds, so it must not choose a broadcast itself.
-        weekly_spans = spans.withColumn(WEEK, F.explode(weeks)).hint("merge")
-        joined = rides.withColumn(WEEK, _week_number(time)).join(weekly_spans, [CUSTOMER, WEEK]).drop(WEEK)
+        joined = _shuffle_join(rides, spans, time)
     return joined.where((F.col(time) >= F.col(START)) & (F.col(time) < F.col(END)))
 
 
-def _week_number(time: str) -> Column:
-    return F.unix_date(week_start(time))
+def _shuffle_join(rides: DataFrame, spans: DataFrame, time: str) -> DataFrame:
+    """Join on the customer, and for busy customers also on the hour.
+
+    Their spans are repeated for every hour they touch. That spreads their rides over thousands of keys
+    and compares each ride only with the spans of its hour. Who counts as busy decides where rows go,
+    never which rows match. No later step reuses this partitioning, which leaves adaptive execution free
+    to split even a single hot hour.
+    """
+    busy = _busiest(spans, FEW_SPANS)
+    busy += _busiest(rides.select(CUSTOMER).sample(ESTIMATION_SHARE, seed=0), FEW_RIDES * ESTIMATION_SHARE)
 
+    def hour(column: str) -> Column:
+        return F.when(F.col(CUSTOMER).isin(busy), hour_number(column)).otherwise(0)
 
-def _can_broadcast(spans: DataFrame) -> bool:
-    rows, most = spans.groupBy(CUSTOMER).count().agg(total("count"), F.zeroifnull(F.max("count"))).first()
-    return rows <= broadcast_limit(spans.sparkSession) and most <= FEW_SPANS
+    hourly_spans = spans.withColumn(HOUR, F.explode(F.sequence(hour(START), hour(END))))
+    # Spark's size estimate misses the rows that explode adds, so it must not choose a broadcast itself.
+    return rides.withColumn(HOUR, hour(time)).join(hourly_spans.hint("merge"), [CUSTOMER, HOUR]).drop(HOUR)
+
+
+def _busiest(frame: DataFrame, more_than: float) -> list[int]:
+    counts = frame.dropna(subset=CUSTOMER).groupBy(CUSTOMER).count().where(F.col("count") > more_than)
+    return [row[CUSTOMER] for row in counts.orderBy(F.desc("count")).take(MAX_BUSY_CUSTOMERS)]

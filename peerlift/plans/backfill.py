@@ -18,7 +18,7 @@ from peerlift.operators.baseline import baseline_from_days
 from peerlift.operators.features import features_by_run
 from peerlift.operators.frames import dated
 from peerlift.operators.matching import SegmentCenters
-from peerlift.schemas import ATTRIBUTION, CUSTOMER, CUSTOMER_FEATURES, DATE, FEATURES, LONG, declare
+from peerlift.schemas import ATTRIBUTION, CUSTOMER, CUSTOMER_FEATURES, DATE, DAY_TOTALS, FEATURES, LONG, declare
 from peerlift.session import materialize
 from peerlift.sources.tables import ParquetTable, fill_partitions
 
@@ -52,7 +52,7 @@ def backfill_features(
     def features(dates: Sequence[date]) -> DataFrame:
         known_on = F.greatest(to_day("created_date"), to_day("loaded_at"))
         covered = dated(rides, _all_windows(dates, lookback_days)).withColumn("known_on", known_on)
-        days = customer_days(covered, keys=(CUSTOMER, "known_on")).drop("row_count", "rides", "requests")
+        days = customer_days(covered, keys=(CUSTOMER, "known_on")).select(CUSTOMER, "known_on", *DAY_TOTALS.names)
         return features_by_run(materialize(days), dates, lookback_days, known_on="known_on")
 
     fill_partitions(table, dict.fromkeys(run_dates, f"{lookback_days} days back"), features, runs_per_pass, redo)

@@ -47,9 +47,11 @@ class Stages:
         return segments
 
     def store_given_segments(self, segments: DataFrame, profiles: DataFrame) -> DataFrame:
-        """Stage 2 without a fit: store an existing model's labels and profiles."""
-        self.profiles.replace(conform(profiles, self.profiles.schema, "the profiles", schemas.FEATURE_PROFILES.names))
-        return self.segments.replace(conform(segments, self.segments.schema, "the labels", schemas.SEGMENT_LABELS.names))
+        """Stage 2 without a fit: store an existing model, which may have been read from these very tables."""
+        segments = materialize(conform(segments, self.segments.schema, "the labels", schemas.SEGMENT_LABELS.names))
+        profiles = materialize(conform(profiles, self.profiles.schema, "the profiles", schemas.FEATURE_PROFILES.names))
+        self.profiles.replace(profiles)
+        return self.segments.replace(segments)
 
     def store_target_segments(self, rides: DataFrame, roster: DataFrame, profiles: DataFrame) -> DataFrame:
         """Stage 3: match enrolled customers to the profiles by their behavior before enrollment."""

@@ -59,6 +59,11 @@ SEGMENT_LABELS = declare(customer_request_id=LONG, cluster=LONG)
 TARGET_LABELS = declare(customer_request_id=LONG, assigned_cluster=LONG)
 FEATURE_PROFILES = declare(cluster=LONG, **dict.fromkeys(FEATURES, DOUBLE))
 
+# What the features are computed from
+
+ORDER_TOTALS = declare(first_order_date=TIME, last_order_date=TIME, delivered_orders=LONG, total_requests=LONG)
+DAY_TOTALS = declare(ORDER_TOTALS, day=DATE)
+
 # Results of the daily run
 
 CUSTOMER_FEATURES = declare(

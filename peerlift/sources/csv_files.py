@@ -15,6 +15,7 @@ from peerlift.sources.tables import ROWS_PER_FILE
 CSV_FORMAT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

@@ -1,24 +1,24 @@
 """The baseline and the attribution table, kept current as rides arrive.
 
-Spark's state holds a running total per customer and day, and each batch brings the totals that changed.
-They are upserted into a table, and the days they belong to are then computed again from that table by
-the batch operators. Tables are partitioned by week, so a batch costs only the weeks it touches.
+Both jobs keep a table of running totals per customer and day. After a batch has updated it, the days it
+touched are computed again from these totals by the batch operators. Tables are partitioned by week, so
+a batch costs only the weeks that its rides belong to.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerlift.config import RunConfig
-from peerlift.functions.dates import wall_clock, week_start
+from peerlift.functions.dates import week_start
 from peerlift.operators.activity import customer_days, with_segment
 from peerlift.operators.attribution import Campaign, attribute_lift, enrolled_days, label_target_days
 from peerlift.operators.baseline import baseline_from_days
 from peerlift.operators.enrollment import rides_after_enrollment
-from peerlift.operators.frames import dated
-from peerlift.schemas import ATTRIBUTION, CUSTOMER, DATE, LONG, SEGMENT_BASELINE, TEXT, declare
+from peerlift.operators.frames import dated, union_by_name
+from peerlift.schemas import ATTRIBUTION, CUSTOMER, DATE, LONG, REQUIRED_RIDE_COLUMNS, SEGMENT_BASELINE, TEXT, declare
 from peerlift.sources.tables import ParquetTable
 from peerlift.sources.updates import upsert
-from peerlift.streaming.jobs import StreamJob
+from peerlift.streaming.jobs import StreamJob, add_activity
 
 RUNNING_TOTALS = declare(customer_request_id=LONG, day=DATE, rides=LONG, requests=LONG, week=DATE)
 RUNNING_TOTALS_BY_ROLE = declare(RUNNING_TOTALS, role=TEXT, joining_date=DATE)
@@ -57,19 +57,18 @@ class AttributionStream(StreamJob):
     name = "live_attribution"
 
     def __init__(self, campaign: Campaign, output: str) -> None:
-        population = campaign.population().withColumns(
-            {"role": F.lit("population"), "enrollments": F.lit(1), "joining_date": wall_clock(None)}
-        )
-        after = rides_after_enrollment(campaign.rides, campaign.roster, campaign.config.attributed_days)
-        days = enrolled_days(population.unionByName(after.withColumn("role", F.lit("target"))), "role")
-        super().__init__(_with_week(days, "day").select(RUNNING_TOTALS_BY_ROLE.names), output)
+        super().__init__(campaign.population().select(*REQUIRED_RIDE_COLUMNS), output)
         self.campaign = campaign
         self.totals = ParquetTable(self.spark, output, "live_attribution_totals", RUNNING_TOTALS_BY_ROLE, ["week"])
         self.table = ParquetTable(self.spark, output, self.name, declare(ATTRIBUTION, week=DATE), ["week"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         campaign, default = self.campaign, self.campaign.config.default_segment
-        days = self.totals.read(upsert(self.totals, batch, [CUSTOMER, "day", "role"], str(batch_id)))
+        after = rides_after_enrollment(batch, campaign.roster, campaign.config.attributed_days)
+        by_role = {"population": customer_days(batch), "target": enrolled_days(after)}
+        additions = union_by_name(totals.withColumn("role", F.lit(role)) for role, totals in by_role.items())
+
+        days = self.totals.read(add_activity(self.totals, _with_week(additions, "day"), batch_id))
         population = with_segment(days.where(F.col("role") == "population"), campaign.segments, "cluster", default)
         targets = label_target_days(days.where(F.col("role") == "target"), campaign.target_segments, default)
         attribution = attribute_lift(targets, baseline_from_days(population))

@@ -8,13 +8,11 @@ from peerlift.config import DateRange
 from peerlift.operators.activity import customer_days
 from peerlift.operators.features import features_from_summary, summarize_days
 from peerlift.operators.frames import dated
-from peerlift.schemas import CUSTOMER, DATE, DOUBLE, LONG, TIME, declare
+from peerlift.schemas import CUSTOMER, DAY_TOTALS, DOUBLE, LONG, ORDER_TOTALS, declare
 from peerlift.sources.tables import ParquetTable
 from peerlift.sources.updates import merge
 from peerlift.streaming.jobs import StreamJob
 
-ORDER_TOTALS = declare(first_order_date=TIME, last_order_date=TIME, delivered_orders=LONG, total_requests=LONG)
-DAY_TOTALS = declare(ORDER_TOTALS, day=DATE)
 CUSTOMER_STATE = declare(
     ORDER_TOTALS,
     customer_request_id=LONG,

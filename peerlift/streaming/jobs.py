@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from peerlift.session import cached
+from peerlift.sources.tables import ParquetTable
+from peerlift.sources.updates import merge
 
 
 def read_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1_000) -> DataFrame:
@@ -27,6 +30,18 @@ def first_arrivals(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
     return seen.where("is_new").select(*columns)
 
 
+def add_activity(table: ParquetTable, additions: DataFrame, batch_id: int) -> list[date]:
+    """Add a batch's `rides` and `requests` to `table` exactly once, keeping the latest `joining_date`.
+
+    The table's other columns are the key. Returns the partitions that the additions belong to.
+    """
+    amounts = {"rides": F.sum, "requests": F.sum, "joining_date": F.max}
+    keys = [name for name in table.schema.names if name not in amounts]
+    totals = [aggregate(name).alias(name) for name, aggregate in amounts.items()]
+    with cached(additions.select(table.schema.names)) as rows:
+        return merge(table, rows, lambda stored: stored.union(rows).groupBy(keys).agg(*totals), str(batch_id))
+
+
 class StreamJob(ABC):
     """A stream of changes, and how each batch of them is applied to tables in the `output` folder.
 

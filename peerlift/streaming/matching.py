@@ -23,7 +23,9 @@ class EnrollmentMatching(StreamJob):
 
     name = "enrollment_matches"
 
-    def __init__(self, roster: DataFrame, rides: DataFrame, profiles: DataFrame, output: str, config: RunConfig) -> None:
+    def __init__(
+        self, roster: DataFrame, rides: DataFrame, profiles: DataFrame, output: str, config: RunConfig
+    ) -> None:
         super().__init__(first_arrivals(roster.dropna(subset=ROSTER.names), ROSTER.names), output)
         self.rides = rides
         self.centers = SegmentCenters.from_profiles(profiles)

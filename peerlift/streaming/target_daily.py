@@ -9,10 +9,8 @@ from peerlift.operators.attribution import enrolled_days, label_target_days
 from peerlift.operators.enrollment import distinct_roster, rides_after_enrollment
 from peerlift.operators.frames import dated
 from peerlift.schemas import CUSTOMER, DATE, LONG, REQUIRED_RIDE_COLUMNS, RIDES, ROSTER, TARGET_DAILY, declare
-from peerlift.session import cached
 from peerlift.sources.tables import ParquetTable
-from peerlift.sources.updates import merge
-from peerlift.streaming.jobs import StreamJob
+from peerlift.streaming.jobs import StreamJob, add_activity
 
 SEEN_RIDES = declare(**{name: RIDES[name].dataType for name in REQUIRED_RIDE_COLUMNS}, batch=LONG, month=DATE)
 SEEN_ENROLLMENTS = declare(ROSTER, batch=LONG)
@@ -45,8 +43,7 @@ class TargetDailyStream(StreamJob):
         self._remember(batch.withColumn("batch", F.lit(batch_id)), batch_id)
         days = enrolled_days(self._newly_counted(batch_id))
         additions = label_target_days(days, self.target_segments, self.config.default_segment)
-        with cached(additions.withColumn("month", month_start("created_date"))) as additions:
-            merge(self.table, additions, lambda stored: _add_up(stored.unionByName(additions)), str(batch_id))
+        add_activity(self.table, additions.withColumn("month", month_start("created_date")), batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("month")
@@ -69,11 +66,3 @@ class TargetDailyStream(StreamJob):
         earlier_rides = self.rides.read().where((F.col("batch") < batch_id) & (F.col("month") >= since.replace(day=1)))
         reach = DateRange(max(since, history.first), history.last)
         return counted.unionByName(rides_after_enrollment(earlier_rides, new_enrollments, reach))
-
-
-def _add_up(target_days: DataFrame) -> DataFrame:
-    return target_days.groupBy("month", "created_date", CUSTOMER, "assigned_cluster").agg(
-        F.sum("rides").alias("rides"),
-        F.sum("requests").alias("requests"),
-        F.max("joining_date").alias("joining_date"),
-    )

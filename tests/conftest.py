@@ -6,8 +6,10 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from peerlift.session import BROADCAST_SETTING, CHECKPOINT_SETTING, build_session
-from tests.support import settings
+from peerlift.queries.dataset import Dataset
+from peerlift.session import CHECKPOINT_SETTING, build_session
+from tests.odd_tables import odd_tables, write_tables
+from tests.support import NO_BROADCASTS, settings
 
 
 @pytest.fixture(scope="session")
@@ -35,9 +37,19 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def sample(spark: SparkSession, data_root: str) -> Dataset:
+    """Realistic tables with about a thousand active customers."""
+    return Dataset(spark, f"{data_root}/sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Dataset:
+    return Dataset(spark, write_tables(tmp_path_factory.mktemp("odd"), odd_tables()))
+
+
 @pytest.fixture(params=["broadcast", "shuffled"])
 def either_join(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
     """Run a test as small inputs would be joined, and again as inputs too large to broadcast would be."""
-    no_broadcasts = {BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with settings(spark, no_broadcasts if request.param == "shuffled" else {}):
+    with settings(spark, NO_BROADCASTS if request.param == "shuffled" else {}):
         yield

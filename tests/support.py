@@ -1,18 +1,24 @@
 """Helpers for building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from peerlift.schemas import RIDES, ROSTER
+from peerlift.session import BROADCAST_SETTING
+
+# Under these settings, small tables are joined the way very large ones would be.
+NO_BROADCASTS = {BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 SQL_TYPES = {
     "bigint": "BIGINT",
@@ -76,6 +82,29 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+class Stopped(Exception):
+    """Stands for whatever ends a job unexpectedly."""
+
+
+@contextmanager
+def stopping(owner: type, method: str, when: Callable[..., bool] = lambda *_: True) -> Iterator[None]:
+    """Make a method fail whenever `when` holds for its arguments, and expect the block to end that way."""
+    original = getattr(owner, method)
+
+    def failing(*arguments: object, **keywords: object) -> object:
+        if when(*arguments):
+            raise Stopped("stopped on purpose")
+        return original(*arguments, **keywords)
+
+    with mock.patch.object(owner, method, failing), pytest.raises(Exception, match="stopped on purpose"):
+        yield
+
+
+def data_files(folder: Path | str) -> set[Path]:
+    """The Parquet files under `folder`. Every write gives its files new names."""
+    return set(Path(folder).rglob("*.parquet"))
+
+
 def run_sql(statement: str, folder: str) -> list[tuple]:
     """The rows that DuckDB gives for `statement` over the Parquet tables in `folder`."""
     with duckdb.connect() as connection:

@@ -5,7 +5,7 @@ import inspect
 import pytest
 
 from peerlift.queries import catalog
-from tests.support import assert_matches_sql
+from tests.support import NO_BROADCASTS, assert_matches_sql, settings
 
 STATEMENTS = {
     name: statement
@@ -14,7 +14,16 @@ STATEMENTS = {
 }
 
 
+# The queries for single steps only expose parts of these.
+WHOLE_JOBS = [name for name in STATEMENTS if not catalog()[name].__module__.endswith("_steps")]
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, data_root, name):
-    folder = f"{data_root}/sf0.01"
-    assert_matches_sql(catalog()[name](spark, folder), STATEMENTS[name], folder)
+def test_query_matches_its_sql(spark, sample, name):
+    assert_matches_sql(catalog()[name](spark, sample.folder), STATEMENTS[name], sample.folder)
+
+
+@pytest.mark.parametrize("name", WHOLE_JOBS)
+def test_query_matches_its_sql_on_odd_rows_without_broadcasts(spark, odd, name):
+    with settings(spark, NO_BROADCASTS):
+        assert_matches_sql(catalog()[name](spark, odd.folder), STATEMENTS[name], odd.folder)
