@@ -10,10 +10,10 @@ from pyspark.sql.types import ArrayType
 
 from peerlift.config import RunConfig
 from peerlift.functions.columns import constant
-from peerlift.operators.kmeans import best_fit, fit_kmeans, weighted_points
+from peerlift.operators.kmeans import best_fit, fit_kmeans, nearest_centers, weighted_points
 from peerlift.operators.scaling import Scaler
-from peerlift.operators.segments import lightest_first, numbered_centers
-from peerlift.schemas import CUSTOMER, DOUBLE, FEATURE_PROFILES, INT, LONG, declare
+from peerlift.operators.segments import lightest_first
+from peerlift.schemas import CUSTOMER, DOUBLE, FEATURE_PROFILES, FEATURES, INT, LONG, declare
 from peerlift.session import materialize
 
 FIT_REPORT = declare(declare(k=INT), FEATURE_PROFILES, customers=LONG, total_customers=LONG, cost=DOUBLE)
@@ -46,9 +46,9 @@ def compare_starts(kept: DataFrame, config: RunConfig) -> DataFrame:
     scaler = Scaler.standard(kept)
     with weighted_points(kept, scaler, config.seed) as points:
         fits = fit_kmeans(points, [config.segments], config.starts, config.seed)[config.segments]
-    clusters = F.array(*[numbered_centers(fit, scaler).nearest()["cluster"] for fit in fits]).cast("array<bigint>")
+    clusters = nearest_centers(F.array(*FEATURES), [fit.centers[lightest_first(fit)] for fit in fits])
     best = min(range(len(fits)), key=lambda start: fits[start].scatter, default=0)
-    labels = materialize(kept.select(CUSTOMER, clusters.alias("clusters"))).select(
+    labels = materialize(scaler.scale(kept).select(CUSTOMER, clusters.alias("clusters"))).select(
         CUSTOMER, F.get("clusters", best).alias("best_cluster"), F.posexplode("clusters").alias("start", "cluster")
     )
 

@@ -17,8 +17,10 @@ from peerlift.functions.dates import (
 from peerlift.functions.orders import DELIVERED, is_delivered
 from peerlift.operators.enrollment import enrollments, first_enrollments, roster_customers
 from peerlift.operators.frames import dated, union_by_name
+from peerlift.operators.ordering import exact_median
 from peerlift.operators.spans import START, join_spans, with_span
 from peerlift.schemas import CUSTOMER, ROSTER_CUSTOMER
+from peerlift.session import materialize
 
 
 def enrollment_phases(rides: DataFrame, roster: DataFrame, period: DateRange) -> DataFrame:
@@ -92,49 +94,37 @@ def target_retention(rides: DataFrame, roster: DataFrame, period: DateRange) ->
 def delivery_gaps(rides: DataFrame) -> DataFrame:
     """Per customer with two or more deliveries: the real gaps between them, beside the feature's formula."""
     known = rides.dropna(subset=[CUSTOMER, "created_date"])
-    customer = Window.partitionBy(CUSTOMER)
-    ranked = _count_gap_lengths(known.where(F.col("status") == DELIVERED)).select(
-        CUSTOMER,
-        "times",
-        fractional_days("gap").alias("days"),
-        F.sum("times").over(customer.orderBy("gap")).alias("up_to_here"),
-        F.sum("times").over(customer).alias("gaps"),
-    )
-    lower_middle = F.min(F.when(F.col("up_to_here") * 2 >= F.col("gaps"), F.col("days")))
-    upper_middle = F.min(F.when(F.col("up_to_here") * 2 > F.col("gaps"), F.col("days")))
-    measured = ranked.groupBy(CUSTOMER).agg(
+    gaps = _gaps_between(known.where(F.col("status") == DELIVERED))
+    measured = gaps.groupBy(CUSTOMER).agg(
         F.sum("times").alias("gaps"),
         (F.sum(F.col("days") * F.col("times")) / F.sum("times")).alias("mean_gap_days"),
-        ((lower_middle + upper_middle) / 2).alias("median_gap_days"),
         F.max("days").alias("max_gap_days"),
     )
-
+    medians = exact_median(gaps, CUSTOMER, "days", "times").withColumnRenamed("median", "median_gap_days")
     period_days = active_period(F.min("created_date"), F.max("created_date"))
     formula = average_delivery_gap(period_days, F.sum(is_delivered())).alias("avg_time_between_delivered")
-    return measured.join(known.groupBy(CUSTOMER).agg(formula), CUSTOMER)
+    return (
+        measured.join(medians, CUSTOMER)
+        .join(known.groupBy(CUSTOMER).agg(formula), CUSTOMER)
+        .select(CUSTOMER, "gaps", "mean_gap_days", "median_gap_days", "max_gap_days", "avg_time_between_delivered")
+    )
 
 
-def _count_gap_lengths(deliveries: DataFrame) -> DataFrame:
-    """How many `times` each `gap` between consecutive deliveries occurs for each customer.
+def _gaps_between(deliveries: DataFrame) -> DataFrame:
+    """The gaps between each customer's consecutive deliveries: their length in `days`, and how many `times`.
 
-    Deliveries are ordered within each hour, which splits a hot customer, and hours are then linked by
-    their first and last delivery. What remains per customer stays small however many rows they have:
-    distinct gaps add up to no more than the period, and 57 days hold at most 3.2 million of them.
+    Deliveries are ordered within each hour, which splits a hot customer. The hours are then linked by
+    their first and last delivery, and deliveries at one instant are counted rather than ordered.
     """
     created = F.col("created_date")
     hour = Window.partitionBy(CUSTOMER, hour_number(created)).orderBy(created)
     whole_hour = hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    instants = deliveries.groupBy(CUSTOMER, created).count()
-    steps = instants.withColumns({"gap": created - F.lag(created).over(hour), "last": F.max(created).over(whole_hour)})
-
-    hour_bounds = F.when(F.isnull("gap"), F.struct(created.alias("first"), "last"))
-    arrival = [F.col("gap"), hour_bounds, F.lit(1).cast("long")]
-    repeats = [created - created, F.lit(None), F.col("count") - 1]
-    tally = (
-        steps.select(CUSTOMER, F.stack(F.lit(2), *arrival, *repeats).alias("gap", "hour", "times"))
-        .where(F.col("times") > 0)
-        .groupBy(CUSTOMER, "gap", "hour")
-        .agg(F.sum("times").alias("times"))
-    )
-    between_hours = F.col("hour.first") - F.lag("hour.last").over(Window.partitionBy(CUSTOMER).orderBy("hour.first"))
-    return tally.select(CUSTOMER, F.coalesce("gap", between_hours).alias("gap"), "times").dropna(subset="gap")
+    neighbors = {"previous": F.lag(created).over(hour), "last_of_hour": F.max(created).over(whole_hour)}
+    instants = materialize(deliveries.groupBy(CUSTOMER, created).count().withColumns(neighbors))
+
+    end_of_previous_hour = F.lag("last_of_hour").over(Window.partitionBy(CUSTOMER).orderBy(created))
+    hour_openers = instants.where(F.isnull("previous")).withColumn("previous", end_of_previous_hour)
+    steps = instants.union(hour_openers).dropna(subset="previous")
+    lengths = steps.select(CUSTOMER, fractional_days(created - F.col("previous")), F.lit(1))
+    repeats = instants.where(F.col("count") > 1).select(CUSTOMER, F.lit(0.0), F.col("count") - 1)
+    return materialize(lengths.union(repeats).toDF(CUSTOMER, "days", "times"))

@@ -20,6 +20,12 @@ def as_matrix(points: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return points.flatten().to_numpy().reshape(-1, width)
 
 
+def as_arrays(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as an Arrow column of arrays."""
+    offsets = pa.array(np.arange(len(matrix) + 1) * matrix.shape[1], pa.int32())
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
 def row_blocks(points: np.ndarray, partners: int) -> list[np.ndarray]:
     """`points` cut so that comparing one block with `partners` others takes bounded memory."""
     rows = max(1, BLOCK_CELLS // max(1, partners))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerlift.functions.columns import constant
-from peerlift.functions.geometry import as_matrix, box_distances, k_nearest, nearest, row_blocks
+from peerlift.functions.geometry import as_arrays, as_matrix, box_distances, k_nearest, nearest, row_blocks
 from peerlift.operators.frames import empty_frame
 from peerlift.operators.ordering import top_per_group
 from peerlift.operators.scaling import Scaler
@@ -118,15 +118,15 @@ def _search(visits: DataFrame, cells: _Cells, neighbors: int) -> DataFrame:
     width = cells.pivots.shape[1]
 
     def search_cell(targets: pa.Table, controls: pa.Table) -> pa.Table:
+        controls = controls.sort_by("control_id")
         k = min(neighbors, controls.num_rows)
         positions, squared = k_nearest(as_matrix(targets["point"], width), as_matrix(controls["point"], width), k)
-        offsets = pa.array(np.arange(targets.num_rows + 1) * k, pa.int32())
         found = pa.table(
             {
                 **{name: targets[name] for name in (CUSTOMER, "point", "cell")},
                 "reach": squared.max(axis=1) if k == neighbors else np.full(targets.num_rows, np.inf),
-                "control_id": pa.ListArray.from_arrays(offsets, controls["control_id"].to_numpy()[positions].ravel()),
-                "squared": pa.ListArray.from_arrays(offsets, squared.ravel()),
+                "control_id": as_arrays(controls["control_id"].to_numpy()[positions]),
+                "squared": as_arrays(squared),
             }
         )
         return found.filter(squared.min(axis=1) < targets["reach"].to_numpy())
@@ -136,4 +136,4 @@ def _search(visits: DataFrame, cells: _Cells, neighbors: int) -> DataFrame:
         "control_id array<bigint>, squared array<double>"
     )
     paired = split_visits.groupBy("cell", "group").cogroup(repeated_controls.groupBy("cell", "group"))
-    return paired.applyInArrow(lambda targets, controls: search_cell(targets, controls.sort_by("control_id")), schema)
+    return paired.applyInArrow(search_cell, schema)

@@ -8,6 +8,7 @@ is the treated half of the X-learner of Kuenzel et al. (2019), and it assumes th
 behavior decided who was enrolled.
 """
 
+from bisect import bisect
 from dataclasses import dataclass
 from datetime import timedelta
 from itertools import accumulate
@@ -28,6 +29,7 @@ from peerlift.schemas import CUSTOMER, DAY_TOTALS, ROSTER_CUSTOMER
 from peerlift.session import materialize
 
 OUTCOME_DAYS = 28
+STAND_IN_DAYS = 1_000
 
 # Uplift is learned from fewer and noisier examples than the outcome, so it is shrunk harder.
 OUTCOME_PENALTY = 0.01
@@ -129,9 +131,9 @@ def _features_before(days: DataFrame, lookback_days: int, *keys: str) -> DataFra
 
 
 def _stand_in_day(targets: DataFrame, seed: int) -> Column:
-    """A day for each customer, drawn by their id as often as targets have it; null if there are no targets."""
+    """A day for each customer, drawn by their id from the quantiles of the targets' days; null without targets."""
     tally = sorted(targets.groupBy("index_day").count().collect())
-    upper_bounds = list(accumulate(count for _, count in tally))
-    ticket = F.pmod(F.xxhash64(F.lit(seed), CUSTOMER), F.lit(max(upper_bounds, default=1)))
-    position = F.size(F.filter(constant(upper_bounds, "array<bigint>"), lambda bound: bound <= ticket))
-    return F.get(constant([day.isoformat() for day, _ in tally], "array<date>"), position)
+    reached = list(accumulate(count for _, count in tally))
+    ranks = [(step + 0.5) / STAND_IN_DAYS * reached[-1] for step in range(STAND_IN_DAYS)] if tally else []
+    quantiles = constant([tally[bisect(reached, rank)]["index_day"].isoformat() for rank in ranks], "array<date>")
+    return F.get(quantiles, F.pmod(F.xxhash64(F.lit(seed), CUSTOMER), F.lit(STAND_IN_DAYS)).cast("int"))

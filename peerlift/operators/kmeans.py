@@ -3,7 +3,7 @@
 MLlib's estimator runs one start at a time, cannot begin from given centers, and draws its seeds by
 partition. Segmentation needs the best of ten starts, warm starts, and results that do not change with
 the layout of the input, so Lloyd's iteration is written here as an aggregate: tasks sum their points
-by nearest center for all fits at once, and Spark adds the sums up.
+by nearest center for all fits at once, and only these sums leave the executors.
 
 Seeding follows the parallel scheme of Bahmani et al. (2012): Spark draws and weighs a fixed number of
 candidates, and each start picks among them by k-means++ (Arthur and Vassilvitskii, 2007).
@@ -21,14 +21,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peerlift.functions.geometry import as_matrix, cluster_sums, nearest, squared_distances
+from peerlift.functions.geometry import as_arrays, as_matrix, cluster_sums, nearest, squared_distances
 from peerlift.operators.scaling import Scaler
+from peerlift.schemas import DOUBLE, LONG, declare
 from peerlift.session import cached, materialize
 
 # A fit stops once its centers' squared moves add up to at most TOLERANCE, or after MAX_ITERATIONS.
 TOLERANCE = 1e-4
 MAX_ITERATIONS = 300
 
+# From random starts, centers move this many times the way to their mean. Any factor below 2 still lowers
+# the cost and settles only where plain iterations would, but long drifts take fewer passes.
+OVERSHOOT = 1.6
+
+# Beyond this many partitions, their sums are added up in a further stage instead of being collected.
+FEW_PARTITIONS = 64
+
 # Each of the two seeding draws takes this many candidates per cluster.
 CANDIDATES_PER_CLUSTER = 25
 
@@ -72,6 +80,10 @@ class Fit:
         """
         return float(f"{max(self.cost - self.sizes @ self.moves, 0.0):.12g}")
 
+    def step(self, stride: float) -> np.ndarray:
+        """The centers after going `stride` times the way to their means."""
+        return self.means + (stride - 1) * (self.means - self.centers)
+
 
 def weighted_points(features: DataFrame, scaler: Scaler, seed: int = 0) -> AbstractContextManager[DataFrame]:
     """The distinct feature vectors as a scaled `point` with its `weight`, cached for a block.
@@ -100,12 +112,12 @@ def fit_kmeans(points: DataFrame, cluster_counts: Sequence[int], starts: int, se
         for k in cluster_counts
         for start in range(starts)
     ]
-    fits = refine_centers(points, seeds)
+    fits = _iterate(partial(_sum_on_spark, points), seeds, OVERSHOOT)
     return {k: fits[position * starts : (position + 1) * starts] for position, k in enumerate(cluster_counts)}
 
 
 def refine_centers(points: DataFrame, seeds: Sequence[np.ndarray]) -> list[Fit]:
-    """Run Lloyd's iteration over all `weighted_points` from each set of centers in `seeds`."""
+    """Run plain Lloyd iterations over all `weighted_points` from each set of centers in `seeds`."""
     return _iterate(partial(_sum_on_spark, points), seeds)
 
 
@@ -114,36 +126,52 @@ def best_fit(fits: Sequence[Fit]) -> Fit:
     return min(fits, key=lambda fit: (-np.count_nonzero(fit.sizes), fit.scatter))
 
 
-def _iterate(measure: Callable[[Sequence[np.ndarray]], list[np.ndarray]], seeds: Sequence[np.ndarray]) -> list[Fit]:
-    """Move centers to their means until each fit settles. `measure` serves all moving fits in one call."""
+def nearest_centers(point: Column, center_sets: Sequence[np.ndarray]) -> Column:
+    """An array with the position of the center nearest to `point` in each of `center_sets`."""
+
+    @F.arrow_udf("array<bigint>")
+    def positions(batch: pa.Array) -> pa.Array:
+        matrix = as_matrix(batch, center_sets[0].shape[1])
+        return as_arrays(np.column_stack([nearest(matrix, centers)[0] for centers in center_sets]))
+
+    return positions(point)
+
+
+def _iterate(
+    measure: Callable[[Sequence[np.ndarray]], list[np.ndarray]], seeds: Sequence[np.ndarray], stride: float = 1.0
+) -> list[Fit]:
+    """Move centers toward their means until each fit settles. `measure` serves all moving fits in one call."""
     fits = [Fit(centers, sums) for centers, sums in zip(seeds, measure(seeds))]
     moving = list(range(len(fits)))
     while moving:
-        before = {number: fits[number] for number in moving}
-        for (number, fit), sums in zip(before.items(), measure([fit.means for fit in before.values()])):
-            fits[number] = Fit(fit.means, sums, fit.iterations + 1)
-        moving = [n for n in moving if before[n].moves.sum() > TOLERANCE and fits[n].iterations < MAX_ITERATIONS]
+        unsettled = [n for n in moving if fits[n].moves.sum() > TOLERANCE and fits[n].iterations + 1 < MAX_ITERATIONS]
+        moved = [fits[n].step(stride) if n in unsettled else fits[n].means for n in moving]
+        for n, centers, sums in zip(moving, moved, measure(moved)):
+            fits[n] = Fit(centers, sums, fits[n].iterations + 1)
+        moving = unsettled
     return fits
 
 
 def _sum_on_spark(points: DataFrame, center_sets: Sequence[np.ndarray]) -> list[np.ndarray]:
-    """The `cluster_sums` of all points for each set of centers. One row per center comes back."""
+    """The `cluster_sums` of all points for each set of centers. A task sends on one row per center."""
     width = center_sets[0].shape[1]
     ends = np.cumsum([len(centers) for centers in center_sets])
     names = [f"sum_{position}" for position in range(width + 2)]
+    shape = (ends[-1], len(names))
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((ends[-1], len(names)))
+        sums = np.zeros(shape)
         for batch in batches:
             matrix, weights = as_matrix(batch["point"], width), batch["weight"].to_numpy()
             sums += np.vstack([cluster_sums(matrix, weights, centers) for centers in center_sets])
         yield pa.record_batch([np.arange(len(sums)), *sums.T], names=["center", *names])
 
-    schema = ", ".join(["center bigint", *[f"{name} double" for name in names]])
-    per_partition = points.select("point", "weight").mapInArrow(sum_partition, schema)
-    totals = np.zeros((ends[-1], len(names)))
-    for center, *amounts in per_partition.groupBy("center").sum(*names).collect():
-        totals[center] = amounts
+    partial_sums = points.mapInArrow(sum_partition, declare(center=LONG, **dict.fromkeys(names, DOUBLE)))
+    if points.rdd.getNumPartitions() > FEW_PARTITIONS:
+        partial_sums = partial_sums.groupBy("center").sum(*names)
+    totals = np.zeros(shape)
+    for center, *amounts in partial_sums.collect():
+        totals[center] += amounts
     return np.split(totals, ends[:-1])
 
 

@@ -1,5 +1,7 @@
-"""Numbering, running totals and top rows, none of which moves a whole table into one task."""
+"""Numbering, running totals, medians and top rows, none of which moves a whole table into one task."""
 
+import math
+import sys
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -12,6 +14,9 @@ from peerlift.session import materialize
 BLOCK = "_block"
 SERIAL = "_serial"
 
+# The values within one band of `exact_median` differ by less than this factor.
+BAND_RATIO = 1.05
+
 
 def number_rows(frame: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Put the column `name` first, numbering all rows from 1 without gaps in the given order."""
@@ -48,6 +53,27 @@ def _of_block(blocks: Sequence[Row], values: Sequence[int]) -> Column:
     return constant(dense, "array<bigint>")[F.col(BLOCK)]
 
 
+def exact_median(frame: DataFrame, key: str, value: str, weight: str) -> DataFrame:
+    """Per `key`, the `median` of the non-negative column `value`, with each row counting `weight` times.
+
+    Values are first counted in narrow bands. Only the band that holds the middle is then sorted, so a
+    hot key never brings all its values into one task.
+    """
+    banded = frame.withColumn("band", F.floor(F.log(F.col(value) + sys.float_info.min) / math.log(BAND_RATIO)))
+    bands = banded.groupBy(key, "band").agg(F.sum(weight).alias("in_band"))
+    whole_key = Window.partitionBy(key)
+    through = F.sum("in_band").over(whole_key.orderBy("band"))
+    placed = bands.withColumns({"below": through - F.col("in_band"), "all": F.sum("in_band").over(whole_key)})
+    below, everything = F.col("below"), F.col("all")
+    middle_bands = placed.where((below * 2 <= everything) & ((below + F.col("in_band")) * 2 >= everything))
+
+    rank = below + F.sum(weight).over(Window.partitionBy(key, "band").orderBy(value))
+    ranked = banded.join(middle_bands, [key, "band"]).withColumn("rank", rank)
+    lower = F.min(F.when(F.col("rank") * 2 >= everything, F.col(value)))
+    upper = F.min(F.when(F.col("rank") * 2 > everything, F.col(value)))
+    return ranked.groupBy(key).agg(((lower + upper) / 2).alias("median"))
+
+
 def top_per_group(
     frame: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], limit: int, name: str
 ) -> DataFrame:

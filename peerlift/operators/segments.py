@@ -40,7 +40,7 @@ def segment_customers(features: DataFrame, config: RunConfig) -> DataFrame:
     scaler = Scaler.standard(kept)
     with weighted_points(kept, scaler, config.seed) as points:
         fits = fit_kmeans(points, [config.segments], config.starts, config.seed)[config.segments]
-    return numbered_centers(best_fit(fits), scaler).label(kept)
+    return _numbered_centers(best_fit(fits), scaler).label(kept)
 
 
 def lightest_first(fit: Fit) -> list[int]:
@@ -49,7 +49,7 @@ def lightest_first(fit: Fit) -> list[int]:
     return sorted(range(len(fit.centers)), key=lambda n: (fit.centers[n][deliveries], *fit.centers[n]))
 
 
-def numbered_centers(fit: Fit, scaler: Scaler) -> SegmentCenters:
+def _numbered_centers(fit: Fit, scaler: Scaler) -> SegmentCenters:
     """Number a fit's centers from the lightest users up.
 
     Unlabelled customers fall into segment 0, so leaving the numbering to chance would change results.

@@ -28,7 +28,7 @@ def finish_interrupted(table: ParquetTable) -> None:
 
 def rewrite_partitions(table: ParquetTable, rows: DataFrame, partitions: Collection[Any], change: str) -> None:
     """Make `rows`, which may be computed from the table itself, the content of `partitions`."""
-    _staging(table).replace(rows.hint("rebalance", *table.partition_by))
+    _staging(table).replace(rows)
     table.save_record("staged", {"change": change, "partitions": [partition_name(value) for value in partitions]})
     finish_interrupted(table)
 
@@ -44,7 +44,8 @@ def merge(
     finish_interrupted(table)
     partitions = touched_partitions(table, changes)
     if partitions and table.record("published") != change:
-        rewrite_partitions(table, combine(table.read(partitions)), partitions, change)
+        rows = combine(table.read(partitions)).hint("rebalance", *table.partition_by)
+        rewrite_partitions(table, rows, partitions, change)
     return partitions
 
 

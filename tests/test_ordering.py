@@ -1,10 +1,11 @@
 import random
 from itertools import accumulate
+from statistics import median
 
 import pytest
 from pyspark.sql import functions as F
 
-from peerlift.operators.ordering import number_rows, preview, running_totals
+from peerlift.operators.ordering import exact_median, number_rows, preview, running_totals
 from tests.support import assert_same_rows, frame, settings
 
 
@@ -27,6 +28,14 @@ def test_running_totals_run_across_blocks_and_skip_nulls(spark):
     assert_same_rows(totals, enumerate(accumulate(amount or 0 for amount in amounts)))
 
 
+def test_medians_are_exact_within_and_between_bands(spark):
+    draw = random.Random(0)
+    choices = [0.0, 1e-11, 1.0, 1.001, 1.002, 1.003, 7.5, 1e9]
+    rows = [(key, draw.choice(choices), draw.randint(1, 3)) for key in range(200) for _ in range(draw.randint(1, 6))]
+    expected = [(key, median(x for own, x, n in rows if own == key for _ in range(n))) for key in range(200)]
+    assert_same_rows(exact_median(frame(spark, rows, "key bigint, x double, n bigint"), "key", "x", "n"), expected)
+
+
 def test_an_empty_table_stays_empty(spark):
     nothing = frame(spark, [], "x bigint")
     assert number_rows(nothing, ["x"], "place").isEmpty()

@@ -6,6 +6,7 @@ import pytest
 
 from peerlift.analysis.segment_choice import compare_segment_counts
 from peerlift.analysis.segment_quality import silhouettes
+from peerlift.operators import kmeans
 from peerlift.operators.frames import MAX_SEGMENTS
 from peerlift.operators.matching import SegmentCenters, centroid_distances
 from peerlift.operators.segments import keep_numbers, refine_segments, segment_customers
@@ -13,7 +14,7 @@ from peerlift.queries import segments as queries
 from peerlift.queries.dataset import DEFAULT_CONFIG
 from peerlift.schemas import CUSTOMER, DOUBLE, FEATURES, LONG, SEGMENT_LABELS, declare
 from tests import brute_force
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, settings
 
 POINTS = declare(customer_request_id=LONG, **dict.fromkeys(FEATURES, DOUBLE))
 
@@ -72,8 +73,10 @@ def test_segments_are_about_as_good_as_an_independent_fit(sample, points, fitted
     assert cost <= 1.02 * brute_force.best_cost(points, 5)
 
 
-def test_segments_do_not_depend_on_partitioning(sample, fitted):
-    refitted = segment_customers(sample.features.repartition(5), DEFAULT_CONFIG)
+def test_segments_do_not_depend_on_partitioning(spark, sample, fitted, monkeypatch):
+    monkeypatch.setattr(kmeans, "FEW_PARTITIONS", 1)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        refitted = segment_customers(sample.features.repartition(5), DEFAULT_CONFIG)
     assert list(labels_of(refitted)) == list(labels_of(fitted))
 
 
