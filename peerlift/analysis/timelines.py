@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from peerlift.config import DateRange
 from peerlift.functions.behavior import active_period, average_delivery_gap
 from peerlift.functions.dates import (
+    epoch_seconds,
     fractional_days,
-    hour_number,
     just_after,
     month_start,
     plus_days,
@@ -117,7 +117,7 @@ def _gaps_between(deliveries: DataFrame) -> DataFrame:
     their first and last delivery, and deliveries at one instant are counted rather than ordered.
     """
     created = F.col("created_date")
-    hour = Window.partitionBy(CUSTOMER, hour_number(created)).orderBy(created)
+    hour = Window.partitionBy(CUSTOMER, F.floor(epoch_seconds(created) / 3_600)).orderBy(created)
     whole_hour = hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     neighbors = {"previous": F.lag(created).over(hour), "last_of_hour": F.max(created).over(whole_hour)}
     instants = materialize(deliveries.groupBy(CUSTOMER, created).count().withColumns(neighbors))

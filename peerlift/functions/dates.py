@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from peerlift.config import DateRange
 from peerlift.functions.columns import ColumnOrName, as_column
 
+EPOCH = date(1970, 1, 1)
 MICROSECOND = "INTERVAL '0.000001' SECOND"
 SECONDS_PER_DAY = 86_400
 
@@ -32,9 +33,9 @@ def format_day(time: ColumnOrName) -> Column:
     return to_day(time).cast("string")
 
 
-def hour_number(time: ColumnOrName) -> Column:
-    """The whole hours since the start of 1970."""
-    return F.unix_date(to_day(time)) * 24 + F.hour(time)
+def epoch_seconds(time: ColumnOrName) -> Column:
+    """The whole seconds on the wall clock since the start of 1970."""
+    return (as_column(time) - wall_clock(EPOCH)).cast("long")
 
 
 def week_start(time: ColumnOrName) -> Column:
@@ -56,6 +57,10 @@ def just_after(time: ColumnOrName) -> Column:
     return as_column(time) + F.expr(MICROSECOND)
 
 
+def just_before(time: ColumnOrName) -> Column:
+    return as_column(time) - F.expr(MICROSECOND)
+
+
 def whole_days(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     """The number of complete 24-hour periods between two times: 0 from 23:00 to 01:00.
 

@@ -3,28 +3,28 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from peerlift.config import DateRange
 from peerlift.functions.behavior import active_period, average_delivery_gap, count_variance, daily_rate
 from peerlift.functions.columns import ColumnOrName
-from peerlift.functions.dates import plus_days, wall_clock, whole_days
+from peerlift.functions.dates import wall_clock, whole_days
 from peerlift.operators.activity import customer_days
-from peerlift.operators.enrollment import enrollments, rides_before_enrollment
-from peerlift.operators.spans import END, START, join_spans, with_span
-from peerlift.schemas import CUSTOMER, CUSTOMER_FEATURES, DAY_TOTALS, FEATURES, ROSTER_CUSTOMER, TARGET_FEATURES
+from peerlift.operators.enrollment import rides_before_enrollment
+from peerlift.schemas import CUSTOMER, CUSTOMER_FEATURES, FEATURES, TARGET_FEATURES
 from peerlift.session import materialize
 
 
-def order_totals() -> list[Column]:
-    """The aggregates that combine the feature totals of `customer_days` into larger groups."""
-    return [
-        F.min("first_order_date").alias("first_order_date"),
-        F.max("last_order_date").alias("last_order_date"),
-        F.sum("delivered_orders").alias("delivered_orders"),
-        F.sum("total_requests").alias("total_requests"),
-    ]
+def order_totals(over: WindowSpec | None = None) -> list[Column]:
+    """The aggregates that combine the feature totals of `customer_days` over a larger group or a window."""
+    combined = {
+        "first_order_date": F.min("first_order_date"),
+        "last_order_date": F.max("last_order_date"),
+        "delivered_orders": F.sum("delivered_orders"),
+        "total_requests": F.sum("total_requests"),
+    }
+    return [(column if over is None else column.over(over)).alias(name) for name, column in combined.items()]
 
 
 def summarize_days(days: DataFrame, keys: Sequence[str] = (CUSTOMER,), also: Sequence[Column] = ()) -> DataFrame:
@@ -83,36 +83,12 @@ def target_features(rides: DataFrame, roster: DataFrame, history: DateRange) ->
     """Enrolled customers' features from their rides in `history` before enrollment.
 
     Recency runs to the latest such ride of any customer, so early joiners look inactive, and totals
-    cover more days than the population's do. `aligned_target_features` has neither bias.
+    cover more days than the population's do. `lookbacks.aligned_target_features` has neither bias.
     """
     before = rides_before_enrollment(rides, roster, history)
     return customer_features(before, weight="enrollments").select(TARGET_FEATURES.names)
 
 
-def aligned_target_features(rides: DataFrame, roster: DataFrame, lookback_days: int) -> DataFrame:
-    """One row of features per enrollment, from the `lookback_days` times 24 hours that lead up to it.
-
-    A customer's lookbacks may overlap. Rides are first totalled over the disjoint pieces into which the
-    lookbacks cut time, and only these totals are handed to each enrollment that covers them.
-    """
-    lookbacks = with_span(enrollments(roster), plus_days("joining_date", -lookback_days), F.col("joining_date"))
-    totals = customer_days(join_spans(rides, _disjoint_pieces(lookbacks)), keys=(CUSTOMER, START))
-    pieces = materialize(totals.select(CUSTOMER, *DAY_TOTALS.names))
-    keys = (CUSTOMER, "joining_date")
-    days = join_spans(pieces, lookbacks, time="first_order_date").groupBy(*keys, "day").agg(*order_totals())
-    features = derive_features(summarize_days(days, keys), now="joining_date")
-    return features.select(F.col(CUSTOMER).alias(ROSTER_CUSTOMER), "joining_date", *FEATURES)
-
-
-def _disjoint_pieces(spans: DataFrame) -> DataFrame:
-    """Cut each customer's spans at each other's bounds, and keep every covered piece once."""
-    bounds = spans.select(CUSTOMER, F.stack(F.lit(2), START, F.lit(1), END, F.lit(-1)).alias("time", "change"))
-    in_order = Window.partitionBy(CUSTOMER).orderBy("time")
-    swept = bounds.withColumn("open", F.sum("change").over(in_order))
-    pieces = with_span(swept, F.col("time"), F.lead("time").over(in_order))
-    return pieces.where(F.col("open") > 0).select(CUSTOMER, START, END)
-
-
 def features_by_run(days: DataFrame, run_dates: Sequence[date], lookback_days: int, known_on: str = "day") -> DataFrame:
     """The features as each of `run_dates` would have seen them, from stored daily totals.
 

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from peerlift.config import DateRange
 from peerlift.functions.lift import segment_or_default
 from peerlift.operators.enrollment import distinct_roster
-from peerlift.operators.features import aligned_target_features, target_features
+from peerlift.operators.features import target_features
 from peerlift.operators.frames import collect_segments, require_columns, tidy_columns
+from peerlift.operators.lookbacks import aligned_target_features
 from peerlift.operators.scaling import Scaler
 from peerlift.schemas import CUSTOMER, FEATURES, ROSTER
 

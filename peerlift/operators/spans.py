@@ -1,32 +1,21 @@
-"""Joining rides to the spans of time that belong to their customer.
-
-This is the only join that shuffles individual rides by customer, so it is where a customer with a large
-share of the log has to be split. The other joins work on daily totals, of which no customer has many.
-"""
+"""Joining rides to the spans of time that belong to their customer."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerlift.config import DateRange
 from peerlift.functions.columns import total
-from peerlift.functions.dates import hour_number, wall_clock
+from peerlift.functions.dates import epoch_seconds, wall_clock
+from peerlift.operators.joins import SPREAD, lookup_join
 from peerlift.schemas import CUSTOMER
-from peerlift.session import broadcast_limit
 
 START = "span_start"
 END = "span_end"
-HOUR = "_hour"
+BIN = "_bin"
 
-# A customer is busy with more spans than this, since each of their rides would be compared with all.
+# Comparing a ride with every span of its customer is cheap up to this many spans.
 FEW_SPANS = 32
 
-# A customer is also busy with more rides than this, as estimated from a share of the rows.
-FEW_RIDES = 10_000
-ESTIMATION_SHARE = 0.01
-
-# At most this many customers are split for each reason. Any other holds under a thousandth of the rows.
-MAX_BUSY_CUSTOMERS = 1_000
-
 
 def with_span(frame: DataFrame, start: Column, end: Column, period: DateRange | None = None) -> DataFrame:
     """Give each row the span from `start` up to but excluding `end`, and drop rows whose span is empty.
@@ -39,37 +28,29 @@ def with_span(frame: DataFrame, start: Column, end: Column, period: DateRange |
 
 
 def join_spans(rides: DataFrame, spans: DataFrame, time: str = "created_date") -> DataFrame:
-    """Pair each row of `rides` with the spans of its customer that contain its `time`.
-
-    The spans are counted first. If they are few, they are broadcast and the rides are not shuffled.
-    """
-    rows, most = spans.groupBy(CUSTOMER).count().agg(total("count"), F.zeroifnull(F.max("count"))).first()
-    if rows <= broadcast_limit(spans.sparkSession) and most <= FEW_SPANS:
-        joined = rides.join(F.broadcast(spans), CUSTOMER)
+    """Pair each row of `rides` with the spans of its customer that contain its `time`."""
+    size, most = spans.groupBy(CUSTOMER).count().agg(total("count"), F.zeroifnull(F.max("count"))).first()
+    if most <= FEW_SPANS:
+        joined = lookup_join(rides, spans, [CUSTOMER], lookup_size=size)
     else:
-        joined = _shuffle_join(rides, spans, time)
+        joined = _join_in_bins(rides, spans, time, size)
     return joined.where((F.col(time) >= F.col(START)) & (F.col(time) < F.col(END)))
 
 
-def _shuffle_join(rides: DataFrame, spans: DataFrame, time: str) -> DataFrame:
-    """Join on the customer, and for busy customers also on the hour.
+def _join_in_bins(rides: DataFrame, spans: DataFrame, time: str, size: int) -> DataFrame:
+    """Join the customers with the most spans on a bin of time as well, so a ride meets only nearby spans.
 
-    Their spans are repeated for every hour they touch. That spreads their rides over thousands of keys
-    and compares each ride only with the spans of its hour. Who counts as busy decides where rows go,
-    never which rows match. No later step reuses this partitioning, which leaves adaptive execution free
-    to split even a single hot hour.
+    A bin is as long as their average span. Repeating each span for the bins it touches therefore at most
+    triples them. All other customers have a single bin.
     """
-    busy = _busiest(spans, FEW_SPANS)
-    busy += _busiest(rides.select(CUSTOMER).sample(ESTIMATION_SHARE, seed=0), FEW_RIDES * ESTIMATION_SHARE)
-
-    def hour(column: str) -> Column:
-        return F.when(F.col(CUSTOMER).isin(busy), hour_number(column)).otherwise(0)
-
-    hourly_spans = spans.withColumn(HOUR, F.explode(F.sequence(hour(START), hour(END))))
-    # Spark's size estimate misses the rows that explode adds, so it must not choose a broadcast itself.
-    return rides.withColumn(HOUR, hour(time)).join(hourly_spans.hint("merge"), [CUSTOMER, HOUR]).drop(HOUR)
+    length = epoch_seconds(END) - epoch_seconds(START)
+    per_customer = spans.groupBy(CUSTOMER).agg(F.count("*").alias("spans"), F.sum(length))
+    crowded = per_customer.where(F.col("spans") > FEW_SPANS).orderBy(F.desc("spans")).take(SPREAD)
+    customers, counts, seconds = zip(*crowded)
+    bin_seconds = sum(seconds) // sum(counts) + 1
 
+    def bin_of(column: str) -> Column:
+        return F.when(F.col(CUSTOMER).isin(*customers), F.floor(epoch_seconds(column) / bin_seconds)).otherwise(0)
 
-def _busiest(frame: DataFrame, more_than: float) -> list[int]:
-    counts = frame.dropna(subset=CUSTOMER).groupBy(CUSTOMER).count().where(F.col("count") > more_than)
-    return [row[CUSTOMER] for row in counts.orderBy(F.desc("count")).take(MAX_BUSY_CUSTOMERS)]
+    binned = spans.withColumn(BIN, F.explode(F.sequence(bin_of(START), bin_of(END))))
+    return lookup_join(rides.withColumn(BIN, bin_of(time)), binned, [CUSTOMER, BIN], lookup_size=3 * size).drop(BIN)

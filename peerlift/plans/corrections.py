@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from peerlift.functions.dates import month_start, wall_clock
 from peerlift.operators.frames import conform
+from peerlift.operators.joins import lookup_join
 from peerlift.schemas import LONG, ORDERS, declare
 from peerlift.session import materialize
 from peerlift.sources.extract import parse_extract
@@ -45,10 +46,10 @@ class RideLog:
         winners = materialize(_newest_per_order(_as_stored(good_lines)))
         orders = winners.select("order_id")
 
-        superseded = self.table.read().select("order_id", MONTH).join(orders, "order_id", "left_semi")
+        superseded = lookup_join(self.table.read().select("order_id", MONTH), orders, ["order_id"], "left_semi")
         months = touched_partitions(self.table, superseded.select(MONTH).union(winners.select(MONTH)))
         stored = self.table.read(months)
-        untouched = stored.where(F.isnull("line_id")).join(orders, "order_id", "left_anti")
+        untouched = lookup_join(stored.where(F.isnull("line_id")), orders, ["order_id"], "left_anti")
         corrected = _newest_per_order(stored.dropna(subset="line_id").unionByName(winners))
         rewrite_partitions(self.table, untouched.unionByName(corrected), months, change=uuid.uuid4().hex)
 

@@ -6,15 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerlift.config import DateRange
-from peerlift.functions.dates import to_day
+from peerlift.functions.dates import EPOCH, to_day
 from peerlift.operators.frames import dated
 from peerlift.plans.reruns import loaded_by
 from peerlift.schemas import DATE, LONG, RIDES, declare
 from peerlift.session import materialize
 from peerlift.sources.tables import ParquetTable
 
-EPOCH = date(1970, 1, 1)
-
 
 class RollingPopulation:
     """The window's rides, each with the run date on which it was `added_on`.

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from peerlift.config import RunConfig
-from peerlift.operators import features
+from peerlift.operators import lookbacks
 from peerlift.operators.outliers import count_outliers, score_outliers, trim_until_stable
 from peerlift.operators.scaling import standardize
 from peerlift.plans.backfill import backfill_features, weekly_run_dates
@@ -32,7 +32,7 @@ SELECT * EXCLUDE (request_freq_daily, delivered_freq_daily) FROM ({sql.features_
 def aligned_target_features(spark: SparkSession, folder: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
     """Features from the lookback before each enrollment, which compare fairly with the population's."""
     data = Dataset(spark, folder, config)
-    return features.aligned_target_features(data.rides, data.roster, config.lookback_days)
+    return lookbacks.aligned_target_features(data.rides, data.roster, config.lookback_days)
 
 
 _LOOKBACK_RIDES = f"{sql.enrolled_rides('<', 'SELECT * FROM rides')} AND created_date >= joining_date - INTERVAL 56 DAY"

@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from peerlift import DateRange
-from peerlift.operators.features import aligned_target_features, customer_features, model_inputs, target_features
+from peerlift.operators.features import customer_features, model_inputs, target_features
+from peerlift.operators.lookbacks import aligned_target_features
 from peerlift.operators.outliers import drop_outliers, score_outliers, trim_until_stable
 from peerlift.operators.scaling import standardize
 from peerlift.queries.features import trim_outliers_until_stable

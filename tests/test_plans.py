@@ -5,36 +5,40 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from peerlift.operators.attribution import enrolled_days
 from peerlift.operators.enrollment import rides_after_enrollment
+from peerlift.operators.joins import lookup_join
 from peerlift.operators.ordering import top_per_group
 from peerlift.plans.month_extract import extract_months, month_table
 from peerlift.schemas import CUSTOMER
 from peerlift.sources.inputs import read_rides
-from tests.support import NO_BROADCASTS, roster_of, settings
+from tests.support import NO_BROADCASTS, frame, roster_of, settings
 
 
 @pytest.fixture
 def final_plan(capsys):
     """Runs a DataFrame, and gives the plan that adaptive execution ended up with."""
 
-    def explain(frame):
-        with settings(frame.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
-            frame.collect()
-            frame.explain()
+    def explain(result):
+        with settings(result.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
+            result.collect()
+            result.explain()
         return capsys.readouterr().out.split("== Initial Plan ==")[0]
 
     return explain
 
 
-def test_attribution_reads_only_the_window_and_four_columns_and_stays_in_the_jvm(sample, final_plan):
+def test_attribution_reads_only_the_window_and_four_columns_and_stays_in_the_jvm(sample, final_plan, either_join):
     plan = final_plan(sample.campaign.attribution())
     scans = [line for line in plan.splitlines() if "rides.parquet" in line]
     assert len(scans) == 2
     for scan in scans:
         assert "GreaterThanOrEqual(created_date,2024-12-11T00:00)" in scan
         assert scan.endswith("<customer_request_id:bigint,created_date:timestamp_ntz,status:string,ride:bigint>")
-    assert not re.search("Cartesian|NestedLoop|SortMergeJoin|SinglePartition|Python", plan)
+    assert not re.search("Cartesian|NestedLoop|SinglePartition|Python", plan)
+
+
+def test_small_sides_are_broadcast(sample, final_plan):
+    assert "SortMergeJoin" not in final_plan(sample.campaign.attribution())
 
 
 def test_nothing_is_broadcast_beyond_the_size_limits(spark, sample, final_plan):
@@ -42,32 +46,29 @@ def test_nothing_is_broadcast_beyond_the_size_limits(spark, sample, final_plan):
         assert "Broadcast" not in final_plan(sample.campaign.attribution())
 
 
-def test_a_hot_customer_is_spread_over_tasks_and_never_multiplied(spark, sample):
+def rows_per_task(result):
+    with settings(result.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        return [rows for _, rows in result.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def test_a_customer_with_many_enrollments_is_spread_over_tasks_and_never_multiplied(spark, sample):
     rides = sample.history.withColumn(CUSTOMER, F.xxhash64("order_id") * 0)
     roster = roster_of(spark, (0, "2024-01-01"), *[(0, str(day)) for day in sample.config.history.days()])
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        joined = rides_after_enrollment(rides, roster, sample.config.history)
-        per_task = [rows for _, rows in joined.groupBy(F.spark_partition_id()).count().collect()]
+    with settings(spark, NO_BROADCASTS):
+        per_task = rows_per_task(rides_after_enrollment(rides, roster, sample.config.history))
     assert sum(per_task) == rides.count()
     assert max(per_task) < sum(per_task) / 3
 
 
-def test_adaptive_execution_can_split_a_hot_instant(spark, sample, final_plan):
-    hot = F.col("order_id") % 3 == 0
-    rides = sample.history.repartition(8).withColumns(
-        {
-            CUSTOMER: F.when(hot, 0).otherwise(F.col(CUSTOMER)),
-            "created_date": F.when(hot, F.expr("TIMESTAMP_NTZ '2025-01-07'")).otherwise(F.col("created_date")),
-        }
-    )
-    tiny_partitions = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    }
-    roster = sample.roster.union(roster_of(spark, (0, "2024-01-01")))
-    with settings(spark, {**NO_BROADCASTS, **tiny_partitions}):
-        assert "skew=true" in final_plan(enrolled_days(rides_after_enrollment(rides, roster, sample.config.history)))
+@pytest.mark.parametrize(
+    ("how", "listed", "rows"), [("inner", [0, 0], 2), ("left_semi", [0], 1), ("left_anti", [1], 1)]
+)
+def test_identical_copies_are_spread_over_tasks(spark, how, listed, rows):
+    copies = spark.range(200_000, numPartitions=64).select((F.col("id") * 0).alias("key"))
+    with settings(spark, NO_BROADCASTS):
+        per_task = rows_per_task(lookup_join(copies, frame(spark, zip(listed), "key int"), ["key"], how))
+    assert sum(per_task) == 200_000 * rows
+    assert max(per_task) < sum(per_task) / 3
 
 
 def test_matching_needs_neither_a_join_nor_a_shuffle(sample, final_plan):
