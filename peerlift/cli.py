@@ -59,6 +59,7 @@ OPTIONS = {
     "--extract": {"required": True, "help": "the Parquet path of a text export of orders"},
     "--load": {"help": "a Parquet ride log with which to replace the stored one first"},
     "--every": {"help": "keep running, with a batch at this interval, such as '5 minutes'"},
+    "--partitions": {"type": int, "help": "how many ways to split a new stream's state; by default one per core"},
     "--data": {"required": True, "help": "the folder of input tables"},
     "--save": {"help": "a new Parquet path for the result; without it, the first rows are shown"},
     "name": {"choices": catalog(), "metavar": "NAME", "help": "a name that the list command shows"},
@@ -173,11 +174,12 @@ class Commands:
         return read_stream(self.spark, self.options.roster, schemas.ROSTER)
 
     def _follow(self, job: StreamJob) -> None:
-        job.start(self.options.every).awaitTermination()
+        job.start(self.options.every, self.options.partitions).awaitTermination()
 
 
 RIDES = ("--rides", "--rides-database")
 ROSTER = ("--roster", "--roster-database")
+STREAM = ("--output", "--every", "--partitions")
 COMMAND_OPTIONS: dict[Callable[[Commands], None], Sequence[str]] = {
     Commands.run: (*RIDES, *ROSTER, "--output", "--keep-model", "--resume", "--until", "--publish-to"),
     Commands.query: ("name", "--data", "--save"),
@@ -186,12 +188,12 @@ COMMAND_OPTIONS: dict[Callable[[Commands], None], Sequence[str]] = {
     Commands.correct_rides: ("--extract", "--load", "--output"),
     Commands.backfill_features: (*RIDES, "--output", "--redo"),
     Commands.backfill_attribution: ("--rides", *ROSTER, "--model", "--output", "--redo"),
-    Commands.stream_rides: ("--rides", "--output", "--every"),
-    Commands.stream_features: ("--rides", "--output", "--every"),
-    Commands.stream_baseline: ("--rides", "--model", "--output", "--every"),
-    Commands.stream_target_daily: ("--rides", "--roster", "--model", "--output", "--every"),
-    Commands.stream_attribution: ("--rides", *ROSTER, "--model", "--output", "--every"),
-    Commands.stream_matching: ("--rides", "--roster", "--model", "--output", "--every"),
+    Commands.stream_rides: ("--rides", *STREAM),
+    Commands.stream_features: ("--rides", *STREAM),
+    Commands.stream_baseline: ("--rides", "--model", *STREAM),
+    Commands.stream_target_daily: ("--rides", "--roster", "--model", *STREAM),
+    Commands.stream_attribution: ("--rides", *ROSTER, "--model", *STREAM),
+    Commands.stream_matching: ("--rides", "--roster", "--model", *STREAM),
 }
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from peerlift.session import cached
+from peerlift.session import cached, changed_settings
 from peerlift.sources.tables import ParquetTable
 from peerlift.sources.updates import merge
 
@@ -64,11 +64,19 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's table as of the last finished batch."""
 
-    def start(self, every: str | None = None) -> StreamingQuery:
-        """Process a batch at an interval such as "5 minutes", or without one, all that has arrived."""
+    def start(self, every: str | None = None, partitions: int | None = None) -> StreamingQuery:
+        """Process a batch at an interval such as "5 minutes", or without one, all that has arrived.
+
+        Args:
+            partitions: How many ways the stream's state is split, by default one per core. Spark fixes
+                this at the first start and commits every part in every batch, so a session setting
+                that is meant for large batch jobs would slow the stream for good.
+        """
         writer = self.changes.writeStream.outputMode("update").foreachBatch(self._apply_cached)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.start(checkpointLocation=f"{self.output.rstrip('/')}/_streams/{self.name}")
+        partitions = partitions or self.spark.sparkContext.defaultParallelism
+        with changed_settings(self.spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            return writer.start(checkpointLocation=f"{self.output.rstrip('/')}/_streams/{self.name}")
 
     def catch_up(self) -> DataFrame:
         """Process all that has arrived, stop, and return the result."""

@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from peerlift.queries.dataset import Dataset
-from peerlift.session import CHECKPOINT_SETTING, build_session
+from peerlift.session import CHECKPOINT_SETTING, build_session, changed_settings
 from tests.odd_tables import odd_tables, write_tables
-from tests.support import NO_BROADCASTS, settings
+from tests.support import NO_BROADCASTS
 
 
 @pytest.fixture(scope="session")
@@ -51,5 +51,5 @@ def odd(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Datase
 @pytest.fixture(params=["broadcast", "shuffled"])
 def either_join(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
     """Run a test as small inputs would be joined, and again as inputs too large to broadcast would be."""
-    with settings(spark, NO_BROADCASTS if request.param == "shuffled" else {}):
+    with changed_settings(spark, NO_BROADCASTS if request.param == "shuffled" else {}):
         yield

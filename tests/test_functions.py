@@ -6,12 +6,13 @@ from peerlift.functions.dates import fractional_days, whole_days
 from peerlift.functions.lift import incremental, per_customer, round_baseline
 from peerlift.functions.orders import is_delivered, is_request, request_count
 from peerlift.functions.parsing import parse_integer, parse_timestamp
-from tests.support import at, frame, settings
+from peerlift.session import changed_settings
+from tests.support import at, frame
 
 
 @pytest.fixture(autouse=True, params=["true", "false"])
 def ansi_on_and_off(request, spark):
-    with settings(spark, {"spark.sql.ansi.enabled": request.param}):
+    with changed_settings(spark, {"spark.sql.ansi.enabled": request.param}):
         yield
 
 

@@ -6,13 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from peerlift.operators.ordering import exact_median, number_rows, preview, running_totals
-from tests.support import assert_same_rows, frame, settings
+from peerlift.session import changed_settings
+from tests.support import assert_same_rows, frame
 
 
 @pytest.fixture(autouse=True)
 def many_blocks(spark):
     """Keep Spark from merging the partitions of these small tables into one."""
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
 
 

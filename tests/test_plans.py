@@ -10,8 +10,9 @@ from peerlift.operators.joins import lookup_join
 from peerlift.operators.ordering import top_per_group
 from peerlift.plans.month_extract import extract_months, month_table
 from peerlift.schemas import CUSTOMER
+from peerlift.session import changed_settings
 from peerlift.sources.inputs import read_rides
-from tests.support import NO_BROADCASTS, frame, roster_of, settings
+from tests.support import NO_BROADCASTS, frame, roster_of
 
 
 @pytest.fixture
@@ -19,7 +20,7 @@ def final_plan(capsys):
     """Runs a DataFrame, and gives the plan that adaptive execution ended up with."""
 
     def explain(result):
-        with settings(result.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
+        with changed_settings(result.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
             result.collect()
             result.explain()
         return capsys.readouterr().out.split("== Initial Plan ==")[0]
@@ -42,19 +43,19 @@ def test_small_sides_are_broadcast(sample, final_plan):
 
 
 def test_nothing_is_broadcast_beyond_the_size_limits(spark, sample, final_plan):
-    with settings(spark, NO_BROADCASTS):
+    with changed_settings(spark, NO_BROADCASTS):
         assert "Broadcast" not in final_plan(sample.campaign.attribution())
 
 
 def rows_per_task(result):
-    with settings(result.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with changed_settings(result.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         return [rows for _, rows in result.groupBy(F.spark_partition_id()).count().collect()]
 
 
 def test_a_customer_with_many_enrollments_is_spread_over_tasks_and_never_multiplied(spark, sample):
     rides = sample.history.withColumn(CUSTOMER, F.xxhash64("order_id") * 0)
     roster = roster_of(spark, (0, "2024-01-01"), *[(0, str(day)) for day in sample.config.history.days()])
-    with settings(spark, NO_BROADCASTS):
+    with changed_settings(spark, NO_BROADCASTS):
         per_task = rows_per_task(rides_after_enrollment(rides, roster, sample.config.history))
     assert sum(per_task) == rides.count()
     assert max(per_task) < sum(per_task) / 3
@@ -65,7 +66,7 @@ def test_a_customer_with_many_enrollments_is_spread_over_tasks_and_never_multipl
 )
 def test_identical_copies_are_spread_over_tasks(spark, how, listed, rows):
     copies = spark.range(200_000, numPartitions=64).select((F.col("id") * 0).alias("key"))
-    with settings(spark, NO_BROADCASTS):
+    with changed_settings(spark, NO_BROADCASTS):
         per_task = rows_per_task(lookup_join(copies, frame(spark, zip(listed), "key int"), ["key"], how))
     assert sum(per_task) == 200_000 * rows
     assert max(per_task) < sum(per_task) / 3

@@ -5,7 +5,8 @@ import inspect
 import pytest
 
 from peerlift.queries import catalog
-from tests.support import NO_BROADCASTS, assert_matches_sql, settings
+from peerlift.session import changed_settings
+from tests.support import NO_BROADCASTS, assert_matches_sql
 
 STATEMENTS = {
     name: statement
@@ -25,12 +26,12 @@ def test_query_matches_its_sql(spark, sample, name):
 
 @pytest.mark.parametrize("name", WHOLE_JOBS)
 def test_query_matches_its_sql_on_odd_rows_without_broadcasts(spark, odd, name):
-    with settings(spark, NO_BROADCASTS):
+    with changed_settings(spark, NO_BROADCASTS):
         assert_matches_sql(catalog()[name](spark, odd.folder), STATEMENTS[name], odd.folder)
 
 
 @pytest.mark.parametrize("name", ["target_daily_activity", "aligned_target_features", "enrollment_phase_counts"])
 def test_query_matches_its_sql_when_a_hot_customer_is_salted(spark, data_root, name):
     folder = f"{data_root}/sf0.1"
-    with settings(spark, NO_BROADCASTS):
+    with changed_settings(spark, NO_BROADCASTS):
         assert_matches_sql(catalog()[name](spark, folder), STATEMENTS[name], folder)

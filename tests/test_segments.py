@@ -13,8 +13,9 @@ from peerlift.operators.segments import keep_numbers, refine_segments, segment_c
 from peerlift.queries import segments as queries
 from peerlift.queries.dataset import DEFAULT_CONFIG
 from peerlift.schemas import CUSTOMER, DOUBLE, FEATURES, LONG, SEGMENT_LABELS, declare
+from peerlift.session import changed_settings
 from tests import brute_force
-from tests.support import assert_same_rows, frame, settings
+from tests.support import assert_same_rows, frame
 
 POINTS = declare(customer_request_id=LONG, **dict.fromkeys(FEATURES, DOUBLE))
 
@@ -75,7 +76,7 @@ def test_segments_are_about_as_good_as_an_independent_fit(sample, points, fitted
 
 def test_segments_do_not_depend_on_partitioning(spark, sample, fitted, monkeypatch):
     monkeypatch.setattr(kmeans, "FEW_PARTITIONS", 1)
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         refitted = segment_customers(sample.features.repartition(5), DEFAULT_CONFIG)
     assert list(labels_of(refitted)) == list(labels_of(fitted))
 

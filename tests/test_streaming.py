@@ -17,7 +17,7 @@ from peerlift.streaming.ingest import RideIngest
 from peerlift.streaming.jobs import read_stream
 from peerlift.streaming.matching import EnrollmentMatching
 from peerlift.streaming.target_daily import TargetDailyStream
-from tests.support import Stopped, arrow_table, assert_same_rows, frame, ride, roster_of, settings
+from tests.support import Stopped, arrow_table, assert_same_rows, frame, ride, roster_of
 
 
 class Landing:
@@ -33,12 +33,6 @@ class Landing:
         pq.write_table(arrow_table(rows, self.schema), self.folder / f"{number}.parquet")
 
 
-@pytest.fixture(autouse=True)
-def little_state(spark):
-    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
-        yield
-
-
 @pytest.fixture
 def rides(spark, tmp_path):
     return Landing(spark, tmp_path / "rides", RIDES)
