@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 
 from peerlift.config import DateRange
 from peerlift.functions.columns import total
-from peerlift.functions.dates import to_day
 from peerlift.functions.lift import incremental, per_customer, round_baseline, segment_or_default
 from peerlift.functions.orders import ride_count
 from peerlift.operators.activity import customer_days, with_segment
 from peerlift.operators.attribution import Campaign, attribute_lift, join_baseline, label_target_days, split_activity
 from peerlift.operators.baseline import baseline_from_days, segment_day_totals
-from peerlift.operators.enrollment import first_enrollments, off_roster, rides_after_enrollment
+from peerlift.operators.enrollment import first_joining_days, off_roster, rides_after_enrollment
 from peerlift.operators.frames import dated, union_by_name
-from peerlift.schemas import ATTRIBUTION, CUSTOMER, ROSTER_CUSTOMER, SEGMENT_LABELS
+from peerlift.schemas import ATTRIBUTION, CUSTOMER, SEGMENT_LABELS
 from peerlift.session import materialize
 
 RULE_VARIANTS = ["standard", "unrounded", "no_floor", "first_enrollment", "separate_default"]
@@ -27,7 +26,7 @@ def attribute_all_days(campaign: Campaign) -> DataFrame:
 
     Days before the day of the first enrollment are wholly organic.
     """
-    days = customer_days(campaign.population()).join(_joining_days(campaign.roster, "joining_date"), CUSTOMER)
+    days = customer_days(campaign.population()).join(first_joining_days(campaign.roster, "joining_date"), CUSTOMER)
     target_days = label_target_days(days, campaign.target_segments, campaign.config.default_segment)
     return attribute_lift(target_days, campaign.baseline())
 
@@ -159,7 +158,7 @@ def rides_around_enrollment(campaign: Campaign, period_days: int) -> DataFrame:
     customer is ever paired with a cohort.
     """
     history, reach = campaign.config.history, timedelta(days=period_days)
-    joined = _joining_days(campaign.roster, "joining_day")
+    joined = first_joining_days(campaign.roster, "joining_day")
     observable = joined.where(F.col("joining_day").between(history.first + reach, history.last - reach))
     targets = with_segment(observable, campaign.target_segments, "assigned_cluster", campaign.config.default_segment)
     members = union_by_name([targets.withColumnRenamed("assigned_cluster", "cluster"), _controls(campaign)])
@@ -208,9 +207,5 @@ def member_baseline(rides: DataFrame, segments: DataFrame, window: DateRange) ->
     return filled.where(F.col("created_date") >= window.first)
 
 
-def _joining_days(roster: DataFrame, name: str) -> DataFrame:
-    return first_enrollments(roster).select(F.col(ROSTER_CUSTOMER).alias(CUSTOMER), to_day("joining_date").alias(name))
-
-
 def _controls(campaign: Campaign) -> DataFrame:
     return off_roster(campaign.segments.select(SEGMENT_LABELS.names), campaign.roster)

@@ -15,7 +15,7 @@ from peerlift.functions.dates import (
     whole_days,
 )
 from peerlift.functions.orders import DELIVERED, is_delivered
-from peerlift.operators.enrollment import enrollments, first_enrollments, roster_customers
+from peerlift.operators.enrollment import enrollments, first_joining_times, roster_customers
 from peerlift.operators.frames import dated, union_by_name
 from peerlift.operators.ordering import exact_median
 from peerlift.operators.spans import START, join_spans, with_span
@@ -63,10 +63,10 @@ def enrollment_phases(rides: DataFrame, roster: DataFrame, period: DateRange) ->
 
 def target_retention(rides: DataFrame, roster: DataFrame, period: DateRange) -> DataFrame:
     """Per month of first enrollment and complete week since: the share of customers with a delivery."""
-    firsts = first_enrollments(roster).where(F.col("joining_date") >= wall_clock(period.first))
+    firsts = first_joining_times(roster).where(F.col("joining_date") >= wall_clock(period.first))
     start = just_after("joining_date")
     cohort = firsts.select(
-        F.col(ROSTER_CUSTOMER).alias(CUSTOMER),
+        CUSTOMER,
         "joining_date",
         month_start("joining_date").alias("cohort_month"),
         F.floor(whole_days(start, wall_clock(period.end)) / 7).cast("int").alias("complete_weeks"),

@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from peerlift import schemas
-from peerlift.config import DateRange, RunConfig
+from peerlift.config import BATCH_ROWS, DateRange, RunConfig
 from peerlift.operators.attribution import Campaign
 from peerlift.plans import backfill, handover
 from peerlift.plans.corrections import RideLog
@@ -55,6 +55,7 @@ OPTIONS = {
     "--keep-model": {"dest": "model", "help": "the output folder of a run whose segments replace a fresh fit"},
     "--resume": {"action": "store_true", "help": "skip the stages that this run date has finished"},
     "--until": {"choices": STAGE_NAMES, "default": STAGE_NAMES[-1], "help": "the last stage to run"},
+    "--rows-per-file": {"type": int, "default": BATCH_ROWS, "help": "0 for no limit; default: %(default)s"},
     "--redo": {"action": "store_true", "help": "compute finished partitions again"},
     "--extract": {"required": True, "help": "the Parquet path of a text export of orders"},
     "--load": {"help": "a Parquet ride log with which to replace the stored one first"},
@@ -79,7 +80,8 @@ class Commands:
         """Run the six daily stages and store their seven tables."""
         options = self.options
         model = (self._model("customer_segments"), self._model("segment_profiles")) if options.model else None
-        daily = DailyRun(self._rides(self.config.needed_days), self._roster(), self.output, self.config, model=model)
+        inputs = self._rides(self.config.needed_days), self._roster()
+        daily = DailyRun(*inputs, self.output, self.config, model=model, rows_per_file=options.rows_per_file)
         tables = daily.run(options.resume, options.until)
         if options.publish_to:
             handover.publish(tables, options.publish_to)
@@ -179,9 +181,10 @@ class Commands:
 
 RIDES = ("--rides", "--rides-database")
 ROSTER = ("--roster", "--roster-database")
+RESULTS = ("--output", "--rows-per-file", "--publish-to")
 STREAM = ("--output", "--every", "--partitions")
 COMMAND_OPTIONS: dict[Callable[[Commands], None], Sequence[str]] = {
-    Commands.run: (*RIDES, *ROSTER, "--output", "--keep-model", "--resume", "--until", "--publish-to"),
+    Commands.run: (*RIDES, *ROSTER, *RESULTS, "--keep-model", "--resume", "--until"),
     Commands.query: ("name", "--data", "--save"),
     Commands.extract_months: (*RIDES, "--output"),
     Commands.roll_population: (*RIDES, "--output"),

@@ -8,6 +8,9 @@ from datetime import date, timedelta
 
 ONE_DAY = timedelta(days=1)
 
+# The default for the most rows in one file or database batch of the tables that are handed to others.
+BATCH_ROWS = 100_000
+
 
 @dataclass(frozen=True)
 class DateRange:

@@ -10,11 +10,11 @@ from peerlift.config import DateRange
 from peerlift.functions.columns import constant, total
 from peerlift.functions.dates import wall_clock, week_start, within
 from peerlift.models.training import is_held_out, linear_score, with_vector
-from peerlift.operators.enrollment import first_enrollments
+from peerlift.operators.enrollment import first_joining_times
 from peerlift.operators.features import model_inputs
 from peerlift.operators.frames import collect_segments
 from peerlift.operators.scaling import standardize
-from peerlift.schemas import CUSTOMER, FEATURES, ROSTER_CUSTOMER
+from peerlift.schemas import CUSTOMER, FEATURES
 from peerlift.session import materialize
 
 # Just enough shrinkage to keep the weights finite when the segments can be separated perfectly.
@@ -41,31 +41,36 @@ def classify_customers(features: DataFrame, segments: DataFrame, seed: int = 42)
     customers = materialize(model_inputs(features, CUSTOMER).join(stored, CUSTOMER, "left"))
     labelled = customers.dropna(subset="stored_cluster")
 
-    trial_choice, _ = _fit_segment_model(labelled.where(~is_held_out(seed)))
-    is_right = (trial_choice == F.col("stored_cluster")).cast("int")
-    [accuracy] = labelled.where(is_held_out(seed)).agg(F.avg(is_right)).first()
+    trial = _fit_and_predict(labelled.where(~is_held_out(seed)), labelled.where(is_held_out(seed)))
+    [accuracy] = trial.agg(F.avg((F.col("predicted_cluster") == F.col("stored_cluster")).cast("int"))).first()
+    return Classification(_fit_and_predict(labelled, customers), accuracy)
 
-    choice, confidence = _fit_segment_model(labelled)
-    predicted = {"predicted_cluster": choice.cast("long"), "confidence": confidence.cast("double")}
-    return Classification(customers.withColumns(predicted).drop(*FEATURES), accuracy)
 
-
-def _fit_segment_model(labelled: DataFrame) -> tuple[Column, Column]:
-    """Expressions for the likeliest segment and its probability, both null if there is nothing to learn from."""
+def _fit_and_predict(labelled: DataFrame, customers: DataFrame) -> DataFrame:
+    """The likeliest segment of `customers` and its probability, both null if there is nothing to learn from."""
     clusters = sorted(cluster for (cluster,) in collect_segments(labelled.select("stored_cluster").distinct()))
+    numbers = constant(clusters, "array<bigint>")
     if len(clusters) < 2:
-        return (F.lit(clusters[0]), F.lit(1.0)) if clusters else (F.lit(None), F.lit(None))
+        scores = constant([0.0] * len(clusters), "array<double>")
+    else:
+        scores = _fit_scores(labelled.withColumn("label", F.array_position(numbers, F.col("stored_cluster")) - 1))
+
+    best = F.array_max("scores")
+    choice = F.get(numbers, F.array_position("scores", best).cast("int") - 1)
+    confidence = F.try_divide(F.lit(1), F.aggregate("scores", F.lit(0.0), lambda odds, one: odds + F.exp(one - best)))
+    return customers.withColumn("scores", scores).select(
+        CUSTOMER, "stored_cluster", choice.alias("predicted_cluster"), confidence.alias("confidence")
+    )
 
-    position = F.array_position(constant(clusters, "array<bigint>"), F.col("stored_cluster")) - 1
+
+def _fit_scores(labelled: DataFrame) -> Column:
+    """An array with each label's score under a multinomial logistic regression."""
+    # The logarithms keep ordinary customers apart when a giant account stretches the features' scale.
+    inputs = [*FEATURES, *map(F.log1p, FEATURES)]
     estimator = LogisticRegression(family="multinomial", weightCol="count", regParam=SEGMENT_PENALTY, tol=1e-4)
-    model = estimator.fit(_weighted_examples(labelled.withColumn("label", position)))
-    scores = [
-        linear_score(FEATURES, weights, intercept)
-        for weights, intercept in zip(model.coefficientMatrix.toArray(), model.interceptVector.toArray())
-    ]
-    best = F.greatest(*scores)
-    choice = F.coalesce(*[F.when(score == best, cluster) for score, cluster in zip(scores, clusters)])
-    return choice, 1 / sum(F.exp(score - best) for score in scores)
+    model = estimator.fit(with_vector(_weighted_examples(labelled), inputs))
+    per_label = zip(model.coefficientMatrix.toArray(), model.interceptVector.toArray())
+    return F.array(*[linear_score(inputs, weights, intercept) for weights, intercept in per_label])
 
 
 def enrollment_propensity(earlier_features: DataFrame, roster: DataFrame, period: DateRange) -> DataFrame:
@@ -74,11 +79,10 @@ def enrollment_propensity(earlier_features: DataFrame, roster: DataFrame, period
     The more the chances differ, the more the roster was picked by behavior, and the less the targets
     can be compared with the population at large.
     """
-    firsts = first_enrollments(roster).withColumnRenamed(ROSTER_CUSTOMER, CUSTOMER)
     joined_at = F.col("joining_date")
     customers = materialize(
         model_inputs(earlier_features, CUSTOMER)
-        .join(firsts, CUSTOMER, "left")
+        .join(first_joining_times(roster), CUSTOMER, "left")
         .where(joined_at.isNull() | (joined_at >= wall_clock(period.first)))
         .withColumn("enrolled", joined_at.isNotNull() & within(joined_at, period))
         .withColumn("label", F.col("enrolled").cast("double"))
@@ -88,7 +92,7 @@ def enrollment_propensity(earlier_features: DataFrame, roster: DataFrame, period
 
     scaled = standardize(customers)
     estimator = LogisticRegression(weightCol="count", regParam=PROPENSITY_PENALTY, standardization=False, tol=1e-7)
-    model = estimator.fit(_weighted_examples(scaled))
+    model = estimator.fit(with_vector(_weighted_examples(scaled), FEATURES))
     log_odds = linear_score(FEATURES, model.coefficients.toArray(), model.intercept)
     return scaled.select(CUSTOMER, "enrolled", (1 / (1 + F.exp(-log_odds))).alias("propensity"))
 
@@ -122,4 +126,4 @@ def propensity_weighted_lift(propensities: DataFrame, rides: DataFrame) -> DataF
 
 def _weighted_examples(labelled: DataFrame) -> DataFrame:
     """One example per distinct feature vector and `label`, weighted by its `count`: the same loss, on fewer rows."""
-    return with_vector(materialize(labelled.groupBy(*FEATURES, "label").count()), FEATURES)
+    return materialize(labelled.groupBy(*FEATURES, "label").count())

@@ -18,14 +18,13 @@ from pyspark.sql import functions as F
 
 from peerlift.config import RunConfig
 from peerlift.functions.columns import constant
-from peerlift.functions.dates import to_day
 from peerlift.models.training import fit_linear, is_held_out
 from peerlift.operators.activity import customer_days
-from peerlift.operators.enrollment import first_enrollments, off_roster
+from peerlift.operators.enrollment import first_joining_days, off_roster
 from peerlift.operators.features import derive_features, summarize_days
 from peerlift.operators.frames import dated
 from peerlift.operators.ordering import number_rows
-from peerlift.schemas import CUSTOMER, DAY_TOTALS, ROSTER_CUSTOMER
+from peerlift.schemas import CUSTOMER, DAY_TOTALS
 from peerlift.session import materialize
 
 OUTCOME_DAYS = 28
@@ -89,11 +88,7 @@ def past_examples(days: DataFrame, roster: DataFrame, config: RunConfig) -> Data
     """One row per customer who was active before their index day: features, `enrolled` and `outcome`."""
     earliest = config.history_start + timedelta(days=config.lookback_days)
     latest = config.run_date - timedelta(days=OUTCOME_DAYS)
-    targets = (
-        first_enrollments(roster)
-        .select(F.col(ROSTER_CUSTOMER).alias(CUSTOMER), to_day("joining_date").alias("index_day"))
-        .where(F.col("index_day").between(earliest, latest))
-    )
+    targets = first_joining_days(roster, "index_day").where(F.col("index_day").between(earliest, latest))
     stand_in = {"index_day": _stand_in_day(targets, config.seed), "enrolled": F.lit(False)}
     target_days = days.join(targets, CUSTOMER).withColumn("enrolled", F.lit(True))
     subjects = target_days.unionByName(off_roster(days, roster).withColumns(stand_in))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from peerlift.config import DateRange
-from peerlift.functions.dates import just_after, wall_clock
+from peerlift.functions.dates import just_after, to_day, wall_clock
 from peerlift.operators.frames import dated
 from peerlift.operators.ordering import number_rows
 from peerlift.operators.spans import END, START, join_spans, with_span
@@ -39,6 +39,16 @@ def enrollments(roster: DataFrame) -> DataFrame:
     return distinct_roster(roster).dropna().withColumnRenamed(ROSTER_CUSTOMER, CUSTOMER)
 
 
+def first_joining_times(roster: DataFrame) -> DataFrame:
+    """Each customer's earliest `joining_date`, with the customer column named as in the ride log."""
+    return first_enrollments(roster).withColumnRenamed(ROSTER_CUSTOMER, CUSTOMER)
+
+
+def first_joining_days(roster: DataFrame, name: str) -> DataFrame:
+    """Each customer with the calendar day of their earliest enrollment in the column `name`."""
+    return first_joining_times(roster).select(CUSTOMER, to_day("joining_date").alias(name))
+
+
 def roster_customers(roster: DataFrame) -> DataFrame:
     """Each customer who occurs on the roster, with or without a joining time."""
     return roster.select(F.col(ROSTER_CUSTOMER).alias(CUSTOMER)).dropna().distinct()

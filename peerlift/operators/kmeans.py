@@ -72,6 +72,10 @@ class Fit:
         """The squared distance from each center to its mean."""
         return np.square(self.means - self.centers).sum(axis=1)
 
+    @property
+    def is_calm(self) -> bool:
+        return self.moves.sum() <= TOLERANCE
+
     @property
     def scatter(self) -> float:
         """The summed squared distance from each point to its cluster's mean.
@@ -140,15 +144,19 @@ def nearest_centers(point: Column, center_sets: Sequence[np.ndarray]) -> Column:
 def _iterate(
     measure: Callable[[Sequence[np.ndarray]], list[np.ndarray]], seeds: Sequence[np.ndarray], stride: float = 1.0
 ) -> list[Fit]:
-    """Move centers toward their means until each fit settles. `measure` serves all moving fits in one call."""
+    """Move centers toward their means until each fit settles. `measure` serves all moving fits in one call.
+
+    A fit ends with a plain step within the tolerance. After longer strides, that step must also leave it calm.
+    """
     fits = [Fit(centers, sums) for centers, sums in zip(seeds, measure(seeds))]
     moving = list(range(len(fits)))
     while moving:
-        unsettled = [n for n in moving if fits[n].moves.sum() > TOLERANCE and fits[n].iterations + 1 < MAX_ITERATIONS]
-        moved = [fits[n].step(stride) if n in unsettled else fits[n].means for n in moving]
+        calm = {n for n in moving if fits[n].is_calm}
+        moved = [fits[n].step(1.0 if n in calm else stride) for n in moving]
         for n, centers, sums in zip(moving, moved, measure(moved)):
             fits[n] = Fit(centers, sums, fits[n].iterations + 1)
-        moving = unsettled
+        settled = {n for n in calm if stride == 1.0 or fits[n].is_calm}
+        moving = [n for n in moving if n not in settled and fits[n].iterations < MAX_ITERATIONS]
     return fits
 
 

@@ -4,10 +4,12 @@ Stages 1, 3, 4 and 5 write nothing when their result is empty, which leaves yest
 readers. They still return the empty result, so later stages never mix in yesterday's rows.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from peerlift import schemas
-from peerlift.config import RunConfig
+from peerlift.config import BATCH_ROWS, RunConfig
 from peerlift.operators.attribution import attribute_lift, target_daily_activity
 from peerlift.operators.baseline import segment_daily_baseline
 from peerlift.operators.features import customer_features
@@ -21,15 +23,16 @@ from peerlift.sources.tables import ParquetTable
 class Stages:
     """The seven tables in one `output` folder, and the stages that fill them."""
 
-    def __init__(self, spark: SparkSession, output: str, config: RunConfig) -> None:
+    def __init__(self, spark: SparkSession, output: str, config: RunConfig, rows_per_file: int = BATCH_ROWS) -> None:
         self.config = config
-        self.population = ParquetTable(spark, output, "population_rides", schemas.RIDES)
-        self.segments = ParquetTable(spark, output, "customer_segments", schemas.CUSTOMER_SEGMENTS)
-        self.profiles = ParquetTable(spark, output, "segment_profiles", schemas.SEGMENT_PROFILES)
-        self.target_segments = ParquetTable(spark, output, "target_segments", schemas.TARGET_SEGMENTS)
-        self.target_daily = ParquetTable(spark, output, "target_daily", schemas.TARGET_DAILY)
-        self.baseline = ParquetTable(spark, output, "segment_baseline", schemas.SEGMENT_BASELINE)
-        self.attribution = ParquetTable(spark, output, "attribution", schemas.ATTRIBUTION)
+        table = partial(ParquetTable, spark, output, rows_per_file=rows_per_file)
+        self.population = table("population_rides", schemas.RIDES)
+        self.segments = table("customer_segments", schemas.CUSTOMER_SEGMENTS)
+        self.profiles = table("segment_profiles", schemas.SEGMENT_PROFILES)
+        self.target_segments = table("target_segments", schemas.TARGET_SEGMENTS)
+        self.target_daily = table("target_daily", schemas.TARGET_DAILY)
+        self.baseline = table("segment_baseline", schemas.SEGMENT_BASELINE)
+        self.attribution = table("attribution", schemas.ATTRIBUTION)
 
     def store_population(self, rides: DataFrame) -> DataFrame:
         """Stage 1: copy the window of the ride log, so that later stages all see the same rows."""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peerlift.config import RunConfig
+from peerlift.config import BATCH_ROWS, RunConfig
 from peerlift.functions import dates, parsing
 from peerlift.operators import frames
 from peerlift.plans.month_extract import slice_bounds
@@ -129,7 +129,8 @@ SINK_OVERWRITE_SQL = sql.WINDOW
 def sink_batched(spark: SparkSession, folder: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
     """The history, stored in files of at most 100,000 rows and read back. An empty one writes nothing."""
     data = Dataset(spark, folder, config)
-    return ParquetTable(spark, data.output, "history_rides", RIDES).replace(data.history, skip_empty=True)
+    table = ParquetTable(spark, data.output, "history_rides", RIDES, rows_per_file=BATCH_ROWS)
+    return table.replace(data.history, skip_empty=True)
 
 
 SINK_BATCHED_SQL = sql.HISTORY

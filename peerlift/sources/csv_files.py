@@ -6,9 +6,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
+from peerlift.config import BATCH_ROWS
 from peerlift.operators.frames import conform, empty_frame, union_by_name
 from peerlift.schemas import TEXT
-from peerlift.sources.tables import ROWS_PER_FILE
 
 # RFC 4180 quoting, no trimming, and times to the microsecond. An unquoted empty field is null, and a
 # quoted one is empty text. The line separator is fixed so that line breaks inside values stay as they are.
@@ -25,7 +25,7 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write `rows` to a new folder. Files with line breaks in values cannot be split, so they are kept small."""
-    rows.write.options(**CSV_FORMAT, timestampNTZFormat=TIMESTAMP_FORMAT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+    rows.write.options(**CSV_FORMAT, timestampNTZFormat=TIMESTAMP_FORMAT, maxRecordsPerFile=BATCH_ROWS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

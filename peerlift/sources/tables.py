@@ -13,8 +13,6 @@ from pyspark.sql.types import StructType
 from peerlift.operators.frames import conform, empty_frame
 from peerlift.sources import records
 
-ROWS_PER_FILE = 100_000
-
 # The folder name that Spark gives to the partition of null values.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -29,7 +27,7 @@ class ParquetTable:
     """A plain Parquet table in the subfolder `name` of an output `folder`, readable by any tool.
 
     Writes never touch anything in `folder` outside that subfolder. Methods that take partitions mean
-    values of the first column of `partition_by`.
+    values of the first column of `partition_by`. A `rows_per_file` of 0 sets no limit.
     """
 
     spark: SparkSession
@@ -37,7 +35,7 @@ class ParquetTable:
     name: str
     schema: StructType
     partition_by: Sequence[str] = ()
-    rows_per_file: int = ROWS_PER_FILE
+    rows_per_file: int = 0
 
     def __post_init__(self) -> None:
         if not self.folder or not self.name.isidentifier():

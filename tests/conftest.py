@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from peerlift.queries.dataset import Dataset
-from peerlift.session import CHECKPOINT_SETTING, build_session, changed_settings
+from peerlift.session import build_session, changed_settings
 from tests.odd_tables import odd_tables, write_tables
 from tests.support import NO_BROADCASTS
 
@@ -16,12 +16,13 @@ from tests.support import NO_BROADCASTS
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """A session in a time zone with daylight saving, so that any reliance on the zone shows."""
     scratch = tmp_path_factory.mktemp("spark")
+    # The tests run thousands of tiny jobs, for which the JVM's quick compiler is the faster one.
+    java_options = f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={scratch}"
     session = build_session(
         "local[*]",
         {
-            CHECKPOINT_SETTING: str(scratch / "checkpoints"),
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Duser.timezone=America/New_York -Dderby.system.home={scratch}",
+            "spark.driver.extraJavaOptions": f"-Duser.timezone=America/New_York {java_options}",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
