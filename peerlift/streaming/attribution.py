@@ -31,7 +31,7 @@ class BaselineStream(StreamJob):
 
     def __init__(self, rides: DataFrame, segments: DataFrame, output: str, config: RunConfig) -> None:
         days = customer_days(dated(rides, config.window))
-        super().__init__(_with_week(days, "day").select(RUNNING_TOTALS.names), output)
+        super().__init__(_with_week(days, "day").select(RUNNING_TOTALS.names), output, config)
         self.segments = segments
         self.config = config
         self.totals = ParquetTable(self.spark, output, "live_baseline_totals", RUNNING_TOTALS, ["week"])
@@ -57,7 +57,7 @@ class AttributionStream(StreamJob):
     name = "live_attribution"
 
     def __init__(self, campaign: Campaign, output: str) -> None:
-        super().__init__(campaign.population().select(*REQUIRED_RIDE_COLUMNS), output)
+        super().__init__(campaign.population().select(*REQUIRED_RIDE_COLUMNS), output, campaign.config)
         self.campaign = campaign
         self.totals = ParquetTable(self.spark, output, "live_attribution_totals", RUNNING_TOTALS_BY_ROLE, ["week"])
         self.table = ParquetTable(self.spark, output, self.name, declare(ATTRIBUTION, week=DATE), ["week"])

@@ -30,13 +30,14 @@ class FeatureStream(StreamJob):
     that is split over batches count as one day.
 
     Args:
-        buckets: The number of partitions of the state table. It must not change between restarts.
+        buckets: The number of partitions of the state table.
     """
 
     name = "customer_state"
 
     def __init__(self, rides: DataFrame, output: str, window: DateRange, buckets: int = 8) -> None:
-        super().__init__(customer_days(dated(rides, window)).select(CUSTOMER, *DAY_TOTALS.names), output)
+        days = customer_days(dated(rides, window)).select(CUSTOMER, *DAY_TOTALS.names)
+        super().__init__(days, output, {"window": window, "buckets": buckets})
         self.buckets = buckets
         self.table = ParquetTable(self.spark, output, self.name, CUSTOMER_STATE, partition_by=["bucket"])
 

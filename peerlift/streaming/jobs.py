@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from peerlift.session import cached, changed_settings
+from peerlift.sources.records import read_record, write_record
 from peerlift.sources.tables import ParquetTable
 from peerlift.sources.updates import merge
 
@@ -47,14 +48,19 @@ class StreamJob(ABC):
 
     Progress is saved beside the tables, so a new job on the same folder goes on where the last one
     stopped. Spark then repeats the unfinished batch under the same id, which `apply` must tolerate.
+
+    Args:
+        settings: What the job's results depend on besides its inputs. Rows that were skipped under one
+            window do not come again under another, so a restart with other settings is refused.
     """
 
     name: str
 
-    def __init__(self, changes: DataFrame, output: str) -> None:
+    def __init__(self, changes: DataFrame, output: str, settings: object = None) -> None:
         self.spark = changes.sparkSession
         self.changes = changes
-        self.output = output
+        self._progress = f"{output.rstrip('/')}/_streams/{self.name}"
+        self._settings = repr(settings)
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -72,17 +78,26 @@ class StreamJob(ABC):
                 this at the first start and commits every part in every batch, so a session setting
                 that is meant for large batch jobs would slow the stream for good.
         """
+        self._check_settings()
         writer = self.changes.writeStream.outputMode("update").foreachBatch(self._apply_cached)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         partitions = partitions or self.spark.sparkContext.defaultParallelism
         with changed_settings(self.spark, {"spark.sql.shuffle.partitions": str(partitions)}):
-            return writer.start(checkpointLocation=f"{self.output.rstrip('/')}/_streams/{self.name}")
+            return writer.start(checkpointLocation=self._progress)
 
     def catch_up(self) -> DataFrame:
         """Process all that has arrived, stop, and return the result."""
         self.start().awaitTermination()
         return self.result()
 
+    def _check_settings(self) -> None:
+        path = f"{self._progress}/settings"
+        recorded = read_record(self.spark, path)
+        if recorded is None:
+            write_record(self.spark, path, self._settings)
+        elif recorded != self._settings:
+            raise ValueError(f"{self.name} was started with {recorded}; other settings need a new output folder")
+
     def _apply_cached(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             # Counting reads every partition, which Spark needs in order to commit the batch's state.

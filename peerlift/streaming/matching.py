@@ -26,7 +26,8 @@ class EnrollmentMatching(StreamJob):
     def __init__(
         self, roster: DataFrame, rides: DataFrame, profiles: DataFrame, output: str, config: RunConfig
     ) -> None:
-        super().__init__(first_arrivals(roster.dropna(subset=ROSTER.names), ROSTER.names), output)
+        settings = {"lookback_days": config.lookback_days, "default_segment": config.default_segment}
+        super().__init__(first_arrivals(roster.dropna(subset=ROSTER.names), ROSTER.names), output, settings)
         self.rides = rides
         self.centers = SegmentCenters.from_profiles(profiles)
         self.config = config

@@ -32,7 +32,7 @@ class TargetDailyStream(StreamJob):
     ) -> None:
         known_rides = dated(rides, config.history).select(*REQUIRED_RIDE_COLUMNS).dropna(subset=CUSTOMER)
         both = known_rides.unionByName(roster.select(ROSTER.names).dropna(), allowMissingColumns=True)
-        super().__init__(both, output)
+        super().__init__(both, output, config)
         self.target_segments = target_segments
         self.config = config
         self.rides = ParquetTable(self.spark, output, "seen_rides", SEEN_RIDES, ["batch", "month"])

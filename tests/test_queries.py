@@ -1,11 +1,11 @@
 """Every query that has a SQL statement beside it returns what DuckDB gives for that statement."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from peerlift.queries import catalog
-from peerlift.session import changed_settings
 from tests.support import NO_BROADCASTS, assert_matches_sql
 
 STATEMENTS = {
@@ -14,24 +14,36 @@ STATEMENTS = {
     if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
 }
 
-
 # The queries for single steps only expose parts of these.
 WHOLE_JOBS = [name for name in STATEMENTS if not catalog()[name].__module__.endswith("_steps")]
 
+# The large tables have a customer with enough rides to be salted in these.
+RIDE_JOINS = ["target_daily_activity", "aligned_target_features", "enrollment_phase_counts"]
+
+CASES = [
+    *[(name, "sample", "broadcast") for name in STATEMENTS],
+    *[(name, "odd", "shuffled") for name in WHOLE_JOBS],
+    *[(name, "large", "shuffled") for name in RIDE_JOINS],
+]
+
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, sample, name):
-    assert_matches_sql(catalog()[name](spark, sample.folder), STATEMENTS[name], sample.folder)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample, odd, data_root):
+    """Starts the selected cases several at a time, since one alone leaves most cores idle."""
+    folders = {"sample": sample.folder, "odd": odd.folder, "large": f"{data_root}/sf0.1"}
+    sessions = {"broadcast": spark, "shuffled": spark.newSession()}
+    for key, value in NO_BROADCASTS.items():
+        sessions["shuffled"].conf.set(key, value)
 
+    def compare(name, tables, joins):
+        assert_matches_sql(catalog()[name](sessions[joins], folders[tables]), STATEMENTS[name], folders[tables])
 
-@pytest.mark.parametrize("name", WHOLE_JOBS)
-def test_query_matches_its_sql_on_odd_rows_without_broadcasts(spark, odd, name):
-    with changed_settings(spark, NO_BROADCASTS):
-        assert_matches_sql(catalog()[name](spark, odd.folder), STATEMENTS[name], odd.folder)
+    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {case: pool.submit(compare, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", ["target_daily_activity", "aligned_target_features", "enrollment_phase_counts"])
-def test_query_matches_its_sql_when_a_hot_customer_is_salted(spark, data_root, name):
-    folder = f"{data_root}/sf0.1"
-    with changed_settings(spark, NO_BROADCASTS):
-        assert_matches_sql(catalog()[name](spark, folder), STATEMENTS[name], folder)
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query_matches_its_sql(comparisons, case):
+    comparisons[case].result()

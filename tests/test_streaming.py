@@ -116,3 +116,9 @@ def test_a_late_ride_of_another_customer_restates_a_target_row(spark, odd, rides
     assert_same_rows(job.catch_up().select(figures), [(1, 5, 0)])
     rides.deliver([ride(2, "2025-01-07")])
     assert_same_rows(job.catch_up().select(figures), [(1, 3, 2)])
+
+
+def test_a_restart_with_another_window_is_refused(odd, rides, output):
+    FeatureStream(rides.stream, output, odd.config.window).catch_up()
+    with pytest.raises(ValueError, match="new output folder"):
+        FeatureStream(rides.stream, output, odd.config.earlier_window).start()
