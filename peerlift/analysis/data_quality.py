@@ -10,6 +10,7 @@ from peerlift.functions.dates import to_day
 from peerlift.functions.orders import is_request, request_count
 from peerlift.operators.attribution import Campaign, attribute_lift
 from peerlift.operators.frames import dated, require_columns, require_rows
+from peerlift.operators.joins import lookup_join
 from peerlift.schemas import CUSTOMER, ORDERS, ROSTER, ROSTER_CUSTOMER
 from peerlift.session import materialize
 
@@ -101,8 +102,8 @@ def heavy_customers(labelled_days: DataFrame, percent: float = 5) -> DataFrame:
     renamed = labelled_days.withColumnsRenamed({"day": "created_date", "row_count": "customer_rows"})
     group = ["created_date", "cluster"]
     days = materialize(renamed.select(*group, CUSTOMER, "customer_rows").dropna(subset=CUSTOMER))
-    sizes = days.groupBy(group).agg(F.sum("customer_rows").alias("group_rows"))
-    heavy = days.join(sizes, group).where(F.col("customer_rows") * 100 >= F.col("group_rows") * percent)
+    sizes = materialize(days.groupBy(group).agg(F.sum("customer_rows").alias("group_rows")))
+    heavy = lookup_join(days, sizes, group).where(F.col("customer_rows") * 100 >= F.col("group_rows") * percent)
     return heavy.select(*group, CUSTOMER, "group_rows", "customer_rows")
 
 

@@ -127,4 +127,5 @@ def _gaps_between(deliveries: DataFrame) -> DataFrame:
     steps = instants.union(hour_openers).dropna(subset="previous")
     lengths = steps.select(CUSTOMER, fractional_days(created - F.col("previous")), F.lit(1))
     repeats = instants.where(F.col("count") > 1).select(CUSTOMER, F.lit(0.0), F.col("count") - 1)
-    return materialize(lengths.union(repeats).toDF(CUSTOMER, "days", "times"))
+    gaps = lengths.union(repeats).toDF(CUSTOMER, "days", "times")
+    return materialize(gaps.groupBy(CUSTOMER, "days").agg(F.sum("times").alias("times")))

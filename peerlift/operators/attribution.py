@@ -16,13 +16,9 @@ from peerlift.operators.activity import customer_days, with_segment
 from peerlift.operators.baseline import segment_daily_baseline
 from peerlift.operators.enrollment import rides_after_enrollment
 from peerlift.operators.frames import conform, dated, require_columns
-from peerlift.schemas import (
-    ATTRIBUTION,
-    CUSTOMER,
-    REQUIRED_RIDE_COLUMNS,
-    SEGMENT_BASELINE,
-    TARGET_DAILY,
-)
+from peerlift.operators.joins import lookup_join
+from peerlift.schemas import ATTRIBUTION, CUSTOMER, REQUIRED_RIDE_COLUMNS, SEGMENT_BASELINE, TARGET_DAILY
+from peerlift.session import materialize
 
 AVERAGES = {"rides": "avg_rides_per_customer", "requests": "avg_requests_per_customer"}
 
@@ -56,18 +52,14 @@ def join_baseline(target_daily: DataFrame, baseline: DataFrame, keep_all_days: b
     Dates and numbers that a database returned as text get their types back.
     """
     needed = ["created_date", "cluster", *AVERAGES.values()]
+    entries = materialize(conform(baseline, SEGMENT_BASELINE, "the baseline", required=needed))
     entry = F.struct("cluster", F.struct(*AVERAGES.values(), "unique_customers"))
-    per_day = (
-        conform(baseline, SEGMENT_BASELINE, "the baseline", required=needed)
-        .groupBy("created_date")
-        .agg(F.map_from_entries(F.collect_list(entry)).alias("by_segment"))
-    )
-    return (
-        conform(target_daily, TARGET_DAILY, "the target daily table")
-        .join(per_day, "created_date", "left" if keep_all_days else "inner")
-        .withColumn("own", F.try_element_at("by_segment", "assigned_cluster"))
-        .select(*TARGET_DAILY.names, "own.*")
-    )
+    per_day = entries.groupBy("created_date").agg(F.map_from_entries(F.collect_list(entry)).alias("by_segment"))
+
+    days = conform(target_daily, TARGET_DAILY, "the target daily table")
+    joined = lookup_join(days, per_day, ["created_date"], "left" if keep_all_days else "inner", entries.count())
+    own = F.try_element_at("by_segment", "assigned_cluster")
+    return joined.withColumn("own", own).select(*TARGET_DAILY.names, "own.*")
 
 
 def split_activity(with_baseline: DataFrame) -> DataFrame:

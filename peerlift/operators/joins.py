@@ -1,6 +1,6 @@
-"""The join for individual rows of the ride log, in which one key may hold a large share of all rows.
+"""The join for tables in which one key may hold a large share of all rows.
 
-Most jobs never need it: they total the rides per customer and day first, and no customer has many days.
+Joins on the customer mostly do without it: they total the rides per day first, and no customer has many days.
 """
 
 from collections.abc import Sequence

@@ -54,7 +54,7 @@ def _of_block(blocks: Sequence[Row], values: Sequence[int]) -> Column:
 
 
 def exact_median(frame: DataFrame, key: str, value: str, weight: str) -> DataFrame:
-    """Per `key`, the `median` of the non-negative column `value`, with each row counting `weight` times.
+    """Per `key`, the `median` of a tally: each distinct non-negative `value`, with its count in `weight`.
 
     Values are first counted in narrow bands. Only the band that holds the middle is then sorted, so a
     hot key never brings all its values into one task.

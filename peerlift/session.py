@@ -46,7 +46,12 @@ def changed_settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterato
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The most rows of a narrow, counted table that are broadcast. The default comes to about 100 MB."""
+    """The most rows of a narrow, counted table that are broadcast. The default comes to about 100 MB.
+
+    A session that has switched off Spark's own broadcasts gets none of these either.
+    """
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return -1
     return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_ROWS)))
 
 

@@ -15,10 +15,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from peerlift.schemas import RIDES, ROSTER
-from peerlift.session import BROADCAST_SETTING
 
 # Under these settings, small tables are joined the way very large ones would be.
-NO_BROADCASTS = {BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 SQL_TYPES = {
     "bigint": "BIGINT",

@@ -10,7 +10,7 @@ from peerlift.operators.joins import lookup_join
 from peerlift.operators.ordering import top_per_group
 from peerlift.plans.month_extract import extract_months, month_table
 from peerlift.schemas import CUSTOMER
-from peerlift.session import changed_settings
+from peerlift.session import BROADCAST_SETTING, changed_settings
 from peerlift.sources.inputs import read_rides
 from tests.support import NO_BROADCASTS, frame, roster_of
 
@@ -29,7 +29,7 @@ def final_plan(capsys):
 
 
 def test_attribution_reads_only_the_window_and_four_columns_and_stays_in_the_jvm(sample, final_plan, either_join):
-    plan = final_plan(sample.campaign.attribution())
+    plan = final_plan(sample.campaign.baseline()) + final_plan(sample.campaign.attribution())
     scans = [line for line in plan.splitlines() if "rides.parquet" in line]
     assert len(scans) == 2
     for scan in scans:
@@ -42,11 +42,17 @@ def test_small_sides_are_broadcast(sample, final_plan):
     assert "SortMergeJoin" not in final_plan(sample.campaign.attribution())
 
 
-def test_nothing_is_broadcast_beyond_the_size_limits(spark, sample, final_plan):
+def test_attribution_needs_no_broadcast(spark, sample, final_plan):
     with changed_settings(spark, NO_BROADCASTS):
         assert "Broadcast" not in final_plan(sample.campaign.attribution())
 
 
+def test_a_lookup_is_broadcast_only_up_to_the_row_limit(spark, final_plan):
+    with changed_settings(spark, {BROADCAST_SETTING: "10"}):
+        assert "Broadcast" in final_plan(lookup_join(spark.range(100), spark.range(10), ["id"]))
+        assert "Broadcast" not in final_plan(lookup_join(spark.range(100), spark.range(11), ["id"]))
+
+
 def rows_per_task(result):
     with changed_settings(result.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         return [rows for _, rows in result.groupBy(F.spark_partition_id()).count().collect()]
