@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from peerlift.config import DateRange
@@ -46,7 +47,8 @@ def conform(frame: DataFrame, schema: StructType, table: str, required: Iterable
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
-    return conform(spark.range(0).limit(0), schema, "an empty table", required=())
+    """A table that the optimizer knows to be empty, so that it drops joins with it."""
+    return spark.createDataFrame(to_arrow_schema(schema).empty_table(), schema)
 
 
 def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
