@@ -60,7 +60,7 @@ OPTIONS = {
     "--extract": {"required": True, "help": "the Parquet path of a text export of orders"},
     "--load": {"help": "a Parquet ride log with which to replace the stored one first"},
     "--every": {"help": "keep running, with a batch at this interval, such as '5 minutes'"},
-    "--partitions": {"type": int, "help": "how many ways to split a new stream's state; by default one per core"},
+    "--partitions": {"type": int, "help": "how many ways to split a new stream's state; best about one per core"},
     "--data": {"required": True, "help": "the folder of input tables"},
     "--save": {"help": "a new Parquet path for the result; without it, the first rows are shown"},
     "name": {"choices": catalog(), "metavar": "NAME", "help": "a name that the list command shows"},

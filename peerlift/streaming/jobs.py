@@ -74,20 +74,19 @@ class StreamJob(ABC):
         """Process a batch at an interval such as "5 minutes", or without one, all that has arrived.
 
         Args:
-            partitions: How many ways the stream's state is split, by default one per core. Spark fixes
-                this at the first start and commits every part in every batch, so a session setting
-                that is meant for large batch jobs would slow the stream for good.
+            partitions: How many ways the stream's state is split, by default the session's shuffle
+                partitions. Spark fixes this at the first start and commits every part in every batch,
+                so about one per core is best.
         """
         self._check_settings()
         writer = self.changes.writeStream.outputMode("update").foreachBatch(self._apply_cached)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        partitions = partitions or self.spark.sparkContext.defaultParallelism
-        with changed_settings(self.spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        with changed_settings(self.spark, {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}):
             return writer.start(checkpointLocation=self._progress)
 
-    def catch_up(self) -> DataFrame:
+    def catch_up(self, partitions: int | None = None) -> DataFrame:
         """Process all that has arrived, stop, and return the result."""
-        self.start().awaitTermination()
+        self.start(partitions=partitions).awaitTermination()
         return self.result()
 
     def _check_settings(self) -> None:

@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from peerlift.operators.enrollment import rides_after_enrollment
+from peerlift.operators.frames import empty_frame
 from peerlift.operators.joins import lookup_join
 from peerlift.operators.ordering import top_per_group
 from peerlift.plans.month_extract import extract_months, month_table
-from peerlift.schemas import CUSTOMER
+from peerlift.schemas import CUSTOMER, SEGMENT_LABELS
 from peerlift.session import BROADCAST_SETTING, changed_settings
 from peerlift.sources.inputs import read_rides
 from tests.support import NO_BROADCASTS, frame, roster_of
@@ -78,6 +79,11 @@ def test_identical_copies_are_spread_over_tasks(spark, how, listed, rows):
     assert max(per_task) < sum(per_task) / 3
 
 
+def test_a_join_with_a_table_that_was_never_written_is_dropped(spark, sample, final_plan):
+    nothing = empty_frame(spark, SEGMENT_LABELS).toDF("stored", "stored_cluster")
+    assert "Join" not in final_plan(sample.segments.join(nothing, F.equal_null(CUSTOMER, "stored"), "left"))
+
+
 def test_matching_needs_neither_a_join_nor_a_shuffle(sample, final_plan):
     assert not re.search("Join|Exchange", final_plan(sample.centers.label(sample.features)))
 
