@@ -109,7 +109,7 @@ class Commands:
         """Upsert a text export into the stored ride log, and quarantine its bad lines."""
         log = RideLog(self.spark, self.output)
         if self.options.load:
-            log.load(read_rides(self.spark, self.options.load))
+            log.load(read_parquet(self.spark, self.options.load, schemas.RIDES, required=schemas.ORDERS.names))
         extract = read_parquet(self.spark, self.options.extract, schemas.RIDE_EXTRACT)
         ingest_extract(extract, self.output)
         log.apply(extract, loaded_at=self.config.run_date)

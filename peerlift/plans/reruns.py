@@ -16,8 +16,8 @@ REPORTED = ("rides", "incremental_rides", "incremental_requests")
 
 
 def loaded_by(rides: DataFrame, run_date: date) -> DataFrame:
-    """The rows that had reached the log by the end of `run_date`."""
-    return rides.where(F.col("loaded_at") < wall_clock(run_date + ONE_DAY))
+    """The rows that had reached the log by the end of `run_date`. One without a load time came at once."""
+    return rides.where(F.coalesce("loaded_at", "created_date") < wall_clock(run_date + ONE_DAY))
 
 
 def attribution_changes(old: DataFrame, new: DataFrame) -> DataFrame:

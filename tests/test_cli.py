@@ -47,6 +47,12 @@ def test_a_run_can_keep_a_model_and_exchange_tables_with_a_database(spark, odd,
     assert_same_rows(published, spark.read.parquet(f"{places['model']}/attribution"))
 
 
+def test_a_log_without_order_ids_cannot_be_corrected(odd, tmp_path):
+    odd.rides.drop("order_id").write.parquet(f"{tmp_path}/rides")
+    with pytest.raises(ValueError, match="order_id"):
+        peerlift(f"correct-rides --load {tmp_path}/rides --extract {odd.path('ride_extract')} --output {tmp_path}")
+
+
 @pytest.mark.parametrize(
     ("command", "table"),
     [

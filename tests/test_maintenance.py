@@ -75,6 +75,14 @@ def test_an_advance_may_skip_more_days_than_the_window_has(spark, odd, tmp_path)
         RollingPopulation(spark, str(tmp_path)).advance(odd.rides, february(6))
 
 
+def test_rows_without_a_load_time_count_from_their_creation(spark, tmp_path):
+    rides = rides_of(spark, [ride(1, f"2025-02-0{day}", loaded_at=None) for day in (1, 2, 3)])
+    population = RollingPopulation(spark, str(tmp_path))
+    for day in (1, 2):
+        population.advance(rides, february(day))
+    assert_same_rows(population.read().select("added_on"), [(february(1),), (february(2),)])
+
+
 def test_corrections_may_come_in_pieces_out_of_order_twice_and_after_a_stop(spark, odd, tmp_path):
     log = RideLog(spark, str(tmp_path))
     log.load(odd.rides)

@@ -29,8 +29,11 @@ class Landing:
         self.stream = read_stream(spark, str(folder), schema, files_per_batch=1)
 
     def deliver(self, rows):
+        """Write under a hidden name first, so that a running stream never sees half a file."""
         number = len(list(self.folder.iterdir()))
-        pq.write_table(arrow_table(rows, self.schema), self.folder / f"{number}.parquet")
+        hidden = self.folder / f".{number}.parquet"
+        pq.write_table(arrow_table(rows, self.schema), hidden)
+        hidden.rename(self.folder / f"{number}.parquet")
 
 
 @pytest.fixture
@@ -122,3 +125,20 @@ def test_a_restart_with_another_window_is_refused(odd, rides, output):
     FeatureStream(rides.stream, output, odd.config.window).catch_up()
     with pytest.raises(ValueError, match="new output folder"):
         FeatureStream(rides.stream, output, odd.config.earlier_window).start()
+
+
+def test_a_running_stream_picks_up_new_files_and_leaves_the_session_as_it_was(spark, rides, output):
+    session_partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    job = RideIngest(rides.stream, output)
+    query = job.start(every="100 milliseconds", partitions=2)
+    try:
+        for status in ("PENDING", "PENDING", "DELIVERED"):
+            rides.deliver([ride(1, None, status)] * 2)
+            # The first wait may end with a look at the folder that began before the delivery.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == 2
+    finally:
+        query.stop()
+    assert_same_rows(job.result().select("status"), [("PENDING",), ("DELIVERED",)])
+    assert spark.conf.get("spark.sql.shuffle.partitions") == session_partitions
