@@ -26,16 +26,22 @@ def lookup_join(
 ) -> DataFrame:
     """Join large, possibly skewed `rows` to a smaller `lookup`: inner, left, left_semi or left_anti.
 
-    A small lookup is broadcast, and the rows are not shuffled. Otherwise the rows of hot keys are salted
-    with the number of the partition they come from, which splits even identical copies and stays the same
-    when a task is retried. The lookup's rows for those keys are repeated for every salt.
+    A small lookup is broadcast, and the rows are not shuffled. A larger one goes through `salted_join`.
 
     Args:
         lookup_size: An upper bound on the lookup's rows, if the caller knows one. Otherwise they are counted.
     """
     if (lookup.count() if lookup_size is None else lookup_size) <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, how)
 
+
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Shuffle-join `rows` to a `lookup` of any size, splitting the keys that are hot among the rows.
+
+    Such rows are salted with the number of the partition they come from, which splits even identical copies
+    and stays the same when a task is retried. The lookup's rows for those keys are repeated for every salt.
+    """
     fingerprint = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
     counts = rows.select(fingerprint.alias("key")).sample(ESTIMATION_SHARE, seed=0).groupBy("key").count()
     hottest = counts.where(F.col("count") > HOT_ROWS * ESTIMATION_SHARE).orderBy(F.desc("count")).take(SPREAD)
