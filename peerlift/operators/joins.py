@@ -42,7 +42,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     Such rows are salted with the number of the partition they come from, which splits even identical copies
     and stays the same when a task is retried. The lookup's rows for those keys are repeated for every salt.
     """
-    fingerprint = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
+    fingerprint = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType.simpleString()) for key in keys])
     counts = rows.select(fingerprint.alias("key")).sample(ESTIMATION_SHARE, seed=0).groupBy("key").count()
     hottest = counts.where(F.col("count") > HOT_ROWS * ESTIMATION_SHARE).orderBy(F.desc("count")).take(SPREAD)
     is_hot = fingerprint.isin([row["key"] for row in hottest])
