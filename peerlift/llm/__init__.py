@@ -1,8 +1,8 @@
 """Operators that prepare a text corpus for training language models. Nothing else in the library depends on them."""
 
-import sys
-
 from pyspark import cloudpickle
 
+import peerlift
+
 # Task code travels with its job, so executors need the third-party libraries but not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(peerlift)
