@@ -45,14 +45,20 @@ def spanning_stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for links in rebatched(batches, LINKS_AT_ONCE):
-        nodes, parents = spanning_stars(links["node"].to_numpy(), links["parent"].to_numpy())
-        yield pa.record_batch({"node": nodes, "parent": parents})
+    """Contract a bounded number of links at a time. The last node's link waits, in case that node has more."""
+    waiting = []
+    for batch in rebatched(batches, LINKS_AT_ONCE):
+        ends = [np.concatenate([links[end].to_numpy() for links in (*waiting, batch)]) for end in ("node", "parent")]
+        stars = pa.record_batch(list(spanning_stars(*ends)), names=["node", "parent"])
+        waiting = [stars[-1:]]
+        yield stars[:-1]
+    yield from waiting
 
 
 def _small_star(links: DataFrame) -> DataFrame:
-    """Merge the parents of each node. The first contraction leaves a hot node one link per task to shuffle."""
-    return stored(links.mapInArrow(_contract, LINKS).repartition("node").mapInArrow(_contract, LINKS), "forest")
+    """Merge the parents of each node. The first contraction leaves a hot node few links per task to shuffle."""
+    by_node = links.mapInArrow(_contract, LINKS).repartition("node").sortWithinPartitions("node")
+    return stored(by_node.mapInArrow(_contract, LINKS), "forest")
 
 
 def _large_star(forest: DataFrame) -> DataFrame:
