@@ -11,6 +11,9 @@ ONE_DAY = timedelta(days=1)
 # The default for the most rows in one file or database batch of the tables that are handed to others.
 BATCH_ROWS = 100_000
 
+# The most segments that a model may have. Its centers are collected and written into plans.
+MAX_SEGMENTS = 1_000
+
 
 @dataclass(frozen=True)
 class DateRange:
@@ -77,6 +80,8 @@ class RunConfig:
             raise ValueError("lookback_days must not be negative")
         if self.segments < 1 or self.starts < 1:
             raise ValueError("segments and starts must be at least 1")
+        if self.segments > MAX_SEGMENTS:
+            raise ValueError(f"A segment model may have at most {MAX_SEGMENTS} segments")
         if self.history_start > self.run_date:
             raise ValueError(f"history_start {self.history_start} lies after the run date {self.run_date}")
 

@@ -1,14 +1,13 @@
 """Grouping the population into segments of customers who behave alike."""
 
 import logging
-from collections.abc import Mapping, Sequence
-from functools import cache
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerlift.config import RunConfig
+from peerlift.functions.assignment import cheapest_assignment
 from peerlift.functions.columns import constant
 from peerlift.operators.frames import require_rows
 from peerlift.operators.kmeans import Fit, best_fit, fit_kmeans, refine_centers, weighted_points
@@ -20,9 +19,6 @@ from peerlift.session import materialize
 
 logger = logging.getLogger(__name__)
 
-# The search for the best numbering doubles with every segment, and stays quick up to this many.
-MAX_RENUMBERED_SEGMENTS = 20
-
 
 def segment_customers(features: DataFrame, config: RunConfig) -> DataFrame:
     """The customers who are no outliers, with their features unscaled and their segment as `cluster`.
@@ -85,27 +81,12 @@ def keep_numbers(labelled: DataFrame, previous: DataFrame, segments: int) -> Dat
 
     Adds `previous_cluster` and `moved`, both null for a customer who had no label.
     """
-    if segments > MAX_RENUMBERED_SEGMENTS:
-        raise ValueError(f"At most {MAX_RENUMBERED_SEGMENTS} segments can be renumbered")
     before = previous.select(CUSTOMER, F.col("cluster").alias("previous_cluster"))
     both = materialize(labelled.join(before, CUSTOMER, "left"))
     comparable = both.where(F.col("previous_cluster").between(0, segments - 1))
-    shared = {(new, old): n for new, old, n in comparable.groupBy("cluster", "previous_cluster").count().collect()}
-    numbers = constant(_best_numbering(shared, segments), "array<bigint>")
+    shared = np.zeros((segments, segments))
+    for fresh, number, customers in comparable.groupBy("cluster", "previous_cluster").count().collect():
+        shared[fresh, number] = customers
+    numbers = constant(cheapest_assignment(-shared), "array<bigint>")
     renumbered = both.withColumn("cluster", numbers[F.col("cluster").cast("int")])
     return renumbered.withColumn("moved", F.col("cluster") != F.col("previous_cluster"))
-
-
-def _best_numbering(shared: Mapping[tuple[int, int], int], segments: int) -> Sequence[int]:
-    """The number for each fresh segment that maximizes the customers `shared` by (segment, number)."""
-
-    @cache
-    def best(free: frozenset[int]) -> tuple[int, tuple[int, ...]]:
-        segment = segments - len(free)
-        choices = []
-        for number in sorted(free):
-            staying, later_numbers = best(free - {number})
-            choices.append((staying + shared.get((segment, number), 0), (number, *later_numbers)))
-        return max(choices, key=lambda choice: choice[0], default=(0, ()))
-
-    return best(frozenset(range(segments)))[1]

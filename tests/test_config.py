@@ -35,7 +35,8 @@ def test_a_history_shorter_than_the_window_limits_attribution_but_not_the_popula
 
 
 @pytest.mark.parametrize(
-    "setting", [{"lookback_days": -1}, {"segments": 0}, {"starts": 0}, {"history_start": date(2030, 1, 1)}]
+    "setting",
+    [{"lookback_days": -1}, {"segments": 0}, {"segments": 1_001}, {"starts": 0}, {"history_start": date(2030, 1, 1)}],
 )
 def test_impossible_settings_are_refused(setting):
     with pytest.raises(ValueError):
