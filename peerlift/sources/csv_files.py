@@ -32,12 +32,14 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read files that share one header, whatever the order and padding of the names in it.
 
     Columns of `schema` that the files lack are null. A malformed value, or a file with another header,
-    fails the job.
+    fails the job. Lines end as the header does, and line breaks within quotes stay as they are.
     """
-    if not spark.read.text(path).inputFiles():
+    first_line = spark.read.text(path, lineSep="\n").first()
+    if first_line is None:
         return empty_frame(spark, schema)
+    line_ending = "\r\n" if first_line["value"].endswith("\r") else "\n"
     # Spark reads its null marker as null even when quoted, so the marker must be text that never occurs.
-    options = {**CSV_FORMAT, "multiLine": True, "nullValue": uuid.uuid4().hex}
+    options = {**CSV_FORMAT, "lineSep": line_ending, "multiLine": True, "nullValue": uuid.uuid4().hex}
     header = spark.read.options(**options).csv(path).columns
     types = {field.name: field.dataType for field in schema}
     in_file_order = StructType([StructField(name, types.get(name.strip(), TEXT)) for name in header])

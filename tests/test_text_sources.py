@@ -3,7 +3,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
-from peerlift.schemas import LONG, RIDE_EXTRACT, TEXT, TIME, declare
+from peerlift.schemas import LONG, RIDE_EXTRACT, RIDES, TEXT, TIME, declare
 from peerlift.sources.csv_files import read_csv, union_csv, write_csv
 from peerlift.sources.extract import ingest_extract
 from tests.support import assert_same_rows, at, data_files, frame
@@ -58,3 +58,9 @@ def test_a_strict_ingest_fails_before_it_writes(spark, tmp_path):
     with pytest.raises(PySparkException, match="Cannot parse"):
         ingest_extract(frame(spark, LINES, RIDE_EXTRACT), str(tmp_path), strict=True)
     assert not data_files(tmp_path)
+
+
+def test_lines_may_end_in_crlf_without_changing_quoted_line_breaks(spark, tmp_path):
+    (tmp_path / "rides.csv").write_bytes(b'note,status\r\n"a\r\nb\nc",DELIVERED\r\n,\r\nd,"e\r"\r\n')
+    rows = read_csv(spark, str(tmp_path), RIDES).select("note", "status")
+    assert_same_rows(rows, [("a\r\nb\nc", "DELIVERED"), (None, None), ("d", "e\r")])
