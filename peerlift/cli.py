@@ -16,15 +16,17 @@ from peerlift.config import BATCH_ROWS, DateRange, RunConfig
 from peerlift.operators.attribution import Campaign
 from peerlift.plans import backfill, handover
 from peerlift.plans.corrections import RideLog
-from peerlift.plans.daily_run import STAGE_NAMES, DailyRun
+from peerlift.plans.daily_run import STAGE_NAMES, Retries
+from peerlift.plans.database_run import DatabaseRun, DatabaseTable
 from peerlift.plans.month_extract import extract_months
 from peerlift.plans.rolling_population import RollingPopulation
+from peerlift.plans.stages import TABLE_NAMES
 from peerlift.queries import catalog
 from peerlift.session import build_session, materialize
 from peerlift.sources.database import Database
 from peerlift.sources.extract import ingest_extract
 from peerlift.sources.inputs import read_parquet, read_rides
-from peerlift.streaming.attribution import AttributionStream, BaselineStream
+from peerlift.streaming.attribution import AttributionStream, BaselineStream, SlidingAttribution
 from peerlift.streaming.features import FeatureStream
 from peerlift.streaming.ingest import RideIngest
 from peerlift.streaming.jobs import StreamJob, read_stream
@@ -43,6 +45,13 @@ def database_file(path: str) -> Database:
     return Database(**json.loads(Path(path).read_text()))
 
 
+def sink(text: str) -> tuple[str, DatabaseTable]:
+    """One of the run's tables and its destination, from TABLE=NAME@JSON_FILE."""
+    table, destination = text.split("=", 1)
+    name, path = destination.split("@", 1)
+    return table, DatabaseTable(database_file(path), name)
+
+
 DATABASE = {"type": database_file, "metavar": "JSON_FILE"}
 OPTIONS = {
     "--rides": {"required": True, "help": "the ride log: a Parquet path, or a table of --rides-database"},
@@ -51,7 +60,16 @@ OPTIONS = {
     "--model": {"required": True, "help": "the output folder of the daily run whose segments to use"},
     "--rides-database": {**DATABASE, "help": "the database that holds the ride log"},
     "--roster-database": {**DATABASE, "help": "the database that holds the roster"},
-    "--publish-to": {**DATABASE, "help": "a database that gets a copy of the tables"},
+    "--publish-to": {**DATABASE, "help": "a database that gets a copy of all tables, under their own names"},
+    "--sink": {
+        "type": sink,
+        "action": "append",
+        "default": [],
+        "metavar": "TABLE=NAME@JSON_FILE",
+        "help": "publish one table under this name in this database; may be repeated",
+    },
+    "--strict": {"action": "store_true", "help": "fail on text that cannot be parsed, instead of taking it for null"},
+    "--retry-wait": {"type": float, "default": Retries.delay_seconds, "help": "seconds; default: %(default)s"},
     "--keep-model": {"dest": "model", "help": "the output folder of a run whose segments replace a fresh fit"},
     "--resume": {"action": "store_true", "help": "skip the stages that this run date has finished"},
     "--until": {"choices": STAGE_NAMES, "default": STAGE_NAMES[-1], "help": "the last stage to run"},
@@ -61,6 +79,7 @@ OPTIONS = {
     "--load": {"help": "a Parquet ride log with which to replace the stored one first"},
     "--every": {"help": "keep running, with a batch at this interval, such as '5 minutes'"},
     "--partitions": {"type": int, "help": "how many ways to split a new stream's state; best about one per core"},
+    "--export": {"help": "a new path that gets the table as plain Parquet once the stream has caught up"},
     "--data": {"required": True, "help": "the folder of input tables"},
     "--save": {"help": "a new Parquet path for the result; without it, the first rows are shown"},
     "name": {"choices": catalog(), "metavar": "NAME", "help": "a name that the list command shows"},
@@ -80,11 +99,21 @@ class Commands:
         """Run the six daily stages and store their seven tables."""
         options = self.options
         model = (self._model("customer_segments"), self._model("segment_profiles")) if options.model else None
-        inputs = self._rides(self.config.needed_days), self._roster()
-        daily = DailyRun(*inputs, self.output, self.config, model=model, rows_per_file=options.rows_per_file)
-        tables = daily.run(options.resume, options.until)
-        if options.publish_to:
-            handover.publish(tables, options.publish_to)
+        rides = DatabaseTable(options.rides_database, options.rides) if options.rides_database else self._whole_log()
+        roster = DatabaseTable(options.roster_database, options.roster) if options.roster_database else self._roster()
+        sinks = {name: DatabaseTable(options.publish_to, name) for name in TABLE_NAMES if options.publish_to}
+        DatabaseRun(
+            self.spark,
+            rides,
+            roster,
+            self.output,
+            self.config,
+            sinks=sinks | dict(options.sink),
+            retries=Retries(delay_seconds=options.retry_wait),
+            strict=options.strict,
+            model=model,
+            rows_per_file=options.rows_per_file,
+        ).run(options.resume, options.until)
 
     def query(self) -> None:
         """Show or save the result of a named query."""
@@ -97,7 +126,7 @@ class Commands:
     def extract_months(self) -> None:
         """Copy the history of the ride log into one folder per month."""
         history = self.config.history
-        manifest = extract_months(self._rides(history, once=False), history, self.output)
+        manifest = extract_months(self._rides(history, once=False), history, self.output, redo=self.options.redo)
         manifest.orderBy("slice_start").show(len(history.months()), truncate=False)
 
     def roll_population(self) -> None:
@@ -111,7 +140,7 @@ class Commands:
         if self.options.load:
             log.load(read_parquet(self.spark, self.options.load, schemas.RIDES, required=schemas.ORDERS.names))
         extract = read_parquet(self.spark, self.options.extract, schemas.RIDE_EXTRACT)
-        ingest_extract(extract, self.output)
+        ingest_extract(extract, self.output, self.options.strict)
         log.apply(extract, loaded_at=self.config.run_date)
 
     def backfill_features(self) -> None:
@@ -121,7 +150,7 @@ class Commands:
 
     def backfill_attribution(self) -> None:
         """Store the attribution over the whole history, month by month."""
-        rides = read_rides(self.spark, self.options.rides)
+        rides = self._whole_log()
         model = self._model("segment_profiles"), self._model("target_segments")
         backfill.backfill_attribution(rides, self._roster(), *model, self.output, self.config, redo=self.options.redo)
 
@@ -144,20 +173,25 @@ class Commands:
 
     def stream_attribution(self) -> None:
         """Keep the attribution table current as ride files arrive."""
-        labels = self._model("customer_segments"), self._model("target_segments")
-        campaign = Campaign(self._ride_stream(), self._roster(), *labels, self.config)
-        self._follow(AttributionStream(campaign, self.output))
+        self._follow(AttributionStream(self._live_campaign(), self.output))
+
+    def stream_sliding(self) -> None:
+        """Keep the attribution current while the run date follows the load times of arriving ride files."""
+        self._follow(SlidingAttribution(self._live_campaign(), self.output))
 
     def stream_matching(self) -> None:
         """Match enrollments to segments as roster files arrive."""
-        rides, profiles = read_rides(self.spark, self.options.rides), self._model("segment_profiles")
+        rides, profiles = self._whole_log(), self._model("segment_profiles")
         self._follow(EnrollmentMatching(self._roster_stream(), rides, profiles, self.output, self.config))
 
+    def _whole_log(self) -> DataFrame:
+        return read_rides(self.spark, self.options.rides)
+
     def _rides(self, period: DateRange, once: bool = True) -> DataFrame:
         """The rides of `period`. With `once`, a database is queried once however often they are read."""
         if self.options.rides_database is None:
             return read_rides(self.spark, self.options.rides, period)
-        fetched = self.options.rides_database.read_rides(self.spark, self.options.rides, period)
+        fetched = self.options.rides_database.read_rides(self.spark, self.options.rides, period, self.options.strict)
         return materialize(fetched) if once else fetched
 
     def _roster(self) -> DataFrame:
@@ -175,20 +209,26 @@ class Commands:
     def _roster_stream(self) -> DataFrame:
         return read_stream(self.spark, self.options.roster, schemas.ROSTER)
 
+    def _live_campaign(self) -> Campaign:
+        labels = self._model("customer_segments"), self._model("target_segments")
+        return Campaign(self._ride_stream(), self._roster(), *labels, self.config)
+
     def _follow(self, job: StreamJob) -> None:
         job.start(self.options.every, self.options.partitions).awaitTermination()
+        if self.options.export:
+            job.result().write.parquet(self.options.export)
 
 
-RIDES = ("--rides", "--rides-database")
+RIDES = ("--rides", "--rides-database", "--strict")
 ROSTER = ("--roster", "--roster-database")
-RESULTS = ("--output", "--rows-per-file", "--publish-to")
-STREAM = ("--output", "--every", "--partitions")
+RESULTS = ("--output", "--rows-per-file", "--publish-to", "--sink")
+STREAM = ("--output", "--every", "--partitions", "--export")
 COMMAND_OPTIONS: dict[Callable[[Commands], None], Sequence[str]] = {
-    Commands.run: (*RIDES, *ROSTER, *RESULTS, "--keep-model", "--resume", "--until"),
+    Commands.run: (*RIDES, *ROSTER, *RESULTS, "--keep-model", "--resume", "--until", "--retry-wait"),
     Commands.query: ("name", "--data", "--save"),
-    Commands.extract_months: (*RIDES, "--output"),
+    Commands.extract_months: (*RIDES, "--output", "--redo"),
     Commands.roll_population: (*RIDES, "--output"),
-    Commands.correct_rides: ("--extract", "--load", "--output"),
+    Commands.correct_rides: ("--extract", "--load", "--output", "--strict"),
     Commands.backfill_features: (*RIDES, "--output", "--redo"),
     Commands.backfill_attribution: ("--rides", *ROSTER, "--model", "--output", "--redo"),
     Commands.stream_rides: ("--rides", *STREAM),
@@ -196,6 +236,7 @@ COMMAND_OPTIONS: dict[Callable[[Commands], None], Sequence[str]] = {
     Commands.stream_baseline: ("--rides", "--model", *STREAM),
     Commands.stream_target_daily: ("--rides", "--roster", "--model", *STREAM),
     Commands.stream_attribution: ("--rides", *ROSTER, "--model", *STREAM),
+    Commands.stream_sliding: ("--rides", *ROSTER, "--model", *STREAM),
     Commands.stream_matching: ("--rides", "--roster", "--model", *STREAM),
 }
 

@@ -15,6 +15,8 @@ from peerlift.functions.orders import is_delivered, is_request, request_count, r
 from peerlift.operators.frames import require_columns
 from peerlift.schemas import CUSTOMER
 
+AMOUNTS = ("row_count", "delivered_orders", "total_requests", "rides", "requests")
+
 
 def customer_days(
     rides: DataFrame,
@@ -31,18 +33,33 @@ def customer_days(
         weight: A column that says how many times each row counts.
         also: Further aggregates to compute.
     """
+    return merge_totals(as_totals(rides), keys, weight, also)
+
+
+def as_totals(rides: DataFrame) -> DataFrame:
+    """Give each ride row the columns of `customer_days`, as if it were alone on its day."""
+    return rides.withColumns(
+        {
+            "day": to_day("created_date"),
+            "first_order_date": F.col("created_date"),
+            "last_order_date": F.col("created_date"),
+            "row_count": F.lit(1),
+            "delivered_orders": is_delivered(),
+            "total_requests": is_request(),
+            "rides": ride_count(),
+            "requests": request_count(),
+        }
+    )
+
 
-    def counted(amount: Column) -> Column:
-        return F.sum(amount if weight is None else amount * F.col(weight))
-
-    return rides.groupBy(*keys, to_day("created_date").alias("day")).agg(
-        F.min("created_date").alias("first_order_date"),
-        F.max("created_date").alias("last_order_date"),
-        counted(F.lit(1)).alias("row_count"),
-        counted(is_delivered()).alias("delivered_orders"),
-        counted(is_request()).alias("total_requests"),
-        counted(ride_count()).alias("rides"),
-        counted(request_count()).alias("requests"),
+def merge_totals(
+    totals: DataFrame, keys: Sequence[str] = (CUSTOMER,), weight: str | None = None, also: Sequence[Column] = ()
+) -> DataFrame:
+    """Add up totals over parts of days to one row per `keys` and `day`, with the arguments of `customer_days`."""
+    return totals.groupBy(*keys, "day").agg(
+        F.min("first_order_date").alias("first_order_date"),
+        F.max("last_order_date").alias("last_order_date"),
+        *[F.sum(name if weight is None else F.col(name) * F.col(weight)).alias(name) for name in AMOUNTS],
         *also,
     )
 

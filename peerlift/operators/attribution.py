@@ -14,10 +14,10 @@ from peerlift.functions.dates import to_day
 from peerlift.functions.lift import incremental, organic, round_baseline
 from peerlift.operators.activity import customer_days, with_segment
 from peerlift.operators.baseline import segment_daily_baseline
-from peerlift.operators.enrollment import rides_after_enrollment
-from peerlift.operators.frames import conform, dated, require_columns
+from peerlift.operators.cohort import Cohort
+from peerlift.operators.frames import conform, dated
 from peerlift.operators.joins import lookup_join
-from peerlift.schemas import ATTRIBUTION, CUSTOMER, REQUIRED_RIDE_COLUMNS, SEGMENT_BASELINE, TARGET_DAILY
+from peerlift.schemas import ATTRIBUTION, CUSTOMER, SEGMENT_BASELINE, TARGET_DAILY
 from peerlift.session import materialize
 
 AVERAGES = {"rides": "avg_rides_per_customer", "requests": "avg_requests_per_customer"}
@@ -39,9 +39,7 @@ def target_daily_activity(
     rides: DataFrame, roster: DataFrame, target_segments: DataFrame, period: DateRange, default_segment: int = 0
 ) -> DataFrame:
     """Each enrolled customer's rides and requests per day of `period` after enrollment, with their segment."""
-    require_columns(rides.columns, REQUIRED_RIDE_COLUMNS, "the ride log")
-    days = enrolled_days(rides_after_enrollment(rides, roster, period))
-    return label_target_days(days, target_segments, default_segment)
+    return label_target_days(Cohort(rides, roster, period).days_after(), target_segments, default_segment)
 
 
 def join_baseline(target_daily: DataFrame, baseline: DataFrame, keep_all_days: bool = False) -> DataFrame:

@@ -70,11 +70,7 @@ def rides_before_enrollment(rides: DataFrame, roster: DataFrame, period: DateRan
 
     `enrollments` is the number of such enrollments and `joining_date` the earliest of them.
     """
-    latest_first = Window.partitionBy(CUSTOMER).orderBy(F.desc("joining_date"))
-    numbered = enrollments(roster).withColumn("enrollments", F.row_number().over(latest_first))
-    previous = F.lead("joining_date").over(latest_first)
-    spans = with_span(numbered, previous, F.col("joining_date"), period)
-    return join_spans(dated(rides, period), spans).drop(START, END)
+    return join_spans(dated(rides, period), spans_before_enrollment(roster, period)).drop(START, END)
 
 
 def rides_after_enrollment(rides: DataFrame, roster: DataFrame, period: DateRange) -> DataFrame:
@@ -82,8 +78,20 @@ def rides_after_enrollment(rides: DataFrame, roster: DataFrame, period: DateRang
 
     `enrollments` is the number of such enrollments and `joining_date` the latest of them.
     """
+    return join_spans(dated(rides, period), spans_after_enrollment(roster, period)).drop(START, END)
+
+
+def spans_before_enrollment(roster: DataFrame, period: DateRange) -> DataFrame:
+    """The span that leads up to each enrollment, with the number of `enrollments` still to come."""
+    latest_first = Window.partitionBy(CUSTOMER).orderBy(F.desc("joining_date"))
+    numbered = enrollments(roster).withColumn("enrollments", F.row_number().over(latest_first))
+    previous = F.lead("joining_date").over(latest_first)
+    return with_span(numbered, previous, F.col("joining_date"), period)
+
+
+def spans_after_enrollment(roster: DataFrame, period: DateRange) -> DataFrame:
+    """The span that follows each enrollment, with the number of `enrollments` so far."""
     earliest_first = Window.partitionBy(CUSTOMER).orderBy("joining_date")
     numbered = enrollments(roster).withColumn("enrollments", F.row_number().over(earliest_first))
     following = F.lead("joining_date").over(earliest_first)
-    spans = with_span(numbered, just_after("joining_date"), just_after(following), period)
-    return join_spans(dated(rides, period), spans).drop(START, END)
+    return with_span(numbered, just_after("joining_date"), just_after(following), period)

@@ -11,7 +11,7 @@ from peerlift.functions.behavior import active_period, average_delivery_gap, cou
 from peerlift.functions.columns import ColumnOrName
 from peerlift.functions.dates import wall_clock, whole_days
 from peerlift.operators.activity import customer_days
-from peerlift.operators.enrollment import rides_before_enrollment
+from peerlift.operators.cohort import Cohort
 from peerlift.schemas import CUSTOMER, CUSTOMER_FEATURES, FEATURES, TARGET_FEATURES
 from peerlift.session import materialize
 
@@ -64,19 +64,25 @@ def latest_order(totals: DataFrame, *keys: str) -> DataFrame:
     return totals.groupBy(*keys).agg(F.max("last_order_date").alias("latest_order"))
 
 
-def features_from_summary(summary: DataFrame) -> DataFrame:
-    """The feature table for stored rows of `summarize_days`, which it reads twice."""
+def features_from_days(days: DataFrame) -> DataFrame:
+    """One row of features per known customer in a table of daily totals.
+
+    The totals are read once. The result is a projection of stored per-customer sums, so the several
+    passes that scaling and clustering make over it do not go back to the log.
+    """
+    summary = materialize(summarize_days(days))
     now = wall_clock(latest_order(summary).first()["latest_order"])
     return derive_features(summary.dropna(subset=CUSTOMER), now).select(CUSTOMER_FEATURES.names)
 
 
 def customer_features(rides: DataFrame, weight: str | None = None) -> DataFrame:
-    """One row of features per known customer in `rides`.
+    """One row of features per known customer in `rides`."""
+    return features_from_days(customer_days(rides, weight=weight))
 
-    The rides are read once. The result is a projection of stored per-customer totals, so the several
-    passes that scaling and clustering make over it do not go back to the log.
-    """
-    return features_from_summary(materialize(summarize_days(customer_days(rides, weight=weight))))
+
+def cohort_features(cohort: Cohort) -> DataFrame:
+    """The `target_features` of a cohort."""
+    return features_from_days(cohort.days_before()).select(TARGET_FEATURES.names)
 
 
 def target_features(rides: DataFrame, roster: DataFrame, history: DateRange) -> DataFrame:
@@ -85,8 +91,7 @@ def target_features(rides: DataFrame, roster: DataFrame, history: DateRange) ->
     Recency runs to the latest such ride of any customer, so early joiners look inactive, and totals
     cover more days than the population's do. `lookbacks.aligned_target_features` has neither bias.
     """
-    before = rides_before_enrollment(rides, roster, history)
-    return customer_features(before, weight="enrollments").select(TARGET_FEATURES.names)
+    return cohort_features(Cohort(rides, roster, history))
 
 
 def features_by_run(days: DataFrame, run_dates: Sequence[date], lookback_days: int, known_on: str = "day") -> DataFrame:

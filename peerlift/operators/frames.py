@@ -8,12 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from peerlift.config import DateRange
+from peerlift.config import MAX_SEGMENTS, DateRange
 from peerlift.functions.dates import within
-from peerlift.schemas import FEATURES
-
-# The most rows that a table with one row per segment may have.
-MAX_SEGMENTS = 1_000
+from peerlift.schemas import FEATURES, MONTH, REQUIRED_RIDE_COLUMNS, RIDES, RIDES_BY_MONTH
 
 
 def require_columns(present: Iterable[str], required: Iterable[str], table: str) -> None:
@@ -46,6 +43,15 @@ def conform(frame: DataFrame, schema: StructType, table: str, required: Iterable
     return frame.select([column.cast(field.dataType).alias(field.name) for column, field in zip(columns, schema)])
 
 
+def ride_schema(columns: Iterable[str]) -> StructType:
+    """The schema of a ride log with these columns. It keeps the month, on which later date filters prune."""
+    return RIDES_BY_MONTH if MONTH in columns else RIDES
+
+
+def conform_rides(rides: DataFrame) -> DataFrame:
+    return conform(rides, ride_schema(rides.columns), "the ride log", REQUIRED_RIDE_COLUMNS)
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table that the optimizer knows to be empty, so that it drops joins with it."""
     return spark.createDataFrame(to_arrow_schema(schema).empty_table(), schema)
@@ -57,7 +63,12 @@ def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def dated(rides: DataFrame, period: DateRange) -> DataFrame:
-    """The rides created on a day of `period`. Rides without a date belong to no period."""
+    """The rides created on a day of `period`. Rides without a date belong to no period.
+
+    Of a log that is stored by month, the other months are never opened.
+    """
+    if MONTH in rides.columns:
+        rides = rides.where(F.col(MONTH).between(period.first.replace(day=1), period.last))
     return rides.where(within("created_date", period))
 
 

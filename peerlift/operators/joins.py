@@ -5,7 +5,7 @@ Joins on the customer mostly do without it: they total the rides per day first,
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerlift.session import broadcast_limit
@@ -20,6 +20,10 @@ ESTIMATION_SHARE = 0.01
 # At most this many keys are split, each this many ways, so no part has much over a thousandth of the rows.
 SPREAD = 1_000
 
+# A filter of keys has a 64-bit word for every few keys, up to 32 MB.
+KEYS_PER_WORD = 2
+MAX_FILTER_WORDS = 1 << 22
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", lookup_size: int | None = None
@@ -51,3 +55,22 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     repeated = lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, SPREAD - 1).otherwise(0))))
     # Spark's size estimate misses the rows that explode adds, so it must not choose a broadcast itself.
     return salted.join(repeated.hint("merge"), [*keys, SALT], how).drop(SALT)
+
+
+def might_occur(key_hash: Column, table: DataFrame, size: int) -> Column:
+    """A condition that holds for each row whose `key_hash` is also that of a row of `table`, and for few others.
+
+    This Bloom filter narrows rows before a shuffle where the table of at most `size` rows is too large to broadcast.
+    """
+    words = min(size // KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
+    word = F.pmod(F.shiftright(key_hash, 12), F.lit(words))
+    one, other = (F.call_function("shiftleft", F.lit(1).cast("long"), _six_bits(key_hash, n)) for n in (0, 6))
+    bits = one.bitwiseOR(other)
+    blank = table.sparkSession.range(words).select(F.col("id").alias("word"), F.lit(0).cast("long").alias("bits"))
+    filled = blank.union(table.select(word, bits)).groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    in_order = filled.agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"]).scalar()
+    return F.get(in_order, word.cast("int")).bitwiseAND(bits) == bits
+
+
+def _six_bits(value: Column, start: int) -> Column:
+    return F.shiftright(value, start).bitwiseAND(63).cast("int")

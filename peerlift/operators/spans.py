@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from peerlift.config import DateRange
 from peerlift.functions.columns import total
 from peerlift.functions.dates import epoch_seconds, wall_clock
-from peerlift.operators.joins import SPREAD, lookup_join
+from peerlift.operators.joins import lookup_join
 from peerlift.schemas import CUSTOMER
+from peerlift.session import materialize
 
 START = "span_start"
 END = "span_end"
 BIN = "_bin"
+BIN_SECONDS = "_bin_seconds"
 
 # Comparing a ride with every span of its customer is cheap up to this many spans.
 FEW_SPANS = 32
@@ -27,30 +29,43 @@ def with_span(frame: DataFrame, start: Column, end: Column, period: DateRange |
     return frame.withColumns({START: start, END: end}).where(F.col(START) < F.col(END))
 
 
-def join_spans(rides: DataFrame, spans: DataFrame, time: str = "created_date") -> DataFrame:
-    """Pair each row of `rides` with the spans of its customer that contain its `time`."""
-    size, most = spans.groupBy(CUSTOMER).count().agg(total("count"), F.zeroifnull(F.max("count"))).first()
+def span_counts(spans: DataFrame) -> tuple[int, int]:
+    """The number of all rows, and the most that one customer has."""
+    return tuple(spans.groupBy(CUSTOMER).count().agg(total("count"), F.zeroifnull(F.max("count"))).first())
+
+
+def join_spans(
+    rides: DataFrame, spans: DataFrame, time: str = "created_date", counts: tuple[int, int] | None = None
+) -> DataFrame:
+    """Pair each row of `rides` with the spans of its customer that contain its `time`.
+
+    Args:
+        counts: Upper bounds on the `span_counts`, if the caller has them cheaper.
+    """
+    size, most = counts or span_counts(spans)
     if most <= FEW_SPANS:
         joined = lookup_join(rides, spans, [CUSTOMER], lookup_size=size)
     else:
-        joined = _join_in_bins(rides, spans, time, size)
+        joined = _join_in_bins(rides, materialize(spans), time, size)
     return joined.where((F.col(time) >= F.col(START)) & (F.col(time) < F.col(END)))
 
 
 def _join_in_bins(rides: DataFrame, spans: DataFrame, time: str, size: int) -> DataFrame:
-    """Join the customers with the most spans on a bin of time as well, so a ride meets only nearby spans.
+    """Join every customer with many spans on a bin of time as well, so a ride meets only nearby spans.
 
-    A bin is as long as their average span. Repeating each span for the bins it touches therefore at most
-    triples them. All other customers have a single bin.
+    A bin is as long as that customer's average span. Repeating each span for the bins it touches therefore
+    at most triples them. All other customers have a single bin.
     """
-    length = epoch_seconds(END) - epoch_seconds(START)
-    per_customer = spans.groupBy(CUSTOMER).agg(F.count("*").alias("spans"), F.sum(length))
-    crowded = per_customer.where(F.col("spans") > FEW_SPANS).orderBy(F.desc("spans")).take(SPREAD)
-    customers, counts, seconds = zip(*crowded)
-    bin_seconds = sum(seconds) // sum(counts) + 1
+    width = F.floor(F.avg(epoch_seconds(END) - epoch_seconds(START))) + 1
+    per_customer = spans.groupBy(CUSTOMER).agg(F.count("*").alias("spans"), width.alias(BIN_SECONDS))
+    widths = materialize(per_customer.where(F.col("spans") > FEW_SPANS).drop("spans"))
+
+    def with_width(rows: DataFrame) -> DataFrame:
+        return lookup_join(rows, widths, [CUSTOMER], "left", lookup_size=size // FEW_SPANS)
 
     def bin_of(column: str) -> Column:
-        return F.when(F.col(CUSTOMER).isin(*customers), F.floor(epoch_seconds(column) / bin_seconds)).otherwise(0)
+        return F.zeroifnull(F.floor(epoch_seconds(column) / F.col(BIN_SECONDS)))
 
-    binned = spans.withColumn(BIN, F.explode(F.sequence(bin_of(START), bin_of(END))))
-    return lookup_join(rides.withColumn(BIN, bin_of(time)), binned, [CUSTOMER, BIN], lookup_size=3 * size).drop(BIN)
+    binned_spans = with_width(spans).withColumn(BIN, F.explode(F.sequence(bin_of(START), bin_of(END))))
+    binned_rides = with_width(rides).withColumn(BIN, bin_of(time)).drop(BIN_SECONDS)
+    return lookup_join(binned_rides, binned_spans, [CUSTOMER, BIN], lookup_size=3 * size).drop(BIN, BIN_SECONDS)

@@ -1,6 +1,5 @@
 """Applying an export of corrected and missing orders to the stored ride log."""
 
-import uuid
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +8,10 @@ from pyspark.sql import functions as F
 from peerlift.functions.dates import month_start, wall_clock
 from peerlift.operators.frames import conform
 from peerlift.operators.joins import lookup_join
-from peerlift.schemas import LONG, ORDERS, declare
+from peerlift.schemas import LONG, MONTH, ORDERS, RIDES_BY_MONTH, declare
 from peerlift.session import materialize
 from peerlift.sources.extract import parse_extract
-from peerlift.sources.inputs import MONTH, RIDES_BY_MONTH
-from peerlift.sources.tables import ParquetTable
-from peerlift.sources.updates import finish_interrupted, rewrite_partitions, touched_partitions
+from peerlift.sources.updates import RewritableTable
 
 CORRECTED_RIDES = declare(RIDES_BY_MONTH, line_id=LONG)
 
@@ -27,11 +24,11 @@ class RideLog:
     """
 
     def __init__(self, spark: SparkSession, output: str) -> None:
-        self.table = ParquetTable(spark, output, "ride_log", CORRECTED_RIDES, partition_by=[MONTH])
+        self.table = RewritableTable(spark, f"{output.rstrip('/')}/ride_log", CORRECTED_RIDES, MONTH)
 
     def load(self, rides: DataFrame) -> None:
         """Make `rides` the whole log."""
-        self.table.replace(_as_stored(rides))
+        self.table.rewrite(_as_stored(rides))
 
     def read(self) -> DataFrame:
         return self.table.read().drop(MONTH)
@@ -39,19 +36,18 @@ class RideLog:
     def apply(self, extract: DataFrame, loaded_at: date | datetime) -> None:
         """Let the newest good line of each order replace all its stored rows, or insert the order.
 
-        Only the months that lose or gain a row are rewritten. A call that stopped can be made again.
+        Only the months that lose or gain a row are written, once. A call that stopped can be made again.
         """
-        finish_interrupted(self.table)
         good_lines = parse_extract(extract).where(F.isnull("problem")).withColumn("loaded_at", wall_clock(loaded_at))
         winners = materialize(_newest_per_order(_as_stored(good_lines)))
         orders = winners.select("order_id")
 
         superseded = lookup_join(self.table.read().select("order_id", MONTH), orders, ["order_id"], "left_semi")
-        months = touched_partitions(self.table, superseded.select(MONTH).union(winners.select(MONTH)))
+        months = [month for (month,) in superseded.select(MONTH).union(winners.select(MONTH)).distinct().collect()]
         stored = self.table.read(months)
         untouched = lookup_join(stored.where(F.isnull("line_id")), orders, ["order_id"], "left_anti")
         corrected = _newest_per_order(stored.dropna(subset="line_id").unionByName(winners))
-        rewrite_partitions(self.table, untouched.unionByName(corrected), months, change=uuid.uuid4().hex)
+        self.table.rewrite(untouched.unionByName(corrected).hint("rebalance", MONTH), months)
 
 
 def _as_stored(rows: DataFrame) -> DataFrame:

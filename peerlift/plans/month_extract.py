@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from peerlift.config import DateRange
 from peerlift.functions.columns import ColumnOrName
 from peerlift.functions.dates import month_start, to_day, within
-from peerlift.operators.frames import calendar
-from peerlift.schemas import CUSTOMER
-from peerlift.sources.inputs import MONTH, RIDES_BY_MONTH
+from peerlift.operators.frames import calendar, dated
+from peerlift.schemas import CUSTOMER, MONTH, RIDES_BY_MONTH
 from peerlift.sources.tables import ParquetTable, fill_partitions
 
 
@@ -29,20 +28,23 @@ def slice_bounds(time: ColumnOrName, period: DateRange) -> list[Column]:
     ]
 
 
-def extract_months(rides: DataFrame, period: DateRange, output: str, months_per_pass: int = 6) -> DataFrame:
+def extract_months(
+    rides: DataFrame, period: DateRange, output: str, months_per_pass: int = 6, redo: bool = False
+) -> DataFrame:
     """Copy the rides of `period` into one folder per month, and return a manifest of what is stored.
 
     The copy needs no shuffle. A second call does only the months that are unfinished, or that `period`
-    now cuts differently.
+    now cuts differently. With `redo` it copies all of them again, which picks up rides that came late.
     """
     table = month_table(rides.sparkSession, output)
     slices = {month.first.replace(day=1): month for month in period.months()}
 
     def copy(months: Sequence[date]) -> DataFrame:
         wanted = reduce(or_, [within("created_date", slices[month]) for month in months])
-        return rides.where(wanted).withColumn(MONTH, month_start("created_date"))
+        covered = DateRange(slices[months[0]].first, slices[months[-1]].last)
+        return dated(rides, covered).where(wanted).withColumn(MONTH, month_start("created_date"))
 
-    fill_partitions(table, {month: repr(days) for month, days in slices.items()}, copy, months_per_pass)
+    fill_partitions(table, {month: repr(days) for month, days in slices.items()}, copy, months_per_pass, redo)
     return _manifest(table.read(slices), period)
 
 

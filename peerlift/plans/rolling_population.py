@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerlift.config import DateRange
+from peerlift.config import ONE_DAY, DateRange
 from peerlift.functions.dates import EPOCH, to_day
 from peerlift.operators.frames import dated
 from peerlift.plans.reruns import loaded_by
@@ -19,51 +19,58 @@ class RollingPopulation:
 
     The table has one slot per day of the window, used in rotation. A new day is written over the slot
     of the day that has just expired, so storage never holds more than one window. Late rows join their
-    day's slot in a partition of their own. No stored row is read or rewritten, and repeating an advance
-    writes the same partitions again.
+    day's slot in a partition of their own, named for the day on which they became visible. Of the stored
+    rows, only those of the last run date are ever written again, since that day may not have been over.
     """
 
     def __init__(self, spark: SparkSession, output: str, lookback_days: int = 56) -> None:
         self.lookback_days = lookback_days
-        schema = declare(RIDES, slot=LONG, added_on=DATE)
-        self.table = ParquetTable(spark, output, "rolling_population", schema, partition_by=["slot", "added_on"])
+        schema = declare(RIDES, added_on=DATE, slot=LONG, visible_on=DATE)
+        self.table = ParquetTable(spark, output, "rolling_population", schema, partition_by=["slot", "visible_on"])
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("slot")
+        return self.table.read().drop("slot", "visible_on")
 
     def advance(self, rides: DataFrame, run_date: date) -> None:
-        """Bring the table up to what a run on `run_date` sees. A table that is already there stays as it is."""
-        reached = self._reached()
-        if reached is not None and run_date <= reached:
+        """Bring the table up to what a run on `run_date` sees. A table that is already further stays as it is."""
+        first_run, reached = self._progress() or (run_date, None)
+        if reached is not None and run_date < reached:
             return
-        window = DateRange.trailing(run_date, self.lookback_days)
-        slot = F.pmod(F.unix_date(to_day("created_date")), F.lit(self.lookback_days + 1))
-        visible = loaded_by(dated(rides, window), run_date).withColumn("slot", slot)
+        window, day = DateRange.trailing(run_date, self.lookback_days), to_day("created_date")
+        # The first day on which a run could see a row does not depend on which runs took place. An advance
+        # that skips days, or follows an interrupted one, thus writes the same partitions as daily ones.
+        visible_on = F.greatest(day, to_day("loaded_at"), F.lit(first_run - ONE_DAY))
+        places = {
+            "slot": F.pmod(F.unix_date(day), F.lit(self.lookback_days + 1)),
+            "visible_on": visible_on,
+            "added_on": F.greatest(visible_on, F.lit(first_run)),
+        }
+        visible = loaded_by(dated(rides, window), run_date).withColumns(places)
         if reached is None:
-            self.table.replace(visible.withColumn("added_on", F.lit(run_date)))
+            self.table.replace(visible)
         else:
             self._add(visible, reached, window)
-        self.table.save_record("reached", {"run_date": run_date.isoformat(), "lookback_days": self.lookback_days})
+        dates = {"first_run": first_run.isoformat(), "run_date": run_date.isoformat()}
+        self.table.save_record("reached", {**dates, "lookback_days": self.lookback_days})
 
     def _add(self, visible: DataFrame, reached: date, window: DateRange) -> None:
-        """Store the rows that became visible after `reached`.
-
-        Each is filed under the first day on which a run could see it, so an advance that skips days, or
-        follows an interrupted one, writes the same partitions as daily advances would have.
-        """
-        day = to_day("created_date")
-        dated_rows = visible.withColumn("added_on", F.greatest(day, to_day("loaded_at")))
-        additions = materialize(dated_rows.where(F.col("added_on") > reached))
+        """Store the rows that became visible after `reached`, and those of that day if it has gained any."""
+        day, visible_on = to_day("created_date"), F.col("visible_on")
+        additions = materialize(visible.where(visible_on >= reached))
+        stored = dated(self.table.read(), window)
+        if additions.where(visible_on == reached).count() == stored.where(visible_on == reached).count():
+            additions = additions.where(visible_on > reached)
         for new_day in window.days():
             if new_day > reached:
                 slot = (new_day - EPOCH).days % (self.lookback_days + 1)
                 self.table.replace_partition(additions.where(day == new_day), slot)
         self.table.replace_partitions(additions.where(day <= reached))
 
-    def _reached(self) -> date | None:
+    def _progress(self) -> tuple[date, date] | None:
+        """The first and the last run date that the table was brought to."""
         record = self.table.record("reached")
         if record is None:
             return None
         if record["lookback_days"] != self.lookback_days:
             raise ValueError(f"{self.table.path} was built with a lookback of {record['lookback_days']} days")
-        return date.fromisoformat(record["run_date"])
+        return date.fromisoformat(record["first_run"]), date.fromisoformat(record["run_date"])

@@ -1,43 +1,60 @@
 """The six stages of the daily run, each of which replaces its tables and returns what it stored.
 
-Stages 1, 3, 4 and 5 write nothing when their result is empty, which leaves yesterday's table for its
-readers. They still return the empty result, so later stages never mix in yesterday's rows.
+Stages 1, 4 and 5 write nothing when their result is empty, nor does stage 3 when the roster's customers have
+no rides at all. That leaves yesterday's table for its readers. They still return the empty result, so later
+stages never mix in yesterday's rows.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from peerlift import schemas
 from peerlift.config import BATCH_ROWS, RunConfig
-from peerlift.operators.attribution import attribute_lift, target_daily_activity
+from peerlift.operators.attribution import attribute_lift, label_target_days
 from peerlift.operators.baseline import segment_daily_baseline
-from peerlift.operators.features import customer_features
-from peerlift.operators.frames import conform, dated
-from peerlift.operators.matching import assign_targets
+from peerlift.operators.cohort import Cohort
+from peerlift.operators.enrollment import cohort_rides
+from peerlift.operators.features import cohort_features, customer_features
+from peerlift.operators.frames import conform, conform_rides, dated, empty_frame
+from peerlift.operators.matching import SegmentCenters
 from peerlift.operators.segments import profile_segments, segment_customers
 from peerlift.session import materialize
 from peerlift.sources.tables import ParquetTable
 
+TABLE_SCHEMAS = {
+    "population_rides": schemas.RIDES,
+    "customer_segments": schemas.CUSTOMER_SEGMENTS,
+    "segment_profiles": schemas.SEGMENT_PROFILES,
+    "target_segments": schemas.TARGET_SEGMENTS,
+    "target_daily": schemas.TARGET_DAILY,
+    "segment_baseline": schemas.SEGMENT_BASELINE,
+    "attribution": schemas.ATTRIBUTION,
+}
+TABLE_NAMES = tuple(TABLE_SCHEMAS)
+
 
 class Stages:
-    """The seven tables in one `output` folder, and the stages that fill them."""
+    """The seven tables in one `output` folder, and the stages that fill them.
+
+    `rows_per_file` limits the files of the two tables that others load in batches: population and target days.
+    """
 
     def __init__(self, spark: SparkSession, output: str, config: RunConfig, rows_per_file: int = BATCH_ROWS) -> None:
+        def table(name: str, rows_per_file: int = 0) -> ParquetTable:
+            return ParquetTable(spark, output, name, TABLE_SCHEMAS[name], rows_per_file=rows_per_file)
+
+        self.spark = spark
         self.config = config
-        table = partial(ParquetTable, spark, output, rows_per_file=rows_per_file)
-        self.population = table("population_rides", schemas.RIDES)
-        self.segments = table("customer_segments", schemas.CUSTOMER_SEGMENTS)
-        self.profiles = table("segment_profiles", schemas.SEGMENT_PROFILES)
-        self.target_segments = table("target_segments", schemas.TARGET_SEGMENTS)
-        self.target_daily = table("target_daily", schemas.TARGET_DAILY)
-        self.baseline = table("segment_baseline", schemas.SEGMENT_BASELINE)
-        self.attribution = table("attribution", schemas.ATTRIBUTION)
+        self.population = table("population_rides", rows_per_file)
+        self.segments = table("customer_segments")
+        self.profiles = table("segment_profiles")
+        self.target_segments = table("target_segments")
+        self.target_daily = table("target_daily", rows_per_file)
+        self.baseline = table("segment_baseline")
+        self.attribution = table("attribution")
 
     def store_population(self, rides: DataFrame) -> DataFrame:
         """Stage 1: copy the window of the ride log, so that later stages all see the same rows."""
-        rides = conform(rides, schemas.RIDES, "the ride log", schemas.REQUIRED_RIDE_COLUMNS)
-        return self.population.replace(dated(rides, self.config.window), skip_empty=True)
+        return self.population.replace(dated(conform_rides(rides), self.config.window), skip_empty=True)
 
     def store_segments(self, population: DataFrame) -> DataFrame:
         """Stage 2: fit the segments, and store the labels and profiles. An empty population is an error."""
@@ -56,15 +73,19 @@ class Stages:
         self.profiles.replace(profiles)
         return self.segments.replace(segments)
 
-    def store_target_segments(self, rides: DataFrame, roster: DataFrame, profiles: DataFrame) -> DataFrame:
+    def store_target_segments(self, cohort: Cohort, profiles: DataFrame) -> DataFrame:
         """Stage 3: match enrolled customers to the profiles by their behavior before enrollment."""
-        matched = assign_targets(rides, roster, profiles, self.config.history)
-        return self.target_segments.replace(matched, skip_empty=True)
+        matched = SegmentCenters.from_profiles(profiles).label(cohort_features(cohort), "assigned_cluster")
+        if matched.isEmpty() and cohort_rides(cohort.rides, cohort.roster, cohort.period).isEmpty():
+            return empty_frame(self.spark, self.target_segments.schema)
+        return self.target_segments.replace(matched)
 
-    def store_target_daily(self, rides: DataFrame, roster: DataFrame, target_segments: DataFrame) -> DataFrame:
+    def store_target_daily(self, cohort: Cohort, target_segments: DataFrame) -> DataFrame:
         """Stage 4: total enrolled customers' activity per day after enrollment."""
-        days = target_daily_activity(rides, roster, target_segments, self.config.history, self.config.default_segment)
-        return self.target_daily.replace(materialize(days), skip_empty=True)
+        days = label_target_days(cohort.days_after(), target_segments, self.config.default_segment)
+        if not cohort.has_days_after():
+            return empty_frame(self.spark, self.target_daily.schema)
+        return self.target_daily.replace(days)
 
     def store_baseline(self, population: DataFrame, segments: DataFrame) -> DataFrame:
         """Stage 5: average each segment's activity per day."""

@@ -23,7 +23,7 @@ def daily_lift_run(spark: SparkSession, folder: str, config: RunConfig = DEFAULT
 def target_daily_activity(spark: SparkSession, folder: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
     """Stage 4: store each enrolled customer's rides and requests per day after enrollment."""
     data = Dataset(spark, folder, config)
-    return data.stages.store_target_daily(data.history, data.roster, data.target_segments)
+    return data.stages.store_target_daily(data.cohort, data.target_segments)
 
 
 TARGET_DAILY_ACTIVITY_SQL = sql.target_days_of(sql.enrolled_rides(">"))
@@ -41,7 +41,7 @@ SEGMENT_DAILY_BASELINE_SQL = sql.baseline_of(sql.labelled_rides())
 def attribute_lift(spark: SparkSession, folder: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
     """Stage 6: split the stored target days into incremental and organic against the stored baseline."""
     data = Dataset(spark, folder, config)
-    target_daily = data.stages.store_target_daily(data.history, data.roster, data.target_segments)
+    target_daily = data.stages.store_target_daily(data.cohort, data.target_segments)
     return data.stages.store_attribution(target_daily, data.stages.store_baseline(data.population, data.segments))
 
 

@@ -7,6 +7,7 @@ from peerlift.config import RunConfig
 from peerlift.functions import orders
 from peerlift.operators import attribution, baseline, enrollment
 from peerlift.operators.activity import customer_days, with_segment
+from peerlift.operators.joins import lookup_join
 from peerlift.queries import sql
 from peerlift.queries.attribution import ATTRIBUTE_LIFT_SQL, SEGMENT_DAILY_BASELINE_SQL, TARGET_DAILY_ACTIVITY_SQL
 from peerlift.queries.dataset import DEFAULT_CONFIG, Dataset
@@ -55,16 +56,14 @@ REQUEST_COUNT_SQL = f"SELECT order_id, status, ride, coalesce({sql.REQUEST}, 0)
 
 
 def join_roster(spark: SparkSession, folder: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Every customer's daily totals over the history, with their first joining time if they have one."""
+    """Every ride of the history, once for each enrollment of its customer, or once with a null joining time."""
     data = Dataset(spark, folder, config)
-    firsts = enrollment.first_enrollments(data.roster)
-    joined = customer_days(data.history).join(firsts, F.col(CUSTOMER) == F.col("customer_id"), "left")
-    return joined.select(CUSTOMER, "day", "rides", "requests", "joining_date")
+    joined = lookup_join(data.history, enrollment.enrollments(data.roster), [CUSTOMER], "left")
+    return joined.select(*ORDERS.names, "joining_date")
 
 
 JOIN_ROSTER_SQL = f"""
-SELECT d.*, joining_date
-FROM ({_daily_totals(sql.HISTORY)}) d LEFT JOIN ({sql.FIRST_ENROLLMENTS}) ON {CUSTOMER} = customer_id"""
+SELECT {ORDER_COLUMNS}, joining_date FROM ({sql.HISTORY}) LEFT JOIN ({sql.ENROLLMENTS}) ON {CUSTOMER} = customer_id"""
 
 
 def filter_pre_enrollment(spark: SparkSession, folder: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -11,7 +11,9 @@ from peerlift import schemas
 from peerlift.config import DateRange, RunConfig
 from peerlift.operators.activity import customer_days, with_segment
 from peerlift.operators.attribution import Campaign
-from peerlift.operators.features import customer_features, target_features
+from peerlift.operators.cohort import Cohort
+from peerlift.operators.features import cohort_features, customer_features
+from peerlift.operators.frames import dated
 from peerlift.operators.matching import SegmentCenters
 from peerlift.operators.outliers import drop_outliers
 from peerlift.plans.stages import Stages
@@ -36,11 +38,16 @@ class Dataset:
         return read_parquet(self.spark, self.path(name), schema)
 
     def rides_in(self, period: DateRange) -> DataFrame:
-        return read_rides(self.spark, self.path("rides"), period)
+        return dated(self._log, period)
+
+    @cached_property
+    def _log(self) -> DataFrame:
+        return read_rides(self.spark, self.path("rides"))
 
     @cached_property
     def rides(self) -> DataFrame:
-        return self.table("rides", schemas.RIDES)
+        """The whole log, which must have its bookkeeping columns too."""
+        return read_rides(self.spark, self.path("rides"), required=schemas.RIDES.names)
 
     @cached_property
     def population(self) -> DataFrame:
@@ -94,9 +101,13 @@ class Dataset:
         """The features of the customers who are no outliers."""
         return drop_outliers(self.features, self.config.outlier_threshold)
 
+    @cached_property
+    def cohort(self) -> Cohort:
+        return Cohort(self.history, self.roster, self.config.history)
+
     @cached_property
     def target_features(self) -> DataFrame:
-        return target_features(self.history, self.roster, self.config.history)
+        return cohort_features(self.cohort)
 
     @cached_property
     def campaign(self) -> Campaign:

@@ -53,7 +53,7 @@ def segment_stability(spark: SparkSession, folder: str, config: RunConfig = DEFA
 def assign_targets(spark: SparkSession, folder: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
     """Stage 3: match each enrolled customer to the nearest stored profile, and store the result."""
     data = Dataset(spark, folder, config)
-    return data.stages.store_target_segments(data.history, data.roster, data.profiles)
+    return data.stages.store_target_segments(data.cohort, data.profiles)
 
 
 ASSIGN_TARGETS_SQL = f"""

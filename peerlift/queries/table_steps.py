@@ -15,7 +15,7 @@ from peerlift.sources.tables import ParquetTable
 
 def scan_table(spark: SparkSession, folder: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
     """The whole ride log, with its declared types."""
-    return Dataset(spark, folder, config).rides
+    return Dataset(spark, folder, config).rides.select(RIDES.names)
 
 
 SCAN_TABLE_SQL = "SELECT * FROM rides"
@@ -31,7 +31,7 @@ SCAN_COLUMNS_SQL = f"SELECT {CUSTOMER}, cluster FROM stored_segments"
 
 def scan_date_range(spark: SparkSession, folder: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
     """The rides from the start of the history through the run date."""
-    return Dataset(spark, folder, config).history
+    return Dataset(spark, folder, config).history.select(RIDES.names)
 
 
 SCAN_DATE_RANGE_SQL = sql.HISTORY
@@ -39,7 +39,7 @@ SCAN_DATE_RANGE_SQL = sql.HISTORY
 
 def scan_trailing_window(spark: SparkSession, folder: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
     """The rides of the run date and of the lookback before it."""
-    return Dataset(spark, folder, config).population
+    return Dataset(spark, folder, config).population.select(RIDES.names)
 
 
 SCAN_TRAILING_WINDOW_SQL = sql.WINDOW
@@ -58,7 +58,8 @@ FROM ({sql.WINDOW})"""
 
 def union_slices(spark: SparkSession, folder: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
     """The window, read one calendar month at a time and appended by column name."""
-    return frames.union_by_name(map(Dataset(spark, folder, config).rides_in, config.window.months()))
+    slices = map(Dataset(spark, folder, config).rides_in, config.window.months())
+    return frames.union_by_name(slices).select(RIDES.names)
 
 
 UNION_SLICES_SQL = sql.WINDOW
@@ -76,7 +77,7 @@ VALIDATE_TABLE_SQL = f"SELECT {', '.join(REQUIRED_RIDE_COLUMNS)} FROM ({sql.WIND
 
 def tidy_columns(spark: SparkSession, folder: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
     """The ride log without its bookkeeping columns, and with the customer named as on the roster."""
-    rides = Dataset(spark, folder, config).rides
+    rides = Dataset(spark, folder, config).rides.select(RIDES.names)
     return frames.tidy_columns(rides, renames={CUSTOMER: ROSTER_CUSTOMER}, drops=["loaded_at", "note"])
 
 

@@ -7,12 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from peerlift.config import DateRange
-from peerlift.operators.frames import conform, dated, require_columns
-from peerlift.schemas import DATE, REQUIRED_RIDE_COLUMNS, RIDES, declare
-
-# The partition column of a ride log that is stored by month.
-MONTH = "created_month"
-RIDES_BY_MONTH = declare(RIDES, created_month=DATE)
+from peerlift.operators.frames import conform, dated, require_columns, ride_schema
+from peerlift.schemas import MONTH, REQUIRED_RIDE_COLUMNS, RIDES_BY_MONTH
+from peerlift.sources.updates import RewritableTable
 
 
 def read_parquet(
@@ -23,17 +20,30 @@ def read_parquet(
     Spark would fill a misspelled column with nulls without a word, so the stored names are checked: all
     must be there, unless `required` names fewer.
     """
-    stored = {name.strip(): name for name in spark.read.parquet(path).columns}
+    return _read_columns(spark, path, spark.read.parquet(path).columns, schema, required)
+
+
+def read_rides(
+    spark: SparkSession, path: str, period: DateRange | None = None, required: Iterable[str] = REQUIRED_RIDE_COLUMNS
+) -> DataFrame:
+    """The ride log, or its rows in `period`, from plain Parquet or from the folder of a corrected log.
+
+    A log that is stored by month keeps that column, so that each later `dated` opens only the months it needs.
+    """
+    corrected = RewritableTable(spark, path, RIDES_BY_MONTH, MONTH)
+    if corrected.exists():
+        rides = corrected.read()
+    else:
+        columns = spark.read.parquet(path).columns
+        rides = _read_columns(spark, path, columns, ride_schema(columns), required)
+    return rides if period is None else dated(rides, period)
+
+
+def _read_columns(
+    spark: SparkSession, path: str, columns: Iterable[str], schema: StructType, required: Iterable[str] | None
+) -> DataFrame:
+    stored = {name.strip(): name for name in columns}
     require_columns(stored, schema.names if required is None else required, path)
     declared = StructType([StructField(stored[field.name], field.dataType) for field in schema if field.name in stored])
     rows = spark.read.schema(declared).parquet(path)
     return rows if rows.columns == schema.names else conform(rows, schema, path, required=())
-
-
-def read_rides(spark: SparkSession, path: str, period: DateRange | None = None) -> DataFrame:
-    """The ride log, or its rows in `period`. If it is stored by month, other months are never opened."""
-    if period is None:
-        return read_parquet(spark, path, RIDES, REQUIRED_RIDE_COLUMNS)
-    rides = read_parquet(spark, path, RIDES_BY_MONTH, REQUIRED_RIDE_COLUMNS)
-    may_overlap = F.isnull(MONTH) | F.col(MONTH).between(period.first.replace(day=1), period.last)
-    return dated(rides.where(may_overlap), period).drop(MONTH)

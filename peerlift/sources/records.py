@@ -9,12 +9,19 @@ from pyspark.sql import SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders in `path`, if it exists."""
+    file_system, location = resolve(spark, path)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
+
 def write_record(spark: SparkSession, path: str, value: Any) -> None:
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     stream = file_system.create(location)
     try:
         stream.write(json.dumps(value).encode())
@@ -24,7 +31,7 @@ def write_record(spark: SparkSession, path: str, value: Any) -> None:
 
 def read_record(spark: SparkSession, path: str) -> Any:
     """The value at `path`, or None if there is none or its writer stopped halfway."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     if not file_system.exists(location):
         return None
     stream = file_system.open(location)
@@ -40,6 +47,7 @@ def read_record(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system for `path`, and the path within it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,66 +1,164 @@
-"""Changing some rows of a partitioned table in a way that a stop cannot corrupt.
+"""Tables that take changes in place, write each row once, and cannot be corrupted by a stop.
 
-Parquet has no MERGE, so the partitions that a change touches are rewritten. Their new content goes to a
-staging table first. A job that stops before that is complete has not touched the table, and one that
-stops afterwards is finished by copying the staging table again.
+Parquet has no MERGE. A change is therefore written to a new folder, a generation, and takes effect when the
+table's manifest names it. Readers must go through the manifest, so the generations are hidden from other tools.
+
+A table object removes the generations that it wrote itself once they no longer count. Those of earlier runs
+stay; `unused_folders` lists them for a retention rule.
 """
 
-import dataclasses
-from collections.abc import Callable, Collection, Sequence
+import uuid
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
-
-from peerlift.sources.tables import ParquetTable, partition_name
-
-
-def touched_partitions(table: ParquetTable, rows: DataFrame) -> list[Any]:
-    return [value for (value,) in rows.select(table.partition_by[0]).distinct().collect()]
-
-
-def finish_interrupted(table: ParquetTable) -> None:
-    """Complete a change that was staged but not fully published. Call this before reading for a new one."""
-    staged = table.record("staged")
-    if staged is not None and staged["change"] != table.record("published"):
-        table.replace_partitions(_staging(table).read(), staged["partitions"])
-        table.save_record("published", staged["change"])
-
-
-def rewrite_partitions(table: ParquetTable, rows: DataFrame, partitions: Collection[Any], change: str) -> None:
-    """Make `rows`, which may be computed from the table itself, the content of `partitions`."""
-    _staging(table).replace(rows)
-    table.save_record("staged", {"change": change, "partitions": [partition_name(value) for value in partitions]})
-    finish_interrupted(table)
-
-
-def merge(
-    table: ParquetTable, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], change: str
-) -> list[Any]:
-    """Apply `changes` once, even if called again with the same `change` id. Returns their partitions.
-
-    `combine` maps the stored rows of those partitions to their new content. `changes` is read more than
-    once, so it should be cached.
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from peerlift.operators.frames import conform, empty_frame
+from peerlift.schemas import LONG, declare
+from peerlift.session import cached
+from peerlift.sources import records
+from peerlift.sources.tables import partition_name
+
+BATCH = "_batch"
+
+# The manifest alternates between two files, so that the previous one is whole while the next is written.
+MANIFEST_COPIES = 2
+
+
+class _Generations:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
+        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
+        self._folder = f"{self.path}/_generations"
+        self._own: set[str] = set()
+
+    def exists(self) -> bool:
+        return self._manifest()["sequence"] > 0
+
+    def unused_folders(self) -> list[str]:
+        """The generations that no longer count, or never did. They may be deleted while no writer runs."""
+        unused = set(records.list_folders(self.spark, self._folder)) - self._manifest()["generations"].keys()
+        return [f"{self._folder}/{name}" for name in sorted(unused)]
+
+    def _manifest(self) -> dict[str, Any]:
+        copies = [records.read_record(self.spark, f"{self.path}/_manifest/{n}") for n in range(MANIFEST_COPIES)]
+        return max(filter(None, copies), key=lambda copy: copy["sequence"], default={"sequence": 0, "generations": {}})
+
+    def _read(self, subfolders: Iterable[str], schema: StructType) -> DataFrame:
+        paths = [f"{self._folder}/{subfolder}" for subfolder in subfolders]
+        if not paths:
+            return empty_frame(self.spark, schema)
+        return self.spark.read.schema(schema).option("basePath", self._folder).parquet(*paths).select(schema.names)
+
+    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        name = f"generation=g{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self._folder}/{name}", partitionBy=list(partition_by))
+        self._own.add(name)
+        return name
+
+    def _commit(self, generations: Mapping[str, Any], **details: Any) -> None:
+        sequence = self._manifest()["sequence"] + 1
+        manifest = {"sequence": sequence, "generations": generations, **details}
+        records.write_record(self.spark, f"{self.path}/_manifest/{sequence % MANIFEST_COPIES}", manifest)
+        for name in self._own - generations.keys():
+            file_system, location = records.resolve(self.spark, f"{self._folder}/{name}")
+            file_system.delete(location, True)
+            self._own.remove(name)
+
+
+class RewritableTable(_Generations):
+    """A partitioned table of which whole partitions are rewritten. It suits rare, large changes."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: str) -> None:
+        super().__init__(spark, path, schema)
+        self.partition_by = partition_by
+
+    def read(self, partitions: Collection[Any] | None = None) -> DataFrame:
+        """The current rows, or only those of `partitions`."""
+        wanted = None if partitions is None else self._subfolders(partitions)
+        current = [(name, folder) for name, folders in self._manifest()["generations"].items() for folder in folders]
+        paths = [f"{name}/{folder}" for name, folder in current if wanted is None or folder in wanted]
+        return self._read(paths, self.schema)
+
+    def rewrite(self, rows: DataFrame, partitions: Collection[Any] | None = None) -> None:
+        """Make `rows`, which may be computed from the table, the content of `partitions` or of the whole table."""
+        name = self._write(conform(rows, self.schema, self.path), [self.partition_by])
+        generations = {name: records.list_folders(self.spark, f"{self._folder}/{name}")}
+        if partitions is not None:
+            replaced = self._subfolders(partitions).union(generations[name])
+            for older, folders in self._manifest()["generations"].items():
+                generations[older] = sorted(set(folders) - replaced)
+        self._commit({name: folders for name, folders in generations.items() if folders})
+
+    def _subfolders(self, partitions: Collection[Any]) -> set[str]:
+        return {f"{self.partition_by}={partition_name(value)}" for value in partitions}
+
+
+class ChangeLog(_Generations):
+    """A keyed table to which each batch of a stream appends only its changes. They are combined when read.
+
+    A batch also absorbs the newest generations that are not much larger than itself. Generations therefore at
+    least double in size from one to the next, and a row is written again only a logarithmic number of times.
+
+    Args:
+        keys: The columns that identify a row, nulls being equal.
+        amounts: How the changes to each other column add up. Without it, a key's newest row replaces the others.
     """
-    finish_interrupted(table)
-    partitions = touched_partitions(table, changes)
-    if partitions and table.record("published") != change:
-        rows = combine(table.read(partitions)).hint("rebalance", *table.partition_by)
-        rewrite_partitions(table, rows, partitions, change)
-    return partitions
-
-
-def upsert(table: ParquetTable, changes: DataFrame, keys: Sequence[str], change: str) -> list[Any]:
-    """`merge` in which each changed row replaces the stored row with equal `keys`, nulls being equal.
-
-    The keys must determine a row's partition.
-    """
-
-    def combine(stored: DataFrame) -> DataFrame:
-        same_key = [stored[key].eqNullSafe(changes[key]) for key in keys]
-        return stored.join(changes, same_key, "left_anti").unionByName(changes.select(stored.columns))
-
-    return merge(table, changes, combine, change)
-
 
-def _staging(table: ParquetTable) -> ParquetTable:
-    return dataclasses.replace(table, name=f"{table.name}_staging", partition_by=())
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        amounts: Mapping[str, Callable[[str], Column]] | None = None,
+    ) -> None:
+        super().__init__(spark, path, schema)
+        self.keys, self.amounts = list(keys), amounts
+        self._stored_schema = declare(schema, **{BATCH: LONG})
+
+    def read(self) -> DataFrame:
+        """The current row of each key."""
+        return self.combine(self.changes())
+
+    def changes(self) -> DataFrame:
+        """The stored changes. Narrowing them to some keys before `combine` spares shuffling the whole table."""
+        return self._read(self._manifest()["generations"], self._stored_schema)
+
+    def combine(self, changes: DataFrame) -> DataFrame:
+        return self._fold(changes).drop(BATCH)
+
+    def has_batch(self, batch_id: int) -> bool:
+        return batch_id <= self._manifest().get("batch", -1)
+
+    def note(self) -> Any:
+        """What the last batch noted."""
+        return self._manifest().get("note")
+
+    def append(self, changes: DataFrame, batch_id: int, keep: Column | None = None, note: Any = None) -> None:
+        """Store a batch's changes, unless that was done before.
+
+        Args:
+            keep: A condition on the keys. If given, the whole table is compacted to the rows that meet it.
+            note: A JSON value that is committed together with the changes.
+        """
+        if self.has_batch(batch_id):
+            return
+        generations, absorbed = self._manifest()["generations"], []
+        with cached(conform(changes.withColumn(BATCH, F.lit(batch_id)), self._stored_schema, self.path)) as new_rows:
+            size = new_rows.count()
+            while generations and (keep is not None or next(reversed(generations.values())) <= 2 * size):
+                name, rows_in_it = generations.popitem()
+                absorbed.append(name)
+                size += rows_in_it
+            rows = self._fold(self._read(absorbed, self._stored_schema).union(new_rows)) if absorbed else new_rows
+            if size:
+                name = self._write(rows if keep is None else rows.where(keep))
+                generations[name] = self._read([name], self._stored_schema).count() if absorbed else size
+        self._commit(generations, batch=batch_id, note=note)
+
+    def _fold(self, changes: DataFrame) -> DataFrame:
+        values = [name for name in self.schema.names if name not in self.keys]
+        folded = [(self.amounts[name](name) if self.amounts else F.max_by(name, BATCH)).alias(name) for name in values]
+        return changes.groupBy(self.keys).agg(*folded, F.max(BATCH).alias(BATCH)).select(self._stored_schema.names)

@@ -1,27 +1,59 @@
 """The baseline and the attribution table, kept current as rides arrive.
 
-Both jobs keep a table of running totals per customer and day. After a batch has updated it, the days it
-touched are computed again from these totals by the batch operators. Tables are partitioned by week, so
-a batch costs only the weeks that its rides belong to.
+A batch writes only what it changes. Its tables are committed in an order in which each is computed from the
+batch and from tables that do not hold the batch yet, so a batch that stopped halfway can simply be repeated.
 """
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peerlift.config import RunConfig
-from peerlift.functions.dates import week_start
+from peerlift.config import ONE_DAY, DateRange, RunConfig
+from peerlift.functions.dates import to_day
+from peerlift.functions.lift import round_baseline
 from peerlift.operators.activity import customer_days, with_segment
-from peerlift.operators.attribution import Campaign, attribute_lift, enrolled_days, label_target_days
-from peerlift.operators.baseline import baseline_from_days
-from peerlift.operators.enrollment import rides_after_enrollment
-from peerlift.operators.frames import dated, union_by_name
-from peerlift.schemas import ATTRIBUTION, CUSTOMER, DATE, LONG, REQUIRED_RIDE_COLUMNS, SEGMENT_BASELINE, TEXT, declare
-from peerlift.sources.tables import ParquetTable
-from peerlift.sources.updates import upsert
-from peerlift.streaming.jobs import StreamJob, add_activity
-
-RUNNING_TOTALS = declare(customer_request_id=LONG, day=DATE, rides=LONG, requests=LONG, week=DATE)
-RUNNING_TOTALS_BY_ROLE = declare(RUNNING_TOTALS, role=TEXT, joining_date=DATE)
+from peerlift.operators.attribution import AVERAGES, Campaign, attribute_lift, target_daily_activity
+from peerlift.operators.baseline import with_averages
+from peerlift.operators.frames import dated
+from peerlift.operators.joins import lookup_join
+from peerlift.schemas import ATTRIBUTION, CUSTOMER, DATE, LONG, REQUIRED_RIDE_COLUMNS, TARGET_DAILY, declare
+from peerlift.session import materialize
+from peerlift.sources.updates import ChangeLog
+from peerlift.streaming.jobs import StreamJob
+from peerlift.streaming.target_daily import TARGET_AMOUNTS, TARGET_KEY
+
+SEGMENT_DAY = ["created_date", "cluster"]
+SEGMENT_AMOUNTS = dict.fromkeys(["total_rides", "total_requests", "unique_customers"], F.sum)
+SEGMENT_TOTALS = declare(created_date=DATE, cluster=LONG, **dict.fromkeys(SEGMENT_AMOUNTS, LONG))
+ACTIVE_DAYS = declare(created_date=DATE, customer_request_id=LONG)
+
+
+class _RunningBaseline:
+    """Each segment's daily `totals`, and the customer-days that they already count as `active`."""
+
+    def __init__(self, segments: DataFrame, path: str, default_segment: int) -> None:
+        self.segments, self.default_segment = segments, default_segment
+        self.totals = ChangeLog(segments.sparkSession, path, SEGMENT_TOTALS, SEGMENT_DAY, SEGMENT_AMOUNTS)
+        self.active = ChangeLog(segments.sparkSession, f"{path}_customers", ACTIVE_DAYS, ACTIVE_DAYS.names)
+
+    def new_days(self, rides: DataFrame) -> DataFrame:
+        """The daily totals of a batch, with their `cluster` and whether the customer `is_new` on that day."""
+        days = customer_days(rides).withColumnRenamed("day", "created_date")
+        keys = ACTIVE_DAYS.names
+        known = lookup_join(self.active.changes(), days.select(keys), keys, "left_semi", lookup_size=rides.count())
+        flagged = days.join(known.select(*keys, F.lit(True).alias("is_known")), keys, "left")
+        labelled = with_segment(flagged, self.segments, "cluster", self.default_segment)
+        is_new = F.isnotnull(CUSTOMER) & F.isnull("is_known")
+        return materialize(labelled.select(*keys, "cluster", "rides", "requests", is_new.alias("is_new")))
+
+    def additions(self, days: DataFrame) -> DataFrame:
+        amounts = F.sum("rides"), F.sum("requests"), F.count_if("is_new")
+        return days.groupBy(SEGMENT_DAY).agg(*amounts).toDF(*SEGMENT_TOTALS.names)
+
+    def commit(self, days: DataFrame, batch_id: int, keep: Column | None = None, note: str | None = None) -> None:
+        self.totals.append(self.additions(days), batch_id, keep)
+        self.active.append(days.where("is_new"), batch_id, keep, note)
 
 
 class BaselineStream(StreamJob):
@@ -30,53 +62,102 @@ class BaselineStream(StreamJob):
     name = "live_baseline"
 
     def __init__(self, rides: DataFrame, segments: DataFrame, output: str, config: RunConfig) -> None:
-        days = customer_days(dated(rides, config.window))
-        super().__init__(_with_week(days, "day").select(RUNNING_TOTALS.names), output, config)
-        self.segments = segments
-        self.config = config
-        self.totals = ParquetTable(self.spark, output, "live_baseline_totals", RUNNING_TOTALS, ["week"])
-        self.table = ParquetTable(self.spark, output, self.name, declare(SEGMENT_BASELINE, week=DATE), ["week"])
+        super().__init__(dated(rides, config.window).select(*REQUIRED_RIDE_COLUMNS), output, config)
+        self.baseline = _RunningBaseline(self.pinned("segments", segments), self.path, config.default_segment)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        weeks = upsert(self.totals, batch, [CUSTOMER, "day"], str(batch_id))
-        labelled = with_segment(self.totals.read(weeks), self.segments, "cluster", self.config.default_segment)
-        self.table.replace_partitions(_with_week(baseline_from_days(labelled), "created_date"))
+        self.baseline.commit(self.baseline.new_days(batch), batch_id)
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("week")
+        return with_averages(self.baseline.totals.read())
 
 
 class AttributionStream(StreamJob):
     """Keeps `live_attribution` equal to the attribution of a `campaign` whose rides are a stream.
 
-    Anybody's late ride can move a rounded baseline, and then restates the rows of all targets of that
-    day and segment. A ride is totalled once for the population, and again, with its enrollments, if it
-    belongs to a target.
+    A batch restates the rows of the targets who rode in it. Anybody's ride can also move a rounded baseline,
+    and only then are the rows of all targets of that day and segment restated.
     """
 
     name = "live_attribution"
 
     def __init__(self, campaign: Campaign, output: str) -> None:
-        super().__init__(campaign.population().select(*REQUIRED_RIDE_COLUMNS), output, campaign.config)
-        self.campaign = campaign
-        self.totals = ParquetTable(self.spark, output, "live_attribution_totals", RUNNING_TOTALS_BY_ROLE, ["week"])
-        self.table = ParquetTable(self.spark, output, self.name, declare(ATTRIBUTION, week=DATE), ["week"])
+        super().__init__(self._relevant_rides(campaign), output, self._relevant_settings(campaign.config))
+        self.config = campaign.config
+        self.roster = self.pinned("roster", campaign.roster)
+        self.target_segments = self.pinned("target_segments", campaign.target_segments)
+        segments = self.pinned("segments", campaign.segments)
+        self.baseline = _RunningBaseline(segments, f"{self.path}_baseline", self.config.default_segment)
+        self.table = ChangeLog(self.spark, self.path, ATTRIBUTION, TARGET_KEY)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        campaign, default = self.campaign, self.campaign.config.default_segment
-        after = rides_after_enrollment(batch, campaign.roster, campaign.config.attributed_days)
-        by_role = {"population": customer_days(batch), "target": enrolled_days(after)}
-        additions = union_by_name(totals.withColumn("role", F.lit(role)) for role, totals in by_role.items())
+        self._absorb(batch, batch_id, self.config.attributed_days)
+
+    def result(self) -> DataFrame:
+        return self.table.read()
+
+    def _relevant_rides(self, campaign: Campaign) -> DataFrame:
+        return campaign.population().select(*REQUIRED_RIDE_COLUMNS)
+
+    def _relevant_settings(self, config: RunConfig) -> object:
+        return config
+
+    def _absorb(
+        self, rides: DataFrame, batch_id: int, history: DateRange, keep: Column | None = None, note: str | None = None
+    ) -> None:
+        days = self.baseline.new_days(rides)
+        if not self.table.has_batch(batch_id):
+            self.table.append(self._restated(rides, days, history), batch_id, keep, note)
+        self.baseline.commit(days, batch_id, keep, note)
+
+    def _restated(self, rides: DataFrame, days: DataFrame, history: DateRange) -> DataFrame:
+        """The attribution rows that a batch adds or changes."""
+        totals = self.baseline.totals
+        with_batch = totals.changes().unionByName(self.baseline.additions(days), allowMissingColumns=True)
+        baseline = materialize(with_averages(totals.combine(with_batch)))
+        moved = _rounded(baseline).subtract(_rounded(with_averages(totals.read())))
+
+        added = target_daily_activity(rides, self.roster, self.target_segments, history, self.config.default_segment)
+        stored = self.table.changes()
+        of_riders = lookup_join(stored, days.select(TARGET_KEY), TARGET_KEY, "left_semi")
+        of_moved = lookup_join(stored, moved, ["created_date", "assigned_cluster"], "left_semi", baseline.count())
+        earlier = self.table.combine(of_riders.unionByName(of_moved)).select(TARGET_DAILY.names)
+        amounts = [aggregate(name).alias(name) for name, aggregate in TARGET_AMOUNTS.items()]
+        return attribute_lift(earlier.unionByName(added).groupBy(TARGET_KEY).agg(*amounts), baseline)
+
+
+class SlidingAttribution(AttributionStream):
+    """Keeps `sliding_attribution` current while the run date follows the latest `loaded_at` in the stream.
+
+    The run date of the campaign's settings is not used. Rides dated ahead are totalled at once, and show when the
+    run date reaches them. Whenever the run date moves, the expired days are compacted out of all tables.
+    """
 
-        days = self.totals.read(add_activity(self.totals, _with_week(additions, "day"), batch_id))
-        population = with_segment(days.where(F.col("role") == "population"), campaign.segments, "cluster", default)
-        targets = label_target_days(days.where(F.col("role") == "target"), campaign.target_segments, default)
-        attribution = attribute_lift(targets, baseline_from_days(population))
-        self.table.replace_partitions(_with_week(attribution, "created_date"))
+    name = "sliding_attribution"
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        # The table that is committed last says which run date all tables have reached.
+        reached = self.baseline.active.note()
+        [run_date] = batch.agg(F.greatest(F.max(to_day("loaded_at")), F.lit(reached).cast(DATE))).first()
+        if run_date is None:
+            raise ValueError("The run date follows loaded_at, which none of the first rides has")
+        first_day = DateRange.trailing(run_date, self.config.lookback_days).first
+        unexpired = to_day("created_date") >= first_day
+        keep = None if run_date.isoformat() == reached else unexpired
+        history = DateRange(self.config.history_start, date.max - ONE_DAY)
+        self._absorb(batch.where(unexpired), batch_id, history, keep, note=run_date.isoformat())
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("week")
+        run_date = F.lit(self.table.note()).cast(DATE)
+        return self.table.read().where(F.col("created_date") <= run_date).withColumn("run_date", run_date)
+
+    def _relevant_rides(self, campaign: Campaign) -> DataFrame:
+        return campaign.rides.select(*REQUIRED_RIDE_COLUMNS, "loaded_at")
+
+    def _relevant_settings(self, config: RunConfig) -> object:
+        return {name: getattr(config, name) for name in ("lookback_days", "history_start", "default_segment")}
 
 
-def _with_week(frame: DataFrame, day: str) -> DataFrame:
-    return frame.withColumn("week", week_start(day))
+def _rounded(baseline: DataFrame) -> DataFrame:
+    averages = [round_baseline(name).alias(f"rounded_{name}") for name in AVERAGES.values()]
+    return baseline.select("created_date", F.col("cluster").alias("assigned_cluster"), *averages)

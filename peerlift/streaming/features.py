@@ -2,62 +2,33 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from peerlift.config import DateRange
 from peerlift.operators.activity import customer_days
-from peerlift.operators.features import features_from_summary, summarize_days
+from peerlift.operators.features import features_from_days
 from peerlift.operators.frames import dated
-from peerlift.schemas import CUSTOMER, DAY_TOTALS, DOUBLE, LONG, ORDER_TOTALS, declare
-from peerlift.sources.tables import ParquetTable
-from peerlift.sources.updates import merge
+from peerlift.schemas import CUSTOMER, DAY_TOTALS, LONG, REQUIRED_RIDE_COLUMNS, declare
+from peerlift.sources.updates import ChangeLog
 from peerlift.streaming.jobs import StreamJob
 
-CUSTOMER_STATE = declare(
-    ORDER_TOTALS,
-    customer_request_id=LONG,
-    request_days=LONG,
-    variance_delivered_daily=DOUBLE,
-    days=ArrayType(DAY_TOTALS),
-    bucket=LONG,
-)
+CUSTOMER_STATE = declare(DAY_TOTALS, customer_request_id=LONG)
+AMOUNTS = {"first_order_date": F.min, "last_order_date": F.max, "delivered_orders": F.sum, "total_requests": F.sum}
 
 
 class FeatureStream(StreamJob):
-    """Keeps one row of totals per customer in `customer_state`, from which the features are a projection.
+    """Keeps each customer's daily totals in `customer_state`, from which the features follow.
 
-    The row also holds the customer's daily totals, at most one per day of the window. They let a day
-    that is split over batches count as one day.
-
-    Args:
-        buckets: The number of partitions of the state table.
+    A batch appends its own totals without reading the stored ones. A day that is split over batches counts once.
     """
 
     name = "customer_state"
 
-    def __init__(self, rides: DataFrame, output: str, window: DateRange, buckets: int = 8) -> None:
-        days = customer_days(dated(rides, window)).select(CUSTOMER, *DAY_TOTALS.names)
-        super().__init__(days, output, {"window": window, "buckets": buckets})
-        self.buckets = buckets
-        self.table = ParquetTable(self.spark, output, self.name, CUSTOMER_STATE, partition_by=["bucket"])
+    def __init__(self, rides: DataFrame, output: str, window: DateRange) -> None:
+        super().__init__(dated(rides, window).select(*REQUIRED_RIDE_COLUMNS), output, window)
+        self.table = ChangeLog(self.spark, self.path, CUSTOMER_STATE, [CUSTOMER, "day"], AMOUNTS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        changed_days = batch.withColumn("bucket", F.pmod(F.xxhash64(CUSTOMER), F.lit(self.buckets)))
-        all_days = F.collect_list(F.struct(*DAY_TOTALS.names))
-        news = changed_days.groupBy(CUSTOMER, "bucket").agg(all_days).toDF("changed", "changed_bucket", "new_days")
-
-        def combine(stored: DataFrame) -> DataFrame:
-            same_customer = F.equal_null(CUSTOMER, "changed")
-            unchanged_days = F.filter("days", lambda old: ~F.array_contains("new_days.day", old["day"]))
-            days = news.join(stored, same_customer, "left").select(
-                F.col("changed").alias(CUSTOMER),
-                F.col("changed_bucket").alias("bucket"),
-                F.inline(F.coalesce(F.concat(unchanged_days, "new_days"), "new_days")),
-            )
-            updated = summarize_days(days, (CUSTOMER, "bucket"), also=[all_days.alias("days")])
-            return stored.join(news, same_customer, "left_anti").unionByName(updated)
-
-        merge(self.table, changed_days, combine, str(batch_id))
+        self.table.append(customer_days(batch), batch_id)
 
     def result(self) -> DataFrame:
-        return features_from_summary(self.table.read())
+        return features_from_days(self.table.read())

@@ -2,7 +2,6 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,14 @@ from pyspark.sql.types import StructType
 from peerlift.session import cached, changed_settings
 from peerlift.sources.records import read_record, write_record
 from peerlift.sources.tables import ParquetTable
-from peerlift.sources.updates import merge
+
+# Unless the session chooses otherwise, state is kept off the heap, and a batch saves only its changes to it.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def read_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1_000) -> DataFrame:
@@ -31,18 +37,6 @@ def first_arrivals(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
     return seen.where("is_new").select(*columns)
 
 
-def add_activity(table: ParquetTable, additions: DataFrame, batch_id: int) -> list[date]:
-    """Add a batch's `rides` and `requests` to `table` exactly once, keeping the latest `joining_date`.
-
-    The table's other columns are the key. Returns the partitions that the additions belong to.
-    """
-    amounts = {"rides": F.sum, "requests": F.sum, "joining_date": F.max}
-    keys = [name for name in table.schema.names if name not in amounts]
-    totals = [aggregate(name).alias(name) for name, aggregate in amounts.items()]
-    with cached(additions.select(table.schema.names)) as rows:
-        return merge(table, rows, lambda stored: stored.union(rows).groupBy(keys).agg(*totals), str(batch_id))
-
-
 class StreamJob(ABC):
     """A stream of changes, and how each batch of them is applied to tables in the `output` folder.
 
@@ -59,6 +53,7 @@ class StreamJob(ABC):
     def __init__(self, changes: DataFrame, output: str, settings: object = None) -> None:
         self.spark = changes.sparkSession
         self.changes = changes
+        self.path = f"{output.rstrip('/')}/{self.name}"
         self._progress = f"{output.rstrip('/')}/_streams/{self.name}"
         self._settings = repr(settings)
 
@@ -70,6 +65,11 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's table as of the last finished batch."""
 
+    def pinned(self, name: str, table: DataFrame) -> DataFrame:
+        """A static input as it was when the job was first set up, so that a restart never mixes two models."""
+        copy = ParquetTable(self.spark, self._progress, f"pinned_{name}", table.schema)
+        return copy.read() if copy.version() else copy.replace(table)
+
     def start(self, every: str | None = None, partitions: int | None = None) -> StreamingQuery:
         """Process a batch at an interval such as "5 minutes", or without one, all that has arrived.
 
@@ -81,7 +81,10 @@ class StreamJob(ABC):
         self._check_settings()
         writer = self.changes.writeStream.outputMode("update").foreachBatch(self._apply_cached)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with changed_settings(self.spark, {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}):
+        settings = {key: self.spark.conf.get(key, None) or value for key, value in STATE_SETTINGS.items()}
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
+        with changed_settings(self.spark, settings):
             return writer.start(checkpointLocation=self._progress)
 
     def catch_up(self, partitions: int | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from peerlift.config import DateRange, RunConfig
 from peerlift.functions.dates import to_day
-from peerlift.operators.frames import dated
+from peerlift.operators.frames import dated, tidy_columns
 from peerlift.operators.matching import SegmentCenters, match_enrollments
 from peerlift.schemas import DOUBLE, LONG, ROSTER, declare
 from peerlift.sources.tables import ParquetTable
@@ -29,7 +29,7 @@ class EnrollmentMatching(StreamJob):
         settings = {"lookback_days": config.lookback_days, "default_segment": config.default_segment}
         super().__init__(first_arrivals(roster.dropna(subset=ROSTER.names), ROSTER.names), output, settings)
         self.rides = rides
-        self.centers = SegmentCenters.from_profiles(profiles)
+        self.centers = SegmentCenters.from_profiles(self.pinned("profiles", tidy_columns(profiles)))
         self.config = config
         self.table = ParquetTable(self.spark, output, self.name, ENROLLMENT_MATCHES, partition_by=["batch"])
 

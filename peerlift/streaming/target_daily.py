@@ -10,11 +10,15 @@ from peerlift.operators.enrollment import distinct_roster, rides_after_enrollmen
 from peerlift.operators.frames import dated
 from peerlift.schemas import CUSTOMER, DATE, LONG, REQUIRED_RIDE_COLUMNS, RIDES, ROSTER, TARGET_DAILY, declare
 from peerlift.sources.tables import ParquetTable
-from peerlift.streaming.jobs import StreamJob, add_activity
+from peerlift.sources.updates import ChangeLog
+from peerlift.streaming.jobs import StreamJob
 
 SEEN_RIDES = declare(**{name: RIDES[name].dataType for name in REQUIRED_RIDE_COLUMNS}, batch=LONG, month=DATE)
 SEEN_ENROLLMENTS = declare(ROSTER, batch=LONG)
 
+TARGET_KEY = ["created_date", CUSTOMER]
+TARGET_AMOUNTS = {"assigned_cluster": F.max, "rides": F.sum, "requests": F.sum, "joining_date": F.max}
+
 
 class TargetDailyStream(StreamJob):
     """Keeps `live_target_daily` equal to the target daily table of the rides and enrollments seen so far.
@@ -33,20 +37,19 @@ class TargetDailyStream(StreamJob):
         known_rides = dated(rides, config.history).select(*REQUIRED_RIDE_COLUMNS).dropna(subset=CUSTOMER)
         both = known_rides.unionByName(roster.select(ROSTER.names).dropna(), allowMissingColumns=True)
         super().__init__(both, output, config)
-        self.target_segments = target_segments
+        self.target_segments = self.pinned("target_segments", target_segments)
         self.config = config
         self.rides = ParquetTable(self.spark, output, "seen_rides", SEEN_RIDES, ["batch", "month"])
         self.enrollments = ParquetTable(self.spark, output, "seen_enrollments", SEEN_ENROLLMENTS, ["batch"])
-        self.table = ParquetTable(self.spark, output, self.name, declare(TARGET_DAILY, month=DATE), ["month"])
+        self.table = ChangeLog(self.spark, self.path, TARGET_DAILY, TARGET_KEY, TARGET_AMOUNTS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._remember(batch.withColumn("batch", F.lit(batch_id)), batch_id)
         days = enrolled_days(self._newly_counted(batch_id))
-        additions = label_target_days(days, self.target_segments, self.config.default_segment)
-        add_activity(self.table, additions.withColumn("month", month_start("created_date")), batch_id)
+        self.table.append(label_target_days(days, self.target_segments, self.config.default_segment), batch_id)
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("month")
+        return self.table.read()
 
     def _remember(self, batch: DataFrame, batch_id: int) -> None:
         rides = batch.dropna(subset=CUSTOMER).withColumn("month", month_start("created_date"))

@@ -5,7 +5,7 @@ import pytest
 
 from peerlift.cli import main
 from peerlift.queries import catalog
-from peerlift.schemas import ATTRIBUTION
+from peerlift.schemas import ATTRIBUTION, FEATURE_PROFILES
 from peerlift.sources.database import Database
 from tests.support import assert_same_rows, data_files
 
@@ -40,10 +40,12 @@ def test_a_run_can_keep_a_model_and_exchange_tables_with_a_database(spark, odd,
     Database(**fields).replace(odd.roster, "enrolled")
     peerlift(
         f"run --rides {places['rides']} --roster enrolled --roster-database {tmp_path}/database.json "
-        f"--keep-model {places['model']} --output {tmp_path} --publish-to {tmp_path}/database.json"
+        f"--keep-model {places['model']} --output {tmp_path} --publish-to {tmp_path}/database.json "
+        f"--sink attribution=lift@{tmp_path}/database.json"
     )
     assert spark.read.parquet(f"{tmp_path}/segment_profiles").count() == 3
-    published = Database(**fields).read(spark, "attribution", ATTRIBUTION)
+    assert Database(**fields).read(spark, "segment_profiles", FEATURE_PROFILES).count() == 3
+    published = Database(**fields).read(spark, "lift", ATTRIBUTION)
     assert_same_rows(published, spark.read.parquet(f"{places['model']}/attribution"))
 
 
@@ -66,9 +68,10 @@ def test_a_log_without_order_ids_cannot_be_corrected(odd, tmp_path):
         ("stream-baseline --rides {rides} --model {model}", "live_baseline"),
         ("stream-target-daily --rides {rides} --roster {roster} --model {model}", "live_target_daily"),
         ("stream-attribution --rides {rides} --roster {roster} --model {model}", "live_attribution"),
+        ("stream-sliding --rides {rides} --roster {roster} --model {model} --export {output}/plain", "plain"),
         ("stream-matching --rides {rides} --roster {roster} --model {model}", "enrollment_matches"),
     ],
 )
 def test_a_command_stores_its_table(places, tmp_path, command, table):
-    peerlift(f"{command.format(**places)} --output {tmp_path} --history-start 2024-11-01")
+    peerlift(f"{command.format(**places, output=tmp_path)} --output {tmp_path} --history-start 2024-11-01")
     assert data_files(tmp_path / table)

@@ -15,9 +15,10 @@ from peerlift.plans.reruns import loaded_by
 from peerlift.plans.rolling_population import RollingPopulation
 from peerlift.queries.attribution import BACKFILL_ATTRIBUTION_SQL
 from peerlift.queries.extracts import MERGE_RIDE_CORRECTIONS_SQL, ROLL_POPULATION_SNAPSHOT_SQL
-from peerlift.schemas import ORDERS, RIDE_EXTRACT
+from peerlift.schemas import ORDERS, RIDE_EXTRACT, RIDES
 from peerlift.sources.inputs import read_rides
 from peerlift.sources.tables import ParquetTable
+from peerlift.sources.updates import RewritableTable
 from tests.support import assert_same_rows, at, data_files, frame, ride, rides_of, run_sql, stopping
 
 JANUARY = date(2025, 1, 1)
@@ -36,7 +37,15 @@ def test_a_month_extract_goes_on_with_unfinished_and_extended_months(spark, odd,
     extract_months(odd.rides, window, str(tmp_path))
 
     assert december and december <= data_files(tmp_path)
-    assert_same_rows(read_rides(spark, month_table(spark, str(tmp_path)).path), odd.population)
+    assert_same_rows(read_rides(spark, month_table(spark, str(tmp_path)).path).select(RIDES.names), odd.population)
+
+
+def test_a_redone_month_picks_up_late_rides(spark, tmp_path):
+    def extracted(rides, redo):
+        log = rides_of(spark, [ride(1, "2025-01-05")] * rides)
+        return extract_months(log, DateRange(JANUARY, date(2025, 1, 31)), str(tmp_path), redo=redo).first().row_count
+
+    assert [extracted(1, redo=False), extracted(2, redo=False), extracted(2, redo=True)] == [1, 1, 2]
 
 
 def test_an_empty_month_is_in_the_manifest_but_has_no_folder(spark, tmp_path):
@@ -75,6 +84,16 @@ def test_an_advance_may_skip_more_days_than_the_window_has(spark, odd, tmp_path)
         RollingPopulation(spark, str(tmp_path)).advance(odd.rides, february(6))
 
 
+def test_rows_loaded_later_on_a_run_date_are_added_once(spark, tmp_path):
+    population, log = RollingPopulation(spark, str(tmp_path)), [ride(0, "2025-01-20")]
+    for number, (day, hour) in enumerate([(2, 9), (2, 18), (3, 9), (3, 18), (4, 9)], start=1):
+        log.append(ride(number, "2025-02-01", loaded_at=at(f"2025-02-0{day} {hour:02d}:00")))
+        if (day, hour) != (3, 18):
+            population.advance(rides_of(spark, log), february(day))
+    expected = [(number, february(day)) for number, day in enumerate([2, 2, 2, 3, 3, 4])]
+    assert_same_rows(population.read().select("customer_request_id", "added_on"), expected)
+
+
 def test_rows_without_a_load_time_count_from_their_creation(spark, tmp_path):
     rides = rides_of(spark, [ride(1, f"2025-02-0{day}", loaded_at=None) for day in (1, 2, 3)])
     population = RollingPopulation(spark, str(tmp_path))
@@ -87,7 +106,7 @@ def test_corrections_may_come_in_pieces_out_of_order_twice_and_after_a_stop(spar
     log = RideLog(spark, str(tmp_path))
     log.load(odd.rides)
     newer = F.col("line_id") >= 200
-    with stopping(ParquetTable, "replace_partitions"):
+    with stopping(RewritableTable, "_commit"):
         log.apply(odd.extract.where(newer), february(5))
     for piece in (newer, ~newer):
         log.apply(odd.extract.where(piece), february(5))
@@ -97,13 +116,14 @@ def test_corrections_may_come_in_pieces_out_of_order_twice_and_after_a_stop(spar
 def test_a_correction_that_moves_an_order_empties_its_old_months_and_spares_the_others(spark, tmp_path):
     log = RideLog(spark, str(tmp_path))
     log.load(rides_of(spark, [ride(1, "2024-11-05"), ride(1, None), ride(2, "2024-12-05", order_id=2)]))
-    december = data_files(f"{log.table.path}/created_month=2024-12-01")
+    loaded = data_files(tmp_path)
     log.apply(frame(spark, [(1, 1, "3", "2025-01-05", "CANCELLED", "0")], RIDE_EXTRACT), february(5))
 
     moved = (1, 3, at("2025-01-05"), "CANCELLED", 0)
     assert_same_rows(log.read().select(ORDERS.names), [moved, (2, 2, at("2024-12-05"), "DELIVERED", 1)])
     assert_same_rows(read_rides(spark, log.table.path, DateRange(JANUARY, february(5))).select(ORDERS.names), [moved])
-    assert december <= data_files(log.table.path)
+    assert loaded <= data_files(tmp_path)
+    assert [path.parent.name for path in data_files(tmp_path) - loaded] == ["created_month=2025-01-01"]
 
 
 def test_redoing_a_run_date_replaces_only_its_features(odd, tmp_path):

@@ -1,19 +1,25 @@
 """The properties of the physical plans on which large runs depend."""
 
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from peerlift.functions.dates import EPOCH, plus_days, wall_clock
+from peerlift.operators.cohort import Cohort
 from peerlift.operators.enrollment import rides_after_enrollment
 from peerlift.operators.frames import empty_frame
-from peerlift.operators.joins import lookup_join
+from peerlift.operators.joins import lookup_join, might_occur
 from peerlift.operators.ordering import top_per_group
+from peerlift.operators.spans import FEW_SPANS, _join_in_bins, with_span
 from peerlift.plans.month_extract import extract_months, month_table
 from peerlift.schemas import CUSTOMER, SEGMENT_LABELS
-from peerlift.session import BROADCAST_SETTING, changed_settings
+from peerlift.session import BROADCAST_SETTING, changed_settings, materialize
 from peerlift.sources.inputs import read_rides
-from tests.support import NO_BROADCASTS, frame, roster_of
+from tests.support import NO_BROADCASTS, frame, ride, rides_of, roster_of
+
+LONG_DESCRIPTIONS = {"spark.sql.maxMetadataStringLength": "1000"}
 
 
 @pytest.fixture
@@ -21,7 +27,7 @@ def final_plan(capsys):
     """Runs a DataFrame, and gives the plan that adaptive execution ended up with."""
 
     def explain(result):
-        with changed_settings(result.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
+        with changed_settings(result.sparkSession, LONG_DESCRIPTIONS):
             result.collect()
             result.explain()
         return capsys.readouterr().out.split("== Initial Plan ==")[0]
@@ -29,14 +35,18 @@ def final_plan(capsys):
     return explain
 
 
-def test_attribution_reads_only_the_window_and_four_columns_and_stays_in_the_jvm(sample, final_plan, either_join):
-    plan = final_plan(sample.campaign.baseline()) + final_plan(sample.campaign.attribution())
-    scans = [line for line in plan.splitlines() if "rides.parquet" in line]
+def test_attribution_pushes_its_dates_down_reads_four_columns_and_stays_in_the_jvm(sample, final_plan, either_join):
+    watched = mock.patch("peerlift.operators.cohort.materialize", side_effect=materialize)
+    with changed_settings(sample.spark, LONG_DESCRIPTIONS), watched as store:
+        plan = final_plan(sample.campaign.baseline()) + final_plan(sample.campaign.attribution())
+        stored_plans = "".join(call.args[0]._jdf.queryExecution().sparkPlan().toString() for call in store.mock_calls)
+    scans = [line for line in (plan + stored_plans).splitlines() if "rides.parquet" in line]
     assert len(scans) == 2
     for scan in scans:
         assert "GreaterThanOrEqual(created_date,2024-12-11T00:00)" in scan
         assert scan.endswith("<customer_request_id:bigint,created_date:timestamp_ntz,status:string,ride:bigint>")
     assert not re.search("Cartesian|NestedLoop|SinglePartition|Python", plan)
+    assert not re.search("Cartesian|NestedLoop|Python", stored_plans)
 
 
 def test_small_sides_are_broadcast(sample, final_plan):
@@ -97,3 +107,34 @@ def test_a_log_stored_by_month_is_pruned_to_the_months_needed(spark, odd, tmp_pa
     extract_months(odd.rides, odd.config.history, str(tmp_path))
     window = read_rides(spark, month_table(spark, str(tmp_path)).path, odd.config.window)
     assert re.search(r"PartitionFilters: \[[^\]]*2024-12-01", final_plan(window))
+
+
+def test_both_sides_of_a_cohort_share_one_pass_that_leaves_daily_totals(spark, sample, either_join):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    orders = [ride(who, f"2025-01-0{day} {hour:02d}:00") for who in range(9) for day in (6, 7, 8) for hour in range(24)]
+    rides = rides_of(spark, orders)
+    roster = roster_of(spark, (1, "2025-01-07 10:00"))
+    cohort = Cohort(rides.mapInArrow(counted, rides.schema), roster, sample.config.history, shared=True)
+    assert {(row.day.day, row.rides) for row in cohort.days_before().collect()} == {(6, 24), (7, 10)}
+    assert {(row.day.day, row.rides) for row in cohort.days_after().collect()} == {(7, 13), (8, 24)}
+    assert rows_read.value == len(orders) and cohort._pieces.count() == 1 + 24 + 1
+
+
+def test_a_key_filter_passes_all_members_and_few_others(spark):
+    passing = spark.range(20_000).where(might_occur(F.xxhash64("id"), spark.range(1_000), 1_000)).collect()
+    assert set(range(1_000)) <= {row.id for row in passing} and len(passing) < 1_300
+
+
+def test_every_crowded_customer_is_binned(spark):
+    customers, days = 1_100, 2 * FEW_SPANS
+    midnight = plus_days(wall_clock(EPOCH), (F.col("id") / customers).cast("int"))
+    rows = spark.range(customers * days).select((F.col("id") % customers).alias(CUSTOMER), midnight.alias("time"))
+    spans = with_span(rows, F.col("time"), plus_days("time", 1)).drop("time")
+    compared = _join_in_bins(rows, spans, "time", customers * days).groupBy(CUSTOMER).count().collect()
+    assert len(compared) == customers and all(days <= pairs <= 3 * days for _, pairs in compared)

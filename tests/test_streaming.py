@@ -4,6 +4,8 @@ The stop comes at the worst moment: after a batch was stored, but before Spark r
 """
 
 import random
+from dataclasses import replace
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,13 +13,14 @@ import pytest
 from peerlift.operators.attribution import Campaign
 from peerlift.operators.matching import match_enrollments
 from peerlift.schemas import CUSTOMER, ORDERS, RIDES, ROSTER, SEGMENT_LABELS, TARGET_LABELS
-from peerlift.streaming.attribution import AttributionStream, BaselineStream
+from peerlift.sources.updates import ChangeLog
+from peerlift.streaming.attribution import AttributionStream, BaselineStream, SlidingAttribution
 from peerlift.streaming.features import FeatureStream
 from peerlift.streaming.ingest import RideIngest
 from peerlift.streaming.jobs import read_stream
 from peerlift.streaming.matching import EnrollmentMatching
 from peerlift.streaming.target_daily import TargetDailyStream
-from tests.support import Stopped, arrow_table, assert_same_rows, frame, ride, roster_of
+from tests.support import Stopped, arrow_table, assert_same_rows, at, data_files, frame, ride, roster_of, stopping
 
 
 class Landing:
@@ -121,6 +124,57 @@ def test_a_late_ride_of_another_customer_restates_a_target_row(spark, odd, rides
     assert_same_rows(job.catch_up().select(figures), [(1, 3, 2)])
 
 
+def test_a_restart_with_other_labels_keeps_the_first_ones_and_doubles_no_key(spark, odd, rides, roster, output):
+    roster.deliver([(1, at("2025-01-01"))])
+    for label in (3, 4):
+        rides.deliver([ride(1, "2025-01-07")])
+        labels = frame(spark, [(1, label)], TARGET_LABELS)
+        result = TargetDailyStream(rides.stream, roster.stream, labels, output, odd.config).catch_up()
+    assert_same_rows(result, [(date(2025, 1, 7), 1, 3, 2, 2, date(2025, 1, 1))])
+
+
+def test_a_small_batch_writes_few_rows_to_large_tables(spark, odd, rides, roster, output):
+    listings = [(customer, "2025-01-01") for customer in range(500)]
+    campaign = Campaign(rides.stream, roster_of(spark, *listings), odd.segments.limit(0), odd.target_segments.limit(0), odd.config)
+    jobs = [
+        FeatureStream(rides.stream, output, odd.config.window),
+        BaselineStream(rides.stream, odd.segments, output, odd.config),
+        TargetDailyStream(rides.stream, roster.stream, odd.target_segments, output, odd.config),
+        AttributionStream(campaign, output),
+    ]
+    roster.deliver(campaign.roster.collect())
+    for customers in (500, 1):
+        rides.deliver([ride(customer, f"2025-01-0{day}") for customer in range(customers) for day in (7, 8)])
+        before = data_files(output)
+        for job in jobs:
+            job.start().awaitTermination()
+    assert 0 < sum(pq.read_metadata(path).num_rows for path in data_files(output) - before) <= 12
+
+
+def test_a_sliding_window_expires_days_and_shows_early_rides_on_their_day(spark, odd, rides, output):
+    unlabelled = frame(spark, [], SEGMENT_LABELS), frame(spark, [], TARGET_LABELS)
+    config = replace(odd.config, lookback_days=2)
+    campaign = Campaign(rides.stream, roster_of(spark, (1, "2024-12-01")), *unlabelled, config)
+
+    def loaded(day, *orders):
+        rides.deliver([ride(who, f"2025-01-0{on}", ride=n, loaded_at=at(f"2025-01-0{day}")) for who, on, n in orders])
+
+    def figures(table):
+        return {(row.run_date.day, row.created_date.day, row.rides, row.incremental_rides) for row in table.collect()}
+
+    job = SlidingAttribution(campaign, output)
+    loaded(3, (1, 1, 1), (1, 3, 5), (1, 5, 2))
+    assert figures(job.catch_up()) == {(3, 1, 1, 0), (3, 3, 5, 0)}
+
+    loaded(5, (2, 3, 1), (1, 2, 9))
+    with stopping(ChangeLog, "append", lambda table, *_: table.path.endswith("_customers")):
+        job.catch_up()
+    restarted = SlidingAttribution(campaign, output)
+    assert figures(restarted.catch_up()) == {(5, 3, 5, 2), (5, 5, 2, 0)}
+    for table in (restarted.table, restarted.baseline.totals, restarted.baseline.active):
+        assert {row.created_date.day for row in table.changes().collect()} == {3, 5}
+
+
 def test_a_restart_with_another_window_is_refused(odd, rides, output):
     FeatureStream(rides.stream, output, odd.config.window).catch_up()
     with pytest.raises(ValueError, match="new output folder"):
@@ -138,6 +192,7 @@ def test_a_running_stream_picks_up_new_files_and_leaves_the_session_as_it_was(sp
             query.processAllAvailable()
             query.processAllAvailable()
         assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == 2
+        assert "rocksdbSstFileSize" in query.lastProgress["stateOperators"][0]["customMetrics"]
     finally:
         query.stop()
     assert_same_rows(job.result().select("status"), [("PENDING",), ("DELIVERED",)])

@@ -9,7 +9,6 @@ from peerlift.schemas import DATE, FEATURE_PROFILES, LONG, ROSTER, declare
 from peerlift.session import shared_folder
 from peerlift.sources.inputs import read_parquet, read_rides
 from peerlift.sources.tables import ParquetTable, fill_partitions
-from peerlift.sources.updates import merge, upsert
 from tests.support import assert_same_rows, data_files, frame, stopping
 
 SCHEMA = declare(key=LONG, amount=LONG, day=DATE)
@@ -69,31 +68,6 @@ def test_an_interrupted_redo_is_not_taken_for_finished(spark, table):
     assert_same_rows(table.read([MONDAY, TUESDAY]), [(0, 2, MONDAY), (0, 3, TUESDAY)])
 
 
-def test_an_upsert_matches_null_keys_and_leaves_other_partitions_unwritten(spark, table):
-    untouched = data_files(f"{table.path}/day={TUESDAY}")
-    upsert(table, frame(spark, [(None, 21, MONDAY), (6, 60, None)], SCHEMA), ["key", "day"], "first")
-    assert_same_rows(table.read(), [ROWS[0], (None, 21, MONDAY), *ROWS[2:], (6, 60, None)])
-    assert untouched <= data_files(table.path)
-
-
-@pytest.mark.parametrize(
-    ("method", "when"),
-    [
-        ("save_record", lambda _, key, value: key == "staged"),
-        ("replace_partitions", lambda *_: True),
-        ("save_record", lambda _, key, value: key == "published"),
-    ],
-    ids=["while staging", "before publishing", "while publishing"],
-)
-def test_a_change_is_applied_once_wherever_it_stops(spark, table, method, when):
-    addition = frame(spark, [(7, 70, MONDAY)], SCHEMA)
-    with stopping(ParquetTable, method, when):
-        merge(table, addition, addition.unionByName, "first")
-    for _ in range(2):
-        merge(table, addition, addition.unionByName, "first")
-    assert_same_rows(table.read(), [*ROWS, (7, 70, MONDAY)])
-
-
 def test_reading_ignores_padding_around_column_names(spark, odd, tmp_path):
     padded = odd.profiles.select(odd.profiles.columns[::-1])
     padded.toDF(*[f" {name}\t" for name in padded.columns]).write.parquet(str(tmp_path / "padded"))
