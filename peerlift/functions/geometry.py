@@ -56,21 +56,3 @@ def cluster_sums(points: np.ndarray, weights: np.ndarray, centers: np.ndarray) -
     position, distance = nearest(points, centers)
     amounts = (1.0, distance, *points.T)
     return np.column_stack([np.bincount(position, weights * amount, len(centers)) for amount in amounts])
-
-
-def k_nearest(points: np.ndarray, others: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each point, the positions of its `k` nearest `others`, in no order, and their squared distances."""
-    positions, distances = [], []
-    for block in row_blocks(points, len(others)):
-        to_all = squared_distances(block, others)
-        positions.append(np.argpartition(to_all, k - 1, axis=1)[:, :k].copy())
-        distances.append(np.take_along_axis(to_all, positions[-1], axis=1))
-    return np.vstack(positions), np.vstack(distances)
-
-
-def box_distances(points: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
-    """The matrix of squared distances from points to boxes, given by their corners; 0 inside a box."""
-    distances = np.zeros((len(points), len(lows)))
-    for own, low, high in zip(points.T, lows.T, highs.T):
-        distances += np.square(own[:, None] - np.clip(own[:, None], low, high))
-    return distances

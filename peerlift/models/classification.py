@@ -10,9 +10,10 @@ from peerlift.config import DateRange
 from peerlift.functions.columns import constant, total
 from peerlift.functions.dates import wall_clock, week_start, within
 from peerlift.models.training import is_held_out, linear_score, with_vector
-from peerlift.operators.enrollment import first_joining_times
+from peerlift.operators.activity import customer_days
+from peerlift.operators.enrollment import first_joining_days, first_joining_times
 from peerlift.operators.features import model_inputs
-from peerlift.operators.frames import collect_segments
+from peerlift.operators.frames import collect_segments, dated
 from peerlift.operators.scaling import standardize
 from peerlift.schemas import CUSTOMER, FEATURES
 from peerlift.session import materialize
@@ -97,31 +98,61 @@ def enrollment_propensity(earlier_features: DataFrame, roster: DataFrame, period
     return scaled.select(CUSTOMER, "enrolled", (1 / (1 + F.exp(-log_odds))).alias("propensity"))
 
 
-def propensity_weighted_lift(propensities: DataFrame, rides: DataFrame) -> DataFrame:
-    """Per week of `rides`: rides per newly enrolled customer, against those of the others, idle ones included.
+def propensity_weighted_lift(
+    propensities: DataFrame, rides: DataFrame, roster: DataFrame, period: DateRange
+) -> DataFrame:
+    """Per week, of which `days` lie in `period`: the daily rides of the newly enrolled against those of the others.
 
-    `rides_per_weighted_control` weights each of the others by their odds of having been enrolled, so
-    that as a group they resemble the enrolled. `lift` is measured against that, and `selection_bias` is
-    how much a plain comparison would have added to it.
+    A target's `exposed_days` come after the day of their first enrollment, and their `waiting_days` before it.
+    All rates are per customer and day, idle days included, and the controls' rates are for the same mix of dates
+    as the exposed days. `rides_per_weighted_control` weights each control by their odds of having been enrolled.
+    `lift` is measured against that, and `selection_bias` is how much a plain comparison would have added to it.
+    `gap_before_enrollment` is the same comparison on the waiting days: the bias that the weights leave.
     """
     enrolled = F.col("enrolled")
     weights = {
-        "target": F.when(enrolled, 1.0),
         "control": F.when(~enrolled, 1.0),
         "weighted_control": F.when(~enrolled, F.try_divide("propensity", 1 - F.col("propensity"))),
     }
-    sizes = propensities.agg(*[total(weight).alias(group) for group, weight in weights.items()]).first()
-    weekly = rides.groupBy(CUSTOMER, week_start("created_date").alias("week_start")).agg(total("ride").alias("rides"))
-    means = [
-        F.try_divide(total(F.col("rides") * weight), F.lit(sizes[group])).alias(f"rides_per_{group}")
-        for group, weight in weights.items()
+    phases = {"exposed": F.col("day") > F.col("joined_on"), "waiting": F.col("day") < F.col("joined_on")}
+    customers = materialize(propensities.join(first_joining_days(roster, "joined_on"), CUSTOMER, "left"))
+    sizes = customers.agg(*[total(weight).alias(group) for group, weight in weights.items()]).first()
+    daily = customer_days(dated(rides, period)).join(customers, CUSTOMER).groupBy("day")
+    rides_by_day = daily.agg(
+        *[total(F.when(enrolled & holds, F.col("rides"))).alias(f"{phase}_rides") for phase, holds in phases.items()],
+        *[total(F.col("rides") * weight).alias(group) for group, weight in weights.items()],
+    )
+    days = _targets_by_day(customers.where(enrolled), period).join(rides_by_day, "day", "left").fillna(0)
+
+    def rate(amount: Column, phase: str) -> Column:
+        return F.try_divide(F.sum(amount), F.sum(phase))
+
+    def control_rate(group: str, phase: str) -> Column:
+        return rate(F.try_divide(group, F.lit(sizes[group])) * F.col(phase), phase)
+
+    after, before = rate(F.col("exposed_rides"), "exposed"), rate(F.col("waiting_rides"), "waiting")
+    plain, comparable = control_rate("control", "exposed"), control_rate("weighted_control", "exposed")
+    return days.groupBy(week_start("day").alias("week_start")).agg(
+        F.count("*").alias("days"),
+        F.sum("exposed").alias("exposed_days"),
+        after.alias("rides_per_target"),
+        plain.alias("rides_per_control"),
+        comparable.alias("rides_per_weighted_control"),
+        (after - comparable).alias("lift"),
+        (comparable - plain).alias("selection_bias"),
+        F.sum("waiting").alias("waiting_days"),
+        (before - control_rate("weighted_control", "waiting")).alias("gap_before_enrollment"),
+    )
+
+
+def _targets_by_day(targets: DataFrame, period: DateRange) -> DataFrame:
+    """For each `day` of `period`, how many targets joined before it (`exposed`) and after it (`waiting`)."""
+    joinings = targets.groupBy("joined_on").count().collect()
+    rows = [
+        (day, sum(n for joined, n in joinings if joined < day), sum(n for joined, n in joinings if joined > day))
+        for day in period.days()
     ]
-    comparable = F.col("rides_per_weighted_control")
-    differences = {
-        "lift": F.col("rides_per_target") - comparable,
-        "selection_bias": comparable - F.col("rides_per_control"),
-    }
-    return weekly.join(propensities, CUSTOMER).groupBy("week_start").agg(*means).withColumns(differences)
+    return targets.sparkSession.createDataFrame(rows, "day date, exposed bigint, waiting bigint")
 
 
 def _weighted_examples(labelled: DataFrame) -> DataFrame:

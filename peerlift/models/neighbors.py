@@ -1,8 +1,9 @@
-"""An exact nearest-neighbor join from targets to control customers, without comparing all pairs.
+"""A nearest-neighbor join from targets to control customers, without comparing all pairs.
 
-Controls are divided into cells around randomly drawn controls, which makes cells small where customers
-are dense. Each target first searches its own cell. The farthest neighbor found there bounds how far it
-need look, and it then visits only the cells whose bounding box comes closer than that.
+Controls are divided into cells of bounded size around randomly drawn controls. Each distinct target vector first
+searches its own cell. The farthest neighbor found there bounds how far it need look, and it then visits only the
+cells whose bounding box comes closer than that. Pivots, boxes and the controls of a cell are all searched in
+k-d trees, so the work per target hardly grows with the number of controls.
 """
 
 import math
@@ -13,9 +14,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from peerlift.functions.box_tree import BoxTree
 from peerlift.functions.columns import constant
-from peerlift.functions.geometry import as_arrays, as_matrix, box_distances, k_nearest, nearest, row_blocks
+from peerlift.functions.geometry import as_arrays, as_matrix
 from peerlift.operators.frames import empty_frame
+from peerlift.operators.joins import lookup_join
 from peerlift.operators.ordering import top_per_group
 from peerlift.operators.scaling import Scaler
 from peerlift.schemas import CUSTOMER, DOUBLE, INT, LONG, declare
@@ -23,7 +26,9 @@ from peerlift.session import materialize
 
 NEIGHBORS = declare(customer_request_id=LONG, nearness=INT, control_id=LONG, distance=DOUBLE)
 
-# There are about as many cells as controls in a cell, up to this many. Tasks hold a box for each.
+# A cell has about this many controls, unless that makes too few cells for the cores or too many. Tasks hold a
+# box for each cell.
+CONTROLS_PER_CELL = 20_000
 MAX_CELLS = 100_000
 
 # Targets tend to crowd into the same few cells, whose visitors are split into groups of about this size.
@@ -41,8 +46,14 @@ class _Cells:
     highs: np.ndarray
 
 
-def nearest_controls(targets: DataFrame, controls: DataFrame, scaler: Scaler, neighbors: int = 5) -> DataFrame:
-    """For each row of the feature table `targets`, its nearest rows of `controls` on the given scale."""
+def nearest_controls(
+    targets: DataFrame, controls: DataFrame, scaler: Scaler, neighbors: int = 5, tolerance: float = 1.0
+) -> DataFrame:
+    """For each row of the feature table `targets`, its nearest rows of `controls` on the given scale.
+
+    Args:
+        tolerance: The n-th control found is at most this many times as far as the true n-th nearest.
+    """
 
     def points(features: DataFrame, name: str) -> DataFrame:
         return scaler.scale(features).select(F.col(CUSTOMER).alias(name), F.array(*scaler.columns).alias("point"))
@@ -55,17 +66,20 @@ def nearest_controls(targets: DataFrame, controls: DataFrame, scaler: Scaler, ne
 
     roomy = np.flatnonzero(cells.sizes >= min(neighbors, cells.sizes.max()))
     at_home = {"cell": _nearest_cell(cells.pivots, roomy), "reach": F.lit(math.inf)}
-    first = materialize(_search(points(targets, CUSTOMER).withColumns(at_home), cells, neighbors))
-    visits = first.withColumn("cell", F.explode(F.array_remove(_cells_in_reach(cells), F.col("cell"))))
-    found = first.unionByName(_search(visits, cells, neighbors))
+    located = points(targets, CUSTOMER)
+    distinct = located.groupBy("point").agg(F.min(CUSTOMER).alias(CUSTOMER))
+    first = materialize(_search(distinct.withColumns(at_home), cells, neighbors, tolerance))
+    visits = first.withColumn("cell", F.explode(F.array_remove(_cells_in_reach(cells, tolerance), F.col("cell"))))
+    found = first.unionByName(_search(visits, cells, neighbors, tolerance))
 
-    pairs = found.select(CUSTOMER, F.inline(F.arrays_zip("control_id", "squared")))
-    best = top_per_group(pairs, [CUSTOMER], ["squared", "control_id"], neighbors, "nearness")
-    return best.withColumn("distance", F.sqrt("squared")).select(NEIGHBORS.names)
+    pairs = found.select("point", F.inline(F.arrays_zip("control_id", "squared"))).where(F.col("squared") < math.inf)
+    best = materialize(top_per_group(pairs, ["point"], ["squared", "control_id"], neighbors, "nearness"))
+    return lookup_join(located, best, ["point"]).withColumn("distance", F.sqrt("squared")).select(NEIGHBORS.names)
 
 
 def _divide(controls: DataFrame) -> _Cells | None:
-    wanted = min(math.isqrt(controls.count()), MAX_CELLS)
+    count, cores = controls.count(), controls.sparkSession.sparkContext.defaultParallelism
+    wanted = min(max(count // CONTROLS_PER_CELL, min(cores, math.isqrt(count))), MAX_CELLS)
     if wanted == 0:
         return None
     drawn = controls.orderBy(F.xxhash64("control_id")).take(wanted)
@@ -80,33 +94,34 @@ def _divide(controls: DataFrame) -> _Cells | None:
 
 
 def _nearest_cell(pivots: np.ndarray, allowed: np.ndarray) -> Column:
-    candidates = pivots[allowed]
+    tree, width = BoxTree(pivots[allowed], pivots[allowed]), pivots.shape[1]
 
     @F.arrow_udf("int")
     def nearest_cell(points: pa.Array) -> pa.Array:
-        positions, _ = nearest(as_matrix(points, candidates.shape[1]), candidates)
-        return pa.array(allowed[positions], pa.int32())
+        positions, _ = tree.nearest(as_matrix(points, width), 1)
+        return pa.array(allowed[positions[:, 0]], pa.int32())
 
     return nearest_cell("point")
 
 
-def _cells_in_reach(cells: _Cells) -> Column:
-    """The cells whose box is nearer to `point` than the squared distance `reach`."""
-    lows, highs = np.asfortranarray(cells.lows), np.asfortranarray(cells.highs)
+def _cells_in_reach(cells: _Cells, tolerance: float) -> Column:
+    """The cells whose box is nearer to `point` than the squared distance `reach`, by more than the tolerance."""
+    tree, width = BoxTree(cells.lows, cells.highs), cells.pivots.shape[1]
 
     @F.arrow_udf("array<int>")
     def cells_in_reach(points: pa.Array, reach: pa.Array) -> pa.Array:
-        rows = np.column_stack([as_matrix(points, lows.shape[1]), reach.to_numpy()])
-        near = (box_distances(block[:, :-1], lows, highs) < block[:, -1:] for block in row_blocks(rows, len(lows)))
-        return pa.array([np.flatnonzero(row).astype(np.int32) for block in near for row in block], pa.list_(pa.int32()))
+        owners, near = tree.within(as_matrix(points, width), reach.to_numpy() / tolerance**2)
+        offsets = np.searchsorted(owners, np.arange(len(points) + 1))
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), near.astype(np.int32))
 
     return cells_in_reach("point", "reach")
 
 
-def _search(visits: DataFrame, cells: _Cells, neighbors: int) -> DataFrame:
+def _search(visits: DataFrame, cells: _Cells, neighbors: int, tolerance: float) -> DataFrame:
     """For each visit of a target to a cell that turns up anything within its `reach`: the nearest controls.
 
-    The returned `reach` is the squared distance of the last of them, or infinite if the cell has too few.
+    If there are enough of them, `reach` shrinks to the squared distance of the last. Otherwise the list is
+    filled up with entries at an infinite distance.
     """
     visits = materialize(visits.select(CUSTOMER, "point", "cell", "reach"))
     visitors = dict(visits.groupBy("cell").count().collect())
@@ -119,17 +134,17 @@ def _search(visits: DataFrame, cells: _Cells, neighbors: int) -> DataFrame:
 
     def search_cell(targets: pa.Table, controls: pa.Table) -> pa.Table:
         controls = controls.sort_by("control_id")
-        k = min(neighbors, controls.num_rows)
-        positions, squared = k_nearest(as_matrix(targets["point"], width), as_matrix(controls["point"], width), k)
+        points, asking = as_matrix(controls["point"], width), as_matrix(targets["point"], width)
+        positions, squared = BoxTree(points, points).nearest(asking, neighbors, targets["reach"].to_numpy(), tolerance)
         found = pa.table(
             {
                 **{name: targets[name] for name in (CUSTOMER, "point", "cell")},
-                "reach": squared.max(axis=1) if k == neighbors else np.full(targets.num_rows, np.inf),
+                "reach": squared.max(axis=1),
                 "control_id": as_arrays(controls["control_id"].to_numpy()[positions]),
-                "squared": as_arrays(squared),
+                "squared": as_arrays(np.where(positions >= 0, squared, np.inf)),
             }
         )
-        return found.filter(squared.min(axis=1) < targets["reach"].to_numpy())
+        return found.filter(positions[:, 0] >= 0)
 
     schema = (
         f"{CUSTOMER} bigint, point array<double>, cell int, reach double, "

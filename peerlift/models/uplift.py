@@ -47,7 +47,7 @@ class UpliftModel:
 
 
 def rank_next_roster(rides: DataFrame, roster: DataFrame, config: RunConfig) -> DataFrame:
-    """All recently active customers off the roster, in order of the rides that enrolling them would add.
+    """All customers of the history who are off the roster, in order of the rides that enrolling them would add.
 
     `expected_rides` is for the four weeks after the run date without an enrollment, and `uplift` comes
     on top of that. `place` counts from 1 for the best candidate.
@@ -85,7 +85,10 @@ def validate_uplift(rides: DataFrame, roster: DataFrame, config: RunConfig, band
 
 
 def past_examples(days: DataFrame, roster: DataFrame, config: RunConfig) -> DataFrame:
-    """One row per customer who was active before their index day: features, `enrolled` and `outcome`."""
+    """One row per customer who had ordered at any time before their index day: features, `enrolled` and `outcome`.
+
+    Later newcomers are no examples, since those off the roster are known only through their outcome.
+    """
     earliest = config.history_start + timedelta(days=config.lookback_days)
     latest = config.run_date - timedelta(days=OUTCOME_DAYS)
     targets = first_joining_days(roster, "index_day").where(F.col("index_day").between(earliest, latest))
@@ -102,8 +105,10 @@ def past_examples(days: DataFrame, roster: DataFrame, config: RunConfig) -> Data
 def fit_uplift(examples: DataFrame) -> UpliftModel:
     """Fit both regressions. Examples are weighted by their precision, so a giant account counts as one."""
     deliveries = F.col("delivered_orders")
-    freshness = F.exp(-F.col("recency") / 14)
+    idle = F.col("is_idle").cast("int")
+    freshness = (1 - idle) * F.exp(-F.col("recency") / 14)
     inputs = [deliveries, F.sqrt(deliveries), deliveries * freshness, freshness, "request_days", "period_days"]
+    inputs += [idle, idle * F.log1p("lifetime_deliveries")]
     weight = F.pow(deliveries + NOISE_FLOOR, -2)
 
     enrolled = F.col("enrolled")
@@ -119,10 +124,16 @@ def _history_days(rides: DataFrame, config: RunConfig) -> DataFrame:
 
 
 def _features_before(days: DataFrame, lookback_days: int, *keys: str) -> DataFrame:
-    """Each customer's features over the `lookback_days` days before their `index_day`."""
-    before = days.where(F.datediff("index_day", "day").between(1, lookback_days))
-    summary = summarize_days(before, (CUSTOMER, "index_day", *keys))
-    return derive_features(summary, now=F.col("index_day").cast("timestamp_ntz"))
+    """Each known customer's features over the `lookback_days` days before their `index_day`.
+
+    A customer who only ordered earlier `is_idle`, and has zeros.
+    """
+    subject = [CUSTOMER, "index_day", *keys]
+    before = days.where(F.col("day") < F.col("index_day"))
+    known = before.groupBy(subject).agg(F.sum("delivered_orders").alias("lifetime_deliveries"))
+    summary = summarize_days(before.where(F.datediff("index_day", "day") <= lookback_days), subject)
+    features = derive_features(summary, now=F.col("index_day").cast("timestamp_ntz"))
+    return known.join(features, subject, "left").withColumn("is_idle", F.isnull("recency")).fillna(0)
 
 
 def _stand_in_day(targets: DataFrame, seed: int) -> Column:

@@ -62,9 +62,9 @@ def enrollment_propensity(spark: SparkSession, folder: str, config: RunConfig =
 
 
 def propensity_weighted_lift(spark: SparkSession, folder: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Weekly lift of the customers enrolled during the window, against others weighted to resemble them."""
-    propensities = enrollment_propensity(spark, folder, config)
-    return classification.propensity_weighted_lift(propensities, Dataset(spark, folder, config).population)
+    """Weekly lift after enrollment of those enrolled during the window, against others weighted to resemble them."""
+    data, propensities = Dataset(spark, folder, config), enrollment_propensity(spark, folder, config)
+    return classification.propensity_weighted_lift(propensities, data.rides, data.roster, config.window)
 
 
 def learned_baseline_lift(spark: SparkSession, folder: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:

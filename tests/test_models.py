@@ -5,6 +5,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from peerlift import DateRange
+from peerlift.functions.box_tree import BoxTree
 from peerlift.models import neighbors
 from peerlift.models.bootstrap import bootstrap_lift
 from peerlift.models.classification import classify_customers, enrollment_propensity, propensity_weighted_lift
@@ -74,6 +76,17 @@ def test_nearest_controls_stay_exact_with_many_equal_controls_and_crowded_cells(
     assert_true_neighbors(neighbors.nearest_controls(customers, customers, scaler), customers, customers, scaler)
 
 
+def test_a_tree_keeps_its_tolerance_and_does_about_the_same_work_for_ten_times_the_points():
+    random, compared = np.random.default_rng(0), []
+    asking = random.random((200, 4))
+    for points in (random.random((2_000, 4)), random.random((20_000, 4))):
+        tree = BoxTree(points, points)
+        _, squared = tree.nearest(asking, 5, tolerance=1.1)
+        assert (np.sqrt(squared) <= 1.1 * np.sort(brute_force.distances(asking, points))[:, :5]).all()
+        compared.append(tree.compared)
+    assert compared[1] < 1.5 * compared[0]
+
+
 def test_targets_get_all_controls_when_there_are_fewer_than_five(odd):
     scaler, few = odd.centers.scaler, odd.features.orderBy(CUSTOMER).limit(4)
     assert_true_neighbors(neighbors.nearest_controls(odd.features, few, scaler), odd.features, few, scaler)
@@ -125,15 +138,27 @@ def test_propensity_is_zero_when_nobody_was_enrolled(spark, odd):
     assert {(row.enrolled, row.propensity) for row in scored.collect()} == {(False, 0.0)}
 
 
-def test_weighting_by_propensity_removes_a_bias_that_a_plain_comparison_keeps(spark):
-    # Half of the heavy users are enrolled and a quarter of the idle ones; enrollment adds one ride.
-    heavy = [(1, True, 0.5), (2, False, 0.5)]
-    idle = [(3, True, 0.25), (4, False, 0.25), (5, False, 0.25), (6, False, 0.25)]
-    propensities = frame(spark, heavy + idle, f"{CUSTOMER} bigint, enrolled boolean, propensity double")
-    rides = [ride(1, "2025-01-07", ride=9), ride(2, "2025-01-08", ride=8), ride(3, "2025-01-12")]
-    strangers = [ride(99, "2025-01-07"), ride(None, "2025-01-07")]
-    lift = propensity_weighted_lift(propensities, rides_of(spark, rides + strangers))
-    assert_same_rows(lift, [(date(2025, 1, 6), 5.0, 2.0, 4.0, 1.0, 2.0)])
+def test_weighting_finds_a_planted_lift_after_staggered_enrollments_and_none_before(spark):
+    # Half of the heavy users are enrolled and a quarter of the idle ones. Enrollment adds one ride a day.
+    classes = [(True, 0.5, 8), (False, 0.5, 8), (True, 0.25, 0), *[(False, 0.25, 0)] * 3]
+    customers = [(n, *kind, 13 if n < len(classes) else 17) for n, kind in enumerate(classes * 2)]
+    propensities = frame(spark, customers, f"{CUSTOMER} bigint, enrolled boolean, propensity double")
+    roster = roster_of(spark, *[(n, f"2025-01-{joined} 12:00") for n, enrolled, _, _, joined in customers if enrolled])
+    rides = [
+        ride(n, f"2025-01-{day}", ride=usual + (enrolled and day > joined))
+        for n, enrolled, _, usual, joined in customers
+        for day in range(10, 25)
+    ]
+    strangers = [ride(99, "2025-01-15"), ride(None, "2025-01-15")]
+    period = DateRange(date(2025, 1, 10), date(2025, 1, 21))
+    assert_same_rows(
+        propensity_weighted_lift(propensities, rides_of(spark, rides + strangers), roster, period),
+        [
+            (date(2025, 1, 6), 3, 0, None, None, None, None, None, 12, 0.0),
+            (date(2025, 1, 13), 7, 16, 5.0, 2.0, 4.0, 1.0, 2.0, 8, 0.0),
+            (date(2025, 1, 20), 2, 8, 5.0, 2.0, 4.0, 1.0, 2.0, 0, None),
+        ],
+    )
 
 
 def test_the_personal_baseline_is_as_good_as_least_squares(spark, data):
@@ -189,6 +214,17 @@ def test_the_ranking_recovers_a_planted_uplift(planted):
     assert ranking.uplift[~heavy].mean() == pytest.approx(0, abs=0.6)
 
 
+def test_lapsed_customers_are_ranked_and_a_planted_reactivation_is_recovered(spark):
+    # The first hundred customers lapsed in spring. Enrollment brings them back for three rides, and moves nobody else.
+    rides = [ride(customer, "2024-04-02") for customer in range(200)]
+    rides += [ride(customer, str(day)) for customer in range(100, 200) for day in DEFAULT_CONFIG.history.days()[::7]]
+    rides += [ride(customer, "2024-10-10", ride=3) for customer in range(0, 100, 2)]
+    roster = roster_of(spark, *[(customer, "2024-10-01") for customer in range(0, 200, 2)])
+    ranking = rank_next_roster(rides_of(spark, rides), roster, DEFAULT_CONFIG).toPandas().sort_values("place")
+    assert list(ranking[CUSTOMER]) == list(range(1, 200, 2))
+    assert list(ranking.uplift) == pytest.approx([3] * 50 + [0] * 50, abs=0.2)
+
+
 def test_held_out_customers_confirm_a_planted_uplift(planted):
     top, bottom = sorted(validate_uplift(*planted, DEFAULT_CONFIG, bands=2).collect())
     assert top.observed_uplift > bottom.observed_uplift + 3
