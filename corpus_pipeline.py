@@ -36,7 +36,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text is encoded as an empty one.
     """
-    return queries.round_trip_digests(docs, keep_ids=True)
+    return queries.round_trip_digests(docs)
 
 
 STAGES = [

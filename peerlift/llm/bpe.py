@@ -15,9 +15,9 @@ from pyarrow import fs
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
-from peerlift.llm.batches import bounded_slices, cut_bytes, flat_bytes, list_lengths, offsets_of, rebatched, regroup, share
+from peerlift.llm.batches import bounded_slices, cut_bytes, flat_bytes, list_lengths, offsets_of, regroup, share
 from peerlift.llm.byte_bpe import ByteBpe
 from peerlift.llm.columns import matches, whole_text
 from peerlift.llm.storage import resolve
@@ -29,7 +29,6 @@ WORD_WITH_SPACE = r"(?U)\s*+(?:\p{P}*+\p{L}++(?![^\s\p{P}])|\S++)|\s++"
 
 WORD_IDS = pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())})
 WORDS_AT_ONCE = 500_000
-PIECES_AT_ONCE = 500_000
 
 
 def encode(documents: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -107,40 +106,25 @@ def _join_by_position(batch: pa.RecordBatch, table: pa.RecordBatch, bpe: ByteBpe
         yield pa.record_batch({"doc_id": batch["doc_id"][part], "ids": regroup(placed, offsets_of(counts[part]))})
 
 
-def decode(encoded: DataFrame, tokenizer_path: str, keep_ids: bool = False) -> DataFrame:
-    """Set `text` to what the `ids` stand for, special tokens included. Other columns stay, `ids` only if asked.
+def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
+    """Set the column `text` to what the `ids` stand for, special tokens included. All other columns stay.
 
     Null and empty lists give the empty text, null and unknown ids are skipped, and bytes that are no valid
-    UTF-8 become U+FFFD. The table of pieces is as large as the vocabulary and is broadcast. The join thus keeps
-    the pieces of a document together and in order, and they are strung together without a shuffle.
+    UTF-8 become U+FFFD. The table of pieces is only as large as the vocabulary. It is broadcast and joined to the
+    ids inside their Arrow arrays, so tokens never become rows that would have to be put back in order.
     """
     pieces = ByteBpe(tokenizer_path).pieces
-    piece_table = encoded.sparkSession.createDataFrame(pa.table({"id": np.arange(len(pieces), dtype=np.int32), "piece": pieces}))
-    others = encoded.drop("text") if keep_ids else encoded.drop("text", "ids")
-    packed = encoded.select(F.struct(*[others[name] for name in others.columns] or [F.lit(0)]).alias("row"), "ids")
-    tokens = packed.select("row", F.posexplode_outer("ids").alias("position", "id"))
-    joined = tokens.join(F.broadcast(piece_table), "id", "left")
-    flow = joined.select(F.when(F.zeroifnull("position") == 0, F.col("row")).alias("row"), "piece")
-    texts = flow.mapInArrow(_string_together, StructType([flow.schema["row"]]).add("bytes", BinaryType()))
-    text = F.make_valid_utf8(F.col("bytes").cast("string"))
-    return texts.select(*[F.col("row")[name].alias(name) for name in others.columns], text.alias("text"))
-
-
-def _string_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Concatenate the pieces from each non-null `row` up to the next."""
-    unfinished = []
-    for batch in rebatched(batches, PIECES_AT_ONCE):
-        starts = pc.indices_nonzero(batch["row"].is_valid())
-        if len(starts):
-            last_start = starts[-1].as_py()
-            yield _whole_documents(pa.concat_batches([*unfinished, batch[:last_start]]))
-            unfinished, batch = [], batch[last_start:]
-        unfinished.append(batch)
-    if unfinished:
-        yield _whole_documents(pa.concat_batches(unfinished))
-
-
-def _whole_documents(batch: pa.RecordBatch) -> pa.RecordBatch:
-    starts = np.flatnonzero(batch["row"].is_valid().to_numpy(zero_copy_only=False))
-    data, offsets = flat_bytes(batch["piece"])
-    return pa.record_batch({"row": batch["row"].take(starts), "bytes": cut_bytes(data, offsets[[*starts, -1]])})
+    piece_table = share(encoded.sparkSession, pa.record_batch({"id": np.arange(len(pieces), dtype=np.int32), "piece": pieces}))
+
+    @F.arrow_udf("binary")
+    def join_pieces(ids: pa.Array) -> pa.Array:
+        rows = pc.index_in(ids.flatten(), piece_table.value["id"])
+        return _concatenate(piece_table.value["piece"].take(rows), list_lengths(ids))
+
+    return encoded.withColumn("text", F.make_valid_utf8(join_pieces(F.col("ids").cast("array<int>")).cast("string")))
+
+
+def _concatenate(pieces: pa.Array, counts: np.ndarray) -> pa.Array:
+    """String together so many consecutive `pieces` for each of `counts`."""
+    data, offsets = flat_bytes(pieces)
+    return cut_bytes(data, offsets[offsets_of(counts)])

@@ -68,18 +68,18 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def round_trip_digests(documents: DataFrame, keep_ids: bool = False) -> DataFrame:
-    """Encode and decode `documents`: per row, the number of ids and the SHA-256 of the ids and of the decoded text."""
+def round_trip_digests(documents: DataFrame) -> DataFrame:
+    """Encode and decode `documents`: per row its `ids`, their number, and the SHA-256 of them and of their text."""
     encoded = bpe.encode(documents, tokenizer_path())
     listed = F.array_join(F.col("ids").cast("array<string>"), ",")
     digested = encoded.withColumns({"n_tokens": F.size("ids").cast("long"), "ids_sha256": F.sha2(listed, 256)})
-    decoded = bpe.decode(digested, tokenizer_path(), keep_ids)
+    decoded = bpe.decode(digested, tokenizer_path())
     return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
 
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document through the table of distinct words, and decode it through the table of pieces."""
-    return round_trip_digests(read_table(spark, folder, "documents"))
+    return round_trip_digests(read_table(spark, folder, "documents")).drop("ids")
 
 
 def mix_plan(documents: DataFrame) -> DataFrame:
