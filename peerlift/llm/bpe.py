@@ -17,7 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
-from peerlift.llm.batches import bounded_slices, cut_bytes, flat_bytes, list_lengths, offsets_of, regroup, share
+from peerlift.llm.batches import (
+    bounded_slices,
+    cut_bytes,
+    flat_bytes,
+    list_lengths,
+    offsets_of,
+    regroup,
+    share,
+)
 from peerlift.llm.byte_bpe import ByteBpe
 from peerlift.llm.columns import matches, whole_text
 from peerlift.llm.storage import resolve
@@ -27,7 +35,7 @@ from peerlift.session import new_folder
 # cuts there too, whichever version of Unicode it follows, and makes its finer cuts itself.
 WORD_WITH_SPACE = r"(?U)\s*+(?:\p{P}*+\p{L}++(?![^\s\p{P}])|\S++)|\s++"
 
-WORD_IDS = pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())})
+ID_LIST = pa.list_(pa.int32())
 WORDS_AT_ONCE = 500_000
 
 
@@ -49,14 +57,14 @@ def encode(documents: DataFrame, tokenizer_path: str) -> DataFrame:
         table = None
         for batch in filter(len, batches):
             if table is None:
-                table = _read_block(f"{folder}/block={batch['block'][0]}")
+                table = _read_block(f"{folder}/block={batch['block'][0]}", bpe.value)
             yield from _join_by_position(batch, table, bpe.value)
 
     return split.mapInArrow(place_ids, StructType([split.schema["doc_id"]]).add("ids", ArrayType(IntegerType())))
 
 
 def _ids_by_block(split: DataFrame, bpe: Broadcast) -> DataFrame:
-    """Each `block` with each of its distinct words, joined to the table of all distinct words and their `ids`."""
+    """Join each `block`'s distinct words to the table of all distinct words. Only their `ids` need to go back."""
 
     @F.arrow_udf("array<int>")
     def encode_word(words: pa.Array) -> pa.Array:
@@ -74,18 +82,19 @@ def _ids_by_block(split: DataFrame, bpe: Broadcast) -> DataFrame:
     # Counting the blocks makes both sides of the join read the same columns, and so share one shuffle.
     words = wanted.groupBy("word").agg(F.count("block").alias("blocks")).where(F.col("blocks") > 0)
     word_table = words.select("word", encode_word("word").alias("ids"))
-    return wanted.join(word_table.hint("merge"), "word").repartition("block")
+    return wanted.join(word_table.hint("merge"), "word").select("block", "ids").repartition("block")
 
 
-def _read_block(uri: str) -> pa.RecordBatch:
-    """The words of one block with their ids. A block without words has no folder."""
+def _read_block(uri: str, bpe: ByteBpe) -> pa.RecordBatch:
+    """The `ids` of one block's words, each with the `word` that they spell. A block without words has no folder."""
     file_system, path = resolve(uri)
-    listed = file_system.get_file_info(fs.FileSelector(path, allow_not_found=True))
-    tables = [WORD_IDS.empty_table()]
+    listed, chunks = file_system.get_file_info(fs.FileSelector(path, allow_not_found=True)), []
     for file in (file for file in listed if file.extension == "parquet"):
         with pq.ParquetFile(file.path, filesystem=file_system) as reader:
-            tables.append(reader.read(WORD_IDS.names, use_threads=False).cast(WORD_IDS))
-    return pa.record_batch([column.combine_chunks() for column in pa.concat_tables(tables).columns], WORD_IDS)
+            chunks += reader.read(use_threads=False)["ids"].cast(ID_LIST).chunks
+    ids = pa.chunked_array(chunks, ID_LIST).combine_chunks()
+    words = _concatenate(bpe.pieces.take(ids.flatten()), list_lengths(ids))
+    return pa.record_batch({"word": words.view(pa.string()), "ids": ids})
 
 
 def _join_by_position(batch: pa.RecordBatch, table: pa.RecordBatch, bpe: ByteBpe) -> Iterator[pa.RecordBatch]:
