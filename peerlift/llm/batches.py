@@ -10,6 +10,9 @@ import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 << 20
+
 
 class _ByValue:
     """Unpickles as the value it wraps, and brings the value's classes along."""
@@ -26,6 +29,12 @@ def share(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(_ByValue(model))
 
 
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Have Spark hand whole texts to Python in small batches, unless the session names a size of its own."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each item starts if items of these lengths are laid end to end, followed by where the last ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

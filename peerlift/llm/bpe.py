@@ -21,6 +21,7 @@ from peerlift.llm.batches import (
     bounded_slices,
     cut_bytes,
     flat_bytes,
+    limit_batch_bytes,
     list_lengths,
     offsets_of,
     regroup,
@@ -46,6 +47,7 @@ def encode(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     like any other, other columns are ignored, and an empty table gives an empty result.
     """
     spark = documents.sparkSession
+    limit_batch_bytes(spark)
     bpe = share(spark, ByteBpe(tokenizer_path))
     split = documents.select(
         "doc_id", F.spark_partition_id().alias("block"), matches(whole_text(), WORD_WITH_SPACE).alias("words")
@@ -122,6 +124,7 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     UTF-8 become U+FFFD. The table of pieces is only as large as the vocabulary. It is broadcast and joined to the
     ids inside their Arrow arrays, so tokens never become rows that would have to be put back in order.
     """
+    limit_batch_bytes(encoded.sparkSession)
     pieces = ByteBpe(tokenizer_path).pieces
     piece_table = share(encoded.sparkSession, pa.record_batch({"id": np.arange(len(pieces), dtype=np.int32), "piece": pieces}))
 
