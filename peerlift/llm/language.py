@@ -15,7 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from peerlift.llm.batches import bounded_slices, byte_lengths, flat_bytes, share
+from peerlift.llm.batches import bounded_slices, byte_lengths, flat_bytes, limit_batch_bytes, share
+from peerlift.llm.columns import uniform
 from peerlift.llm.storage import stored
 from peerlift.operators.ordering import top_per_group
 
@@ -31,6 +32,7 @@ BYTES_AT_ONCE = 1 << 17
 
 MAX_EXHAUSTIVE_LANGUAGES = 6
 CODE_TRIALS = 200
+SPARE_DRAWS = 50
 EXAMPLES_PER_SHARD = 1_000
 RIDGE = 0.1
 TEMPERATURE = 0.1
@@ -53,6 +55,7 @@ class LanguageModel:
         every text if no language was learned. Rows with a null or repeated id are treated like any other. Other
         columns are ignored, and an empty table gives an empty result.
         """
+        limit_batch_bytes(documents.sparkSession)
         model = share(documents.sparkSession, self)
 
         def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,11 +92,8 @@ def fit_languages(labelled: DataFrame, examples_per_language: int = 2_000, max_l
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
     hashed = usable.select("lang", F.xxhash64("text").alias("hash"), "text")
-    drawn = top_per_group(hashed.select("lang", "hash").distinct(), ["lang"], ["hash"], examples_per_language, "place")
-    sample = stored(drawn, "language-sample")
-    sizes = dict(sample.groupBy("lang").count().take(max_languages + 1))
-    if len(sizes) > max_languages:
-        raise ValueError(f"There are more than {max_languages} languages")
+    sample = _sample(hashed.select("lang", "hash"), examples_per_language, max_languages)
+    sizes = dict(sample.groupBy("lang").count().collect())
     languages, code = sorted(sizes), codewords(len(sizes))
     if not languages:
         return LanguageModel([], code, np.zeros((FEATURES, 1), np.float32), code)
@@ -109,6 +109,17 @@ def fit_languages(labelled: DataFrame, examples_per_language: int = 2_000, max_l
     return LanguageModel(languages, code, weights, _reliability(examples, code, weights))
 
 
+def _sample(hashes: DataFrame, size: int, max_languages: int) -> DataFrame:
+    """Up to `size` distinct hashes of each `lang`, numbered in `place`. They are thinned out before they are sorted."""
+    distinct = stored(hashes.distinct(), "language-texts")
+    counts = distinct.groupBy("lang").count()
+    if counts.count() > max_languages:
+        raise ValueError(f"There are more than {max_languages} languages")
+    draw = uniform(F.col("hash"))
+    likely = distinct.join(F.broadcast(counts), "lang").where(draw * F.col("count") <= 2 * size + SPARE_DRAWS)
+    return stored(top_per_group(likely.drop("count"), ["lang"], [draw], size, "place"), "language-sample")
+
+
 def codewords(languages: int) -> np.ndarray:
     """One row of -1 and 1 per language: all ways to split a few languages, or the best of some random codes for many."""
     if languages <= MAX_EXHAUSTIVE_LANGUAGES:
