@@ -2,7 +2,7 @@
 
 Over all words, a text's neighbors would share its topic and language, not its abuse. The vocabulary is therefore
 the words that the labels tie to toxicity, and all other words count together as one more term. That term tells
-a stray hit in a long text from the same hit in a short one. Votes are weighted by closeness, and a logistic curve
+a stray hit in a long text from the same hit in a short one. Votes go by inverse distance, and a logistic curve
 fitted to leave-one-out votes turns them into a probability.
 """
 
@@ -25,6 +25,9 @@ VERDICT = "score double, terms array<string>, neighbors array<struct<doc_id: lon
 
 # The G statistic that a word without any tie to the label exceeds about once in 100,000 times.
 MIN_ASSOCIATION = 19.5
+
+# A vote weighs the inverse of the cosine distance plus this.
+DISTANCE_OFFSET = 0.01
 NEAR_COPY_SHINGLE = 5
 CALIBRATION_RIDGE = 0.02
 CALIBRATION_STEPS = 50
@@ -110,11 +113,11 @@ class ToxicityModel:
         return pa.StructArray.from_arrays([scores, bags.field("hits"), neighbors], ["score", "terms", "neighbors"])
 
     def _votes(self, cosines: np.ndarray, counts: np.ndarray, toxic_counts: np.ndarray) -> np.ndarray:
-        """Per query a constant, and the weight of the votes for toxic and for clean among its nearest entries."""
+        """Per query, a constant and the share of its nearest entries' weighted votes that say toxic."""
         is_voter = (counts > 0) & (np.cumsum(counts > 0, axis=1) <= self.neighbors)
-        weights = is_voter * cosines**4 / self.neighbors
-        shares = toxic_counts / np.maximum(counts, 1)
-        return np.column_stack([np.ones(len(cosines)), (weights * shares).sum(axis=1), (weights * (1 - shares)).sum(axis=1)])
+        weights = is_voter / (1 - cosines + DISTANCE_OFFSET)
+        for_toxic = (weights * toxic_counts / np.maximum(counts, 1)).sum(axis=1)
+        return np.column_stack([np.ones(len(cosines)), for_toxic / np.where(is_voter.any(axis=1), weights.sum(axis=1), 1)])
 
 
 def fit_toxicity(
