@@ -23,8 +23,10 @@ from peerlift.llm.storage import stored
 TERM = r"[\p{L}\p{M}\p{N}]++"
 VERDICT = "score double, terms array<string>, neighbors array<struct<doc_id: long, cosine: double, toxic_share: double>>"
 
-# The G statistic that a word without any tie to the label exceeds about once in 100,000 times.
-MIN_ASSOCIATION = 19.5
+# A word of the vocabulary has a G statistic that chance exceeds once in 10,000 times, and multiplies the odds of
+# toxicity at least this much. With many examples, even words that merely go with long texts are significant.
+MIN_ASSOCIATION = 15.1
+MIN_ODDS_RATIO = 6
 
 # A vote weighs the inverse of the cosine distance plus this.
 DISTANCE_OFFSET = 0.01
@@ -190,7 +192,8 @@ def _telling_words(examples: DataFrame, limit: int) -> list[str]:
 
     toxic, with_word = F.col("toxic"), F.col("with_word")
     association = surprise(toxic, with_word) + surprise(toxic_total - toxic, total - with_word)
-    telling = counts.where((toxic > prior * with_word) & (association >= MIN_ASSOCIATION))
+    raises_odds = toxic * (1 - prior) >= MIN_ODDS_RATIO * prior * (with_word - toxic)
+    telling = counts.where(raises_odds & (association >= MIN_ASSOCIATION))
     return sorted(row["word"] for row in telling.orderBy(association.desc(), "word").take(limit))
 
 
