@@ -167,14 +167,16 @@ def _examples(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     likely = present.where(draw * present.count() <= 2 * limit)
     sample = likely.orderBy(draw).limit(limit)
     labelled = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    texts = stored(labelled.select(row_key("text").alias("key"), "toxic", "text"), "toxicity-examples")
+    numbered = labelled.select(row_key("text").alias("key"), "toxic", "text", F.monotonically_increasing_id().alias("row"))
+    texts = stored(numbered, "toxicity-examples")
 
-    extremes = with_value(shingles(_words(), NEAR_COPY_SHINGLE, F.xxhash64), lambda all_: F.array(F.array_min(all_), F.array_max(all_)))
-    chosen = texts.select(F.struct("key.content", "key", "toxic", extremes.alias("extremes")).alias("example"))
-    for trait in (F.col("example.key.doc_id"), F.col("example.extremes")[0], F.col("example.extremes")[1]):
+    hashes = shingles(_words(), NEAR_COPY_SHINGLE, F.xxhash64)
+    extremes = with_value(hashes, lambda bound: F.array(F.array_min(bound), F.array_max(bound))).alias("extremes")
+    chosen = texts.select(F.struct("key.content", "key.doc_id", "row", "toxic", extremes).alias("example"))
+    for trait in (F.col("example.doc_id"), F.col("example.extremes")[0], F.col("example.extremes")[1]):
         chosen = chosen.groupBy(trait, "example.toxic").agg(F.min("example").alias("example")).select("example")
-    keys = stored(chosen.select("example.key"), "toxicity-keys")
-    return texts.join(F.broadcast(keys), "key").dropDuplicates(["key"]).select("key", "toxic", _words().alias("words"))
+    rows = stored(chosen.select("example.row"), "toxicity-rows")
+    return texts.join(F.broadcast(rows), "row").select("key", "toxic", _words().alias("words"))
 
 
 def _telling_words(examples: DataFrame, limit: int) -> list[str]:
