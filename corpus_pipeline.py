@@ -27,7 +27,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to three times, so that the sources, null included, reach their weights. Copies keep their id."""
+    """Take each document up to three times, under its id, so that all sources, null too, reach their weights."""
     return mixing.apply_mix(docs, queries.mix_plan(docs))
 
 

@@ -45,7 +45,7 @@ class SparseRows:
 
 
 class BlockMaxIndex:
-    """Postings ordered by term and row, with the start and the greatest weight of each term's postings in each block."""
+    """Postings by term and row, with the start and the greatest weight of each term's postings in each block."""
 
     def __init__(self, rows: SparseRows, term_count: int, block_size: int = 128) -> None:
         self.size, self.block_size, self.blocks = len(rows), block_size, -(-len(rows) // block_size)
@@ -97,5 +97,6 @@ class BlockMaxIndex:
         cells = queries.terms * self.blocks + blocks[owners]
         entries, postings = expand_ranges(self.cell_starts[cells], self.cell_starts[cells + 1])
         targets = owners[entries] * self.block_size + self.posting_places[postings]
-        sums = np.bincount(targets, queries.weights[entries] * self.posting_weights[postings], len(blocks) * self.block_size)
+        products = queries.weights[entries] * self.posting_weights[postings]
+        sums = np.bincount(targets, products, len(blocks) * self.block_size)
         return sums.reshape(len(blocks), self.block_size).round(DECIMALS)

@@ -126,7 +126,8 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """
     limit_batch_bytes(encoded.sparkSession)
     pieces = ByteBpe(tokenizer_path).pieces
-    piece_table = share(encoded.sparkSession, pa.record_batch({"id": np.arange(len(pieces), dtype=np.int32), "piece": pieces}))
+    numbered = pa.record_batch({"id": np.arange(len(pieces), dtype=np.int32), "piece": pieces})
+    piece_table = share(encoded.sparkSession, numbered)
 
     @F.arrow_udf("binary")
     def join_pieces(ids: pa.Array) -> pa.Array:

@@ -22,6 +22,7 @@ def tiled(rows: DataFrame, member: str, part_size: int) -> DataFrame:
 
     In a tile of two parts, only pairs across them count, since each part also has a tile to itself.
     """
-    paired = split_buckets(rows, member, part_size).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    each_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    paired = split_buckets(rows, member, part_size).withColumn("other", each_part)
     tiles = paired.withColumns({"low_part": F.least("part", "other"), "high_part": F.greatest("part", "other")})
     return tiles.drop("parts", "other").repartition(*TILE).sortWithinPartitions(*TILE, "part")

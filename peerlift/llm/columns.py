@@ -35,7 +35,9 @@ def shingles(words: Column, length: int, digest: Callable[[Column], Column]) ->
 
     def of(bound: Column) -> Column:
         starts = F.sequence(F.lit(0), F.greatest(F.size(bound) - length, F.lit(0)))
-        digests = F.transform(starts, lambda at: digest(F.concat_ws(" ", *[F.get(bound, at + n) for n in range(length)])))
+        digests = F.transform(
+            starts, lambda at: digest(F.concat_ws(" ", *[F.get(bound, at + n) for n in range(length)]))
+        )
         return F.when(F.size(bound) > 0, digests).otherwise(F.array())
 
     return with_value(words, of)

@@ -93,7 +93,8 @@ def near_duplicate_vectors(
     content = F.struct(F.xxhash64("label", vector).alias("high"), F.xxhash64(vector, "label").alias("low"))
     rows = embeddings.select("vec_id", "label", "embedding", F.when(can_link, content).alias("content"))
     linkable = rows.where(F.col("content").isNotNull())
-    merged = linkable.groupBy("content", "label", "embedding").agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
+    identical = linkable.groupBy("content", "label", "embedding")
+    merged = identical.agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
     points = stored(merged.withColumn("node", F.monotonically_increasing_id()), "distinct-vectors")
 
     labels = points.groupBy("label").agg(F.count("*").alias("vectors"), F.max(F.size(vector)).alias("width"))
@@ -119,8 +120,10 @@ def _find_links(points: DataFrame, hashing: SignHash, threshold: float, part_siz
     bucket = F.xxhash64("label", "table", F.substring("signature", F.col("table") * key_bytes + 1, key_bytes))
     tables = F.explode(F.sequence(F.lit(0), F.lit(hashing.tables - 1))).alias("table")
     entries = signed.select("node", "label", "signature", tables).withColumn("bucket", bucket).drop("label")
-    screened = tiled(entries, "node", part_size).mapInArrow(partial(_screen, hashing), "node long, table int, bucket long")
-    suspects = stored(screened.distinct(), "suspect-vectors").join(signed.select("node", "signature", "embedding", "copies"), "node")
+    screen = partial(_screen, hashing)
+    screened = tiled(entries, "node", part_size).mapInArrow(screen, "node long, table int, bucket long")
+    vectors = signed.select("node", "signature", "embedding", "copies")
+    suspects = stored(screened.distinct(), "suspect-vectors").join(vectors, "node")
     verify = partial(_verify, hashing, threshold)
     return tiled(suspects, "node", part_size).mapInArrow(verify, "node long, parent long, links long")
 

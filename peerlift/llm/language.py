@@ -65,7 +65,8 @@ class LanguageModel:
                 found = {"lang_pred": names, "score": scores, "ambiguous": leads < min_lead}
                 yield pa.record_batch({"doc_id": batch["doc_id"], **found})
 
-        texts = documents.select("doc_id", "text", F.coalesce(F.col("text").rlike(LETTER), F.lit(False)).alias("has_letter"))
+        is_text = F.coalesce(F.col("text").rlike(LETTER), F.lit(False))
+        texts = documents.select("doc_id", "text", is_text.alias("has_letter"))
         id_field = texts.select("doc_id").schema.toDDL()
         return texts.mapInArrow(identify, f"{id_field}, lang_pred string, score double, ambiguous boolean")
 
@@ -104,7 +105,8 @@ def fit_languages(labelled: DataFrame, examples_per_language: int = 2_000, max_l
     own_shards = F.sequence((F.col("place") - 1) % shards, F.lit(shards - 1), size)
     placed = sample.select("lang", "hash", label.alias("label"), own_shards.alias("shards"))
     texts = hashed.join(F.broadcast(placed), ["lang", "hash"]).dropDuplicates(["lang", "hash"])
-    examples = stored(texts.select("label", "hash", "shards", _packed_features("text").alias("features")), "language-examples")
+    features = _packed_features("text").alias("features")
+    examples = stored(texts.select("label", "hash", "shards", features), "language-examples")
     weights = _fit_bits(examples, code)
     return LanguageModel(languages, code, weights, _reliability(examples, code, weights))
 
@@ -121,7 +123,7 @@ def _sample(hashes: DataFrame, size: int, max_languages: int) -> DataFrame:
 
 
 def codewords(languages: int) -> np.ndarray:
-    """One row of -1 and 1 per language: all ways to split a few languages, or the best of some random codes for many."""
+    """A row of -1 and 1 per language: all ways to split a few languages, or for many a good random code."""
     if languages <= MAX_EXHAUSTIVE_LANGUAGES:
         splits = np.arange(1, 1 << max(languages - 1, 1))
         return np.where(splits >> np.arange(languages)[:, None] & 1, 1.0, -1.0)
@@ -134,7 +136,8 @@ def codewords(languages: int) -> np.ndarray:
 def ngram_features(texts: pa.Array) -> Iterator[np.ndarray]:
     """For a few texts at a time, the square roots of the relative frequencies of their hashed lower-case n-grams."""
     for part in bounded_slices(byte_lengths(texts) + FEATURES // 8, BYTES_AT_ONCE):
-        padded = pc.binary_join_element_wise(" ", pc.utf8_lower(texts[part].cast(pa.string()).fill_null("")), " " * (NGRAM_BYTES - 1), "")
+        lowered = pc.utf8_lower(texts[part].cast(pa.string()).fill_null(""))
+        padded = pc.binary_join_element_wise(" ", lowered, " " * (NGRAM_BYTES - 1), "")
         data, offsets = flat_bytes(padded)
         counts = np.zeros(len(padded) * FEATURES, np.float32)
         for start in range(0, len(data), BYTES_AT_ONCE):
@@ -157,7 +160,7 @@ def _count_ngrams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def bit_margins(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
-    """Each classifier's output for each of one or more texts. Every text is summed by itself, so batches make no difference."""
+    """Each classifier's output for one or more texts. Each is summed by itself, so batches make no difference."""
     return np.array([row @ weights for features in ngram_features(texts) for row in features], float)
 
 
@@ -197,7 +200,8 @@ def _reliability(examples: DataFrame, code: np.ndarray, weights: np.ndarray) ->
     @F.arrow_udf("array<boolean>")
     def predicted_bits(features: pa.Array) -> pa.Array:
         parts = (features[start : start + EXAMPLES_PER_SHARD] for start in range(0, len(features), EXAMPLES_PER_SHARD))
-        return pa.array([row for part in parts for row in _unpacked(part) @ classifiers.value > 0], pa.list_(pa.bool_()))
+        rows = [row for part in parts for row in _unpacked(part) @ classifiers.value > 0]
+        return pa.array(rows, pa.list_(pa.bool_()))
 
     predictions = examples.select("label", F.posexplode_outer(predicted_bits("features")).alias("bit", "is_set"))
     hits = np.ones(code.shape)

@@ -59,7 +59,8 @@ def plan_mix(
     if share < 0 or max_copies < 1 or not 0 <= length_bias <= 1:
         raise ValueError("The share must not be negative, max_copies must be positive, and length_bias from 0 to 1")
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long")
-    narrow = documents.select(row_key("text", "source").alias("key"), F.struct("source").alias("group"), size.alias("size"))
+    key, group = row_key("text", "source").alias("key"), F.struct("source").alias("group")
+    narrow = documents.select(key, group, size.alias("size"))
     band = F.when(F.col("size") > 0, F.floor(F.log2("size") * STRATA_PER_DOUBLING)).otherwise(-1)
     numbered = _number_repeats(stored(narrow.withColumn("origin", F.spark_partition_id()), "document-sizes"))
     sized = stored(numbered, "numbered-sizes").withColumns({"band": band, "measure": F.pow("size", length_bias)})
@@ -75,9 +76,8 @@ def plan_mix(
     design = stored(_sample_sizes(strata, source_targets(sources, share, max_copies)), "sample-design")
     ranked = _pareto_ranks(lookup_join(sized, design, STRATUM), seed)
     copies = F.col("certain") + (F.col("rank") <= F.col("sample_size")).cast("long")
-    return ranked.select(
-        "key.doc_id", "size", "source_size", "target", (copies * F.col("size")).alias("taken"), copies.alias("copies"), "key"
-    )
+    taken = (copies * F.col("size")).alias("taken")
+    return ranked.select("key.doc_id", "size", "source_size", "target", taken, copies.alias("copies"), "key")
 
 
 def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
@@ -127,23 +127,26 @@ def _sample_sizes(strata: DataFrame, targets: DataFrame) -> DataFrame:
     cannot give is made up by the shorter ones.
     """
     listed = F.sort_array(F.collect_list(F.struct("band", "rows", "words", "measures", "measured_words")), asc=False)
-    sources = strata.groupBy("group").agg(listed.alias("strata")).join(targets.withColumn("group", F.struct("source")), "group")
+    by_source = strata.groupBy("group").agg(listed.alias("strata"))
+    sources = by_source.join(targets.withColumn("group", F.struct("source")), "group")
     certain = F.zeroifnull(F.floor(F.try_divide("target", "source_size")))
 
     def state(words: Column, measured_words: Column, sizes: Column) -> Column:
         return F.struct(words.alias("words"), measured_words.alias("measured_words"), sizes.alias("sizes"))
 
     def allot(left: Column, stratum: Column) -> Column:
-        expected = F.try_divide(left["words"] * stratum["measures"], F.greatest(left["measured_words"], stratum["measured_words"]))
+        measured_words = F.greatest(left["measured_words"], stratum["measured_words"])
+        expected = F.try_divide(left["words"] * stratum["measures"], measured_words)
         rounded = F.least(F.round(F.greatest(expected, F.lit(0.0))), stratum["rows"]).cast("long")
         count = F.when(stratum["words"] > 0, rounded).otherwise(0)
         words_left = left["words"] - count * (stratum["words"] / stratum["rows"])
-        return state(words_left, left["measured_words"] - stratum["measured_words"], F.array_append(left["sizes"], count))
+        return state(words_left, measured_words - stratum["measured_words"], F.array_append(left["sizes"], count))
 
     all_measured = F.aggregate("strata.measured_words", F.lit(0.0), lambda total, part: total + part)
     start = state(F.col("target") - certain * F.col("source_size"), all_measured, F.array().cast("array<long>"))
     allotted = sources.withColumns({"certain": certain, "sample_size": F.aggregate("strata", start, allot)["sizes"]})
-    per_stratum = allotted.select("group", "source_size", "target", "certain", F.inline(F.arrays_zip("strata", "sample_size")))
+    each_stratum = F.inline(F.arrays_zip("strata", "sample_size"))
+    per_stratum = allotted.select("group", "source_size", "target", "certain", each_stratum)
     return per_stratum.select("*", "strata.band", "strata.rows", "strata.measures").drop("strata")
 
 

@@ -65,7 +65,8 @@ def find_mentions(documents: DataFrame) -> DataFrame:
     with_hint = documents.where(F.col("text").rlike(IDENTIFIER.hint))
     found = with_hint.select(row_key("text").alias("key"), "text").select("key", F.inline_outer(spans))
     instance = F.xxhash64(F.lower("value")).alias("instance")
-    mentions = found.where(F.col("kind").isNotNull()).select("key", "kind", "start", "end", instance, _patterns().alias("patterns"))
+    patterns = _patterns().alias("patterns")
+    mentions = found.where(F.isnotnull("kind")).select("key", "kind", "start", "end", instance, patterns)
 
     is_seed = F.col("kind") != IDENTIFIER.name
     document = Window.partitionBy("key")
@@ -80,7 +81,8 @@ def find_mentions(documents: DataFrame) -> DataFrame:
 def learn_patterns(documents: DataFrame, mentions: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     """Each trusted `pattern` with its `confidence`, from the graph of patterns and instances of the whole corpus."""
     uses = mentions.select("instance", F.explode("patterns").alias("pattern"))
-    edges = stored(salted_join(uses.distinct(), _selective(documents, mentions, bootstrap), ["pattern"]), "pattern-graph")
+    selective = _selective(documents, mentions, bootstrap)
+    edges = stored(salted_join(uses.distinct(), selective, ["pattern"]), "pattern-graph")
     seeds = mentions.where("is_seed").select("instance", F.lit(1.0).alias("confidence"))
     trusted = edges.select("pattern", F.lit(0.0).alias("confidence")).limit(0)
     for _ in range(0 if edges.isEmpty() else bootstrap.passes):

@@ -112,7 +112,8 @@ def mask_spans(text: Column, spans: Column) -> Column:
                 mask = F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">"))
                 return F.when(span["start"] >= done, F.concat(between(done, span["start"]), mask))
 
-            return F.concat(F.array_join(F.transform(ordered, piece), ""), between(F.array_max(covered), F.length(text)))
+            rest = between(F.array_max(covered), F.length(text))
+            return F.concat(F.array_join(F.transform(ordered, piece), ""), rest)
 
         return with_value(running(ordered["end"], F.greatest), rebuilt)
 

@@ -83,7 +83,7 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mix_plan(documents: DataFrame) -> DataFrame:
-    """As many words as there are, shared among the sources by the weights 5, 2, 1 in turn, with three copies at most."""
+    """All words, shared among the sources by the weights 5, 2, 1 in turn, with three copies at most."""
     return mixing.plan_mix(documents, mixing.repeating_weights(SOURCE_WEIGHTS), share=1.0, max_copies=3)
 
 
@@ -101,7 +101,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def simhash_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Group the documents whose SimHashes over three-word shingles are linked by at most three differing bits."""
-    grouped = simhash.near_duplicate_documents(read_table(spark, folder, "documents"), SHINGLE_WORDS, MAX_DIFFERING_BITS)
+    documents = read_table(spark, folder, "documents")
+    grouped = simhash.near_duplicate_documents(documents, SHINGLE_WORDS, MAX_DIFFERING_BITS)
     return grouped.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 

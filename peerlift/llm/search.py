@@ -32,7 +32,12 @@ def quantize(embeddings: DataFrame, scale: int) -> DataFrame:
 
 
 def top_inner_products(
-    queries: DataFrame, candidates: DataFrame, k: int, shard_size: int = 8192, block_size: int = 2048, page_size: int = 128
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int,
+    shard_size: int = 8192,
+    block_size: int = 2048,
+    page_size: int = 128,
 ) -> DataFrame:
     """For each query, the `k` candidates of other ids with the highest inner product, or all if there are fewer.
 
@@ -55,7 +60,8 @@ def top_inner_products(
 
     built = candidate_rows.groupBy("group").applyInArrow(build_tree, "shard long, tree binary")
     trees = stored(built, "m-trees").withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    packed = query_rows.groupBy(F.col("group").alias("block")).agg(F.collect_list(F.struct("vec_id", "vector")).alias("queries"))
+    listed = F.collect_list(F.struct("vec_id", "vector")).alias("queries")
+    packed = query_rows.groupBy(F.col("group").alias("block")).agg(listed)
     asked = packed.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
     searches = trees.join(asked.hint("merge"), ["shard", "block"])
     hits = searches.mapInArrow(partial(_search, width, k), "query_id long, vec_id long, score long")

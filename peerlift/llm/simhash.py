@@ -89,7 +89,8 @@ def near_fingerprints(distinct: DataFrame, max_distance: int, tree_size: int) ->
     parts = entries.groupBy("bucket", "part").agg(F.collect_list("fingerprint").alias("values"))
     trees = stored(parts.mapInArrow(_build_trees, f"{parts.schema.toDDL()}, edges array<long>"), "bk-trees")
 
-    probes = trees.select("bucket", F.explode(F.sequence(F.lit(0), "part")).alias("part"), F.col("values").alias("probes"))
+    own_and_earlier_parts = F.explode(F.sequence(F.lit(0), "part")).alias("part")
+    probes = trees.select("bucket", own_and_earlier_parts, F.col("values").alias("probes"))
     return probes.join(trees.hint("merge"), ["bucket", "part"]).mapInArrow(partial(_probe_trees, max_distance), LINKS)
 
 

@@ -153,7 +153,8 @@ def write_token_store(
 
     # The last two keys let the range partitioner split a hot id, and even identical rows.
     order = [F.asc_nulls_last("doc_id"), "content", "origin"]
-    rows = documents.select("doc_id", "text", F.xxhash64("text").alias("content"), F.spark_partition_id().alias("origin"))
+    tie_breakers = F.xxhash64("text").alias("content"), F.spark_partition_id().alias("origin")
+    rows = documents.select("doc_id", "text", *tie_breakers)
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
     write = partial(_write_shards, folder, share(spark, CachingEncoder(bpe)), end_id, id_bytes, ids_per_shard)
     fields = f"{rows.select('doc_id').schema.toDDL()}, file string, row long, offset long, n_tokens long"

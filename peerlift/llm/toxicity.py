@@ -21,7 +21,8 @@ from peerlift.llm.columns import matches, row_key, shingles, uniform, whole_text
 from peerlift.llm.storage import stored
 
 TERM = r"[\p{L}\p{M}\p{N}]++"
-VERDICT = "score double, terms array<string>, neighbors array<struct<doc_id: long, cosine: double, toxic_share: double>>"
+NEIGHBOR = "struct<doc_id: long, cosine: double, toxic_share: double>"
+VERDICT = f"score double, terms array<string>, neighbors array<{NEIGHBOR}>"
 
 # A word of the vocabulary has a G statistic that chance exceeds once in 10,000 times, and multiplies the odds of
 # toxicity at least this much. With many examples, even words that merely go with long texts are significant.
@@ -48,7 +49,8 @@ class TermSpace:
         hit_counts, width = list_lengths(hits), len(self.idf)
         terms = pc.index_in(hits.flatten(), pa.array(self.vocabulary, hits.type.value_type)).to_numpy()
         rows = np.arange(len(bags))
-        cells, counts = np.unique(np.r_[np.repeat(rows, hit_counts) * width + terms, (rows + 1) * width - 1], return_counts=True)
+        hit_cells, other_cells = np.repeat(rows, hit_counts) * width + terms, (rows + 1) * width - 1
+        cells, counts = np.unique(np.r_[hit_cells, other_cells], return_counts=True)
         counts[cells % width == width - 1] = word_counts - hit_counts
         owners, terms = np.divmod(cells[counts > 0], width)
         weights = (1 + np.log(counts[counts > 0])) * self.idf[terms]
@@ -57,7 +59,7 @@ class TermSpace:
 
 
 class ToxicityModel:
-    """An index of labelled examples. Those with the same vector are one entry, which votes with its share of toxic ones."""
+    """An index of labelled examples. Those with equal vectors are one entry, which votes by its toxic share."""
 
     def __init__(self, space: TermSpace, examples: pa.Table, neighbors: int) -> None:
         self.space, self.neighbors = space, neighbors
@@ -119,7 +121,8 @@ class ToxicityModel:
         is_voter = (counts > 0) & (np.cumsum(counts > 0, axis=1) <= self.neighbors)
         weights = is_voter / (1 - cosines + DISTANCE_OFFSET)
         for_toxic = (weights * toxic_counts / np.maximum(counts, 1)).sum(axis=1)
-        return np.column_stack([np.ones(len(cosines)), for_toxic / np.where(is_voter.any(axis=1), weights.sum(axis=1), 1)])
+        in_all = np.where(is_voter.any(axis=1), weights.sum(axis=1), 1)
+        return np.column_stack([np.ones(len(cosines)), for_toxic / in_all])
 
 
 def fit_toxicity(
@@ -137,7 +140,8 @@ def fit_toxicity(
     examples = _examples(documents, labels, max_examples)
     vocabulary = _telling_words(examples, max_terms)
     space = TermSpace(vocabulary, _inverse_frequencies(documents, vocabulary))
-    bags = examples.select(F.col("key.doc_id").cast("long").alias("doc_id"), "toxic", bag_of_terms(F.col("words"), vocabulary).alias("bag"), "key")
+    bag = bag_of_terms(F.col("words"), vocabulary).alias("bag")
+    bags = examples.select(F.col("key.doc_id").cast("long").alias("doc_id"), "toxic", bag, "key")
     # Examples with the same terms become neighbors in the index, which tightens the bounds of its blocks.
     return ToxicityModel(space, bags.orderBy(F.sort_array("bag.hits"), "key.content").drop("key").toArrow(), neighbors)
 
@@ -146,7 +150,8 @@ def bag_of_terms(words: Column, vocabulary: Sequence[str]) -> Column:
     """The `hits` of the vocabulary among `words`, and the number of all `words`."""
 
     def of(bound: Column) -> Column:
-        return F.struct(F.filter(bound, lambda word: word.isin(*vocabulary)).alias("hits"), F.size(bound).alias("words"))
+        hits = F.filter(bound, lambda word: word.isin(*vocabulary))
+        return F.struct(hits.alias("hits"), F.size(bound).alias("words"))
 
     return with_value(words, of)
 
@@ -161,13 +166,15 @@ def _examples(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     Copies and near copies count about once, or every word of a much-copied toxic text would look toxic.
     They mostly share their lowest or their highest shingle hash.
     """
-    marks = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.max(F.col("toxic").cast("int") != 0).alias("toxic"))
+    is_toxic = F.max(F.col("toxic").cast("int") != 0).alias("toxic")
+    marks = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(is_toxic)
     present = marks.join(documents.select("doc_id").distinct(), "doc_id", "left_semi")
     draw = uniform(F.col("doc_id"))
     likely = present.where(draw * present.count() <= 2 * limit)
     sample = likely.orderBy(draw).limit(limit)
     labelled = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    numbered = labelled.select(row_key("text").alias("key"), "toxic", "text", F.monotonically_increasing_id().alias("row"))
+    row = F.monotonically_increasing_id().alias("row")
+    numbered = labelled.select(row_key("text").alias("key"), "toxic", "text", row)
     texts = stored(numbered, "toxicity-examples")
 
     hashes = shingles(_words(), NEAR_COPY_SHINGLE, F.xxhash64)

@@ -62,7 +62,8 @@ def write_archives(
         captured_at: The date of all records. The default is now.
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
-    rows = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"), F.unhex(F.sha2(payload, 256)).alias("content"))
+    content = F.unhex(F.sha2(payload, 256)).alias("content")
+    rows = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"), content)
     groups = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("content")
     repeated = groups.agg(F.max("page_id").alias("response_id"), F.count("*").alias("rows")).where(F.col("rows") > 1)
     joined = lookup_join(rows, stored(repeated.drop("rows"), "repeated-payloads"), ["content"], "left")
@@ -90,7 +91,8 @@ def read_archives(archives: DataFrame, strict: bool = True, max_record_bytes: in
     """
     paths = archives.select("path").dropna()
     tasks = max(1, paths.count())
-    return paths.repartition(tasks).mapInArrow(partial(_read_files, strict, max_record_bytes), from_arrow_schema(RECORDS))
+    read = partial(_read_files, strict, max_record_bytes)
+    return paths.repartition(tasks).mapInArrow(read, from_arrow_schema(RECORDS))
 
 
 def _record_id(folder: str, page_id: int | None, digest: str) -> str:
@@ -99,7 +101,9 @@ def _record_id(folder: str, page_id: int | None, digest: str) -> str:
     return f"<{(uuid.uuid4() if page_id is None else uuid.uuid5(uuid.NAMESPACE_URL, name)).urn}>"
 
 
-def _page_record(folder: str, date: str, page_id: int | None, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
+def _page_record(
+    folder: str, date: str, page_id: int | None, url: str | None, payload: bytes, refers_to: int | None
+) -> bytes:
     digest = warc_format.sha1_label(payload)
     http_head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
     headers = {
@@ -123,7 +127,9 @@ def _page_record(folder: str, date: str, page_id: int | None, url: str | None, p
     return warc_format.serialize(headers | revisit, http_head.encode())
 
 
-def _write_files(folder: str, date: str, archive_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_files(
+    folder: str, date: str, archive_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     slices = (batch[part] for batch in batches for part in bounded_slices(byte_lengths(batch["payload"]), BATCH_BYTES))
     records = (_page_record(folder, date, **page) for rows in slices for page in rows.to_pylist())
     for number in count():

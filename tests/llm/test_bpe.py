@@ -73,7 +73,9 @@ def test_a_table_without_words_has_no_ids(spark, rows):
 
 def test_the_query_digests_every_document(spark, folder, texts, tokenizer):
     encoded = [(doc_id, ids_of(tokenizer, text), text) for doc_id, text in texts]
-    expected = [(doc_id, len(ids), sha256(",".join(map(str, ids))), sha256(text or "")) for doc_id, ids, text in encoded]
+    expected = [
+        (doc_id, len(ids), sha256(",".join(map(str, ids))), sha256(text or "")) for doc_id, ids, text in encoded
+    ]
     assert_same_rows(queries.bpe_round_trip(spark, folder), expected)
 
 

@@ -21,7 +21,18 @@ def test_spanning_stars_connect_what_the_links_do(links):
 def test_chains_and_a_hot_node_are_resolved_although_no_task_sees_them_whole(spark, tiny_batches, monkeypatch):
     monkeypatch.setattr(components, "LINKS_AT_ONCE", 1)
     chain = random.Random(0).sample(range(100), 100)
-    links = [*zip(chain, chain[1:]), *[(5_000, leaf) for leaf in range(1_000, 1_300)], (-1, -1), (7, None), (-3, -2), (-2, -3)]
+    links = [
+        *zip(chain, chain[1:]),
+        *[(5_000, leaf) for leaf in range(1_000, 1_300)],
+        (-1, -1),
+        (7, None),
+        (-3, -2),
+        (-2, -3),
+    ]
     random.Random(1).shuffle(links)
-    expected = [*[(node, 0) for node in range(1, 100)], *[(node, 1_000) for node in [*range(1_001, 1_300), 5_000]], (-2, -3)]
+    expected = [
+        *[(node, 0) for node in range(1, 100)],
+        *[(node, 1_000) for node in [*range(1_001, 1_300), 5_000]],
+        (-2, -3),
+    ]
     assert_same_rows(connected_components(frame(spark, links, LINKS)), expected)

@@ -33,7 +33,14 @@ def test_links_and_components_equal_brute_force_with_hot_groups_and_odd_rows(spa
     arc = [[math.cos(step * 0.3), math.sin(step * 0.3)] for step in range(12)]
     regular = [(n, list(vector), 1) for n, vector in enumerate([*spread, *tight, *arc, *[centers[1]] * 100])]
     one = list(centers[2])
-    odd = [(-1, one, 2), (-2, one, None), (-3, one, None), (None, one, 1), (None, one, 3), *[(-4, [1e30, 0, 5e30], 4)] * 2]
+    odd = [
+        (-1, one, 2),
+        (-2, one, None),
+        (-3, one, None),
+        (None, one, 1),
+        (None, one, 3),
+        *[(-4, [1e30, 0, 5e30], 4)] * 2,
+    ]
     broken = [None, [], [0.0] * WIDTH, [*one[1:], None], [*one[1:], math.nan], [*one[1:], math.inf]] * 2
     table = frame(spark, [*regular, *odd, *[(-10 - n, vector, 1) for n, vector in enumerate(broken)]], EMBEDDINGS)
     found = near_duplicate_vectors(with_clashing_columns(table), miss_rate=1e-7, part_size=20)

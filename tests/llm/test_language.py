@@ -34,7 +34,11 @@ def test_features_cover_whole_texts_however_they_are_batched(monkeypatch):
 
 def test_unseen_texts_get_their_language_and_mixed_ones_are_flagged(spark, monkeypatch):
     monkeypatch.setattr(language, "EXAMPLES_PER_SHARD", 40)
-    rows = [(n, prose(n, 40, letters), name) for name, letters in ALPHABETS.items() for n in range(3 if name == "l8" else 60)]
+    rows = [
+        (n, prose(n, 40, letters), name)
+        for name, letters in ALPHABETS.items()
+        for n in range(3 if name == "l8" else 60)
+    ]
     ignored = [(1, None, "xx"), (2, "123", "xx"), (3, "abc", None), *[rows[0]] * 300]
     model = fit_languages(documents_of(spark, rows + ignored), examples_per_language=25)
     assert model.languages == sorted(ALPHABETS)
@@ -59,7 +63,8 @@ def test_odd_rows_train_and_are_predicted(odd_documents, no_documents):
 
 @pytest.mark.parametrize(("rows", "expected"), [([], ("und", 0.0, True)), ([(1, "a", "en")], ("en", 1.0, False))])
 def test_fewer_than_two_languages_leave_no_choice(spark, rows, expected):
-    assert_same_rows(fit_languages(documents_of(spark, rows)).predict(documents_of(spark, [(5, "word")])), [(5, *expected)])
+    predicted = fit_languages(documents_of(spark, rows)).predict(documents_of(spark, [(5, "word")]))
+    assert_same_rows(predicted, [(5, *expected)])
 
 
 def test_too_many_languages_are_refused(odd_documents):

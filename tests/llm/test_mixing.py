@@ -25,7 +25,8 @@ def test_the_sample_size_is_fixed_and_identical_rows_are_drawn_one_by_one(spark)
     rows = [*[(n, "two words", None, "distinct") for n in range(200)], *[(-1, "two words", None, "hot")] * 200]
     plans = [plan_mix(documents_of(spark, rows), EQUAL_WEIGHTS, share=1.25, seed=seed).collect() for seed in (1, 2)]
     for plan in plans:
-        assert Counter((row.doc_id < 0, row.copies) for row in plan) == {(0, 1): 150, (0, 2): 50, (1, 1): 150, (1, 2): 50}
+        tally = Counter((row.doc_id < 0, row.copies) for row in plan)
+        assert tally == {(False, 1): 150, (False, 2): 50, (True, 1): 150, (True, 2): 50}
     assert len({row.doc_id for plan in plans for row in plan if row.copies == 2}) > 70
 
 

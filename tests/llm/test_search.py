@@ -21,7 +21,9 @@ VECTOR_SETS = {
 
 
 def best_hits(query_id, query, candidates, k):
-    scored = [(-sum(x * y for x, y in zip(query, vector)), vec_id) for vec_id, vector in candidates if vec_id != query_id]
+    scored = [
+        (-sum(x * y for x, y in zip(query, vector)), vec_id) for vec_id, vector in candidates if vec_id != query_id
+    ]
     return [(vec_id, -negated) for negated, vec_id in sorted(scored)[:k]]
 
 
@@ -32,7 +34,8 @@ def test_the_tree_equals_brute_force(name, page_size):
     ids = np.random.default_rng(1).permutation(len(vectors))
     hits = MTree(ids, vectors, page_size).search(ids[:30], vectors[:30], 5)
     rows = list(zip(ids.tolist(), vectors.tolist()))
-    assert [list(zip(*found)) for found in zip(hits.ids, hits.scores)] == [best_hits(*row, rows, 5) for row in rows[:30]]
+    expected = [best_hits(*row, rows, 5) for row in rows[:30]]
+    assert [list(zip(*found)) for found in zip(hits.ids, hits.scores)] == expected
 
 
 def test_bounds_spare_most_products_on_clustered_vectors():

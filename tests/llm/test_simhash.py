@@ -10,12 +10,15 @@ from tests.llm import brute_force
 from tests.llm.corpus import ODD_ROWS, documents_of, prose
 from tests.support import assert_same_rows, frame
 
-NEAR_COPIES = [(100 + n, f"{prose(1, 3_000)} {prose(n, n)}".upper() if n % 2 else prose(1, 3_000 + n)) for n in range(12)]
+NEAR_COPIES = [
+    (100 + n, f"{prose(1, 3_000)} {prose(n, n)}".upper() if n % 2 else prose(1, 3_000 + n)) for n in range(12)
+]
 
 
 def expected_groups(rows):
     ids, prints = [row[0] for row in rows], np.array([brute_force.simhash(row[1]) for row in rows], np.uint64)
-    return zip(ids, prints.view(np.int64).tolist(), brute_force.component_ids(hamming(prints[:, None], prints) <= 3, ids))
+    firsts = brute_force.component_ids(hamming(prints[:, None], prints) <= 3, ids)
+    return zip(ids, prints.view(np.int64).tolist(), firsts)
 
 
 def clustered_values(count):

@@ -55,7 +55,8 @@ def test_every_row_is_read_back_from_raw_shards_in_id_order(spark, store, tokeni
 
 def test_fingerprints_turn_foreign_keys_away(spark, store):
     assert all(store.get(doc_id) is None for doc_id in range(2_000, 2_500))
-    keys = frame(spark, [(4, 0), (4, 0), (4, 1), (990, 0), *[(n, 0) for n in range(10, 200)]], "doc_id long, repeat int")
+    asked = [(4, 0), (4, 0), (4, 1), (990, 0), *[(n, 0) for n in range(10, 200)]]
+    keys = frame(spark, asked, "doc_id long, repeat int")
     assert sorted(row.doc_id for row in store.fetch(keys).collect()) == [4, 4, 990]
 
 

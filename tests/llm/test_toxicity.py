@@ -31,7 +31,14 @@ def model(spark):
     """Trained on a corpus in which one toxic text with words of its own has many near copies."""
     rows = [(n, (abusive if n % 8 == 0 else prose)(n, 20 + n % 200)) for n in range(800)]
     copies = [(1_000 + n, f"rare topic {abusive(1, 300)} {prose(n, 1)}") for n in range(400)]
-    labels = [*[(n, int(n % 8 == 0)) for n in range(800)], *[(n, 1) for n, _ in copies], (None, 1), (3, None), (8, 0), (-5, 1)]
+    labels = [
+        *[(n, int(n % 8 == 0)) for n in range(800)],
+        *[(n, 1) for n, _ in copies],
+        (None, 1),
+        (3, None),
+        (8, 0),
+        (-5, 1),
+    ]
     return fit_toxicity(documents_of(spark, [*rows, *copies, *ODD_ROWS]), frame(spark, labels, LABELS))
 
 

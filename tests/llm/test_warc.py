@@ -38,7 +38,8 @@ def test_odd_pages_survive_a_round_trip_through_several_files(spark, tmp_path, e
         *[(n, f"https://example.org/{n}", f"<p>{prose(n, 200)}</p>") for n in range(100, 400)],
         *[(n, "https://example.org/hot", "<p>hot</p>") for n in range(400, 550)],
         *[(1, None, None), (2, "", ""), (3, "https://example.org/é x\r\nWARC-Type: revisit", "é😀\r\n\r\nWARC/1.1\r\n")],
-        *[(4, "u", prose(4, 200_000)), (5, "u", "twice"), (5, "u", "twice"), (None, "u", "twice"), (None, "u", "alone")],
+        (4, "u", prose(4, 200_000)),
+        *[(5, "u", "twice"), (5, "u", "twice"), (None, "u", "twice"), (None, "u", "alone")],
     ]
     archives = write_archives(with_clashing_columns(frame(spark, pages, PAGES)), str(tmp_path), archive_bytes=40_000)
     records = read_archives(archives)
