@@ -35,7 +35,7 @@ class Cohort:
         return merge_totals(self._within(spans_before_enrollment(self.roster, self.period)), weight="enrollments")
 
     def days_after(self) -> DataFrame:
-        """The `customer_days` of the rides strictly after an enrollment, with the latest one's day as `joining_date`."""
+        """The `customer_days` of the rides strictly after an enrollment, with the latest one's `joining_date`."""
         require_columns(self.rides.columns, REQUIRED_RIDE_COLUMNS, "the ride log")
         joined_on = to_day(F.max("joining_date")).alias("joining_date")
         return merge_totals(self._after, weight="enrollments", also=[joined_on])

@@ -1,7 +1,6 @@
 """The single steps from rides and roster to the attribution, for tracing where a figure comes from."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from peerlift.config import RunConfig
 from peerlift.functions import orders

@@ -135,7 +135,8 @@ def test_a_restart_with_other_labels_keeps_the_first_ones_and_doubles_no_key(spa
 
 def test_a_small_batch_writes_few_rows_to_large_tables(spark, odd, rides, roster, output):
     listings = [(customer, "2025-01-01") for customer in range(500)]
-    campaign = Campaign(rides.stream, roster_of(spark, *listings), odd.segments.limit(0), odd.target_segments.limit(0), odd.config)
+    unlabelled = odd.segments.limit(0), odd.target_segments.limit(0)
+    campaign = Campaign(rides.stream, roster_of(spark, *listings), *unlabelled, odd.config)
     jobs = [
         FeatureStream(rides.stream, output, odd.config.window),
         BaselineStream(rides.stream, odd.segments, output, odd.config),

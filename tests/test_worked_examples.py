@@ -107,7 +107,11 @@ def test_the_seventh_day_starts_a_week_and_a_new_enrollment_starts_a_cohort(repo
     rides = [ride(1, f"2025-01-{day} 12:00") for day in ("06", "07", "20")]
     report = reports_on(rides=rides, roster=listed((1, "2024-12-31 23:00"), (1, "2025-01-20")))
     december = date(2024, 12, 1)
-    expected = [(december, 0, 1, 1, 1, 0, 0, 0.0), (december, 1, 1, 1, 1, 0, 0, 0.0), (january(1), 0, 1, 1, 2, 1, 1, 1.0)]
+    expected = [
+        (december, 0, 1, 1, 1, 0, 0, 0.0),
+        (december, 1, 1, 1, 1, 0, 0, 0.0),
+        (january(1), 0, 1, 1, 2, 1, 1, 1.0),
+    ]
     assert_same_rows(report("lift_by_weeks_enrolled"), expected)
 
 
@@ -262,7 +266,10 @@ def messy(reports_on):
 def test_every_input_check_counts_its_own_rows(messy):
     rides = {"null_customer": 1, "null_date": 1, "null_ride": 1, "uncounted_status": 2, "repeated_order": 1}
     roster = {"null_customer": 2, "null_date": 3, "repeated_row": 2, "several_enrollments": 3, "no_rides": 1}
-    expected = [*[("rides", *check, 6) for check in rides.items()], *[("roster", *check, 7) for check in roster.items()]]
+    expected = [
+        *[("rides", *check, 6) for check in rides.items()],
+        *[("roster", *check, 7) for check in roster.items()],
+    ]
     assert_same_rows(messy("validate_inputs"), expected)
 
 
