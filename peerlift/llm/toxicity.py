@@ -187,7 +187,10 @@ def _examples(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
 
 
 def _telling_words(examples: DataFrame, limit: int) -> list[str]:
-    """The words that occur in significantly more toxic examples than chance allows, by the G-test (Dunning, 1993)."""
+    """The words that occur in significantly more toxic examples than chance allows, by the G-test (Dunning, 1993).
+
+    A toxic example without any of them adds its own most telling word, or it could not be told from a clean one.
+    """
     total, toxic_total = examples.agg(F.count("*"), F.count_if("toxic")).first()
     if not 0 < toxic_total < total:
         return []
@@ -202,8 +205,16 @@ def _telling_words(examples: DataFrame, limit: int) -> list[str]:
     toxic, with_word = F.col("toxic"), F.col("with_word")
     association = surprise(toxic, with_word) + surprise(toxic_total - toxic, total - with_word)
     raises_odds = toxic * (1 - prior) >= MIN_ODDS_RATIO * prior * (with_word - toxic)
-    telling = counts.where(raises_odds & (association >= MIN_ASSOCIATION))
-    return sorted(row["word"] for row in telling.orderBy(association.desc(), "word").take(limit))
+    candidates = stored(counts.where(raises_odds).select(association.alias("association"), "word"), "toxic-words")
+
+    def strongest(words: DataFrame, count: int) -> list[str]:
+        return [row["word"] for row in words.orderBy(F.desc("association"), "word").take(count)]
+
+    significant = strongest(candidates.where(F.col("association") >= MIN_ASSOCIATION), limit)
+    unexplained = examples.where(F.col("toxic") & (F.size(bag_of_terms(F.col("words"), significant)["hits"]) == 0))
+    own_words = unexplained.select("key", F.explode_outer(F.array_distinct("words")).alias("word"))
+    best = own_words.join(candidates, "word").groupBy("key").agg(F.max(F.struct("association", "word")).alias("best"))
+    return sorted(significant + strongest(best.select("best.*").distinct(), limit - len(significant)))
 
 
 def _inverse_frequencies(documents: DataFrame, vocabulary: list[str]) -> np.ndarray:
