@@ -17,16 +17,16 @@ from peerlift.operators.baseline import segment_daily_baseline
 from peerlift.operators.cohort import Cohort
 from peerlift.operators.frames import conform, dated
 from peerlift.operators.joins import lookup_join
-from peerlift.schemas import ATTRIBUTION, CUSTOMER, SEGMENT_BASELINE, TARGET_DAILY
+from peerlift.schemas import ATTRIBUTION, SEGMENT_BASELINE, TARGET_DAILY
 from peerlift.session import materialize
 
 AVERAGES = {"rides": "avg_rides_per_customer", "requests": "avg_requests_per_customer"}
 
 
-def enrolled_days(after: DataFrame, *keys: str) -> DataFrame:
+def enrolled_days(after: DataFrame) -> DataFrame:
     """Daily totals of `rides_after_enrollment`, with the day of the latest enrollment they follow."""
     joined_on = to_day(F.max("joining_date")).alias("joining_date")
-    return customer_days(after, (CUSTOMER, *keys), weight="enrollments", also=[joined_on])
+    return customer_days(after, weight="enrollments", also=[joined_on])
 
 
 def label_target_days(days: DataFrame, target_segments: DataFrame, default_segment: int = 0) -> DataFrame:

@@ -75,9 +75,9 @@ def features_from_days(days: DataFrame) -> DataFrame:
     return derive_features(summary.dropna(subset=CUSTOMER), now).select(CUSTOMER_FEATURES.names)
 
 
-def customer_features(rides: DataFrame, weight: str | None = None) -> DataFrame:
+def customer_features(rides: DataFrame) -> DataFrame:
     """One row of features per known customer in `rides`."""
-    return features_from_days(customer_days(rides, weight=weight))
+    return features_from_days(customer_days(rides))
 
 
 def cohort_features(cohort: Cohort) -> DataFrame:
