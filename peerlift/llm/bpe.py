@@ -77,6 +77,7 @@ def _ids_by_block(split: DataFrame, bpe: Broadcast) -> DataFrame:
         for batch in filter(len, batches):
             words = pc.unique(pa.chunked_array([words, batch["words"].flatten().cast(pa.string())]))
             block = batch["block"][0]
+            pa.default_memory_pool().release_unused()
         if len(words):
             yield pa.record_batch({"block": pa.repeat(block, len(words)), "word": words})
 
@@ -110,6 +111,8 @@ def _join_by_position(batch: pa.RecordBatch, table: pa.RecordBatch, bpe: ByteBpe
         strays = pc.unique(words.filter(rows.is_null()))
         rows = pc.index_in(words, pa.concat_arrays([table["word"], strays]))
         ids = pa.concat_arrays([ids, bpe.encode_words(strays)])
+    # Arrow would otherwise hold on to the memory of the join's hash table.
+    pa.default_memory_pool().release_unused()
     counts = list_lengths(batch["words"])
     offsets = offsets_of(counts)
     for part in bounded_slices(counts, WORDS_AT_ONCE):
