@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerlift.functions.columns import constant
-from peerlift.llm.batches import bounded_slices, list_lengths, rebatched
+from peerlift.llm.batches import bounded_slices, limit_batch_bytes, list_lengths, rebatched
 from peerlift.llm.bk_tree import BkTree
 from peerlift.llm.buckets import split_buckets
 from peerlift.llm.columns import WORD, matches, row_key, shingles, whole_text
@@ -35,6 +35,7 @@ def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
     A to Z are lower-cased, and every shingle is hashed by XXH64 with seed 42, repeats included. A bit is set if
     it is set in more than half of these hashes, so a tie clears it.
     """
+    limit_batch_bytes(documents.sparkSession)
     words = matches(F.translate(whole_text(), ascii_uppercase, ascii_lowercase), WORD)
     hashed = documents.select(row_key("text").alias("key"), shingles(words, shingle_words, F.xxhash64).alias("hashes"))
     return hashed.mapInArrow(_vote, f"key {hashed.schema['key'].dataType.simpleString()}, fingerprint long")
