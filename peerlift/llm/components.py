@@ -64,7 +64,9 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _large_star(forest: DataFrame) -> DataFrame:
     """Move each link on to the smallest parent of its parent."""
     above = forest.groupBy("node").agg(F.min("parent").alias("above")).withColumnRenamed("node", "parent")
-    return salted_join(forest, above, ["parent"], "left").select("node", F.coalesce("above", "parent").alias("parent"))
+    # With both sides stored, Spark also splits the parents that are too small to be salted.
+    joined = salted_join(forest, stored(above, "parents"), ["parent"], "left")
+    return joined.select("node", F.coalesce("above", "parent").alias("parent"))
 
 
 def _only_stars(forest: DataFrame) -> bool:
