@@ -1,6 +1,8 @@
 """Helpers for code that runs inside tasks, on Arrow batches and NumPy arrays."""
 
 import pickle
+import queue
+import threading
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 
@@ -12,6 +14,7 @@ from pyspark.sql import SparkSession
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 8 << 20
+STALL_SECONDS = 5.0
 
 
 class _ByValue:
@@ -35,6 +38,34 @@ def limit_batch_bytes(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
 
 
+def read_ahead_when_stalled(batches: Iterable, patience: float = STALL_SECONDS) -> Iterator:
+    """Pass on a task's input, and read one batch early whenever none was asked for in `patience` seconds.
+
+    A task with large input and large output can fill its socket in both directions, and some kernels then deliver
+    nothing more until input is read.
+    """
+    source, ready, wanted = iter(batches), queue.SimpleQueue(), threading.Semaphore(0)
+
+    def read() -> None:
+        try:
+            while True:
+                wanted.acquire(timeout=patience)
+                ready.put(next(source))
+        except Exception as end:
+            ready.put(end)
+
+    threading.Thread(target=read, daemon=True).start()
+    while True:
+        if ready.empty():
+            wanted.release()
+        item = ready.get()
+        if isinstance(item, StopIteration):
+            return
+        if isinstance(item, Exception):
+            raise item
+        yield item
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each item starts if items of these lengths are laid end to end, followed by where the last ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -24,6 +24,7 @@ from peerlift.llm.batches import (
     limit_batch_bytes,
     list_lengths,
     offsets_of,
+    read_ahead_when_stalled,
     regroup,
     share,
 )
@@ -57,7 +58,7 @@ def encode(documents: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def place_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = None
-        for batch in filter(len, batches):
+        for batch in filter(len, read_ahead_when_stalled(batches)):
             if table is None:
                 table = _read_block(f"{folder}/block={batch['block'][0]}", bpe.value)
             yield from _join_by_position(batch, table, bpe.value)
@@ -133,9 +134,10 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     piece_table = share(encoded.sparkSession, numbered)
 
     @F.arrow_udf("binary")
-    def join_pieces(ids: pa.Array) -> pa.Array:
-        rows = pc.index_in(ids.flatten(), piece_table.value["id"])
-        return _concatenate(piece_table.value["piece"].take(rows), list_lengths(ids))
+    def join_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in read_ahead_when_stalled(batches):
+            rows = pc.index_in(ids.flatten(), piece_table.value["id"])
+            yield _concatenate(piece_table.value["piece"].take(rows), list_lengths(ids))
 
     return encoded.withColumn("text", F.make_valid_utf8(join_pieces(F.col("ids").cast("array<int>")).cast("string")))
 
