@@ -22,6 +22,7 @@ from peerlift.llm.bk_tree import BkTree
 from peerlift.llm.buckets import split_buckets
 from peerlift.llm.columns import WORD, matches, row_key, shingles, whole_text
 from peerlift.llm.components import LINKS, LINKS_AT_ONCE, connected_components, spanning_stars
+from peerlift.llm.selection import keep_once
 from peerlift.llm.storage import stored
 from peerlift.operators.joins import salted_join
 
@@ -59,9 +60,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of each component, with all its columns: one of those with the smallest `doc_id`."""
     grouped = _grouped(documents, shingle_words, max_distance, tree_size)
-    firsts = grouped.where(F.col("key") == F.col("first.key")).select("key").distinct()
-    rows = documents.select(row_key("text").alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
-    return rows.join(firsts, "key", "left_semi").select("row.*")
+    return keep_once(documents, row_key("text"), grouped.where(F.col("key") == F.col("first.key")))
 
 
 def _grouped(documents: DataFrame, shingle_words: int, max_distance: int, tree_size: int) -> DataFrame:
