@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from peerlift.llm.columns import WORD, row_key, uniform, whole_text
+from peerlift.llm.selection import repeat_as_planned
 from peerlift.llm.storage import stored
-from peerlift.operators.joins import lookup_join, salted_join
+from peerlift.operators.joins import lookup_join
 from peerlift.operators.ordering import number_rows
 
 # Adds a non-negative `weight` to a table with one row per `source`.
@@ -83,11 +84,9 @@ def plan_mix(
 def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
     """Repeat each of `documents`, with all its columns, as often as its `plan_mix` says.
 
-    Rows that agree in id, text and source are represented by one of them.
+    Rows that agree in id, text and source may stand in for each other.
     """
-    wanted = plan.select(F.explode(F.array_repeat("key", F.col("copies").cast("int"))).alias("key"))
-    rows = documents.select(row_key("text", "source").alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
-    return salted_join(stored(wanted, "mix"), rows, ["key"]).select("row.*")
+    return repeat_as_planned(documents, row_key("text", "source"), plan)
 
 
 def source_targets(sources: DataFrame, share: float, max_copies: int) -> DataFrame:
