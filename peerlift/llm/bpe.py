@@ -13,9 +13,9 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
 
 from peerlift.llm.batches import (
     bounded_slices,
@@ -47,6 +47,16 @@ def encode(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     No special tokens are added. A null or empty text has no ids. Rows with a null or repeated id are encoded
     like any other, other columns are ignored, and an empty table gives an empty result.
     """
+    return _encode(documents, tokenizer_path, with_decoded=False)
+
+
+def round_trip(documents: DataFrame, tokenizer_path: str) -> DataFrame:
+    """What `decode` makes of the result of `encode`, with one Python worker per task instead of two."""
+    return _encode(documents, tokenizer_path, with_decoded=True).withColumn("text", _as_text(F.col("text")))
+
+
+def _encode(documents: DataFrame, tokenizer_path: str, with_decoded: bool) -> DataFrame:
+    """Per row `doc_id`, its `ids` and, if asked for, the bytes that these ids stand for as `text`."""
     spark = documents.sparkSession
     limit_batch_bytes(spark)
     bpe = share(spark, ByteBpe(tokenizer_path))
@@ -57,13 +67,15 @@ def encode(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     _ids_by_block(split, bpe).write.partitionBy("block").parquet(folder, compression="zstd")
 
     def place_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = None
+        table, pieces = None, _piece_table(bpe.value)
         for batch in filter(len, read_ahead_when_stalled(batches)):
             if table is None:
                 table = _read_block(f"{folder}/block={batch['block'][0]}", bpe.value)
-            yield from _join_by_position(batch, table, bpe.value)
+            for placed in _join_by_position(batch, table, bpe.value):
+                yield placed.append_column("text", _join_pieces(placed["ids"], pieces)) if with_decoded else placed
 
-    return split.mapInArrow(place_ids, StructType([split.schema["doc_id"]]).add("ids", ArrayType(IntegerType())))
+    schema = StructType([split.schema["doc_id"]]).add("ids", ArrayType(IntegerType()))
+    return split.mapInArrow(place_ids, schema.add("text", BinaryType()) if with_decoded else schema)
 
 
 def _ids_by_block(split: DataFrame, bpe: Broadcast) -> DataFrame:
@@ -129,17 +141,28 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     ids inside their Arrow arrays, so tokens never become rows that would have to be put back in order.
     """
     limit_batch_bytes(encoded.sparkSession)
-    pieces = ByteBpe(tokenizer_path).pieces
-    numbered = pa.record_batch({"id": np.arange(len(pieces), dtype=np.int32), "piece": pieces})
-    piece_table = share(encoded.sparkSession, numbered)
+    pieces = share(encoded.sparkSession, _piece_table(ByteBpe(tokenizer_path)))
 
     @F.arrow_udf("binary")
     def join_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for ids in read_ahead_when_stalled(batches):
-            rows = pc.index_in(ids.flatten(), piece_table.value["id"])
-            yield _concatenate(piece_table.value["piece"].take(rows), list_lengths(ids))
+            yield _join_pieces(ids, pieces.value)
+
+    return encoded.withColumn("text", _as_text(join_pieces(F.col("ids").cast("array<int>"))))
+
+
+def _piece_table(bpe: ByteBpe) -> pa.RecordBatch:
+    return pa.record_batch({"id": np.arange(len(bpe.pieces), dtype=np.int32), "piece": bpe.pieces})
+
+
+def _join_pieces(ids: pa.Array, pieces: pa.RecordBatch) -> pa.Array:
+    """Join each list of `ids` to the table of `pieces`, and string its pieces together."""
+    rows = pc.index_in(ids.flatten(), pieces["id"])
+    return _concatenate(pieces["piece"].take(rows), list_lengths(ids))
+
 
-    return encoded.withColumn("text", F.make_valid_utf8(join_pieces(F.col("ids").cast("array<int>")).cast("string")))
+def _as_text(data: Column) -> Column:
+    return F.make_valid_utf8(data.cast("string"))
 
 
 def _concatenate(pieces: pa.Array, counts: np.ndarray) -> pa.Array:

@@ -70,11 +70,10 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def round_trip_digests(documents: DataFrame) -> DataFrame:
     """Encode and decode `documents`: per row its `ids`, their number, and the SHA-256 of them and of their text."""
-    encoded = bpe.encode(documents, tokenizer_path())
+    decoded = bpe.round_trip(documents, tokenizer_path())
     listed = F.array_join(F.col("ids").cast("array<string>"), ",")
-    digested = encoded.withColumns({"n_tokens": F.size("ids").cast("long"), "ids_sha256": F.sha2(listed, 256)})
-    decoded = bpe.decode(digested, tokenizer_path())
-    return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
+    digested = decoded.withColumns({"n_tokens": F.size("ids").cast("long"), "ids_sha256": F.sha2(listed, 256)})
+    return digested.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
 
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:

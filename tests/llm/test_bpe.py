@@ -35,6 +35,7 @@ def test_words_get_the_ids_of_whole_texts_and_decode_to_them(spark, tokenizer):
     encoded = bpe.encode(documents_of(spark, rows), queries.tokenizer_path())
     expected = [(doc_id, ids_of(tokenizer, text), text or "") for doc_id, text, *_ in rows]
     assert_same_rows(bpe.decode(encoded, queries.tokenizer_path()), expected)
+    assert_same_rows(bpe.round_trip(documents_of(spark, rows), queries.tokenizer_path()), expected)
 
 
 def test_each_distinct_word_is_encoded_once(spark):
