@@ -10,8 +10,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import pyarrow.parquet as pq
-from pyarrow import fs
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +28,7 @@ from peerlift.llm.batches import (
 )
 from peerlift.llm.byte_bpe import ByteBpe
 from peerlift.llm.columns import matches, whole_text
-from peerlift.llm.storage import resolve
+from peerlift.llm.storage import parquet_tables
 from peerlift.session import new_folder
 
 # White space and what follows it, up to the next white space or to punctuation after letters. The tokenizer
@@ -103,11 +101,8 @@ def _ids_by_block(split: DataFrame, bpe: Broadcast) -> DataFrame:
 
 def _read_block(uri: str, bpe: ByteBpe) -> pa.RecordBatch:
     """The `ids` of one block's words, each with the `word` that they spell. A block without words has no folder."""
-    file_system, path = resolve(uri)
-    listed, chunks = file_system.get_file_info(fs.FileSelector(path, allow_not_found=True)), []
-    for file in (file for file in listed if file.extension == "parquet"):
-        with pq.ParquetFile(file.path, filesystem=file_system) as reader:
-            chunks += reader.read(use_threads=False)["ids"].cast(ID_LIST).chunks
+    tables = parquet_tables(uri, may_be_missing=True)
+    chunks = [chunk for table in tables for chunk in table["ids"].cast(ID_LIST).chunks]
     ids = pa.chunked_array(chunks, ID_LIST).combine_chunks()
     words = _concatenate(bpe.pieces.take(ids.flatten()), list_lengths(ids))
     return pa.record_batch({"word": words.view(pa.string()), "ids": ids})

@@ -13,7 +13,7 @@ from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerlift.functions.columns import constant
@@ -22,6 +22,7 @@ from peerlift.llm.bk_tree import BkTree
 from peerlift.llm.buckets import split_buckets
 from peerlift.llm.columns import WORD, matches, row_key, shingles, whole_text
 from peerlift.llm.components import LINKS, LINKS_AT_ONCE, connected_components, spanning_stars
+from peerlift.llm.positions import file_position, without_positions
 from peerlift.llm.selection import keep_once
 from peerlift.llm.storage import stored
 from peerlift.operators.joins import salted_join
@@ -30,7 +31,7 @@ HASHES_AT_ONCE = 1 << 16
 MAX_MASKS = 64
 
 
-def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
+def fingerprints(documents: DataFrame, key: Column, shingle_words: int = 3) -> DataFrame:
     """Per row its `key`, and the SimHash `fingerprint` of its whole text as a signed long, which is 0 without words.
 
     A to Z are lower-cased, and every shingle is hashed by XXH64 with seed 42, repeats included. A bit is set if
@@ -38,7 +39,7 @@ def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
     """
     limit_batch_bytes(documents.sparkSession)
     words = matches(F.translate(whole_text(), ascii_uppercase, ascii_lowercase), WORD)
-    hashed = documents.select(row_key("text").alias("key"), shingles(words, shingle_words, F.xxhash64).alias("hashes"))
+    hashed = documents.select(key.alias("key"), shingles(words, shingle_words, F.xxhash64).alias("hashes"))
     return hashed.mapInArrow(_vote, f"key {hashed.schema['key'].dataType.simpleString()}, fingerprint long")
 
 
@@ -51,23 +52,31 @@ def near_duplicate_documents(
     Null, empty and blank texts share the fingerprint 0. Repeated rows each get a row. A row with a null id links
     like any other but names no component. Other columns are ignored, and an empty table gives an empty result.
     """
-    grouped = _grouped(documents, shingle_words, max_distance, tree_size)
+    grouped = _grouped(documents, row_key("text"), shingle_words, max_distance, tree_size)
     return grouped.select("key.doc_id", "fingerprint", F.col("first.key.doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = 3, max_distance: int = 3, tree_size: int = 512
 ) -> DataFrame:
-    """Keep exactly one row of each component, with all its columns: one of those with the smallest `doc_id`."""
-    grouped = _grouped(documents, shingle_words, max_distance, tree_size)
-    return keep_once(documents, row_key("text"), grouped.where(F.col("key") == F.col("first.key")))
+    """Keep exactly one row of each component, with all its columns: one of those with the smallest `doc_id`.
+
+    Documents that are read straight from Parquet are filtered where they are read. Others are shuffled once.
+    """
+    position = file_position(documents)
+    key = row_key("text") if position is None else row_key("text").withField("position", position)
+    grouped = _grouped(documents, key, shingle_words, max_distance, tree_size)
+    is_first = F.col("key") == F.col("first.key")
+    if position is None:
+        return keep_once(documents, key, grouped.where(is_first))
+    return without_positions(documents, position, grouped.where(~is_first).select("key.position.*"))
 
 
-def _grouped(documents: DataFrame, shingle_words: int, max_distance: int, tree_size: int) -> DataFrame:
+def _grouped(documents: DataFrame, key: Column, shingle_words: int, max_distance: int, tree_size: int) -> DataFrame:
     """Per row its `key`, its `fingerprint`, and the `first` row of its component."""
     if not (shingle_words >= 1 and 0 <= max_distance < 64):
         raise ValueError("A shingle needs a word, and the distance must be from 0 to 63")
-    prints = stored(fingerprints(documents, shingle_words), "fingerprints")
+    prints = stored(fingerprints(documents, key, shingle_words), "fingerprints")
     nulls_last = F.struct(F.isnull("key.doc_id"), "key")
     distinct = stored(prints.groupBy("fingerprint").agg(F.min(nulls_last).alias("first")), "distinct-fingerprints")
 

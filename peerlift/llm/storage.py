@@ -5,8 +5,10 @@ of a successful attempt are committed, so the files of a lost or repeated attemp
 """
 
 import uuid
+from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -49,3 +51,12 @@ def create_file(uri: str) -> pa.NativeFile:
 def open_file(uri: str) -> pa.NativeFile:
     file_system, path = resolve(uri)
     return file_system.open_input_file(path)
+
+
+def parquet_tables(uri: str, may_be_missing: bool = False) -> Iterator[pa.Table]:
+    """The content of each Parquet file in a folder."""
+    file_system, path = resolve(uri)
+    for file in file_system.get_file_info(fs.FileSelector(path, allow_not_found=may_be_missing)):
+        if file.extension == "parquet":
+            with pq.ParquetFile(file.path, filesystem=file_system) as reader:
+                yield reader.read(use_threads=False)

@@ -1,6 +1,9 @@
 """Small corpora for the tests. All texts, addresses and numbers here are made up."""
 
+import contextlib
+import io
 import random
+import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,3 +51,10 @@ def documents_of(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
 
 def with_clashing_columns(table: DataFrame) -> DataFrame:
     return table.withColumns({name: F.lit(name) for name in CLASHING_NAMES}).coalesce(3)
+
+
+def shuffles(table: DataFrame) -> bool:
+    """Whether the plan of `table` moves rows between tasks, other than by a broadcast."""
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        table.explain()
+    return bool(re.search(r"\bExchange\b", plan.getvalue()))

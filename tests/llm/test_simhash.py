@@ -6,8 +6,9 @@ import pytest
 from peerlift.llm import queries, simhash
 from peerlift.llm.bk_tree import BkTree, hamming
 from peerlift.llm.components import spanning_stars
+from peerlift.llm.storage import stored
 from tests.llm import brute_force
-from tests.llm.corpus import ODD_ROWS, documents_of, prose
+from tests.llm.corpus import ODD_ROWS, documents_of, prose, shuffles
 from tests.support import assert_same_rows, frame
 
 NEAR_COPIES = [
@@ -57,9 +58,12 @@ def test_odd_rows_and_near_copies_are_grouped_as_by_brute_force(spark):
     assert_same_rows(simhash.near_duplicate_documents(documents_of(spark, rows)), expected_groups(rows))
 
 
-def test_one_whole_row_of_each_group_stays(spark):
+@pytest.mark.parametrize("is_stored", [False, True], ids=["computed", "stored"])
+def test_one_whole_row_of_each_group_stays(spark, is_stored):
     documents = documents_of(spark, [*ODD_ROWS, *NEAR_COPIES])
-    kept = simhash.drop_near_duplicates(documents).collect()
+    unique = simhash.drop_near_duplicates(stored(documents, "documents") if is_stored else documents)
+    assert shuffles(unique) != is_stored
+    kept = unique.collect()
     assert set(kept) <= set(documents.collect())
     assert_same_rows([row[:1] for row in kept], zip([1, 4, 5, 6, 7, None, -(2**63), 2**63 - 1, 100]))
 
