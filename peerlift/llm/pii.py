@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from peerlift.llm.columns import matches, row_key, shingles, whole_text, with_value
-from peerlift.llm.pii_spans import BASE_KINDS, IDENTIFIER, find_spans, mask_spans
+from peerlift.llm.pii_spans import BASE_KINDS, IDENTIFIER, clear_of, find_spans, mask_spans
 from peerlift.llm.storage import stored
 from peerlift.operators.joins import salted_join
 from peerlift.session import broadcast_limit
@@ -19,6 +19,9 @@ from peerlift.session import broadcast_limit
 KINDS = (*BASE_KINDS, IDENTIFIER)
 CONTEXT_WORD = r"\p{L}++"
 
+# Up to this many trusted patterns, of at most two words each, travel to the tasks as part of the plan.
+MAX_INLINE_PATTERNS = 10_000
+
 
 @dataclass(frozen=True)
 class Bootstrap:
@@ -46,12 +49,24 @@ def find_personal_data(documents: DataFrame, bootstrap: Bootstrap = Bootstrap())
     none. Null and empty texts have no spans. Rows with a null or repeated id are treated like any other. Other
     columns are ignored, and an empty table gives an empty result.
     """
-    return _with_spans(documents.select("doc_id", "text"), F.struct("doc_id"), bootstrap).select("row.doc_id", "spans")
+    mentions = stored(find_mentions(documents), "mentions")
+    trusted = learn_patterns(documents, mentions, bootstrap)
+    return _join_spans(documents, F.struct("doc_id"), mentions, trusted).select("row.doc_id", "spans")
 
 
 def redact(documents: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
-    """All rows and columns, with each span of `find_personal_data` in `text` masked. Null texts stay null."""
-    found = _with_spans(documents, F.struct("*"), bootstrap)
+    """All rows and columns, with each span of `find_personal_data` in `text` masked. Null texts stay null.
+
+    The trusted patterns go to the texts, which are masked where they are read. Only if there are too many
+    patterns for that are the texts shuffled to their spans.
+    """
+    mentions = stored(find_mentions(documents), "mentions")
+    trusted = learn_patterns(documents, mentions, bootstrap)
+    if trusted.count() <= min(MAX_INLINE_PATTERNS, broadcast_limit(documents.sparkSession)):
+        names = [name for name, in trusted.select(_pattern_name(F.col("pattern"))).collect()]
+        found = documents.select(F.struct("*").alias("row"), _accepted_spans(names).alias("spans"))
+    else:
+        found = _join_spans(documents, F.struct("*"), mentions, trusted)
     masked = F.col("row").withField("text", mask_spans(F.col("row.text"), F.col("spans")))
     return found.select(masked.alias("row")).select("row.*")
 
@@ -61,21 +76,14 @@ def find_mentions(documents: DataFrame) -> DataFrame:
 
     A mention has its span, a hash of its value as its `instance`, its `patterns`, and the `rows` it stands for.
     """
-    spans = F.concat(*[find_spans(whole_text(), kind) for kind in KINDS])
+    spans = _seeds_and(find_spans(whole_text(), IDENTIFIER))
     with_hint = documents.where(F.col("text").rlike(IDENTIFIER.hint))
     found = with_hint.select(row_key("text").alias("key"), "text").select("key", F.inline_outer(spans))
     instance = F.xxhash64(F.lower("value")).alias("instance")
-    patterns = _patterns().alias("patterns")
+    patterns = _patterns(F.col("before"), F.col("after")).alias("patterns")
     mentions = found.where(F.isnotnull("kind")).select("key", "kind", "start", "end", instance, patterns)
-
-    is_seed = F.col("kind") != IDENTIFIER.name
-    document = Window.partitionBy("key")
-    seeds_reach = F.max(F.when(is_seed, F.col("end"))).over(document.orderBy("start"))
-    next_seed = F.min(F.when(is_seed, F.col("start"))).over(document.orderBy(F.desc("start")))
-    overlaps = F.coalesce((seeds_reach > F.col("start")) | (next_seed < F.col("end")), F.lit(False))
     tallied = mentions.groupBy(*mentions.columns).agg(F.count("*").alias("rows"))
-    flagged = tallied.withColumns({"is_seed": is_seed, "overlaps": overlaps})
-    return flagged.where(F.col("is_seed") | ~F.col("overlaps")).drop("overlaps")
+    return tallied.withColumn("is_seed", F.col("kind") != IDENTIFIER.name)
 
 
 def learn_patterns(documents: DataFrame, mentions: DataFrame, bootstrap: Bootstrap) -> DataFrame:
@@ -97,10 +105,31 @@ def learn_patterns(documents: DataFrame, mentions: DataFrame, bootstrap: Bootstr
     return trusted
 
 
-def _with_spans(documents: DataFrame, row: Column, bootstrap: Bootstrap) -> DataFrame:
-    mentions = stored(find_mentions(documents), "mentions")
+def _seeds() -> Column:
+    return F.concat(*[find_spans(whole_text(), kind) for kind in BASE_KINDS])
+
+
+def _seeds_and(candidates: Column) -> Column:
+    """The spans that the rules find in `text`, followed by the `candidates` that overlap none of them."""
+    return with_value(_seeds(), lambda seeds: F.concat(seeds, clear_of(candidates, seeds)))
+
+
+def _accepted_spans(trusted_names: list[str]) -> Column:
+    """The seeds in `text`, and the possible identifiers that have one of the named patterns."""
+
+    def is_vouched_for(span: Column) -> Column:
+        patterns = _patterns(span["before"], span["after"])
+        return F.exists(patterns, lambda pattern: _pattern_name(pattern).isin(trusted_names))
+
+    if not trusted_names:
+        return _seeds()
+    return _seeds_and(F.filter(find_spans(whole_text(), IDENTIFIER), is_vouched_for))
+
+
+def _join_spans(documents: DataFrame, row: Column, mentions: DataFrame, trusted: DataFrame) -> DataFrame:
+    """Each document's `row`, with the `spans` of its seeds and of its mentions that have a `trusted` pattern."""
     candidates = mentions.where(~F.col("is_seed")).withColumn("pattern", F.explode("patterns"))
-    discovered = salted_join(candidates, learn_patterns(documents, mentions, bootstrap), ["pattern"], "left_semi")
+    discovered = salted_join(candidates, trusted, ["pattern"], "left_semi")
     place = F.array_position(F.array(*[F.lit(kind.name) for kind in KINDS]), F.col("kind"))
     listed = F.sort_array(F.collect_set(F.struct(place, F.struct("kind", "start", "end").alias("span"))))
     accepted = mentions.where("is_seed").unionByName(discovered.drop("pattern"))
@@ -109,9 +138,13 @@ def _with_spans(documents: DataFrame, row: Column, bootstrap: Bootstrap) -> Data
     return salted_join(rows, spans, ["key"], "left").select("row", F.coalesce("spans", F.array()).alias("spans"))
 
 
-def _patterns() -> Column:
+def _pattern_name(pattern: Column) -> Column:
+    return F.concat_ws(":", pattern["side"], pattern["phrase"])
+
+
+def _patterns(before: Column, after: Column) -> Column:
     """The last one and two words `before` a span, and the first one and two `after` it."""
-    before, after = (matches(F.lower(side), CONTEXT_WORD) for side in ("before", "after"))
+    before, after = (matches(F.lower(side), CONTEXT_WORD) for side in (before, after))
     phrases = {
         "before": [F.slice(before, -length, length) for length in (1, 2)],
         "after": [F.slice(after, 1, length) for length in (1, 2)],

@@ -51,8 +51,8 @@ BASE_KINDS = (
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
         lambda value: F.lit(True),
     ),
-    Kind("ip", r"\.[0-9]", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _is_ip_address),
-    Kind("card", "[0-9]", r"[0-9](?:[ -]?[0-9])++", _is_card_number),
+    Kind("ip", r"\.[0-9]++\.[0-9]++\.[0-9]", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _is_ip_address),
+    Kind("card", "[0-9](?:[ -]?[0-9]){15}", r"[0-9](?:[ -]?[0-9])++", _is_card_number),
     Kind("phone", r"\+[0-9]", r"\+[0-9][ ().0-9-]+[0-9]", lambda value: F.length(_digits(value)).between(8, 15)),
 )
 
@@ -94,6 +94,28 @@ def find_spans(text: Column, kind: Kind) -> Column:
     return F.when(text.rlike(kind.hint), with_value(cut, located)).otherwise(F.array())
 
 
+def clear_of(spans: Column, others: Column) -> Column:
+    """The `spans` that overlap none of `others`. Both are arrays of `find_spans`, and `spans` are of one kind."""
+
+    def marks(listed: Column, position: str, is_other: bool) -> Column:
+        flag = F.lit(is_other).alias("is_other")
+        return F.transform(listed, lambda span: F.struct(span[position].alias("at"), flag, span.alias("span")))
+
+    def unreached(ordered: Column) -> Column:
+        # Each span follows just the others that start before its end. It is clear if none of them passes its start.
+        ends = F.transform(ordered, lambda mark: F.when(mark["is_other"], mark["span"]["end"]).otherwise(0))
+        return with_value(
+            running(ends, F.greatest),
+            lambda reach: F.filter(ordered, lambda mark, n: ~mark["is_other"] & (reach[n] <= mark["span"]["start"])),
+        )["span"]
+
+    def of(bound: Column) -> Column:
+        ordered = F.sort_array(F.concat(marks(bound, "end", False), marks(others, "start", True)))
+        return F.when(F.least(F.size(bound), F.size(others)) > 0, with_value(ordered, unreached)).otherwise(bound)
+
+    return with_value(spans, of)
+
+
 def mask_spans(text: Column, spans: Column) -> Column:
     """Replace each span by its kind, as in `<EMAIL>`. Spans that overlap become one mask, named after the first."""
 
@@ -117,9 +139,13 @@ def mask_spans(text: Column, spans: Column) -> Column:
 
         return with_value(running(ordered["end"], F.greatest), rebuilt)
 
-    by_start = F.transform(spans, lambda span: F.struct(*[span[name].alias(name) for name in ("start", "end", "kind")]))
-    cut = F.struct(F.sort_array(by_start).alias("ordered"), matches(text, f"(?s).{{1,{CHUNK_CHARS}}}+").alias("chunks"))
-    return F.when(F.size(spans) > 0, with_value(cut, masked)).otherwise(text)
+    def of(bound: Column) -> Column:
+        by_start = F.transform(bound, lambda span: F.struct(*[span[n].alias(n) for n in ("start", "end", "kind")]))
+        chunks = matches(text, f"(?s).{{1,{CHUNK_CHARS}}}+")
+        cut = F.struct(F.sort_array(by_start).alias("ordered"), chunks.alias("chunks"))
+        return F.when(F.size(bound) > 0, with_value(cut, masked)).otherwise(text)
+
+    return with_value(spans, of)
 
 
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:

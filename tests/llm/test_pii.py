@@ -4,11 +4,15 @@ import hashlib
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from peerlift.llm import queries
 from peerlift.llm.pii import Bootstrap, find_personal_data, redact
+from peerlift.llm.pii_spans import clear_of
+from peerlift.llm.storage import stored
 from tests.llm import brute_force
-from tests.llm.corpus import ODD_ROWS, documents_of, prose
-from tests.support import assert_same_rows
+from tests.llm.corpus import ODD_ROWS, documents_of, prose, shuffles
+from tests.support import assert_same_rows, frame
 
 RULES_ONLY = Bootstrap(passes=0)
 FRAGMENTS = [
@@ -66,6 +70,33 @@ def test_masking_merges_overlaps_and_changes_nothing_else(spark):
     assert_same_rows(masked, documents_of(spark, [*ODD_ROWS, *[(None, text) for text in cases.values()] * 2]))
 
 
+def test_discovered_identifiers_are_masked_beside_the_seeds(spark, either_join):
+    cases = {
+        **{f"contact: person{n}@example.org": "contact: <EMAIL>" for n in range(30)},
+        "😀 Contact: ZX-99812 or 10.0.0.1, price 99.999": "😀 Contact: <IDENTIFIER> or <IP>, price 99.999",
+        "contact: x/jo@example.org": "contact: x/<EMAIL>",
+        "contact: handle_1, 10.0.0.1; " * 5_000: "contact: <IDENTIFIER>, <IP>; " * 5_000,
+    }
+    masked = redact(documents_of(spark, list(enumerate(cases))))
+    assert_same_rows(masked.select("doc_id", "text"), enumerate(cases.values()))
+
+
+def test_masking_shuffles_no_text(odd_documents):
+    assert not shuffles(redact(stored(odd_documents, "documents")))
+
+
+def test_clear_spans_are_those_that_comparing_all_pairs_leaves(spark):
+    rows = []
+    for chance in map(random.Random, range(500)):
+        cuts = sorted(chance.sample(range(20), 2 * chance.randrange(5)))
+        starts = chance.choices(range(20), k=chance.randrange(4))
+        rows.append((list(zip(cuts[::2], cuts[1::2])), [(start, start + chance.randint(1, 6)) for start in starts]))
+    listed = "array<struct<start: int, end: int>>"
+    table = frame(spark, rows, f"spans {listed}, others {listed}")
+    for spans, others, clear in table.select("*", clear_of(F.col("spans"), F.col("others"))).collect():
+        assert clear == [span for span in spans if all(end <= span.start or span.end <= start for start, end in others)]
+
+
 def test_an_empty_table_has_no_spans(no_documents):
     assert find_personal_data(no_documents).collect() == []
 
