@@ -7,7 +7,7 @@ All but the last return documents with the columns they were given.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerlift.llm import mixing, pii, queries, simhash
+from peerlift.llm import pii, queries, simhash
 from peerlift.llm.storage import stored
 
 
@@ -28,7 +28,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document up to three times, under its id, so that all sources, null too, reach their weights."""
-    return mixing.apply_mix(docs, queries.mix_plan(docs))
+    return queries.weighted_mix(docs).documents()
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,9 +4,12 @@ Every document first gets the whole copies that its source's target makes certai
 drawn without replacement. Documents of similar size form a stratum whose sample size is fixed before the draw,
 and those with the lowest random odds relative to their inclusion odds are taken. Since the documents of a
 stratum differ little in size, the words taken come close to the target whichever are drawn.
+
+The whole draw comes down to one cutoff per stratum. Each document is held against it where it is read.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +19,7 @@ from peerlift.llm.selection import repeat_as_planned
 from peerlift.llm.storage import stored
 from peerlift.operators.joins import lookup_join
 from peerlift.operators.ordering import number_rows
+from peerlift.session import broadcast_limit
 
 # Adds a non-negative `weight` to a table with one row per `source`.
 Weighting = Callable[[DataFrame], DataFrame]
@@ -35,22 +39,69 @@ def repeating_weights(weights: Sequence[float]) -> Weighting:
     return weigh
 
 
-def plan_mix(
+@dataclass(frozen=True)
+class Mix:
+    """A draw from `corpus`, made by `draw_mix`.
+
+    Attributes:
+        sizes: Per row of the corpus its `key`, `group` and `size`, and which `repeat` of that key it is.
+        design: Per stratum its `certain` copies, its `sample_size`, and the `cutoff` at which the sample ends.
+    """
+
+    corpus: DataFrame
+    sizes: DataFrame
+    design: DataFrame
+    length_bias: float
+    seed: int
+
+    def plan(self) -> DataFrame:
+        """Per row: `doc_id`, `size` in words, `source_size`, `target`, the words `taken`, `copies`, and its `key`."""
+        taken = (F.col("copies") * F.col("size")).alias("taken")
+        planned = self._with_copies(self.sizes)
+        return planned.select("key.doc_id", "size", "source_size", "target", taken, "copies", "key")
+
+    def documents(self) -> DataFrame:
+        """What `apply_mix` makes of the corpus and the `plan`, as a rule without a shuffle of the texts.
+
+        A cutoff cannot tell identical rows apart. If only some of them were drawn, these rows are joined to the plan,
+        and so are all rows if there are too many such keys to broadcast.
+        """
+        plan = self.plan()
+        is_uneven = F.min("copies") < F.max("copies")
+        by_key = plan.groupBy("key").agg(is_uneven.alias("is_uneven"))
+        uneven = stored(by_key.where("is_uneven").select("key"), "unevenly-drawn")
+        uneven_keys = uneven.count()
+        if uneven_keys > broadcast_limit(plan.sparkSession):
+            return apply_mix(self.corpus, plan)
+
+        first_repeat = F.lit(0).cast("long").alias("repeat")
+        rows = self.corpus.select(*_key_group_and_size(), first_repeat, F.struct("*").alias("row"))
+        decided = self._with_copies(rows.join(F.broadcast(uneven), "key", "left_anti"))
+        mixed = decided.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("row.*")
+        if not uneven_keys:
+            return mixed
+        others, their_plan = (table.join(F.broadcast(uneven), "key", "left_semi") for table in (rows, plan))
+        return mixed.union(apply_mix(others.select("row.*"), their_plan))
+
+    def _with_copies(self, sizes: DataFrame) -> DataFrame:
+        rows = lookup_join(_stratified(sizes, self.length_bias), self.design, STRATUM)
+        is_drawn = F.coalesce(_pareto_order(self.seed) <= F.col("cutoff"), F.col("sample_size") > 0)
+        return rows.withColumn("copies", F.col("certain") + is_drawn.cast("long"))
+
+
+def draw_mix(
     documents: DataFrame,
     weigh: Weighting,
     share: float = 1.0,
     max_copies: int = 3,
     length_bias: float = 0.5,
     seed: int = 42,
-) -> DataFrame:
-    """Decide how many `copies` of each row the mix takes.
-
-    Returns per row its `doc_id`, its `size` in words, its source's `source_size` and `target`, `copies`, the words
-    `taken`, and the `key` that `apply_mix` needs. The plan depends on the rows and the seed, not on their order.
+) -> Mix:
+    """Decide how many copies of each row the mix takes. That depends on the rows and the seed, not on their order.
 
     A null text has size 0, and documents of size 0 get only the certain copies. Null is a source like any other.
     Rows with a null or repeated id are planned one by one; among identical rows it is open which is drawn.
-    Other columns are ignored, and an empty table gives an empty plan.
+    Other columns are ignored, and an empty table gives an empty mix.
 
     Args:
         share: The sources share this multiple of all their words, by weight.
@@ -59,12 +110,9 @@ def plan_mix(
     """
     if share < 0 or max_copies < 1 or not 0 <= length_bias <= 1:
         raise ValueError("The share must not be negative, max_copies must be positive, and length_bias from 0 to 1")
-    size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long")
-    key, group = row_key("text", "source").alias("key"), F.struct("source").alias("group")
-    narrow = documents.select(key, group, size.alias("size"))
-    band = F.when(F.col("size") > 0, F.floor(F.log2("size") * STRATA_PER_DOUBLING)).otherwise(-1)
-    numbered = _number_repeats(stored(narrow.withColumn("origin", F.spark_partition_id()), "document-sizes"))
-    sized = stored(numbered, "numbered-sizes").withColumns({"band": band, "measure": F.pow("size", length_bias)})
+    narrow = documents.select(*_key_group_and_size(), F.spark_partition_id().alias("origin"))
+    sizes = stored(_number_repeats(stored(narrow, "document-sizes")), "numbered-sizes")
+    sized = _stratified(sizes, length_bias)
 
     totals = sized.groupBy(*STRATUM).agg(
         F.count("*").alias("rows"),
@@ -75,14 +123,12 @@ def plan_mix(
     strata = stored(totals, "strata")
     sources = weigh(strata.groupBy("group.source").agg(F.sum("words").alias("source_size")))
     design = stored(_sample_sizes(strata, source_targets(sources, share, max_copies)), "sample-design")
-    ranked = _pareto_ranks(lookup_join(sized, design, STRATUM), seed)
-    copies = F.col("certain") + (F.col("rank") <= F.col("sample_size")).cast("long")
-    taken = (copies * F.col("size")).alias("taken")
-    return ranked.select("key.doc_id", "size", "source_size", "target", taken, copies.alias("copies"), "key")
+    cutoffs = _cutoffs(lookup_join(sized, design, STRATUM), seed)
+    return Mix(documents, sizes, stored(design.join(cutoffs, STRATUM, "left"), "sample-cutoffs"), length_bias, seed)
 
 
 def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
-    """Repeat each of `documents`, with all its columns, as often as its `plan_mix` says.
+    """Repeat each of `documents`, with all its columns, as often as its row of a `Mix.plan` says.
 
     Rows that agree in id, text and source may stand in for each other.
     """
@@ -106,6 +152,17 @@ def source_targets(sources: DataFrame, share: float, max_copies: int) -> DataFra
         level = next_level
 
 
+def _key_group_and_size() -> list[Column]:
+    size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long")
+    return [row_key("text", "source").alias("key"), F.struct("source").alias("group"), size.alias("size")]
+
+
+def _stratified(sizes: DataFrame, length_bias: float) -> DataFrame:
+    """Add each row's `band` of sizes, which is -1 without words, and the `measure` that its chance goes with."""
+    band = F.coalesce(F.floor(F.log2("size") * STRATA_PER_DOUBLING), F.lit(-1))
+    return sizes.withColumns({"band": band, "measure": F.pow("size", length_bias)})
+
+
 def _number_repeats(rows: DataFrame) -> DataFrame:
     """Number the rows that share a `key`, so that each has a draw of its own. A hot key is split by its `origin`."""
     earlier = Window.partitionBy("key").orderBy("origin").rowsBetween(Window.unboundedPreceding, -1)
@@ -149,22 +206,31 @@ def _sample_sizes(strata: DataFrame, targets: DataFrame) -> DataFrame:
     return per_stratum.select("*", "strata.band", "strata.rows", "strata.measures").drop("strata")
 
 
-def _pareto_ranks(documents: DataFrame, seed: int) -> DataFrame:
-    """Add each document's `rank` in its stratum by random odds divided by inclusion odds.
-
-    The ranking variable is cut into bins that are counted first and then sorted one by one. No task sorts more
-    than about the square root of a stratum's rows together.
-    """
+def _pareto_order(seed: int) -> Column:
+    """What ranks a document in its stratum: its random odds divided by its inclusion odds, then its identity."""
     inclusion = F.least(F.zeroifnull(F.try_divide(F.col("sample_size") * F.col("measure"), "measures")), F.lit(1.0))
     draw = uniform(F.lit(seed), F.col("key"), F.col("repeat"))
     odds_ratio = F.coalesce(F.try_divide(draw * (1 - inclusion), (1 - draw) * inclusion), F.lit(float("inf")))
+    return F.struct(odds_ratio.alias("odds_ratio"), "key", "repeat")
+
+
+def _cutoffs(documents: DataFrame, seed: int) -> DataFrame:
+    """For each stratum of which some but not all rows are drawn, the `_pareto_order` of the last one as `cutoff`.
+
+    The ranking variable is cut into bins of about the square root of a stratum's rows. The bins are counted, and
+    only the one in which the sample ends is sorted.
+    """
+    contested = documents.where(F.col("sample_size").between(1, F.col("rows") - 1))
     # The draw that would give a typical document of the stratum the same ratio is close to uniform.
-    typical_odds = F.col("sample_size") / (F.col("rows") - F.col("sample_size"))
-    is_contested = F.col("sample_size").between(1, F.col("rows") - 1)
-    quantile = F.when(is_contested, 1 - 1 / (1 + odds_ratio * typical_odds)).otherwise(draw)
-    binned = documents.withColumns({"bin": F.floor(quantile * F.ceil(F.sqrt("rows"))), "odds_ratio": odds_ratio})
+    typical_odds = F.try_divide("sample_size", F.col("rows") - F.col("sample_size"))
+    quantile = 1 - 1 / (1 + F.col("order.odds_ratio") * typical_odds)
+    ordered = contested.withColumn("order", _pareto_order(seed))
+    binned = ordered.select(*STRATUM, "sample_size", "order", F.floor(quantile * F.ceil(F.sqrt("rows"))).alias("bin"))
 
     earlier_bins = Window.partitionBy(*STRATUM).orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
-    bins = binned.groupBy(*STRATUM, "bin").count().withColumn("before", F.zeroifnull(F.sum("count").over(earlier_bins)))
-    in_bin = F.row_number().over(Window.partitionBy(*STRATUM, "bin").orderBy("odds_ratio", "key", "repeat"))
-    return binned.join(bins, [*STRATUM, "bin"]).withColumn("rank", F.col("before") + in_bin)
+    wanted = F.col("sample_size") - F.zeroifnull(F.sum("count").over(earlier_bins))
+    bins = binned.groupBy(*STRATUM, "sample_size", "bin").count().withColumn("wanted", wanted)
+    last_bins = bins.where(F.col("wanted").between(1, F.col("count"))).select(*STRATUM, "bin", "wanted")
+    in_last = lookup_join(binned, stored(last_bins, "last-bins"), [*STRATUM, "bin"])
+    ranked = in_last.withColumn("rank", F.row_number().over(Window.partitionBy(*STRATUM).orderBy("order")))
+    return ranked.where(F.col("rank") == F.col("wanted")).select(*STRATUM, F.col("order").alias("cutoff"))

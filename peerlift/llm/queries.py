@@ -81,14 +81,14 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return round_trip_digests(read_table(spark, folder, "documents")).drop("ids")
 
 
-def mix_plan(documents: DataFrame) -> DataFrame:
+def weighted_mix(documents: DataFrame) -> mixing.Mix:
     """All words, shared among the sources by the weights 5, 2, 1 in turn, with three copies at most."""
-    return mixing.plan_mix(documents, mixing.repeating_weights(SOURCE_WEIGHTS), share=1.0, max_copies=3)
+    return mixing.draw_mix(documents, mixing.repeating_weights(SOURCE_WEIGHTS), share=1.0, max_copies=3)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words that the mix takes from each document, beside its source's size and target."""
-    return mix_plan(read_table(spark, folder, "documents")).drop("key")
+    return weighted_mix(read_table(spark, folder, "documents")).plan().drop("key")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

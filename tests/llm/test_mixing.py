@@ -5,8 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from peerlift.llm import queries
-from peerlift.llm.mixing import apply_mix, plan_mix, repeating_weights, source_targets
-from tests.llm.corpus import ODD_ROWS, documents_of
+from peerlift.llm.columns import uniform
+from peerlift.llm.mixing import apply_mix, draw_mix, repeating_weights, source_targets
+from peerlift.llm.storage import stored
+from tests.llm.corpus import ODD_ROWS, documents_of, shuffles
 from tests.support import assert_same_rows, frame
 
 EQUAL_WEIGHTS = repeating_weights([1])
@@ -23,7 +25,8 @@ def test_weights_go_by_code_point_and_the_excess_is_shared_until_no_target_is_to
 
 def test_the_sample_size_is_fixed_and_identical_rows_are_drawn_one_by_one(spark):
     rows = [*[(n, "two words", None, "distinct") for n in range(200)], *[(-1, "two words", None, "hot")] * 200]
-    plans = [plan_mix(documents_of(spark, rows), EQUAL_WEIGHTS, share=1.25, seed=seed).collect() for seed in (1, 2)]
+    mixes = [draw_mix(documents_of(spark, rows), EQUAL_WEIGHTS, share=1.25, seed=seed) for seed in (1, 2)]
+    plans = [mix.plan().collect() for mix in mixes]
     for plan in plans:
         tally = Counter((row.doc_id < 0, row.copies) for row in plan)
         assert tally == {(False, 1): 150, (False, 2): 50, (True, 1): 150, (True, 2): 50}
@@ -33,7 +36,7 @@ def test_the_sample_size_is_fixed_and_identical_rows_are_drawn_one_by_one(spark)
 def test_chances_follow_size_and_the_words_come_near_the_target(spark):
     sizes = random.Random(0).choices(range(20, 200), k=4_000)
     documents = documents_of(spark, [(n, "w " * size) for n, size in enumerate(sizes)])
-    plan = plan_mix(documents, EQUAL_WEIGHTS, share=0.3, length_bias=1.0).drop("key").toPandas()
+    plan = draw_mix(documents, EQUAL_WEIGHTS, share=0.3, length_bias=1.0).plan().drop("key").toPandas()
     rate = 0.3 * sum(sizes) / sum(size**2 for size in sizes)
     for _, similar in plan.groupby(plan["size"] // 70):
         assert similar.copies.sum() == pytest.approx(rate * similar["size"].sum(), rel=0.1)
@@ -41,20 +44,45 @@ def test_chances_follow_size_and_the_words_come_near_the_target(spark):
 
 
 def test_odd_rows_are_planned_alike_in_any_order_and_repeated_as_planned(spark, odd_documents, either_join):
-    plan = queries.mix_plan(odd_documents)
+    mix = queries.weighted_mix(odd_documents)
+    plan = mix.plan()
     rows = plan.collect()
     assert_same_rows([row[:2] for row in rows], [(row[0], len((row[1] or "").encode().split())) for row in ODD_ROWS])
     assert all(0 <= row.copies <= 3 and row.taken == row.copies * row.size for row in rows)
-    assert_same_rows(queries.mix_plan(documents_of(spark, ODD_ROWS[::-1]).repartition(5)), rows)
+    assert_same_rows(queries.weighted_mix(documents_of(spark, ODD_ROWS[::-1]).repartition(5)).plan(), rows)
 
     mixed = apply_mix(odd_documents, plan).collect()
     assert set(mixed) <= set(odd_documents.collect())
     assert Counter(row.doc_id for row in mixed) == Counter(row.doc_id for row in rows for _ in range(row.copies))
+    assert_same_rows(mix.documents(), mixed)
+
+
+def test_the_rows_with_the_lowest_odds_ratios_are_mixed_without_a_shuffle(spark):
+    # These sizes all lie in one band.
+    sizes = random.Random(1).choices(range(65, 76), k=500)
+    documents = stored(documents_of(spark, [(n, "w " * size) for n, size in enumerate(sizes)]), "documents")
+    mix = draw_mix(documents, EQUAL_WEIGHTS, share=0.4, length_bias=1.0, seed=7)
+    draws = dict(mix.sizes.select("key.doc_id", uniform(F.lit(7), F.col("key"), F.col("repeat"))).collect())
+    sample_size = round(0.4 * sum(sizes) ** 2 / sum(size**2 for size in sizes))
+
+    def odds_ratio(n):
+        chance = sample_size * sizes[n] / sum(sizes)
+        return draws[n] / (1 - draws[n]) / (chance / (1 - chance))
+
+    mixed = mix.documents()
+    assert not shuffles(mixed) and mixed.dtypes == documents.dtypes
+    assert_same_rows(mixed.select("doc_id"), zip(sorted(draws, key=odds_ratio)[:sample_size]))
+
+
+def test_identical_rows_of_which_only_some_are_drawn_are_mixed_as_planned(spark, either_join):
+    rows = [*[(n, "two words", None, "distinct") for n in range(40)], *[(None, "two words", None, None)] * 40]
+    mixed = draw_mix(documents_of(spark, rows), EQUAL_WEIGHTS, share=0.25).documents()
+    assert_same_rows(mixed.groupBy("source").count(), [("distinct", 10), (None, 10)])
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]], ids=["no rows", "no words"])
 def test_nothing_is_taken_from_a_table_without_words(spark, rows):
-    plan = queries.mix_plan(documents_of(spark, rows)).drop("key")
+    plan = queries.weighted_mix(documents_of(spark, rows)).plan().drop("key")
     assert_same_rows(plan, [(doc_id, 0, 0, 0.0, 0, 0) for doc_id, _ in rows])
 
 
