@@ -1,9 +1,10 @@
 """Behavior features: how recently, how long, how much and how evenly a customer orders."""
 
+import math
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from peerlift.config import DateRange
@@ -15,6 +16,10 @@ from peerlift.operators.cohort import Cohort
 from peerlift.schemas import CUSTOMER, CUSTOMER_FEATURES, FEATURES, TARGET_FEATURES
 from peerlift.session import materialize
 
+# How many daily totals a task of `features_by_run` sums up, each counted once for every run that sees it.
+FEWEST_TOTALS_PER_TASK = 100_000
+MOST_TOTALS_PER_TASK = 2_000_000
+
 
 def order_totals(over: WindowSpec | None = None) -> list[Column]:
     """The aggregates that combine the feature totals of `customer_days` over a larger group or a window."""
@@ -98,10 +103,10 @@ def features_by_run(days: DataFrame, run_dates: Sequence[date], lookback_days: i
     """The features as each of `run_dates` would have seen them, from stored daily totals.
 
     All runs share one shuffle of the totals, made before each day is handed to the runs whose window
-    covers it.
+    covers it. More totals or runs make more tasks, not larger ones.
 
     Args:
-        days: Rows of `customer_days`, of which a customer and day may have several.
+        days: Rows of `customer_days`, of which a customer and day may have several. They are read three times.
         known_on: The column of `days` that holds the first run date that can see the row.
     """
     runs = days.sparkSession.range(1).select(F.explode(F.lit(sorted(set(run_dates)))).alias("run_date"))
@@ -112,13 +117,32 @@ def features_by_run(days: DataFrame, run_dates: Sequence[date], lookback_days: i
         return totals.join(F.broadcast(window_days), "day").where(F.col(known_on) <= F.col("run_date"))
 
     keys = ("run_date", CUSTOMER)
-    by_customer = days.dropna(subset=CUSTOMER).repartition(CUSTOMER)
-    summary = summarize_days(seen_by_runs(by_customer).groupBy(*keys, "day").agg(*order_totals()), keys)
+    known = days.dropna(subset=[CUSTOMER, known_on])
+    by_customer = known.repartition(_task_count(seen_by_runs(known)), CUSTOMER)
+    is_current = F.isnull("replaced_on") | (F.col("run_date") < F.col("replaced_on"))
+    summary = summarize_days(seen_by_runs(_day_versions(by_customer, known_on)).where(is_current), keys)
     # Like window_days, this has a size that depends only on the list of run dates.
     latest = F.broadcast(latest_order(seen_by_runs(days), "run_date"))
     return derive_features(summary.join(latest, "run_date"), now="latest_order").select(*keys, *FEATURES)
 
 
+def _day_versions(days: DataFrame, known_on: str) -> DataFrame:
+    """Each customer's totals of a day as they stood from `known_on` until late rows came in on `replaced_on`.
+
+    At most one version holds on any date, so the rows of a day need not be added up again for each run.
+    """
+    arrivals = Window.partitionBy(CUSTOMER, "day").orderBy(known_on)
+    replaced_on = F.lead(known_on).over(arrivals).alias("replaced_on")
+    return days.select(*dict.fromkeys([CUSTOMER, "day", known_on]), *order_totals(arrivals), replaced_on)
+
+
+def _task_count(totals_by_run: DataFrame) -> int:
+    """How many tasks share these rows. Spark would go by the shuffled bytes, which the runs have yet to multiply."""
+    rows = totals_by_run.count()
+    busy_cores = min(totals_by_run.sparkSession.sparkContext.defaultParallelism, rows // FEWEST_TOTALS_PER_TASK)
+    return max(1, busy_cores, math.ceil(rows / MOST_TOTALS_PER_TASK))
+
+
 def model_inputs(features: DataFrame, *keys: str) -> DataFrame:
     """The columns `keys` and the seven features as doubles, with 0 for a missing value."""
     return features.select(*keys, *[F.col(name).cast("double") for name in FEATURES]).fillna(0.0, list(FEATURES))

@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from peerlift import DateRange
-from peerlift.operators.features import customer_features, model_inputs, target_features
+from peerlift.operators.activity import as_totals
+from peerlift.operators.features import customer_features, features_by_run, model_inputs, target_features
 from peerlift.operators.lookbacks import aligned_target_features
 from peerlift.operators.outliers import drop_outliers, score_outliers, trim_until_stable
 from peerlift.operators.scaling import standardize
@@ -106,3 +107,25 @@ def test_trimming_matches_a_plain_loop(request, spark, tables):
         expected.update({customers[position]: step for position in left[flagged]})
         left = left[~flagged]
     assert_same_rows(trim_outliers_until_stable(spark, data.folder), expected.items())
+
+
+def test_each_run_counts_a_day_once_with_the_rows_loaded_by_then(spark):
+    rides = [
+        ride(1, "2024-03-01 08:00"),
+        ride(1, "2024-03-01 09:00", loaded_at=at("2024-03-03")),
+        ride(1, "2024-03-01 09:00", loaded_at=at("2024-03-03")),
+        ride(1, "2024-03-01 06:00", "CANCELLED", loaded_at=at("2024-03-04")),
+        ride(1, "2024-03-01 10:00", loaded_at=at("2024-03-09")),
+        ride(1, "2024-03-02 07:00"),
+        ride(None, "2024-03-04 12:00"),
+    ]
+    days = as_totals(rides_of(spark, rides)).withColumn("known_on", F.col("loaded_at").cast("date"))
+    assert_same_rows(
+        features_by_run(days, [date(2024, 3, day) for day in (2, 3, 4, 5)], 3, "known_on"),
+        [
+            (date(2024, 3, 2), 1, 0, 1, 2, 2.0, 0.0, 1.0, 2.0),
+            (date(2024, 3, 3), 1, 0, 1, 4, 4.0, 2.0, 1 / 3, 4.0),
+            (date(2024, 3, 4), 1, 2, 2, 4, 2.0, 2.0, 2 / 3, 2.5),
+            (date(2024, 3, 5), 1, 2, 1, 1, 1.0, 0.0, 1.0, 1.0),
+        ],
+    )

@@ -1,14 +1,17 @@
 """The properties of the physical plans on which large runs depend."""
 
 import re
+from datetime import timedelta
 from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from peerlift.functions.dates import EPOCH, plus_days, wall_clock
+from peerlift.operators.activity import as_totals, customer_days
 from peerlift.operators.cohort import Cohort
 from peerlift.operators.enrollment import rides_after_enrollment
+from peerlift.operators.features import features_by_run
 from peerlift.operators.frames import empty_frame
 from peerlift.operators.joins import lookup_join, might_occur
 from peerlift.operators.ordering import top_per_group
@@ -138,3 +141,29 @@ def test_every_crowded_customer_is_binned(spark):
     spans = with_span(rows, F.col("time"), plus_days("time", 1)).drop("time")
     compared = _join_in_bins(rows, spans, "time", customers * days).groupBy(CUSTOMER).count().collect()
     assert len(compared) == customers and all(days <= pairs <= 3 * days for _, pairs in compared)
+
+
+def test_more_customers_make_more_tasks_for_the_features_by_run_not_larger_ones(spark):
+    days = runs = 50
+    run_dates = [EPOCH + timedelta(days=days + run) for run in range(runs)]
+
+    def largest_task(customers):
+        rides = spark.range(customers * days).select(
+            (F.col("id") % customers).alias(CUSTOMER),
+            plus_days(wall_clock(EPOCH), (F.col("id") / customers).cast("int")).alias("created_date"),
+            F.lit("DELIVERED").alias("status"),
+            F.lit(1).alias("ride"),
+        )
+        per_task = rows_per_task(features_by_run(as_totals(rides), run_dates, days + runs))
+        assert sum(per_task) == customers * runs
+        return max(per_task)
+
+    one_core = mock.patch.object(type(spark.sparkContext), "defaultParallelism", 1)
+    with one_core, changed_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        assert largest_task(3_200) < 1.2 * largest_task(800)
+
+
+def test_the_features_by_run_keep_no_group_per_run_customer_and_day(spark, final_plan):
+    days = materialize(customer_days(rides_of(spark, [ride(1, "1970-01-01 08:00")])))
+    groupings = re.findall(r"Aggregate\(keys?=\[(.*?)\]", final_plan(features_by_run(days, [EPOCH], 56)))
+    assert {re.sub(r"#\w+", "", keys) for keys in groupings} == {"run_date", f"run_date, {CUSTOMER}"}
