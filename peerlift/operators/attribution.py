stream_sliding_window: reuse what a batch has already computed

Symptom: Every batch repeated work: it totalled its rides twice, rebuilt the roster's spans, and cached, counted and recounted each table that it compacted.
Evidence: On 4,000,000 rides in three batches: 184 stages, 105 exchanges, 38 cache scans, 23,868,746 rows read, 72 MB shuffled, 686 CPU s/GB, 95 MB in the largest task. Staging the input reads 16,000,000 of those rows.
Fix: Store the roster's spans once and a batch's totals once, and reuse them. Join a large batch straight to the unexpired state. Compact a table in one pass, and count it only when a later batch needs its size.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 961 -> 632 s, shuffle 0.67 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 8.78 -> 6.79 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 308 -> 283 MB; at 6 GB of input CPU 3170 -> 2370 s, shuffle 6.84 -> 5.83 GB, spill 0.00 -> 0.00 GB, read 50.25 -> 39.53 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 973 -> 520 MB; with hot keys, at 1 GB of input CPU 939 -> 633 s, shuffle 0.62 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 8.57 -> 6.65 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 291 -> 215 MB.

@@ -14,7 +14,7 @@ from peerlift.functions.dates import to_day
 from peerlift.functions.lift import incremental, organic, round_baseline
 from peerlift.operators.activity import customer_days, with_segment
 from peerlift.operators.baseline import segment_daily_baseline
-from peerlift.operators.cohort import Cohort
+from peerlift.operators.cohort import Cohort, StoredSpans
 from peerlift.operators.frames import conform, dated
 from peerlift.operators.joins import lookup_join
 from peerlift.schemas import ATTRIBUTION, SEGMENT_BASELINE, TARGET_DAILY
@@ -36,10 +36,15 @@ def label_target_days(days: DataFrame, target_segments: DataFrame, default_segme
 
 
 def target_daily_activity(
-    rides: DataFrame, roster: DataFrame, target_segments: DataFrame, period: DateRange, default_segment: int = 0
+    rides: DataFrame,
+    roster: DataFrame,
+    target_segments: DataFrame,
+    period: DateRange,
+    default_segment: int = 0,
+    spans: StoredSpans | None = None,
 ) -> DataFrame:
     """Each enrolled customer's rides and requests per day of `period` after enrollment, with their segment."""
-    return label_target_days(Cohort(rides, roster, period).days_after(), target_segments, default_segment)
+    return label_target_days(Cohort(rides, roster, period, spans=spans).days_after(), target_segments, default_segment)
 
 
 def join_baseline(target_daily: DataFrame, baseline: DataFrame, keep_all_days: bool = False) -> DataFrame:

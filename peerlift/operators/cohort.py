@@ -17,18 +17,33 @@ from peerlift.schemas import CUSTOMER, REQUIRED_RIDE_COLUMNS, ROSTER, ROSTER_CUS
 from peerlift.session import broadcast_limit, materialize
 
 
+@dataclass(frozen=True)
+class StoredSpans:
+    """A roster's `spans_after_enrollment` and its `listing_counts`, computed once for many batches of rides."""
+
+    after: DataFrame
+    counts: tuple[int, int]
+
+
+def listing_counts(roster: DataFrame) -> tuple[int, int]:
+    """The number of complete listings, and the most that one customer has. These bound the `span_counts`."""
+    return span_counts(_listed_days(roster))
+
+
 @dataclass(frozen=True)
 class Cohort:
     """The rides of a roster's customers in a period. A ride counts once for each enrollment it precedes or follows.
 
     Attributes:
         shared: Whether both sides will be asked for. The totals behind them are then stored, and the log read once.
+        spans: Those of this roster and period, if the caller has stored them.
     """
 
     rides: DataFrame
     roster: DataFrame
     period: DateRange
     shared: bool = False
+    spans: StoredSpans | None = None
 
     def days_before(self) -> DataFrame:
         """The `customer_days` of the rides strictly before an enrollment."""
@@ -46,19 +61,18 @@ class Cohort:
 
     @cached_property
     def _after(self) -> DataFrame:
-        return self._within(spans_after_enrollment(self.roster, self.period))
+        return self._within(self.spans.after if self.spans else spans_after_enrollment(self.roster, self.period))
 
     def _within(self, spans: DataFrame) -> DataFrame:
         return join_spans(self._pieces, spans, "first_order_date", self._counts)
 
     @cached_property
     def _listings(self) -> DataFrame:
-        complete = self.roster.dropna(subset=ROSTER.names)
-        return complete.select(F.col(ROSTER_CUSTOMER).alias(CUSTOMER), to_day("joining_date").alias("day"))
+        return _listed_days(self.roster)
 
     @cached_property
     def _counts(self) -> tuple[int, int]:
-        return span_counts(self._listings)
+        return self.spans.counts if self.spans else listing_counts(self.roster)
 
     @cached_property
     def _pieces(self) -> DataFrame:
@@ -82,3 +96,8 @@ class Cohort:
             return as_totals(rides)
         cut = rides.withColumn("instant", F.when(is_enrollment_day, F.col("created_date")))
         return materialize(customer_days(cut, (CUSTOMER, "instant")).drop("instant"))
+
+
+def _listed_days(roster: DataFrame) -> DataFrame:
+    complete = roster.dropna(subset=ROSTER.names)
+    return complete.select(F.col(ROSTER_CUSTOMER).alias(CUSTOMER), to_day("joining_date").alias("day"))

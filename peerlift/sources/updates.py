@@ -26,6 +26,9 @@ BATCH = "_batch"
 # The manifest alternates between two files, so that the previous one is whole while the next is written.
 MANIFEST_COPIES = 2
 
+# The rows in each generation of a change log. A merged generation has None until a later batch needs its size.
+GenerationSizes = dict[str, int | None]
+
 
 class _Generations:
     def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
@@ -122,9 +125,10 @@ class ChangeLog(_Generations):
         """The current row of each key."""
         return self.combine(self.changes())
 
-    def changes(self) -> DataFrame:
-        """The stored changes. Narrowing them to some keys before `combine` spares shuffling the whole table."""
-        return self._read(self._manifest()["generations"], self._stored_schema)
+    def changes(self, keep: Column | None = None) -> DataFrame:
+        """The stored changes, or those that meet `keep`. Narrowing them before `combine` spares shuffling them all."""
+        changes = self._read(self._manifest()["generations"], self._stored_schema)
+        return changes if keep is None else changes.where(keep)
 
     def combine(self, changes: DataFrame) -> DataFrame:
         return self._fold(changes).drop(BATCH)
@@ -145,18 +149,38 @@ class ChangeLog(_Generations):
         """
         if self.has_batch(batch_id):
             return
-        generations, absorbed = self._manifest()["generations"], []
-        with cached(conform(changes.withColumn(BATCH, F.lit(batch_id)), self._stored_schema, self.path)) as new_rows:
+        new_rows = conform(changes.withColumn(BATCH, F.lit(batch_id)), self._stored_schema, self.path)
+        generations = self._add(new_rows) if keep is None else self._compact(new_rows, keep)
+        self._commit(generations, batch=batch_id, note=note)
+
+    def _add(self, new_rows: DataFrame) -> GenerationSizes:
+        generations, absorbed = self._sizes(), []
+        with cached(new_rows):
             size = new_rows.count()
-            while generations and (keep is not None or next(reversed(generations.values())) <= 2 * size):
+            while generations and next(reversed(generations.values())) <= 2 * size:
                 name, rows_in_it = generations.popitem()
                 absorbed.append(name)
                 size += rows_in_it
-            rows = self._fold(self._read(absorbed, self._stored_schema).union(new_rows)) if absorbed else new_rows
             if size:
-                name = self._write(rows if keep is None else rows.where(keep))
-                generations[name] = self._read([name], self._stored_schema).count() if absorbed else size
-        self._commit(generations, batch=batch_id, note=note)
+                name = self._write(self._merged(absorbed, new_rows))
+                generations[name] = None if absorbed else size
+        return generations
+
+    def _compact(self, new_rows: DataFrame, keep: Column) -> GenerationSizes:
+        """This absorbs all generations whatever their size, so nothing has to be counted or cached."""
+        absorbed = self._manifest()["generations"]
+        name = self._write(self._merged(absorbed, new_rows).where(keep))
+        still_empty = not absorbed and self._read([name], self._stored_schema).isEmpty()
+        return {} if still_empty else {name: None}
+
+    def _sizes(self) -> GenerationSizes:
+        return {
+            name: self._read([name], self._stored_schema).count() if size is None else size
+            for name, size in self._manifest()["generations"].items()
+        }
+
+    def _merged(self, absorbed: Collection[str], new_rows: DataFrame) -> DataFrame:
+        return self._fold(self._read(absorbed, self._stored_schema).union(new_rows)) if absorbed else new_rows
 
     def _fold(self, changes: DataFrame) -> DataFrame:
         values = [name for name in self.schema.names if name not in self.keys]

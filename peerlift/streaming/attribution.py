@@ -5,25 +5,30 @@ batch and from tables that do not hold the batch yet, so a batch that stopped ha
 """
 
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerlift.config import ONE_DAY, DateRange, RunConfig
+from peerlift.functions.columns import total
 from peerlift.functions.dates import to_day
 from peerlift.functions.lift import round_baseline
 from peerlift.operators.activity import customer_days, with_segment
 from peerlift.operators.attribution import AVERAGES, Campaign, attribute_lift, target_daily_activity
 from peerlift.operators.baseline import with_averages
+from peerlift.operators.cohort import StoredSpans, listing_counts
+from peerlift.operators.enrollment import spans_after_enrollment
 from peerlift.operators.frames import dated
 from peerlift.operators.joins import lookup_join
 from peerlift.schemas import ATTRIBUTION, CUSTOMER, DATE, LONG, REQUIRED_RIDE_COLUMNS, TARGET_DAILY, declare
-from peerlift.session import materialize
+from peerlift.session import broadcast_limit, materialize
 from peerlift.sources.updates import ChangeLog
 from peerlift.streaming.jobs import StreamJob
 from peerlift.streaming.target_daily import TARGET_AMOUNTS, TARGET_KEY
 
 SEGMENT_DAY = ["created_date", "cluster"]
+ASSIGNED_DAY = ["created_date", "assigned_cluster"]
 SEGMENT_AMOUNTS = dict.fromkeys(["total_rides", "total_requests", "unique_customers"], F.sum)
 SEGMENT_TOTALS = declare(created_date=DATE, cluster=LONG, **dict.fromkeys(SEGMENT_AMOUNTS, LONG))
 ACTIVE_DAYS = declare(created_date=DATE, customer_request_id=LONG)
@@ -37,22 +42,33 @@ class _RunningBaseline:
         self.totals = ChangeLog(segments.sparkSession, path, SEGMENT_TOTALS, SEGMENT_DAY, SEGMENT_AMOUNTS)
         self.active = ChangeLog(segments.sparkSession, f"{path}_customers", ACTIVE_DAYS, ACTIVE_DAYS.names)
 
-    def new_days(self, rides: DataFrame) -> DataFrame:
-        """The daily totals of a batch, with their `cluster` and whether the customer `is_new` on that day."""
+    def new_days(self, rides: DataFrame, size: int, keep: Column | None = None) -> DataFrame:
+        """The daily totals of a batch, with their `cluster` and whether the customer `is_new` on that day.
+
+        Args:
+            size: An upper bound on the number of rides.
+            keep: A condition on the day that all the rides meet.
+        """
         days = customer_days(rides).withColumnRenamed("day", "created_date")
         keys = ACTIVE_DAYS.names
-        known = lookup_join(self.active.changes(), days.select(keys), keys, "left_semi", lookup_size=rides.count())
+        known = self.active.changes(keep)
+        # Narrowing pays only as a broadcast. Otherwise it takes the very shuffle that it is meant to spare.
+        if size <= broadcast_limit(rides.sparkSession):
+            known = lookup_join(known, days.select(keys), keys, "left_semi", size)
         flagged = days.join(known.select(*keys, F.lit(True).alias("is_known")), keys, "left")
         labelled = with_segment(flagged, self.segments, "cluster", self.default_segment)
         is_new = F.isnotnull(CUSTOMER) & F.isnull("is_known")
         return materialize(labelled.select(*keys, "cluster", "rides", "requests", is_new.alias("is_new")))
 
     def additions(self, days: DataFrame) -> DataFrame:
-        amounts = F.sum("rides"), F.sum("requests"), F.count_if("is_new")
-        return days.groupBy(SEGMENT_DAY).agg(*amounts).toDF(*SEGMENT_TOTALS.names)
+        """What `days` add to each segment's daily totals, and how many `customer_days` that comes from."""
+        amounts = F.sum("rides"), F.sum("requests"), F.count_if("is_new"), F.count("*")
+        return days.groupBy(SEGMENT_DAY).agg(*amounts).toDF(*SEGMENT_TOTALS.names, "customer_days")
 
-    def commit(self, days: DataFrame, batch_id: int, keep: Column | None = None, note: str | None = None) -> None:
-        self.totals.append(self.additions(days), batch_id, keep)
+    def commit(
+        self, days: DataFrame, additions: DataFrame, batch_id: int, keep: Column | None = None, note: str | None = None
+    ) -> None:
+        self.totals.append(additions, batch_id, keep)
         self.active.append(days.where("is_new"), batch_id, keep, note)
 
 
@@ -66,7 +82,8 @@ class BaselineStream(StreamJob):
         self.baseline = _RunningBaseline(self.pinned("segments", segments), self.path, config.default_segment)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.baseline.commit(self.baseline.new_days(batch), batch_id)
+        days = self.baseline.new_days(batch, batch.count())
+        self.baseline.commit(days, self.baseline.additions(days), batch_id)
 
     def result(self) -> DataFrame:
         return with_averages(self.baseline.totals.read())
@@ -91,7 +108,7 @@ class AttributionStream(StreamJob):
         self.table = ChangeLog(self.spark, self.path, ATTRIBUTION, TARGET_KEY)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._absorb(batch, batch_id, self.config.attributed_days)
+        self._absorb(batch, batch.count(), batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -102,26 +119,37 @@ class AttributionStream(StreamJob):
     def _relevant_settings(self, config: RunConfig) -> object:
         return config
 
+    def _history(self) -> DateRange:
+        return self.config.attributed_days
+
+    @cached_property
+    def _spans(self) -> StoredSpans:
+        """They depend on the settings, and so are pinned only with the first batch, when those are fixed."""
+        after = self.pinned("spans", spans_after_enrollment(self.roster, self._history()))
+        return StoredSpans(after, listing_counts(self.roster))
+
     def _absorb(
-        self, rides: DataFrame, batch_id: int, history: DateRange, keep: Column | None = None, note: str | None = None
+        self, rides: DataFrame, size: int, batch_id: int, keep: Column | None = None, note: str | None = None
     ) -> None:
-        days = self.baseline.new_days(rides)
+        days = self.baseline.new_days(rides, size, keep)
+        additions = materialize(self.baseline.additions(days))
         if not self.table.has_batch(batch_id):
-            self.table.append(self._restated(rides, days, history), batch_id, keep, note)
-        self.baseline.commit(days, batch_id, keep, note)
+            self.table.append(self._restated(rides, additions), batch_id, keep, note)
+        self.baseline.commit(days, additions, batch_id, keep, note)
 
-    def _restated(self, rides: DataFrame, days: DataFrame, history: DateRange) -> DataFrame:
+    def _restated(self, rides: DataFrame, additions: DataFrame) -> DataFrame:
         """The attribution rows that a batch adds or changes."""
         totals = self.baseline.totals
-        with_batch = totals.changes().unionByName(self.baseline.additions(days), allowMissingColumns=True)
+        with_batch = totals.changes().unionByName(additions, allowMissingColumns=True)
         baseline = materialize(with_averages(totals.combine(with_batch)))
         moved = _rounded(baseline).subtract(_rounded(with_averages(totals.read())))
 
-        added = target_daily_activity(rides, self.roster, self.target_segments, history, self.config.default_segment)
-        stored = self.table.changes()
-        of_riders = lookup_join(stored, days.select(TARGET_KEY), TARGET_KEY, "left_semi")
-        of_moved = lookup_join(stored, moved, ["created_date", "assigned_cluster"], "left_semi", baseline.count())
-        earlier = self.table.combine(of_riders.unionByName(of_moved)).select(TARGET_DAILY.names)
+        labels, default = self.target_segments, self.config.default_segment
+        added = materialize(target_daily_activity(rides, self.roster, labels, self._history(), default, self._spans))
+        most_added, most_moved = additions.agg(total("customer_days"), F.count("*")).first()
+        stored = _flagged(self.table.changes(), "rode", added, TARGET_KEY, most_added)
+        stored = _flagged(stored, "moved", moved, ASSIGNED_DAY, most_moved)
+        earlier = self.table.combine(stored.where(F.col("rode") | F.col("moved"))).select(TARGET_DAILY.names)
         amounts = [aggregate(name).alias(name) for name, aggregate in TARGET_AMOUNTS.items()]
         return attribute_lift(earlier.unionByName(added).groupBy(TARGET_KEY).agg(*amounts), baseline)
 
@@ -138,14 +166,14 @@ class SlidingAttribution(AttributionStream):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # The table that is committed last says which run date all tables have reached.
         reached = self.baseline.active.note()
-        [run_date] = batch.agg(F.greatest(F.max(to_day("loaded_at")), F.lit(reached).cast(DATE))).first()
+        latest = F.greatest(F.max(to_day("loaded_at")), F.lit(reached).cast(DATE))
+        run_date, size = batch.agg(latest, F.count("*")).first()
         if run_date is None:
             raise ValueError("The run date follows loaded_at, which none of the first rides has")
         first_day = DateRange.trailing(run_date, self.config.lookback_days).first
         unexpired = to_day("created_date") >= first_day
         keep = None if run_date.isoformat() == reached else unexpired
-        history = DateRange(self.config.history_start, date.max - ONE_DAY)
-        self._absorb(batch.where(unexpired), batch_id, history, keep, note=run_date.isoformat())
+        self._absorb(batch.where(unexpired), size, batch_id, keep, note=run_date.isoformat())
 
     def result(self) -> DataFrame:
         run_date = F.lit(self.table.note()).cast(DATE)
@@ -157,6 +185,14 @@ class SlidingAttribution(AttributionStream):
     def _relevant_settings(self, config: RunConfig) -> object:
         return {name: getattr(config, name) for name in ("lookback_days", "history_start", "default_segment")}
 
+    def _history(self) -> DateRange:
+        return DateRange(self.config.history_start, date.max - ONE_DAY)
+
+
+def _flagged(rows: DataFrame, flag: str, lookup: DataFrame, keys: list[str], lookup_size: int) -> DataFrame:
+    """Add a `flag` that is true for the rows whose `keys` occur in `lookup`, and null for the others."""
+    return lookup_join(rows, lookup.select(*keys, F.lit(True).alias(flag)), keys, "left", lookup_size)
+
 
 def _rounded(baseline: DataFrame) -> DataFrame:
     averages = [round_baseline(name).alias(f"rounded_{name}") for name in AVERAGES.values()]

@@ -6,6 +6,7 @@ The stop comes at the worst moment: after a batch was stored, but before Spark r
 import random
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -176,6 +177,34 @@ def test_a_sliding_window_expires_days_and_shows_early_rides_on_their_day(spark,
         assert {row.created_date.day for row in table.changes().collect()} == {3, 5}
 
 
+@pytest.mark.usefixtures("either_join")
+def test_a_sliding_window_equals_the_batch_table_of_its_run_date(odd, rides, output):
+    campaign = Campaign(rides.stream, odd.roster, odd.segments, odd.target_segments, odd.config)
+    rows = odd.rides.orderBy("loaded_at").collect()
+    # The second delivery moves the run date on. The third is late, and restates days of both others.
+    for delivery in (rows[::2][:-100], [*rows[::2][-100:], rows[-1]], rows[1::2]):
+        rides.deliver(delivery)
+        result = SlidingAttribution(campaign, output).catch_up()
+
+    config = replace(odd.config, run_date=rows[-1].loaded_at.date())
+    delivered = replace(campaign, rides=frame(odd.spark, [*rows, rows[-1]], RIDES), config=config)
+    assert_same_rows(result.drop("run_date"), delivered.attribution())
+
+
+def test_later_batches_use_the_stored_spans_of_the_roster(spark, odd, rides, output):
+    listings = [(1, "2025-01-01"), (1, "2025-01-01"), (1, "2025-01-08"), (1, None), (None, "2025-01-01")]
+    campaign = Campaign(rides.stream, roster_of(spark, *listings), odd.segments, odd.target_segments, odd.config)
+    job = SlidingAttribution(campaign, output)
+    rides.deliver([ride(1, None)])
+    assert job.catch_up().isEmpty()
+    for path in data_files(Path(output, "_streams", job.name, "pinned_roster")):
+        # Made-up damage, which fails any batch that opens the roster again.
+        path.write_text("not Parquet")
+    rides.deliver([ride(1, "2025-01-07"), ride(1, "2025-01-09"), ride(None, "2025-01-09")])
+    expected = [(date(2025, 1, 7), 1), (date(2025, 1, 9), 2)]
+    assert_same_rows(job.catch_up().select("created_date", "rides"), expected)
+
+
 def test_a_restart_with_another_window_is_refused(odd, rides, output):
     FeatureStream(rides.stream, output, odd.config.window).catch_up()
     with pytest.raises(ValueError, match="new output folder"):

@@ -1,5 +1,6 @@
 from datetime import date
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,6 +53,33 @@ def test_compaction_keeps_generations_few_and_removes_only_the_runs_own(spark, t
     assert_same_rows(table.read().select("key"), zip(range(8)))
 
 
+def test_expiring_rows_reads_the_table_once_and_may_leave_it_empty(spark, tmp_path):
+    table = ChangeLog(spark, str(tmp_path), SCHEMA, ["key", "day"], {"amount": F.sum})
+    nothing, unexpired = frame(spark, [], SCHEMA), F.col("day") >= TUESDAY
+    table.append(nothing, 0, unexpired)
+    assert not data_files(tmp_path)
+    table.append(frame(spark, ROWS, SCHEMA), 1)
+
+    changes = frame(spark, [ROWS[2], (None, 1, TUESDAY), (None, 1, TUESDAY)], SCHEMA)
+    with mock.patch.object(table, "_read", wraps=table._read) as read:
+        table.append(changes, 2, unexpired)
+    assert read.call_count == 1
+    assert_same_rows(table.read(), [(3, 60, TUESDAY), ROWS[4], (None, 2, TUESDAY)])
+    table.append(nothing, 3, F.col("day") > TUESDAY)
+    assert table.read().isEmpty()
+
+
+def test_after_expiry_only_a_batch_of_like_size_absorbs_the_table(spark, tmp_path):
+    table = ChangeLog(spark, str(tmp_path), SCHEMA, ["key", "day"])
+    table.append(frame(spark, ROWS, SCHEMA), 0, F.col("day") >= MONDAY)
+    compacted = data_files(tmp_path)
+    table.append(frame(spark, ROWS[:1], SCHEMA), 1)
+    assert compacted < data_files(tmp_path)
+    table.append(frame(spark, ROWS, SCHEMA), 2)
+    assert not compacted & data_files(tmp_path)
+    assert_same_rows(table.read(), ROWS)
+
+
 def test_partitions_are_rewritten_from_the_table_itself_all_at_once_or_not_at_all(spark, tmp_path):
     table = RewritableTable(spark, str(tmp_path), SCHEMA, "day")
     table.rewrite(frame(spark, ROWS, SCHEMA))
