@@ -40,14 +40,19 @@ class RideLog:
         """
         good_lines = parse_extract(extract).where(F.isnull("problem")).withColumn("loaded_at", wall_clock(loaded_at))
         winners = materialize(_newest_per_order(_as_stored(good_lines)))
-        orders = winners.select("order_id")
+        gains = dict(winners.groupBy(MONTH).count().collect())
+        orders, size = winners.select("order_id"), sum(gains.values())
+
+        # Months that gain a row are rewritten anyway, so only the others are searched for rows that they lose.
+        elsewhere = self.table.read_except(gains).select("order_id", MONTH)
+        superseded = lookup_join(elsewhere, orders, ["order_id"], "left_semi", size)
+        months = [*gains, *(month for (month,) in superseded.select(MONTH).distinct().collect())]
 
-        superseded = lookup_join(self.table.read().select("order_id", MONTH), orders, ["order_id"], "left_semi")
-        months = [month for (month,) in superseded.select(MONTH).union(winners.select(MONTH)).distinct().collect()]
         stored = self.table.read(months)
-        untouched = lookup_join(stored.where(F.isnull("line_id")), orders, ["order_id"], "left_anti")
-        corrected = _newest_per_order(stored.dropna(subset="line_id").unionByName(winners))
-        self.table.rewrite(untouched.unionByName(corrected).hint("rebalance", MONTH), months)
+        untouched = lookup_join(stored.where(F.isnull("line_id")), orders, ["order_id"], "left_anti", size)
+        corrected = _newest_per_order(stored.where(F.isnotnull("line_id")).unionByName(winners))
+        # Balanced apart, each kind gets its own files, which the other's filter skips by Parquet's null counts.
+        self.table.rewrite(untouched.hint("rebalance", MONTH).unionByName(corrected.hint("rebalance", MONTH)), months)
 
 
 def _as_stored(rows: DataFrame) -> DataFrame:

@@ -80,9 +80,12 @@ class RewritableTable(_Generations):
     def read(self, partitions: Collection[Any] | None = None) -> DataFrame:
         """The current rows, or only those of `partitions`."""
         wanted = None if partitions is None else self._subfolders(partitions)
-        current = [(name, folder) for name, folders in self._manifest()["generations"].items() for folder in folders]
-        paths = [f"{name}/{folder}" for name, folder in current if wanted is None or folder in wanted]
-        return self._read(paths, self.schema)
+        return self._read_folders(lambda folder: wanted is None or folder in wanted)
+
+    def read_except(self, partitions: Collection[Any]) -> DataFrame:
+        """The current rows outside `partitions`."""
+        unwanted = self._subfolders(partitions)
+        return self._read_folders(lambda folder: folder not in unwanted)
 
     def rewrite(self, rows: DataFrame, partitions: Collection[Any] | None = None) -> None:
         """Make `rows`, which may be computed from the table, the content of `partitions` or of the whole table."""
@@ -94,6 +97,10 @@ class RewritableTable(_Generations):
                 generations[older] = sorted(set(folders) - replaced)
         self._commit({name: folders for name, folders in generations.items() if folders})
 
+    def _read_folders(self, is_wanted: Callable[[str], bool]) -> DataFrame:
+        current = [(name, folder) for name, folders in self._manifest()["generations"].items() for folder in folders]
+        return self._read([f"{name}/{folder}" for name, folder in current if is_wanted(folder)], self.schema)
+
     def _subfolders(self, partitions: Collection[Any]) -> set[str]:
         return {f"{self.partition_by}={partition_name(value)}" for value in partitions}
 

@@ -2,7 +2,9 @@
 
 from dataclasses import replace
 from datetime import date
+from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from peerlift.plans.rolling_population import RollingPopulation
 from peerlift.queries.attribution import BACKFILL_ATTRIBUTION_SQL
 from peerlift.queries.extracts import MERGE_RIDE_CORRECTIONS_SQL, ROLL_POPULATION_SNAPSHOT_SQL
 from peerlift.schemas import ORDERS, RIDE_EXTRACT, RIDES
+from peerlift.session import changed_settings
 from peerlift.sources.inputs import read_rides
 from peerlift.sources.tables import ParquetTable
 from peerlift.sources.updates import RewritableTable
@@ -126,6 +129,44 @@ def test_a_correction_that_moves_an_order_empties_its_old_months_and_spares_the_
     assert [path.parent.name for path in data_files(tmp_path) - loaded] == ["created_month=2025-01-01"]
 
 
+@pytest.mark.usefixtures("either_join")
+def test_corrections_keep_nulls_and_repeats_and_an_older_or_bad_line_changes_nothing(spark, tmp_path):
+    kept = [ride(None, None, None, order_id=2)] * 2 + [ride(4, "2025-01-06", order_id=None)]
+    log = RideLog(spark, str(tmp_path))
+    log.load(rides_of(spark, [*kept, ride(1, None), *[ride(1, "2025-01-02")] * 2]))
+    newer, older = (5, 1, "3", "2025-01-05", None, "0"), (4, 1, "3", "2024-10-05", "DELIVERED", "1")
+    # Made-up bad lines.
+    bad = [(6, 1, "3", "soon", None, "1"), (7, None, "3", "2025-01-05", None, "1")]
+    for lines in ([], [newer, newer], [older], bad):
+        log.apply(frame(spark, lines, RIDE_EXTRACT), february(5))
+    expected = [(1, 3, at("2025-01-05"), None, 0, 5), *[(*row[:5], None) for row in kept]]
+    assert_same_rows(log.read().select(*ORDERS.names, "line_id"), expected)
+
+
+def test_a_month_that_gains_a_correction_is_opened_only_to_rewrite_it(spark, tmp_path, capsys):
+    log = RideLog(spark, str(tmp_path))
+    log.load(rides_of(spark, [ride(1, "2025-01-02"), ride(1, None), ride(2, "2024-12-05", order_id=2)]))
+    for path in tmp_path.rglob("created_month=2025-01-01/*.parquet"):
+        # Made-up damage, which fails any job that opens the month.
+        path.write_text("not Parquet")
+    with mock.patch.object(log.table, "rewrite") as rewrite:
+        log.apply(frame(spark, [(1, 1, "3", "2025-01-05", "CANCELLED", "0")], RIDE_EXTRACT), february(5))
+
+    rows, months = rewrite.call_args.args
+    rows.explain("formatted")
+    assert set(months) == {JANUARY, None}
+    assert "PushedFilters: [IsNotNull(line_id)]" in capsys.readouterr().out
+
+
+def test_corrected_rows_of_a_large_month_get_files_of_their_own(spark, tmp_path):
+    log = RideLog(spark, str(tmp_path))
+    log.load(rides_of(spark, [ride(1, "2025-01-02", order_id=order) for order in range(1_000)]))
+    with changed_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"}):
+        log.apply(frame(spark, [(9, 1, "3", "2025-01-05", "CANCELLED", "0")], RIDE_EXTRACT), february(5))
+    line_ids = [set(pq.ParquetFile(path).read()["line_id"].to_pylist()) for path in data_files(tmp_path)]
+    assert [ids for ids in line_ids if 9 in ids] == [{9}]
+
+
 def test_redoing_a_run_date_replaces_only_its_features(odd, tmp_path):
     run_dates = [JANUARY, february(5)]
     first = backfill_features(odd.rides, run_dates, str(tmp_path)).collect()
