stream_ride_ingest: write each batch in one pass

Symptom: Every batch of new rides was cached on the executors, counted, and read again to be written, although the write is its only use.
Evidence: On 4,000,000 rides in three batches: 16 stages, 7 exchanges, 6 cache scans, 1050 CPU s/GB and an executor peak of 1486 MB.
Fix: Hand the batch straight to the write, which reads every partition and so also commits the stream's state. A batch without new rides now leaves a partition with no rows.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1228 -> 884 s, shuffle 1.85 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 1.99 GB, longest task 28 -> 20 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 7445 -> 5972 s, shuffle 10.74 -> 10.75 GB, spill 21.67 -> 19.86 GB, read 17.23 -> 11.44 GB, longest task 184 -> 175 s, peak JVM execution memory of a task 2742 -> 2743 MB; with hot keys, at 1 GB of input CPU 1186 -> 1038 s, shuffle 1.81 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 1.95 GB, longest task 30 -> 23 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -16,6 +16,7 @@ class RideIngest(StreamJob):
     """
 
     name = "ingested_rides"
+    single_pass = True
 
     def __init__(self, rides: DataFrame, output: str) -> None:
         super().__init__(first_arrivals(rides, ORDERS.names), output)

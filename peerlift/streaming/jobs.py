@@ -50,6 +50,9 @@ class StreamJob(ABC):
 
     name: str
 
+    # Whether `apply` reads all of a batch in exactly one pass, and takes empty ones. It then needs no cache.
+    single_pass = False
+
     def __init__(self, changes: DataFrame, output: str, settings: object = None) -> None:
         self.spark = changes.sparkSession
         self.changes = changes
@@ -59,7 +62,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Store one batch of changes. The batch is cached and may be read several times."""
+        """Store one batch of changes. Unless the job is `single_pass`, it is cached and may be read several times."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -79,7 +82,8 @@ class StreamJob(ABC):
                 so about one per core is best.
         """
         self._check_settings()
-        writer = self.changes.writeStream.outputMode("update").foreachBatch(self._apply_cached)
+        apply = self.apply if self.single_pass else self._apply_cached
+        writer = self.changes.writeStream.outputMode("update").foreachBatch(apply)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         settings = {key: self.spark.conf.get(key, None) or value for key, value in STATE_SETTINGS.items()}
         if partitions:

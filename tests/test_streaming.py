@@ -88,6 +88,22 @@ def test_ingest_keeps_each_distinct_row_once(odd, rides, output, run_with_a_stop
     assert_same_rows(result, odd.rides.select(ORDERS.names).distinct())
 
 
+def test_ingest_caches_no_batch_and_remembers_its_rows_across_batches_without_new_ones(rides, output):
+    known, new = [ride(None, None, None, ride=None), ride(1, "2025-01-07", "")], ride(1, "2025-01-07", None)
+    was_cached = []
+
+    class WatchedIngest(RideIngest):
+        def apply(self, batch, batch_id):
+            was_cached.append(batch.is_cached)
+            super().apply(batch, batch_id)
+
+    for delivery in ([], known * 2, known, [], [*known, new]):
+        rides.deliver(delivery)
+        result = WatchedIngest(rides.stream, output).catch_up(partitions=2)
+    assert_same_rows(result, [row[:5] for row in (*known, new)])
+    assert was_cached and not any(was_cached)
+
+
 def test_features_equal_the_batch_features(odd, rides, output, run_with_a_stop):
     assert_same_rows(run_with_a_stop(lambda: FeatureStream(rides.stream, output, odd.config.window)), odd.features)
 
