stream_ride_ingest: look each ride up once in the stream's state

Symptom: Most of the job's CPU went to RocksDB, which read every key a second time only to keep a row count for progress reports.
Evidence: On 4,000,000 rides, the three state stages took 55 CPU seconds, and the query 970 CPU s/GB. The first batch made 2,638,794 lookups for 1,319,397 distinct rows.
Fix: Turn off RocksDB's trackTotalNumberOfRows unless the session sets it. Progress reports then give 0 as the state's total rows.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1228 -> 884 s, shuffle 1.85 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 1.99 GB, longest task 28 -> 20 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 7445 -> 5972 s, shuffle 10.74 -> 10.75 GB, spill 21.67 -> 19.86 GB, read 17.23 -> 11.44 GB, longest task 184 -> 175 s, peak JVM execution memory of a task 2742 -> 2743 MB; with hot keys, at 1 GB of input CPU 1186 -> 1038 s, shuffle 1.81 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 1.95 GB, longest task 30 -> 23 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -18,6 +18,8 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows for the progress report takes one more lookup for every row that is written.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

@@ -104,6 +104,13 @@ def test_ingest_caches_no_batch_and_remembers_its_rows_across_batches_without_ne
     assert was_cached and not any(was_cached)
 
 
+def test_ingest_looks_up_each_distinct_row_once_in_its_state(rides, output):
+    rides.deliver([ride(1, "2025-01-07"), ride(None, None, None)] * 2)
+    query = RideIngest(rides.stream, output).start(partitions=2)
+    query.awaitTermination()
+    assert query.lastProgress["stateOperators"][0]["customMetrics"]["rocksdbGetCount"] == 2
+
+
 def test_features_equal_the_batch_features(odd, rides, output, run_with_a_stop):
     assert_same_rows(run_with_a_stop(lambda: FeatureStream(rides.stream, output, odd.config.window)), odd.features)
 
